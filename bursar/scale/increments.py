@@ -1,0 +1,22 @@
+"""Reading only the part of a large stored table that a small batch of changes touches."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bursar.scale.hot_keys import lookup
+
+
+def rows_matching(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The `stored` rows that share their `on` values with some row of `batch`.
+
+    The batch's range in the first column reaches the scan as a filter, so files that lie outside it
+    are skipped. That pays off when the column follows arrival, as ids and dates do. A batch within
+    the broadcast threshold then filters the rest without shuffling the stored table.
+    """
+    lowest, highest = batch.agg(F.min(on[0]), F.max(on[0])).first()
+    in_range = stored.where(F.col(on[0]).between(F.lit(lowest), F.lit(highest)))
+    return lookup(in_range, batch.select(*on).distinct(), on, "left_semi").select(stored.columns)
