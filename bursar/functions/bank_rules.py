@@ -18,6 +18,8 @@ LOW_RISK = "Low Risk"
 
 # A sum or a single amount above this is large.
 LARGE_AMOUNT = 5000
+# From here up to LARGE_AMOUNT, an amount may have been chosen to stay below it.
+NEAR_LIMIT = 4000
 
 # Lengths of the reporting windows, in months.
 ACTIVITY_MONTHS = 12
@@ -34,6 +36,11 @@ def is_large_flow(deposits: Column, withdrawals: Column, threshold: int = LARGE_
     return holds((deposits > threshold) & (withdrawals > threshold))
 
 
+def is_near_limit(floor: int = NEAR_LIMIT, limit: int = LARGE_AMOUNT) -> Column:
+    """Whether the amount is close to being large without being so."""
+    return F.col("amount").between(floor, limit)
+
+
 def is_self_transfer() -> Column:
     """Whether the transaction is a transfer to its own sender."""
     return holds(is_type(TRANSFER) & (F.col("destination_customer") == F.col("customer_id")))

@@ -11,7 +11,9 @@ from bursar.functions.claim_rules import ACTIVE, is_near_cover
 from bursar.functions.money import log_size
 from bursar.models.linear import as_features, clipped, fit_probability
 from bursar.operators.claim_decisions import with_entry_flag
-from bursar.scale.hot_keys import HotKeys, lookup, with_group_totals
+from bursar.scale.groups import with_group_totals
+from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import lookup
 from bursar.sources.scratch import materialize
 
 # A policy with more claimants than this is taken for a group policy, where sharing is normal.
@@ -24,9 +26,9 @@ def claim_fraud_scores(claims: DataFrame, policies: DataFrame, cases: DataFrame,
     Features come from what was filed, never from a status, a resolution or a case.
     """
     claimants = claims.groupBy("policy_id").agg(F.count_distinct("customer_id").alias("claimants"))
-    filing_habits = {("policy_id", "claim_amount"): {"same_claims": F.count("claim_amount")}, (): {"own_claims": F.count("*")}}
+    habits = {"customer_id": {"own_claims": F.count("*")}, "claim_amount": {"same_claims": F.count("claim_amount")}}
     rows = lookup(
-        with_group_totals(claims, HotKeys(claims, "customer_id"), filing_habits),
+        with_group_totals(claims, HotKeys(claims, "customer_id", "policy_id", "claim_amount"), habits),
         claimants.join(policies, "policy_id", "left"),
         ["policy_id"],
         hot=HotKeys(claims, "policy_id"),

@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bursar.functions.bank_rules import ACTIVITY_MONTHS, LARGE_AMOUNT, is_self_transfer
+from bursar.functions.bank_rules import ACTIVITY_MONTHS, LARGE_AMOUNT, is_near_limit, is_self_transfer
 from bursar.functions.dates import lookback
 from bursar.functions.money import (
     DEPOSIT,
@@ -23,7 +23,7 @@ from bursar.functions.money import (
 from bursar.models.linear import as_features, assembled, clipped, fit_value
 from bursar.operators.flows import with_customer
 from bursar.operators.investigation import latest_scores
-from bursar.scale.hot_keys import lookup
+from bursar.scale.joins import lookup
 from bursar.sources.scratch import materialize
 
 _LOWEST_SCORE, _HIGHEST_SCORE = 0.0, 100.0
@@ -46,7 +46,7 @@ def customer_score_predictions(customers: DataFrame, tx: DataFrame, evaluations:
             F.sum(signed_amount()).alias("balance"),
             F.sum(F.abs("amount")).alias("turnover"),
             F.count_if(F.col("location") != F.col("country")).alias("abroad"),
-            F.count_if(F.col("amount").between(0.8 * LARGE_AMOUNT, LARGE_AMOUNT)).alias("near_limit"),
+            F.count_if(is_near_limit()).alias("near_limit"),
             F.count_if(F.col("amount") > LARGE_AMOUNT).alias("large"),
             F.count_if(is_type(TRANSFER)).alias("transfers"),
             F.count_if(is_self_transfer()).alias("to_self"),

@@ -1,142 +1,51 @@
-"""Scores for single transactions: learned from analysts' flags, or from each customer's own habits."""
+"""A review score for transactions, learned from the ones that analysts flagged."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bursar.functions.bank_rules import LARGE_AMOUNT, is_large_flow, is_self_transfer
-from bursar.functions.money import DEPOSIT, WITHDRAWAL, amount_of, is_type, log_size
+from bursar.functions.bank_rules import LARGE_AMOUNT, is_near_limit, is_self_transfer
+from bursar.functions.money import DEPOSIT, WITHDRAWAL, is_type, log_size
 from bursar.models.linear import as_features, clipped, fit_probability
 from bursar.operators.investigation import with_flagged
-from bursar.scale.hot_keys import HotKeys, lookup, with_group_totals
+from bursar.scale.groups import with_group_totals
+from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import lookup
 from bursar.sources.scratch import materialize
 
-# A customer's habits start out as this many transactions that behave like the whole ledger.
-_PRIOR_TRANSACTIONS = 2
-# Log amounts are taken to follow a Student t distribution, whose heavy tails keep scores comparable.
-_DEGREES_OF_FREEDOM = 8
-_MIN_VARIANCE = 0.05
-# The chance of a location before the customer's own history says anything.
-_AT_HOME, _AT_ONE_OTHER_PLACE, _WITHOUT_A_HOME = 0.95, 0.01, 0.5
-
 
 def suspicious_transaction_scores(tx: DataFrame, customers: DataFrame, flags: DataFrame, split: date) -> DataFrame:
     """Learn from the flags on transactions dated before `split`, and score those dated from it on."""
-    day_totals = {
-        "day_rows": F.count("*"),
-        "day_deposits": F.sum(amount_of(DEPOSIT)),
-        "day_withdrawals": F.sum(amount_of(WITHDRAWAL)),
+    dated = tx.where(F.col("transaction_date").isNotNull())
+    hot = HotKeys(dated, "customer_id", "transaction_type", "transaction_date")
+    size = log_size("amount")
+    habits = {
+        "transaction_type": {"history": F.count("amount"), "usual_size": F.avg(size)},
+        "transaction_date": {"same_day": F.count("*")},
     }
-    type_totals = {"type_rows": F.count("size"), "type_size": F.avg("size")}
-    rows = _with_habits(
-        tx.where(F.col("transaction_date").isNotNull()),
-        customers,
-        {("transaction_type",): type_totals, ("transaction_date",): day_totals},
-    )
-    size = F.col("size")
-    above_usual = _of_customer(size - F.col("type_size"))
+    homes = customers.select("customer_id", "country")
+    rows = lookup(with_group_totals(dated, hot, habits), homes, ["customer_id"], hot=hot.first(1))
+
+    # Rows without a customer have nothing to do with each other, so they have no habits.
+    has_customer = F.col("customer_id").isNotNull()
+    above_usual = F.when(has_customer, size - F.col("usual_size"))
     features = {
         "amount_size": clipped(size, 2, 10) - 6,
         "above_usual": clipped(above_usual, -3, 3),
         "far_above_usual": clipped(above_usual - 1.5, 0, 2),
-        "near_limit": F.col("amount").between(0.8 * LARGE_AMOUNT, LARGE_AMOUNT),
+        "near_limit": is_near_limit(),
         "over_limit": F.col("amount") > LARGE_AMOUNT,
         "reversal": F.col("amount") < 0,
         "abroad": F.col("location") != F.col("country"),
         "deposit": is_type(DEPOSIT),
         "withdrawal": is_type(WITHDRAWAL),
         "self_transfer": is_self_transfer(),
-        "large_flow_day": _of_customer(is_large_flow(F.col("day_deposits"), F.col("day_withdrawals"))),
-        "busy_day": _of_customer(clipped(F.log("day_rows"), 0, 3)),
-        "history": _of_customer(clipped(F.log1p("type_rows"), 0, 7)),
+        "busy_day": F.when(has_customer, clipped(F.log("same_day"), 0, 3)),
+        "long_history": F.when(has_customer, clipped(F.log1p("history"), 0, 7)),
     }
     table = materialize(with_flagged(rows.select("transaction_id", "transaction_date", *as_features(features)), flags))
     score = fit_probability(table.where(F.col("transaction_date") < split), list(features), "flagged")
     return table.where(F.col("transaction_date") >= split).select("transaction_id", "flagged", score.alias("score"))
-
-
-def transaction_outlier_scores(tx: DataFrame, customers: DataFrame) -> DataFrame:
-    """How surprising each transaction's amount, place and timing are for its customer, without labels.
-
-    Each part is on the scale of a negative log probability: 0 is ordinary or unknown, and every 2.3
-    is ten times rarer. A transaction is compared with the customer's other transactions, never with
-    itself, blended with the ledger as a whole so that short histories still give sane scores.
-    `outlier_score` adds up the parts, and `main_reason` names the largest.
-    """
-    ledger_mean, ledger_variance = tx.agg(F.avg(log_size("amount")), F.var_pop(log_size("amount"))).first()
-    size, day = F.col("size"), F.col("transaction_date")
-    rows = _with_habits(
-        tx.drop("destination_customer").withColumn("weekday", F.weekday(day)),
-        customers,
-        {
-            ("transaction_type",): {"sized": F.count(size), "sizes": F.sum(size), "squares": F.sum(size * size)},
-            ("location",): {"here": F.count("location")},
-            ("weekday", "transaction_date"): {"this_day": F.count(day)},
-            ("weekday",): {"this_weekday": F.count(day)},
-            (): {"located": F.count("location"), "dated": F.count(day), "first_day": F.min(day), "last_day": F.max(day)},
-        },
-    )
-    parts = {
-        "amount": _amount_surprise(round(ledger_mean or 0.0, 6), round(ledger_variance or 0.0, 6)),
-        "place": _place_surprise(),
-        "timing": _timing_surprise(),
-    }
-    scored = rows.select(
-        "transaction_id",
-        "customer_id",
-        "transaction_date",
-        *[F.round(F.greatest(part, F.lit(0.0)), 4).alias(f"{name}_score") for name, part in parts.items()],
-    )
-    largest = F.greatest(*[F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in parts])
-    return scored.withColumns(
-        {
-            "outlier_score": F.round(sum(F.col(f"{name}_score") for name in parts), 4),
-            "main_reason": F.when(largest["score"] > 0, largest["name"]),
-        }
-    )
-
-
-def _with_habits(tx: DataFrame, customers: DataFrame, totals) -> DataFrame:
-    """Add each transaction's log `size`, totals over groups of its customer's transactions, and home `country`."""
-    hot = HotKeys(tx, "customer_id")
-    rows = with_group_totals(tx.withColumn("size", log_size("amount")), hot, totals)
-    return lookup(rows, customers.select("customer_id", "country"), ["customer_id"], hot=hot)
-
-
-def _of_customer(fact: Column) -> Column:
-    """A fact about the customer's other rows; rows without a customer have nothing to do with each other."""
-    return F.when(F.col("customer_id").isNotNull(), fact)
-
-
-def _others(group_total: str, own: Column | int = 1) -> Column:
-    return F.coalesce(_of_customer(F.col(group_total) - own), F.lit(0))
-
-
-def _blended(observed: Column, observations: Column, prior: Column | float) -> Column:
-    return (observed + prior * _PRIOR_TRANSACTIONS) / (observations + _PRIOR_TRANSACTIONS)
-
-
-def _amount_surprise(ledger_mean: float, ledger_variance: float) -> Column:
-    size = F.col("size")
-    mean = _blended(_others("sizes", size), _others("sized"), ledger_mean)
-    mean_square = _blended(_others("squares", size * size), _others("sized"), ledger_variance + ledger_mean**2)
-    squared_distance = F.pow(size - mean, 2) / F.greatest(mean_square - mean * mean, F.lit(_MIN_VARIANCE))
-    return F.log1p(squared_distance / _DEGREES_OF_FREEDOM) * ((_DEGREES_OF_FREEDOM + 1) / 2)
-
-
-def _place_surprise() -> Column:
-    at_home = F.col("location") == F.col("country")
-    prior = F.when(at_home, _AT_HOME).when(~at_home, _AT_ONE_OTHER_PLACE).otherwise(_WITHOUT_A_HOME)
-    return F.when(F.col("location").isNotNull(), -F.log(_blended(_others("here"), _others("located"), prior)))
-
-
-def _timing_surprise() -> Column:
-    """A weekday that the customer seldom uses, plus a day much busier than their pace on that weekday."""
-    weekday_lift = 7 * (F.col("this_weekday") - F.col("this_day") + 2) / (F.col("dated") - F.col("this_day") + 14)
-    pace = (F.col("dated") - F.col("this_day")) / (F.datediff("last_day", "first_day") + 1)
-    burst = F.log(F.col("this_day") / (1 + pace * weekday_lift))
-    surprise = F.greatest(-F.log(weekday_lift), F.lit(0.0)) + F.greatest(burst, F.lit(0.0))
-    return _of_customer(F.when(F.col("transaction_date").isNotNull(), surprise))

@@ -24,6 +24,7 @@ from bursar.functions.nulls import count_or_zero
 from bursar.operators.flows import daily_flows, is_large_flow_day, transaction_summary
 from bursar.scale.running import with_position
 from bursar.sources.schemas import TABLES
+from bursar.sources.scratch import materialize
 
 _IDS_PER_DATE = 10**11
 
@@ -186,7 +187,7 @@ def summary_tables(summaries: DataFrame, as_of: date) -> tuple[DataFrame, DataFr
     and the same on every rerun.
     """
     row_id = F.lit(int(f"{as_of:%Y%m%d}") * _IDS_PER_DATE) + F.col("position")
-    rows = with_position(summaries.where("fits"), "position", "customer_id").withColumns(
+    rows = materialize(with_position(summaries.where("fits"), "position", "customer_id")).withColumns(
         {"stat_id": row_id, "summary_id": row_id, "last_updated": F.col("summary_date")}
     )
     return TABLES["transaction_stats"].conform(rows), TABLES["transaction_summary"].conform(rows)

@@ -11,7 +11,8 @@ from bursar.functions.bank_rules import STATISTICS_MONTHS, is_skewed
 from bursar.functions.dates import lookback, month_start
 from bursar.functions.money import DEPOSIT, WITHDRAWAL, is_type
 from bursar.operators.flows import dated, with_customer
-from bursar.scale.hot_keys import HotKeys, lookup
+from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import lookup
 from bursar.scale.medians import medians, trailing_medians
 
 CUSTOMER_TYPE = ["customer_id", "transaction_type"]

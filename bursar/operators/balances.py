@@ -19,8 +19,9 @@ from bursar.functions.money import (
     total,
 )
 from bursar.functions.nulls import count_or_zero
-from bursar.operators.flows import daily_flows, dated, with_customer
-from bursar.scale.hot_keys import HotKeys, with_group_totals
+from bursar.operators.flows import CUSTOMER_DAY, daily_flows, dated, with_customer
+from bursar.scale.groups import with_group_totals
+from bursar.scale.hot_keys import HotKeys
 from bursar.scale.running import with_running
 
 
@@ -48,29 +49,37 @@ def running_balance(tx: DataFrame) -> DataFrame:
     return running.withColumn("balance", F.col("balance").cast(TOTAL_TYPE))
 
 
-def latest_balance(tx: DataFrame, closing_only: bool = False, hot: HotKeys | None = None) -> DataFrame:
-    """The running balance after each transaction on the customer's last date, or only after the last one.
+def latest_balance(tx: DataFrame, closing_only: bool = False) -> DataFrame:
+    """The running balance after each transaction on the customer's last date, or only after the last one."""
+    rows = dated(tx).drop("location", "destination_customer")
+    hot = HotKeys(rows, *CUSTOMER_DAY)
+    last_day = with_group_totals(rows, hot.first(1), {"customer_id": ledger_end()}).where(is_on_last_day())
+    return with_latest_balance(last_day, hot, closing_only).select("transaction_id", *CUSTOMER_DAY, "latest_balance")
 
-    It counts back from the customer's total, so only the last day's rows are put in order.
-    """
-    rows = postings(dated(tx))
-    hot = HotKeys(rows, "customer_id") if hot is None else hot
-    overall = {
-        "last_date": F.max("transaction_date"),
-        "closing": F.sum("signed_amount"),
-        "amounts": F.count("signed_amount"),
-    }
-    last_day = with_group_totals(rows, hot, {(): overall}).where(F.col("transaction_date") == F.col("last_date"))
+
+def ledger_end() -> dict[str, Column]:
+    """Aggregates for where a customer's dated transactions end: the date, the balance and the number of amounts."""
+    dated_amount = F.when(F.col("transaction_date").isNotNull(), signed_amount())
+    return {"last_date": F.max("transaction_date"), "closing": F.sum(dated_amount), "amounts": F.count(dated_amount)}
+
+
+def is_on_last_day() -> Column:
+    """Whether a transaction that carries its customer's `ledger_end` is on their last date."""
+    return F.col("transaction_date") == F.col("last_date")
+
+
+def with_latest_balance(last_day: DataFrame, hot_days: HotKeys, closing_only: bool = False) -> DataFrame:
+    """Add `latest_balance` to the last day's transactions by counting back from their `ledger_end`."""
     later = {
-        "later_change": (F.sum, F.col("signed_amount")),
-        "later_amounts": (F.sum, F.col("signed_amount").isNotNull().cast("int")),
+        "later_change": (F.sum, signed_amount()),
+        "later_amounts": (F.sum, F.col("amount").isNotNull().cast("int")),
     }
-    last_day = with_running(last_day, hot, "transaction_date", "transaction_id", later, backwards=True)
+    counted = with_running(last_day, hot_days, "transaction_date", "transaction_id", later, backwards=True)
     if closing_only:
-        last_day = last_day.where(F.col("later_amounts").isNull())
+        counted = counted.where(F.col("later_amounts").isNull())
     any_amount_so_far = F.col("amounts") > F.coalesce("later_amounts", F.lit(0))
     balance = F.when(any_amount_so_far, F.col("closing") - or_zero("later_change")).cast(TOTAL_TYPE)
-    return last_day.select("transaction_id", "customer_id", "transaction_date", balance.alias("latest_balance"))
+    return counted.select(*last_day.columns, balance.alias("latest_balance"))
 
 
 def daily_changes(tx: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ from bursar.functions.money import total, total_or_zero
 from bursar.functions.nulls import count_or_zero, holds
 from bursar.operators.claim_decisions import payment_totals, with_entry_flag, with_evidence
 from bursar.operators.flows import with_customer
-from bursar.scale.hot_keys import HotKeys, lookup, with_membership
+from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import lookup, with_membership
 from bursar.scale.running import with_running
 
 

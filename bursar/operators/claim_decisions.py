@@ -26,7 +26,8 @@ from bursar.functions.dates import time_literal
 from bursar.functions.money import total
 from bursar.functions.nulls import count_or_zero
 from bursar.operators.flows import with_customer
-from bursar.scale.hot_keys import HotKeys, lookup
+from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import lookup
 from bursar.sources.schemas import TABLES
 
 # The facts behind a checked decision, kept with it for audit.

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar.functions.claim_rules import ACTIVE
-from bursar.scale.hot_keys import HotKeys, lookup
+from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import lookup
 from bursar.sources.scratch import Scratch
 
 # A slice is one policy's claims of one day within one block of 2 ** 18 claim ids.

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from bursar.functions.parsing import is_filled, parse_amount, parse_date
 from bursar.operators.loading import blank_text_to_null, is_too_long
-from bursar.scale.hot_keys import HotKeys, with_group_totals, with_membership
-from bursar.scale.increments import rows_matching
+from bursar.scale.groups import with_group_totals
+from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import rows_matching, with_membership
 from bursar.sources.schemas import TABLES
 
 LOADED = "loaded"
@@ -41,7 +42,7 @@ def with_outcomes(messages: DataFrame, customers: DataFrame, ledger: DataFrame)
     """Add `outcome`: the message's fault, or else whether it is the first sound one for its transaction."""
     first_sound = {"first_sound": F.min(F.when(F.col("fault").isNull(), F.col("message_id")))}
     checked = with_faults(messages, customers, ledger)
-    ranked = with_group_totals(checked, HotKeys(messages, "transaction_id"), {(): first_sound})
+    ranked = with_group_totals(checked, HotKeys(messages, "transaction_id"), {"transaction_id": first_sound})
     chosen = F.when(F.col("message_id") == F.col("first_sound"), LOADED).otherwise(REPEATED_KEY)
     return ranked.select(*messages.columns, F.coalesce("fault", chosen).alias("outcome"))
 

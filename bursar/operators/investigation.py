@@ -12,7 +12,8 @@ from bursar.operators.balances import postings
 from bursar.operators.claim_decisions import with_entry_flag
 from bursar.operators.flows import CUSTOMER_DAY, dated, with_customer
 from bursar.operators.signals import any_signal, with_signals
-from bursar.scale.hot_keys import HotKeys, lookup
+from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import lookup
 from bursar.scale.running import with_running
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bursar.functions.nulls import empty_to_null, holds
 from bursar.operators.quality import key_violations, labelled, orphan_ids, stacked
-from bursar.scale.hot_keys import lookup, with_membership
+from bursar.scale.joins import lookup, with_membership
 from bursar.sources.schemas import TABLES, Table
 
 TOO_LONG = "too_long"

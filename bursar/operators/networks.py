@@ -16,7 +16,7 @@ from bursar.operators.flows import with_customer
 from bursar.operators.investigation import with_flagged
 from bursar.scale.communities import communities
 from bursar.scale.components import connected_components, strong_components, with_ends
-from bursar.scale.hot_keys import lookup
+from bursar.scale.joins import lookup
 from bursar.scale.pagerank import pagerank
 from bursar.scale.propagation import Travel, least_labels
 from bursar.sources.scratch import Scratch, materialize

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bursar.functions.bank_rules import LARGE_AMOUNT, is_large_flow
+from bursar.functions.bank_rules import LARGE_AMOUNT, NEAR_LIMIT, is_large_flow, is_near_limit
 from bursar.functions.money import DEPOSIT, TOTAL_TYPE, is_type, total
 from bursar.operators.amounts import cash_movements
 from bursar.operators.flows import daily_flows, dated, is_large_flow_day
@@ -31,10 +31,10 @@ def rolling_large_flows(tx: DataFrame, days: int = 3, threshold: int = LARGE_AMO
 
 
 def split_deposit_alerts(
-    tx: DataFrame, floor: int = 4000, limit: int = LARGE_AMOUNT, max_gap_days: int = 3, min_deposits: int = 3
+    tx: DataFrame, floor: int = NEAR_LIMIT, limit: int = LARGE_AMOUNT, max_gap_days: int = 3, min_deposits: int = 3
 ) -> DataFrame:
     """Runs of at least `min_deposits` deposits from `floor` to `limit`, at most `max_gap_days` apart."""
-    near_limit = dated(tx).where(is_type(DEPOSIT) & F.col("amount").between(floor, limit))
+    near_limit = dated(tx).where(is_type(DEPOSIT) & is_near_limit(floor, limit))
     in_order = Window.partitionBy("customer_id").orderBy("transaction_date")
     return (
         daily_flows(near_limit)

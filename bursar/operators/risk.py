@@ -17,10 +17,11 @@ from bursar.operators.amounts import (
     transaction_stats,
     transaction_stats_lifetime,
 )
-from bursar.operators.balances import latest_balance
-from bursar.operators.flows import with_customer
-from bursar.operators.signals import FRAUD_COUNTS, fraud_counts, fraud_signal_counts, with_signals
-from bursar.scale.hot_keys import HotKeys, lookup
+from bursar.operators.balances import is_on_last_day, ledger_end, with_latest_balance
+from bursar.operators.flows import CUSTOMER_DAY, with_customer
+from bursar.operators.signals import FRAUD_COUNTS, fraud_counts, fraud_signal_counts, hot_activity, with_signals
+from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import lookup
 from bursar.scale.medians import medians, trailing_medians
 from bursar.scale.running import with_position
 from bursar.sources.scratch import materialize
@@ -50,32 +51,40 @@ def fraud_risk_report(
     in all. The counts are null for a customer without transactions. `withdrawals_only` compares
     only withdrawals across countries.
     """
-    hot = HotKeys(with_customer(tx), "customer_id")
-    counts = (
-        with_signals(with_customer(tx), withdrawals_only)
-        .groupBy("customer_id")
-        .agg(F.max("transaction_date").alias("last_date"), *fraud_counts())
+    tx = with_customer(tx)
+    hot = hot_activity(tx)
+    # One shuffle of the ledger finds the few rows that the counts and the balances need.
+    needed = F.greatest(*FRAUD_COUNTS.values()) | is_on_last_day() | F.col("last_date").isNull()
+    notable = materialize(
+        with_signals(tx, withdrawals_only, hot=hot, customer_totals=ledger_end())
+        .where(needed)
+        .drop("location", "destination_customer", "on_large_flow_day")
     )
+    counts = notable.groupBy("customer_id").agg(F.max("last_date").alias("last_date"), *fraud_counts())
     rated = (
-        customers.join(transaction_stats(tx, as_of, hot=hot), "customer_id", "left")
+        customers.join(transaction_stats(tx, as_of, hot=hot.first(1)), "customer_id", "left")
         .join(counts, "customer_id", "left")
         .withColumn("risk_level", risk_level(F.col("skewed_withdrawals")))
     )
-    # Every customer gets a line without a balance, which stays only if they have no last date.
-    lines = latest_balance(tx, closing_only, hot).unionByName(customers.select("customer_id"), allowMissingColumns=True)
-    report = lookup(lines, rated, ["customer_id"], "inner", hot).where(
-        F.col("transaction_date").eqNullSafe(F.col("last_date"))
+    # Every customer also gets a line without a balance, which stays only if they have no last date.
+    lines = (
+        with_latest_balance(notable.where(is_on_last_day()), hot.first(2), closing_only)
+        .select("transaction_id", *CUSTOMER_DAY, "latest_balance")
+        .unionByName(customers.select("customer_id"), allowMissingColumns=True)
     )
-    return order_risk_report(report.select(*_REPORT_COLUMNS))
+    report = lookup(lines, rated, ["customer_id"], "inner", hot.first(1))
+    return order_risk_report(report.where(F.col("transaction_date").eqNullSafe(F.col("last_date"))).select(*_REPORT_COLUMNS))
 
 
 def order_risk_report(report: DataFrame, by_severity: bool = False) -> DataFrame:
     """Sort by risk level, then duplicates, then the VIP flag, each descending with nulls first.
 
-    The level is compared as text, which puts Moderate first and High last. `by_severity` puts High first.
+    The level is compared as text, which puts Moderate first and High last; `by_severity` puts High
+    first. Most customers tie on all three, so ties are broken too, or one task would sort them all.
     """
     level = severity(F.col("risk_level")) if by_severity else F.desc_nulls_first("risk_level")
-    return report.orderBy(level, F.desc_nulls_first("duplicate_transactions"), F.desc_nulls_first("is_vip"))
+    then_by = map(F.desc_nulls_first, ("duplicate_transactions", "is_vip"))
+    return report.orderBy(level, *then_by, "customer_id", "latest_balance")
 
 
 def fraud_risk_report_lifetime(customers: DataFrame, tx: DataFrame) -> DataFrame:
@@ -84,14 +93,16 @@ def fraud_risk_report_lifetime(customers: DataFrame, tx: DataFrame) -> DataFrame
     Here `cross_country_withdrawals` keeps its published name but counts the transactions on
     large-flow days, and counts are 0 for a customer without transactions.
     """
+    tx = with_customer(tx)
+    hot = hot_activity(tx)
     lifetime = (
-        with_signals(with_customer(tx))
+        with_signals(tx, hot=hot)
         .withColumn("is_cross_country", F.col("on_large_flow_day"))
         .groupBy("customer_id")
         .agg(total(signed_amount()).alias("latest_balance"), *fraud_counts())
     )
     return (
-        customers.join(transaction_stats_lifetime(tx), "customer_id", "left")
+        customers.join(transaction_stats_lifetime(tx, hot.first(1)), "customer_id", "left")
         .join(lifetime, "customer_id", "left")
         .fillna(0, list(FRAUD_COUNTS))
         .withColumn("risk_level", risk_level_lifetime(F.col("skewed_withdrawals")))
@@ -101,9 +112,10 @@ def fraud_risk_report_lifetime(customers: DataFrame, tx: DataFrame) -> DataFrame
 
 def fraud_review_queue(customers: DataFrame, tx: DataFrame, as_of: date) -> DataFrame:
     """The high and moderate risk customers, numbered worst first, comparing only withdrawals across countries."""
-    recent_skew = _withdrawal_skew(lookback(tx, as_of, STATISTICS_MONTHS), "skewed", HotKeys(tx, "customer_id"))
+    hot = hot_activity(with_customer(tx))
+    recent_skew = _withdrawal_skew(lookback(tx, as_of, STATISTICS_MONTHS), "skewed", hot)
     risky = materialize(
-        customers.join(fraud_signal_counts(tx, withdrawals_only=True), "customer_id")
+        customers.join(fraud_signal_counts(tx, withdrawals_only=True, hot=hot), "customer_id")
         .join(recent_skew, "customer_id", "left")
         .select("customer_id", "is_vip", risk_level(F.col("skewed")).alias("risk_level"), *FRAUD_COUNTS)
         .where(F.col("risk_level") != LOW_RISK)
@@ -120,10 +132,11 @@ def risk_level_history(customers: DataFrame, tx: DataFrame, first: date, last: d
     Each date sees only the transactions dated before it. Signals never span days, so they are found
     once and counted towards all later dates.
     """
-    known = tx.where(F.col("transaction_date") < last)
+    known = with_customer(tx).where(F.col("transaction_date") < last)
+    hot = hot_activity(known)
     first_seen = F.greatest(F.add_months(month_start("transaction_date"), 1), F.lit(first))
     counts = (
-        with_signals(with_customer(known))
+        with_signals(known, hot=hot)
         .where(F.greatest(*FRAUD_COUNTS.values()))
         .withColumn("month_start", each_month(first_seen, last))
         .groupBy("customer_id", "month_start")
@@ -134,7 +147,7 @@ def risk_level_history(customers: DataFrame, tx: DataFrame, first: date, last: d
         .where(F.col("transaction_date") >= shift_months(first, -STATISTICS_MONTHS))
         .withColumn("month_start", month_start("transaction_date"))
     )
-    statistics = trailing_medians(withdrawals, ["customer_id"], HotKeys(withdrawals, "customer_id"), STATISTICS_MONTHS)
+    statistics = trailing_medians(withdrawals, ["customer_id"], hot.first(1), STATISTICS_MONTHS)
     skewed = statistics.where(has_skewed_amounts()).select("customer_id", "month_start", F.lit(True).alias("skewed"))
     return (
         customers.select("customer_id", each_month(first, last).alias("month_start"))
@@ -151,9 +164,9 @@ def risk_level_history(customers: DataFrame, tx: DataFrame, first: date, last: d
 
 def risk_version_comparison(customers: DataFrame, tx: DataFrame, as_of: date) -> DataFrame:
     """How many customers have each pair of levels under the all-history and the current fraud report."""
-    hot = HotKeys(_withdrawals(tx), "customer_id")
+    hot = hot_activity(with_customer(tx))
     return (
-        customers.join(fraud_signal_counts(tx), "customer_id", "left")
+        customers.join(fraud_signal_counts(tx, hot=hot), "customer_id", "left")
         .join(_withdrawal_skew(tx, "ever_skewed", hot), "customer_id", "left")
         .join(_withdrawal_skew(lookback(tx, as_of, STATISTICS_MONTHS), "lately_skewed", hot), "customer_id", "left")
         .groupBy(
@@ -169,4 +182,5 @@ def _withdrawals(tx: DataFrame) -> DataFrame:
 
 
 def _withdrawal_skew(tx: DataFrame, name: str, hot: HotKeys) -> DataFrame:
-    return medians(_withdrawals(tx), ["customer_id"], hot).select("customer_id", has_skewed_amounts().alias(name))
+    statistics = medians(_withdrawals(tx), ["customer_id"], hot.first(1))
+    return statistics.select("customer_id", has_skewed_amounts().alias(name))

@@ -7,6 +7,8 @@ location neither equals nor differs from anything.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from bursar.functions.bank_rules import LARGE_AMOUNT, is_large_flow, is_self_tra
 from bursar.functions.money import DEPOSIT, WITHDRAWAL, amount_of, is_type
 from bursar.functions.nulls import holds
 from bursar.operators.flows import CUSTOMER_DAY, with_customer
-from bursar.scale.hot_keys import HotKeys, with_group_totals
+from bursar.scale.groups import with_group_totals
+from bursar.scale.hot_keys import HotKeys
 
 SIGNALS = ("is_duplicate", "is_cross_country", "is_self_transfer", "on_large_flow_day")
 
@@ -26,8 +29,20 @@ FRAUD_COUNTS = {
 }
 
 
-def with_signals(tx: DataFrame, withdrawals_only: bool = False, threshold: int = LARGE_AMOUNT) -> DataFrame:
-    """Add four booleans, never null, to every transaction.
+def hot_activity(tx: DataFrame) -> HotKeys:
+    """The hot customers, their hot days, and the hot amounts on those."""
+    return HotKeys(tx, *CUSTOMER_DAY, "amount")
+
+
+def with_signals(
+    tx: DataFrame,
+    withdrawals_only: bool = False,
+    threshold: int = LARGE_AMOUNT,
+    *,
+    hot: HotKeys | None = None,
+    customer_totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add four booleans, never null, to every transaction, and any `customer_totals` in the same shuffle.
 
     - `is_duplicate`: another has the same customer, date and amount, whatever the types.
     - `is_cross_country`: the customer withdrew money somewhere else that day. The row itself can be
@@ -37,21 +52,23 @@ def with_signals(tx: DataFrame, withdrawals_only: bool = False, threshold: int =
     """
     location = F.col("location")
     withdrawn_at = F.when(is_type(WITHDRAWAL), location)
-    day_totals = {
-        # A location differs from some withdrawal's just when it differs from the least or the greatest.
-        "least_location": F.min(withdrawn_at),
-        "greatest_location": F.max(withdrawn_at),
-        "deposits": F.sum(amount_of(DEPOSIT)),
-        "withdrawals": F.sum(amount_of(WITHDRAWAL)),
+    totals = {
+        "customer_id": customer_totals or {},
+        "transaction_date": {
+            # A location differs from some withdrawal's just when it differs from the least or the greatest.
+            "least_location": F.min(withdrawn_at),
+            "greatest_location": F.max(withdrawn_at),
+            "deposits": F.sum(amount_of(DEPOSIT)),
+            "withdrawals": F.sum(amount_of(WITHDRAWAL)),
+        },
+        "amount": {"same_amount": F.count("amount")},
     }
-    in_context = with_group_totals(
-        tx, HotKeys(tx, *CUSTOMER_DAY), {("amount",): {"same_amount": F.count("amount")}, (): day_totals}
-    )
     comparable = F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
     here = withdrawn_at if withdrawals_only else location
     elsewhere = (here != F.col("least_location")) | (here != F.col("greatest_location"))
-    return in_context.select(
+    return with_group_totals(tx, hot_activity(tx) if hot is None else hot, totals).select(
         *tx.columns,
+        *totals["customer_id"],
         holds(comparable & (F.col("same_amount") > 1)).alias("is_duplicate"),
         holds(comparable & elsewhere).alias("is_cross_country"),
         is_self_transfer().alias("is_self_transfer"),
@@ -74,9 +91,9 @@ def transaction_fraud_signals(tx: DataFrame) -> DataFrame:
     return with_signals(tx).where(any_signal()).select("transaction_id", *CUSTOMER_DAY, *SIGNALS)
 
 
-def fraud_signal_counts(tx: DataFrame, withdrawals_only: bool = False) -> DataFrame:
+def fraud_signal_counts(tx: DataFrame, withdrawals_only: bool = False, hot: HotKeys | None = None) -> DataFrame:
     """The three fraud counts, over all history, of each customer who has transactions."""
-    return with_signals(with_customer(tx), withdrawals_only).groupBy("customer_id").agg(*fraud_counts())
+    return with_signals(with_customer(tx), withdrawals_only, hot=hot).groupBy("customer_id").agg(*fraud_counts())
 
 
 def duplicate_transactions(tx: DataFrame) -> DataFrame:

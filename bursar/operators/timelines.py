@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from bursar.functions.dates import epoch_micros
 from bursar.functions.nulls import count_or_zero, empty_to_null
 from bursar.operators.flows import with_customer
-from bursar.scale.hot_keys import HotKeys, lookup
+from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import lookup
 from bursar.scale.running import with_running
 
 BURST_GAP_MINUTES = 30

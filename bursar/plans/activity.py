@@ -10,6 +10,7 @@ from bursar.functions.bank_rules import ACTIVITY_MONTHS, LARGE_AMOUNT
 from bursar.functions.dates import EXTRACT_DATE, lookback
 from bursar.operators import activity, flows
 from bursar.sources.extracts import read_table, read_tables
+from bursar.sources.parallel import side_by_side
 from bursar.sources.scratch import materialize
 from bursar.sources.warehouse import Warehouse
 
@@ -40,10 +41,14 @@ def summary_tables_refresh(
     customers, tx = read_tables(spark, data_dir, "bank_customers", "bank_transactions")
     summaries = materialize(activity.customer_summaries(customers, tx, as_of))
     stats, summary = activity.summary_tables(summaries, as_of)
+    too_wide = summaries.where("NOT fits")
     with Warehouse(spark, warehouse).run() as run:
-        run.replace_partitions("transaction_stats", stats, "last_updated", [as_of])
-        run.replace_partitions("transaction_summary", summary, "summary_date", [as_of])
-        run.replace_partitions("summary_overflow", summaries.where("NOT fits"), "summary_date", [as_of])
+        side_by_side(
+            spark,
+            lambda: run.replace_partitions("transaction_stats", stats, "last_updated", [as_of]),
+            lambda: run.replace_partitions("transaction_summary", summary, "summary_date", [as_of]),
+            lambda: run.replace_partitions("summary_overflow", too_wide, "summary_date", [as_of]),
+        )
     return summaries
 
 

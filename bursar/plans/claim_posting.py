@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +19,7 @@ from bursar.operators.claim_decisions import (
     decided_claims,
     with_unposted,
 )
+from bursar.sources.parallel import side_by_side
 from bursar.sources.warehouse import Run, Warehouse
 
 DECISIONS = "claim_decisions"
@@ -55,9 +57,7 @@ def post_cases(run: Run) -> None:
 
 def post_all(run: Run) -> None:
     """Write whichever of the three postings the run has not finished yet."""
-    post_statuses(run)
-    post_payments(run)
-    post_cases(run)
+    side_by_side(run.warehouse.spark, *[partial(post, run) for post in (post_statuses, post_payments, post_cases)])
 
 
 def finish(run: Run) -> DataFrame:

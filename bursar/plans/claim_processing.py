@@ -16,7 +16,8 @@ from bursar.functions.dates import EXTRACT_TIME, time_literal
 from bursar.operators import claim_decisions
 from bursar.operators.loading import unposted_rows
 from bursar.plans import claim_posting
-from bursar.scale.hot_keys import HotKeys, lookup
+from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import lookup
 from bursar.sources.extracts import read_named, read_table, read_tables
 from bursar.sources.schemas import CLAIM_TABLES
 from bursar.sources.warehouse import Warehouse

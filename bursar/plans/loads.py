@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from bursar.functions.parsing import parse_amount, parse_date
 from bursar.operators import feed, loading
 from bursar.operators.quality import stacked
 from bursar.sources.extracts import fingerprint, read_named, read_tables
+from bursar.sources.parallel import side_by_side
 from bursar.sources.schemas import BANK_TABLES, CLAIM_TABLES, TABLES
 from bursar.sources.scratch import Scratch
-from bursar.sources.warehouse import Warehouse
+from bursar.sources.warehouse import Run, Warehouse
 
+LOAD_LOG = "load_log"
 FEED_OUTCOMES = "transaction_feed_outcomes"
 FEED_QUARANTINE = "transaction_feed_quarantine"
 
@@ -50,9 +53,12 @@ def transaction_feed_load(spark: SparkSession, data_dir: str, *, warehouse: str
         F.when(is_loaded, parse_date(F.col("transaction_date"))).alias("transaction_date"),
     )
     with store.run() as run:
-        run.append("bank_transactions", feed.parsed(judged.where(is_loaded)))
-        run.append(FEED_QUARANTINE, judged.where(~is_loaded))
-        run.append(FEED_OUTCOMES, outcomes)
+        side_by_side(
+            spark,
+            lambda: run.append("bank_transactions", feed.parsed(judged.where(is_loaded))),
+            lambda: run.append(FEED_QUARANTINE, judged.where(~is_loaded)),
+            lambda: run.append(FEED_OUTCOMES, outcomes),
+        )
     scratch.clear()
     return store.read(FEED_OUTCOMES).join(messages.select("message_id").distinct(), "message_id", "left_semi")
 
@@ -65,18 +71,24 @@ def _load(store: Warehouse, data_dir: str, names: Sequence[str], clean: Callable
     """
     run_name = f"load-{fingerprint(store.spark, data_dir, names)}"
     if not store.is_published(run_name):
-        extracts = read_named(store.spark, data_dir, names)
+        extracts = {name: clean(rows) for name, rows in read_named(store.spark, data_dir, names).items()}
         loading.require_unique_keys(extracts)
-        scratch = Scratch(store.spark)
         with store.run(run_name) as run:
-            reports = []
-            for name, extract in extracts.items():
-                table, rows, missing = TABLES[name], clean(extract), None
-                if table.parent:
-                    missing = scratch.save(name, loading.missing_parents(rows, table, run.written(table.parent[1])))
-                accepted, rejected = loading.split_rejects(rows, table, missing)
-                stored = run.replace(name, accepted), run.replace(f"{name}_quarantine", rejected)
-                reports.append(loading.load_report(name, *stored))
-            run.append("load_log", stacked(reports).withColumn("run_name", F.lit(run_name)))
-        scratch.clear()
-    return store.read("load_log").where(F.col("run_name") == run_name).drop("run_name")
+            reports = _load_with_children(run, names[0], extracts)
+            run.append(LOAD_LOG, reports.withColumn("run_name", F.lit(run_name)))
+    return store.read(LOAD_LOG).where(F.col("run_name") == run_name).drop("run_name")
+
+
+def _load_with_children(run: Run, name: str, extracts: Mapping[str, DataFrame]) -> DataFrame:
+    """Write a table and its quarantine, then the tables that point to it, and return their load reports."""
+    spark, table, rows = run.warehouse.spark, TABLES[name], extracts[name]
+    scratch = Scratch(spark)
+    missing = None
+    if table.parent:
+        missing = scratch.save("missing", loading.missing_parents(rows, table, run.written(table.parent[1])))
+    accepted, rejected = loading.split_rejects(rows, table, missing)
+    stored = side_by_side(spark, lambda: run.replace(name, accepted), lambda: run.replace(f"{name}_quarantine", rejected))
+    scratch.clear()
+    children = [child for child in extracts if TABLES[child].parent and TABLES[child].parent[1] == name]
+    reports = side_by_side(spark, *[partial(_load_with_children, run, child, extracts) for child in children])
+    return stacked([loading.load_report(name, *stored), *reports])

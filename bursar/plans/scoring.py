@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bursar.functions.bank_rules import STATISTICS_MONTHS
 from bursar.functions.dates import EXTRACT_DATE, day_before, lookback_start, shift_months
-from bursar.models import claims, customers, forecast, transactions
+from bursar.models import claims, customers, forecast, outliers, transactions
 from bursar.sources.extracts import read_table, read_tables
 
 
@@ -20,7 +20,7 @@ def suspicious_transaction_model(spark: SparkSession, data_dir: str, *, as_of: d
 
 def transaction_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each transaction's amount, place and timing are from its customer's habits."""
-    return transactions.transaction_outlier_scores(*read_tables(spark, data_dir, "bank_transactions", "bank_customers"))
+    return outliers.transaction_outlier_scores(*read_tables(spark, data_dir, "bank_transactions", "bank_customers"))
 
 
 def claim_fraud_model(spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_DATE) -> DataFrame:

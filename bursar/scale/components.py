@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bursar.scale.hot_keys import HotKeys, lookup
+from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import lookup
 from bursar.scale.propagation import Travel, least_labels
 from bursar.sources.scratch import Scratch
 

@@ -1,127 +1,66 @@
-"""Finding the keys that are too large for one task, and joining and grouping around them."""
+"""Finding the keys that are too large for one task."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import cached_property
+import copy
+from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Session settings, with their defaults: the share of rows that is looked at to find hot keys, and
-# the size below which a key is never worth splitting.
+# Session settings, with their defaults: the share of rows that is counted to find hot keys, and the
+# size below which one task gets through a key sooner than the extra stages for splitting it would.
 SAMPLE_FRACTION = ("bursar.hotKeys.sampleFraction", "0.01")
-MIN_ROWS = ("bursar.hotKeys.minRows", "2000")
+MIN_ROWS = ("bursar.hotKeys.minRows", "100000")
 
 
 class HotKeys:
     """The values of `keys` that each hold more than a quarter of an average shuffle partition.
 
-    There can be no more than `limit` of those, four per partition, however large the table is. They
-    are estimated on first use and then fixed. The estimate only chooses how a key's rows are
-    partitioned: every row is processed either way, and results never depend on it.
+    There can be no more than `limit` of those, four per partition, however large the table is; and
+    cutting a key into `limit` pieces always cools it. Hot keys are estimated on first use and then
+    fixed. The estimate only chooses how a key's rows are partitioned: every row is processed either
+    way, and results never depend on it. The object is true if any key is hot.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
         self.keys = keys
-        self._rows = rows
+        self.limit = limit = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._tests = cache(lambda: _hot_tests(rows, keys, limit))
 
     def __bool__(self) -> bool:
-        return not self.keys or bool(self._hashes)
+        return not self.keys or len(self._tests()) >= len(self.keys)
 
-    @cached_property
-    def limit(self) -> int:
-        """The most keys that can be hot, which is also the number of pieces that cools any key."""
-        return 4 * int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    @cached_property
+    @property
     def test(self) -> Column:
         """Whether a row's key is hot, in any table with the key columns. With no keys, every row is."""
-        if not self.keys:
-            return F.lit(True)
-        return self._hash.isin(self._hashes) if self._hashes else F.lit(False)
-
-    @cached_property
-    def _hash(self) -> Column:
-        schema = self._rows.schema
-        return F.xxhash64(*[F.col(key).try_cast(schema[key].dataType) for key in self.keys])
-
-    @cached_property
-    def _hashes(self) -> list[int]:
-        settings = self._rows.sparkSession.conf
-        fraction = float(settings.get(*SAMPLE_FRACTION))
-        counts = self._rows.sample(fraction, seed=0).groupBy(self._hash.alias("hash")).count()
-        hot = counts.where(
-            (F.col("count") >= int(settings.get(*MIN_ROWS)) * fraction)
-            & (F.col("count") * self.limit > counts.select(F.sum("count")).scalar())
-        )
-        return sorted(row.hash for row in hot.collect())
-
+        return self._tests()[len(self.keys) - 1] if self.keys and self else F.lit(bool(self))
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", hot: HotKeys | None = None
-) -> DataFrame:
-    """Join `rows`, where any key may be hot, to a `table` with one row per key.
-
-    The table is broadcast if its size allows, and otherwise joined by `salted_join`. `how` is inner,
-    left, left_semi or left_anti. Pass `hot`, on some or all of the columns `on`, to reuse an estimate
-    or to take it from a table that is cheaper to read than `rows`.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how, HotKeys(rows, *on) if hot is None else hot)
+    def first(self, count: int) -> HotKeys:
+        """The hot values of the first `count` key columns, from the same estimate."""
+        shorter = copy.copy(self)
+        shorter.keys = self.keys[:count]
+        return shorter
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
-    """A shuffle join that spreads the `rows` of hot keys, null included, over all partitions.
+def _hot_tests(rows: DataFrame, keys: Sequence[str], limit: int) -> list[Column]:
+    """Tests for the hot values of the first key column, the first two, and so on for as long as there are any.
 
-    The table's rows for those keys are repeated once per salt. The salt is a hash of the row, so a
-    retried task sends each row to the same place; exact copies of a row share a salt and should be
-    counted or dropped beforehand.
+    A longer key is never more frequent than its start, so each test implies the one before.
     """
-    if not hot:
-        return rows.join(table, list(on), how)
-    salts = F.when(hot.test, hot.limit).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
-
-
-def with_membership(
-    rows: DataFrame, members: DataFrame, key: str, name: str, hot: HotKeys | None = None
-) -> DataFrame:
-    """Add the boolean `name`: whether the row's `key` is in `members`, which holds each key once."""
-    found = lookup(rows, members.select(key, F.lit(True).alias(name)), [key], hot=hot)
-    return found.withColumn(name, F.col(name).isNotNull())
-
-
-def with_group_totals(
-    rows: DataFrame, hot: HotKeys, totals: Mapping[tuple[str, ...], Mapping[str, Column]]
-) -> DataFrame:
-    """Add aggregates of each row's groups to the row, as windows without an order would.
-
-    Every group is `hot.keys` plus some further columns, or none; `totals` maps those further columns
-    to named aggregate functions. Ordinary keys are shuffled once for all the windows. Hot keys are
-    aggregated first and looked up, so their rows never gather. Null is a key like any other.
-    """
-    ordinary = rows.where(~hot.test).repartition(*hot.keys)
-    for further, aggregates in totals.items():
-        group = Window.partitionBy(*hot.keys, *further)
-        ordinary = ordinary.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
-    if not hot:
-        return ordinary
-
-    crowded = enriched = rows.where(hot.test)
-    for further, aggregates in totals.items():
-        # Unlike bare columns, structs with null fields are equal in a join.
-        group = F.struct(*hot.keys, *further)
-        grouped = crowded.withColumn("_group", group)
-        table = grouped.groupBy("_group").agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
-        enriched = lookup(enriched.withColumn("_group", group), table, ["_group"], hot=HotKeys(grouped, "_group"))
-    return ordinary.unionByName(enriched.drop("_group"))
+    settings = rows.sparkSession.conf
+    fraction = float(settings.get(*SAMPLE_FRACTION))
+    # Equal values of different types hash differently, so other tables' columns are brought to these types.
+    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    hashes = [F.xxhash64(typed[0])]
+    for column in typed[1:]:
+        hashes.append(F.xxhash64(hashes[-1], column))
+
+    sample = rows.sample(fraction, seed=0).select(F.posexplode(F.array(*hashes)).alias("depth", "hash"))
+    counts = sample.groupBy("depth", "hash").count()
+    sampled = counts.select(F.sum("count") / len(keys)).scalar()
+    smallest = int(settings.get(*MIN_ROWS)) * fraction
+    hot = counts.where((F.col("count") >= smallest) & (F.col("count") * limit > sampled)).collect()
+    by_depth = [sorted(row.hash for row in hot if row.depth == depth) for depth in range(len(keys))]
+    return [key_hash.isin(values) for key_hash, values in zip(hashes, by_depth) if values]

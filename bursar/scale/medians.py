@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bursar.functions.money import total
 from bursar.scale.hot_keys import HotKeys
+from bursar.sources.scratch import materialize
 
 # Bands are a thousandth of their value wide, which cuts all possible amounts into under 50,000 of them.
 _BANDS_PER_LOG_UNIT = 1000
@@ -24,10 +25,10 @@ _BANDS_PER_LOG_UNIT = 1000
 
 def medians(rows: DataFrame, group: Sequence[str], hot: HotKeys) -> DataFrame:
     """The statistics of each `group`, whose columns include `hot.keys`."""
-    result = _weighted_medians(_each_once(rows.where(~hot.test), group), group)
+    result = _weighted_medians(_ordinary(rows, group, hot), group)
     if not hot:
         return result
-    condensed = _condense(_histogram(rows.where(hot.test), group), group)
+    condensed = _condense(_hot_histogram(rows, group, hot), group)
     return result.unionByName(_weighted_medians(condensed, group))
 
 
@@ -43,20 +44,21 @@ def trailing_medians(rows: DataFrame, group: Sequence[str], hot: HotKeys, months
         later = F.array(*[F.add_months("month_start", step + 1) for step in range(months)])
         return weighted.withColumn("month_start", F.explode(later))
 
-    ordinary = _each_once(rows.where(~hot.test).select(*monthly, "amount").repartition(*group), monthly)
-    result = _weighted_medians(seen_from_later_months(ordinary), monthly)
+    result = _weighted_medians(seen_from_later_months(_ordinary(rows, monthly, hot)), monthly)
     if not hot:
         return result
-    condensed = _condense(seen_from_later_months(_histogram(rows.where(hot.test), monthly)), monthly)
+    condensed = _condense(seen_from_later_months(_hot_histogram(rows, monthly, hot)), monthly)
     return result.unionByName(_weighted_medians(condensed, monthly))
 
 
-def _each_once(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    return rows.select(*group, "amount", F.lit(1).alias("weight"), F.col("amount").alias("subtotal"))
+def _ordinary(rows: DataFrame, group: Sequence[str], hot: HotKeys) -> DataFrame:
+    gathered = rows.where(~hot.test).select(*group, "amount").repartition(*hot.keys)
+    return gathered.withColumns({"weight": F.lit(1), "subtotal": F.col("amount")})
 
 
-def _histogram(rows: DataFrame, group: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*group, "amount").agg(F.count("*").alias("weight"), total("amount").alias("subtotal"))
+def _hot_histogram(rows: DataFrame, group: Sequence[str], hot: HotKeys) -> DataFrame:
+    by_amount = rows.where(hot.test).groupBy(*group, "amount")
+    return materialize(by_amount.agg(F.count("*").alias("weight"), total("amount").alias("subtotal")))
 
 
 def _with_ranks(weighted: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bursar.scale.hot_keys import HotKeys, lookup, salted_join
+from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import lookup, salted_join
 from bursar.sources.scratch import Scratch
 
 _STEPS_PER_PASS = 6

@@ -13,8 +13,8 @@ from bursar.scale.hot_keys import HotKeys
 Running = tuple[Callable[[Column], Column], Column]
 
 # A period is cut into blocks by the high bits of the serial number, and these into smaller blocks.
-# Serial numbers are unique, so no level has more than 2 ** 22 entries under one parent.
-_BLOCK_SHIFTS = (42, 20)
+# Serial numbers are unique, so a slice has at most 2 ** 16 rows and no level more than 2 ** 24 parts.
+_BLOCK_SHIFTS = (40, 16)
 
 
 def with_running(

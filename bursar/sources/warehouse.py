@@ -15,6 +15,7 @@ import copy
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bursar.sources.folders import Folder
+from bursar.sources.parallel import side_by_side
 from bursar.sources.scratch import new_shared_path
 
 
@@ -47,6 +49,11 @@ class Warehouse:
         if versions:
             self.state = json.loads(self.folder.read_text(f"_versions/{versions[-1]}"))
 
+    @property
+    def version(self) -> int:
+        """The number of runs that have been published."""
+        return self.state["version"]
+
     @property
     def tables(self) -> list[str]:
         """The names of the published tables."""
@@ -87,7 +94,7 @@ class Warehouse:
 
     def stopped_runs(self) -> list[Run]:
         """The named runs that wrote something on top of the current version and did not publish."""
-        entries = self.folder.entries(f"_runs/{self.state['version'] + 1}")
+        entries = self.folder.entries(f"_runs/{self.version + 1}")
         return [self.run(name, int(sequence)) for name, sequence in (entry.rsplit(".", 1) for entry in entries)]
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
@@ -100,8 +107,7 @@ class Warehouse:
         missing = [table for table in tables if table not in self.state["tables"]]
         if missing:
             with self.run() as run:
-                for table in missing:
-                    run.replace(table, tables[table])
+                side_by_side(self.spark, *[partial(run.replace, table, tables[table]) for table in missing])
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many appends or merges have spread over many folders."""
@@ -144,8 +150,8 @@ class Run:
     def __init__(self, warehouse: Warehouse, name: str | None, sequence: int):
         self.warehouse = warehouse
         self.name = name
-        self._sequence = sequence
-        self._version = warehouse.state["version"] + 1
+        self.sequence = sequence
+        self._version = warehouse.version + 1
         self._notes = f"_runs/{self._version}/{name}.{sequence}"
         finished = warehouse.folder.entries(self._notes) if name else []
         self._writes = {table: json.loads(warehouse.folder.read_text(f"{self._notes}/{table}")) for table in finished}
@@ -196,7 +202,7 @@ class Run:
         for table, write in self._writes.items():
             state["tables"][table] = self._applied(write, state["tables"].get(table))
         if self.name:
-            state["runs"][self.name] = self._sequence
+            state["runs"][self.name] = self.sequence
         try:
             self.warehouse.folder.create_text(f"_versions/{self._version:012d}.json", json.dumps(state))
         except FileExistsError as error:

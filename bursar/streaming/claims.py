@@ -11,7 +11,7 @@ from bursar.functions.dates import EXTRACT_TIME
 from bursar.operators.loading import unposted_rows
 from bursar.operators.timelines import match_payments
 from bursar.plans import claim_posting
-from bursar.scale.increments import rows_matching
+from bursar.scale.joins import rows_matching
 from bursar.sources.extracts import read_named, stream_table
 from bursar.sources.schemas import CLAIM_TABLES
 from bursar.sources.warehouse import Warehouse

@@ -14,8 +14,7 @@ from bursar.operators import feed
 from bursar.operators.amounts import CUSTOMER_TYPE, cash_movements, is_anomalous, usual_amounts
 from bursar.operators.loading import unposted_rows
 from bursar.operators.timelines import SLOT_KEY, activity_bursts, activity_slots
-from bursar.scale.hot_keys import lookup
-from bursar.scale.increments import rows_matching
+from bursar.scale.joins import lookup, rows_matching
 from bursar.sources.extracts import read_table, stream_table
 from bursar.sources.schemas import TABLES
 from bursar.sources.warehouse import Warehouse

@@ -9,7 +9,7 @@ from bursar.functions.bank_rules import is_high_risk, value_tier
 from bursar.functions.money import signed_amount, total
 from bursar.operators.flows import CUSTOMER_DAY, daily_flows, dated, is_large_flow_day, with_customer
 from bursar.operators.signals import FRAUD_COUNTS, fraud_signal_counts
-from bursar.scale.increments import rows_matching
+from bursar.scale.joins import rows_matching
 from bursar.sources.extracts import read_table, stream_table
 from bursar.sources.warehouse import Warehouse
 from bursar.streaming.runner import Batch, run_stream
