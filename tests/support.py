@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from bursar.sources.schemas import BANK_TABLES, CLAIM_TABLES, TABLES
+from bursar.sources.warehouse import Warehouse
 
 INPUT_TABLES = (*BANK_TABLES, *CLAIM_TABLES, "transaction_feed", "claim_requests")
 
@@ -81,7 +82,13 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result, or some of its columns, as sorted tuples."""
-    return _sorted(tuple(row) for row in result.select(*columns or result.columns).collect())
+    return _sorted(tuple(row) for row in result.select(*columns or ["*"]).collect())
+
+
+def stored_rows(spark: SparkSession, warehouse: str, *names: str) -> dict[str, list[tuple]]:
+    """The published rows of some or all of a warehouse's tables."""
+    store = Warehouse(spark, warehouse)
+    return {name: rows_of(store.read(name)) for name in names or store.tables}
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
