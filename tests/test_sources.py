@@ -28,7 +28,7 @@ def test_every_format_reads_back_what_was_written(spark, messy_dir, tmp_path, fi
         rows = read_table(spark, messy_dir, name).replace("", None)
         keep_spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
         writer = rows.write.format(file_format).options(**FORMATS[file_format], **keep_spaces)
-        writer.save(str(tmp_path / f"{name}.{file_format}"))
+        writer.save(str(tmp_path / f"{name}.{file_format}"), timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         assert rows_of(read_table(spark, str(tmp_path), name)) == rows_of(rows)
 
 
