@@ -12,34 +12,41 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bursar.catalog import JOBS, Job, summary
 from bursar.session import build_session
+from bursar.sources.extracts import register_views
+from bursar.sources.scratch import scratch_scope
 from bursar.sources.warehouse import Warehouse
 
+_FOLDERS = {"data": "the input: extracts, or a warehouse", "warehouse": "where the stored tables are kept"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job or one upkeep command. A failure ends the process with an error."""
+    """Run one job or other command. A failure ends the process with an error."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     spark = build_session()
-    if command == "compact":
-        Warehouse(spark, options["warehouse"]).compact(options["table"])
-    elif command == "unused_folders":
-        print("\n".join(Warehouse(spark, options["warehouse"]).unused_folders()))
-    else:
-        _run_job(spark, JOBS[command], options)
-
-
-def _run_job(spark: SparkSession, job: Job, options: dict) -> None:
-    data_dir, show = options.pop("data"), options.pop("show")
-    if options.get("claim_ids") is not None:
-        options["claim_ids"] = spark.createDataFrame([[claim_id] for claim_id in options["claim_ids"]], "claim_id bigint")
+    with scratch_scope():
+        if command in JOBS:
+            _run_job(spark, JOBS[command], **options)
+        elif command == "sql":
+            register_views(spark, options["data"])
+            spark.sql(options["statement"]).show(options["show"], truncate=False)
+        elif command == "compact":
+            Warehouse(spark, options["warehouse"]).compact(options["table"])
+        else:
+            print("\n".join(Warehouse(spark, options["warehouse"]).unused_folders()))
+
+
+def _run_job(spark: SparkSession, job: Job, data: str, warehouse: str, show: int, **options) -> None:
+    if options.get("claim_ids"):
+        options["claim_ids"] = spark.range(1).select(F.explode(F.lit(options["claim_ids"])).alias("claim_id"))
     if "warehouse" in inspect.signature(job).parameters:
-        result = job(spark, data_dir, **options)
+        result = job(spark, data, warehouse=warehouse, **options)
     else:
-        store = Warehouse(spark, options.pop("warehouse"))
-        result = store.publish(f"{job.__name__}_result", job(spark, data_dir, **options))
+        result = Warehouse(spark, warehouse).publish(f"{job.__name__}_result", job(spark, data, **options))
     if show:
         result.show(show, truncate=False)
 
@@ -48,20 +55,24 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="bursar", description="Bank-ledger and insurance-claim jobs on Spark.")
     commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
 
-    def add_command(name: str, purpose: str) -> argparse.ArgumentParser:
+    def add_command(name: str, purpose: str, *folders: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.replace("%", "%%"), description=purpose)
-        command.add_argument("--warehouse", required=True, metavar="FOLDER", help="where the stored tables are kept")
+        for folder in folders:
+            command.add_argument(f"--{folder}", required=True, metavar="FOLDER", help=_FOLDERS[folder])
         return command
 
     for name, job in JOBS.items():
-        _add_job_options(add_command(name, summary(job)), job)
-    add_command("compact", "Rewrite a stored table that has built up many small changes.").add_argument("table")
-    add_command("unused_folders", "List the folders of earlier versions, which are safe to remove.")
+        _add_job_options(add_command(name, summary(job), "data", "warehouse"), job)
+    sql = add_command("sql", "Print the answer to a Spark SQL query over the tables.", "data")
+    sql.add_argument("statement")
+    sql.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
+    compact = add_command("compact", "Rewrite a stored table that has built up many small changes.", "warehouse")
+    compact.add_argument("table")
+    add_command("unused_folders", "List the folders that only earlier versions of the tables use.", "warehouse")
     return parser
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    command.add_argument("--data", required=True, metavar="FOLDER", help="the input: extracts, or a warehouse")
     command.add_argument("--show", type=int, default=0, metavar="ROWS", help="print the first rows of the result")
     hints = typing.get_type_hints(job)
     for name, parameter in inspect.signature(job).parameters.items():

@@ -46,12 +46,8 @@ def claim_fraud_scores(claims: DataFrame, policies: DataFrame, cases: DataFrame,
         "filed_again": has_customer & (F.col("same_claims") > 1),
         "claim_history": F.when(has_customer, clipped(F.log("own_claims"), 0, 3.5)),
     }
-    table = materialize(
-        with_entry_flag(
-            rows.select("claim_id", "claim_date", F.col("resolution_date").isNotNull().alias("resolved"), *as_features(features)),
-            cases,
-            "has_case",
-        )
-    )
+    resolved = F.col("resolution_date").isNotNull()
+    described = rows.select("claim_id", "claim_date", resolved.alias("resolved"), *as_features(features))
+    table = materialize(with_entry_flag(described, cases, "has_case"))
     score = fit_probability(table.where((F.col("claim_date") < split) & F.col("resolved")), list(features), "has_case")
     return table.where(F.col("claim_date") >= split).select("claim_id", "resolved", "has_case", score.alias("score"))

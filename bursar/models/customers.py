@@ -66,16 +66,16 @@ def customer_score_predictions(customers: DataFrame, tx: DataFrame, evaluations:
     }
     evaluated_on = F.col("evaluation_date")
     data_split = F.when(evaluated_on < split, "train").when(evaluated_on >= split, "test").otherwise("unrated")
+    latest = latest_scores(evaluations.where(F.col("score").between(_LOWEST_SCORE, _HIGHEST_SCORE)))
     table = materialize(
         customers.join(habits, "customer_id", "left")
-        .join(latest_scores(evaluations.where(F.col("score").between(_LOWEST_SCORE, _HIGHEST_SCORE))), "customer_id", "left")
-        .select("customer_id", data_split.alias("data_split"), F.col("score").alias("actual_score"), *as_features(features))
+        .join(latest.withColumnRenamed("score", "actual_score"), "customer_id", "left")
+        .select("customer_id", data_split.alias("data_split"), "actual_score", *as_features(features))
     )
     middle = (_LOWEST_SCORE + _HIGHEST_SCORE) / 2
-    predicted = fit_value(table.where(F.col("data_split") == "train"), list(features), "actual_score", middle)
-    return table.select(
-        "customer_id", "data_split", "actual_score", clipped(predicted, _LOWEST_SCORE, _HIGHEST_SCORE).alias("predicted_score")
-    )
+    fitted = fit_value(table.where(F.col("data_split") == "train"), list(features), "actual_score", middle)
+    predicted = clipped(fitted, _LOWEST_SCORE, _HIGHEST_SCORE)
+    return table.select("customer_id", "data_split", "actual_score", predicted.alias("predicted_score"))
 
 
 def customer_activity_segments(tx: DataFrame, as_of: date, segments: int = 5) -> DataFrame:

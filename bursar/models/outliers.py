@@ -62,7 +62,10 @@ def transaction_outlier_scores(tx: DataFrame, customers: DataFrame) -> DataFrame
     scores = {name: F.col(f"{name}_score") for name in parts}
     largest = F.greatest(*[F.struct(score.alias("score"), F.lit(name).alias("name")) for name, score in scores.items()])
     return scored.withColumns(
-        {"outlier_score": F.round(sum(scores.values()), 4), "main_reason": F.when(largest["score"] > 0, largest["name"])}
+        {
+            "outlier_score": F.round(sum(scores.values()), 4),
+            "main_reason": F.when(largest["score"] > 0, largest["name"]),
+        }
     )
 
 

@@ -174,7 +174,10 @@ def customer_summaries(customers: DataFrame, tx: DataFrame, as_of: date) -> Data
     widest = F.greatest(*[F.abs(name) for name in sums])
     return (
         tx.groupBy("customer_id")
-        .agg(F.count("*").alias("total_transactions"), *[total_or_zero(term).alias(name) for name, term in sums.items()])
+        .agg(
+            F.count("*").alias("total_transactions"),
+            *[total_or_zero(term).alias(name) for name, term in sums.items()],
+        )
         .join(customers.select("customer_id"), "customer_id")
         .withColumns({"summary_date": F.lit(as_of), "fits": widest.try_cast(AMOUNT_TYPE).isNotNull()})
     )

@@ -75,7 +75,8 @@ def claim_frequency_at_filing(claims: DataFrame, as_of: date) -> DataFrame:
         F.sum("count").over(by_date.rangeBetween(-365, 0))
     )
     recent = F.sum(F.when(is_recent_claim(as_of), F.col("count"))).over(all_dates)
-    days = filed.groupBy(filing_day).count().select(*filing_day, in_year.alias("claims_in_year"), recent.alias("recent"))
+    per_day = filed.groupBy(filing_day).count()
+    days = per_day.select(*filing_day, in_year.alias("claims_in_year"), recent.alias("recent"))
     return lookup(filed, days, filing_day, "inner").select(
         *filed.columns,
         "claims_in_year",
@@ -165,7 +166,8 @@ def claim_fraud_threshold_sweep(
     )
     # An empty cell gives every pair its row even if there are no claims.
     empty_cell = claims.sparkSession.range(1).select(F.lit(0).alias("claims"), F.lit(0).alias("cases"))
-    flagged = holds((F.col("recent_claims") > F.col("max_claims")) | (F.col("percent_exceeded") >= F.col("cover_percent")))
+    too_frequent = F.col("recent_claims") > F.col("max_claims")
+    flagged = holds(too_frequent | (F.col("percent_exceeded") >= F.col("cover_percent")))
     return (
         cells.unionByName(empty_cell, allowMissingColumns=True)
         .withColumn("max_claims", F.explode(F.lit(list(claim_limits))))

@@ -27,8 +27,9 @@ from bursar.functions.money import total
 from bursar.functions.nulls import count_or_zero
 from bursar.operators.flows import with_customer
 from bursar.scale.hot_keys import HotKeys
-from bursar.scale.joins import lookup
+from bursar.scale.joins import lookup, narrowed
 from bursar.sources.schemas import TABLES
+from bursar.sources.scratch import materialize
 
 # The facts behind a checked decision, kept with it for audit.
 EVIDENCE = {"insured_amount": "decimal(10,2)", "policy_status": "string", "recent_claims": "bigint"}
@@ -58,10 +59,16 @@ def lifetime_claim_count(claims: DataFrame) -> DataFrame:
 
 
 def with_evidence(claims: DataFrame, policies: DataFrame, as_of: date, claim_ids: DataFrame | None = None) -> DataFrame:
-    """The selected claims with the facts that the rules read. Claims that are not selected still count."""
-    selected = select_claims(claims, claim_ids)
-    counts = recent_claim_count(claims, as_of)
-    counted = lookup(claims_with_policy(selected, policies), counts, ["customer_id"], hot=HotKeys(selected, "customer_id"))
+    """The selected claims with the facts that the rules read. Claims that are not selected still count.
+
+    For a small selection, only its own policies and its own customers' claims are shuffled.
+    """
+    selected = claims
+    if claim_ids is not None:
+        selected = materialize(select_claims(claims, claim_ids))
+        claims, policies = narrowed(claims, selected, "customer_id"), narrowed(policies, selected, "policy_id")
+    hot = HotKeys(selected, "customer_id")
+    counted = lookup(claims_with_policy(selected, policies), recent_claim_count(claims, as_of), hot.keys, hot=hot)
     return counted.select(*claims.columns, "insured_amount", "policy_status", count_or_zero("recent_claims"))
 
 
@@ -155,7 +162,8 @@ def unposted_claim_entries(decisions: DataFrame, payments: DataFrame, cases: Dat
 
 def claim_audit_log(decisions: DataFrame) -> DataFrame:
     """Each checked decision with the reason for its rejection and the reasons for its fraud flag."""
-    reasons = F.concat_ws(",", F.when(is_frequent(F.col("recent_claims")), "frequency"), F.when(is_near_cover(), "amount"))
+    frequent = is_frequent(F.col("recent_claims"))
+    reasons = F.concat_ws(",", F.when(frequent, "frequency"), F.when(is_near_cover(), "amount"))
     return decisions.select(
         "claim_id",
         "old_status",

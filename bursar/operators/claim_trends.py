@@ -81,7 +81,7 @@ def open_claim_backlog(claims: DataFrame, first_day: date, last_day: date) -> Da
 def claim_payment_triangle(claims: DataFrame, payments: DataFrame, last_day: date) -> DataFrame:
     """Payments by the claim's filing month and the months since, as far as `last_day`, with running totals."""
     cell = ["claim_month", "lag_months"]
-    filed = claims.where(F.col("claim_date") <= last_day).select("claim_id", month_start("claim_date").alias("claim_month"))
+    filed = claims.where(F.col("claim_date") <= last_day).withColumn("claim_month", month_start("claim_date"))
     paid_on = F.col("payment_date").cast("date")
     lag = F.greatest(months_apart(F.col("claim_month"), F.col("payment_month")), F.lit(0))
     cells = (

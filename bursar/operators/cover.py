@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,7 +40,8 @@ def policy_cover_depletion(claims: DataFrame, policies: DataFrame) -> DataFrame:
     replayed = _replay(insured.where(~hot.test), ["policy_id"])
     if hot:
         scratch = Scratch(claims.sparkSession)
-        sliced = scratch.save("claims", insured.where(hot.test).withColumn("block", F.shiftright("claim_id", _BLOCK_BITS)))
+        block = F.shiftright("claim_id", _BLOCK_BITS)
+        sliced = scratch.save("claims", insured.where(hot.test).withColumn("block", block))
         opened = sliced.drop("opening").join(_slice_openings(sliced, scratch), _SLICE)
         replayed = replayed.unionByName(_replay(opened, _SLICE).drop("block"))
     return replayed.select(
@@ -93,19 +95,19 @@ def _replay(claims: DataFrame, group: list[str]) -> DataFrame:
         left = 0
         for batch in batches:
             covered, remaining = [], []
-            for first, opening, cents in zip(*(batch[name].tolist() for name in ("first", "opening", "cents"))):
+            for first, opening, cents in zip(*(batch[name].to_pylist() for name in ("first", "opening", "cents"))):
                 if first:
                     left = opening
                 covered.append(cents <= left)
                 if covered[-1]:
                     left -= cents
                 remaining.append(left)
-            yield batch.assign(covered=covered, remaining=remaining)
+            yield batch.append_column("covered", pa.array(covered)).append_column("remaining", pa.array(remaining))
 
     # The window leaves each group's rows together and in order; they then stream through in batches.
     ordered = claims.withColumn("first", F.row_number().over(Window.partitionBy(group).orderBy("day", "claim_id")) == 1)
     result = ordered.withColumns({"covered": F.lit(True), "remaining": F.col("cents")}).schema
-    return ordered.mapInPandas(pay_in_order, result).drop("first")
+    return ordered.mapInArrow(pay_in_order, result).drop("first")
 
 
 def _cents(amount: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursar.functions.parsing import is_filled, parse_amount, parse_date
@@ -47,10 +47,20 @@ def with_outcomes(messages: DataFrame, customers: DataFrame, ledger: DataFrame)
     return ranked.select(*messages.columns, F.coalesce("fault", chosen).alias("outcome"))
 
 
+def is_loaded() -> Column:
+    """Whether a message's `outcome` puts it in the ledger."""
+    return F.col("outcome") == LOADED
+
+
+def outcome_report(judged: DataFrame) -> DataFrame:
+    """Each message's outcome, with the amount and date that went into the ledger if it was loaded."""
+    stored = [F.when(is_loaded(), value).alias(name) for name, value in _typed_values().items()]
+    return judged.select("message_id", "transaction_id", "outcome", *stored)
+
+
 def parsed(messages: DataFrame) -> DataFrame:
     """Sound messages as ledger rows, each with its `message_id`."""
-    typed = {"amount": parse_amount(F.col("amount")), "transaction_date": parse_date(F.col("transaction_date"))}
-    return blank_text_to_null(messages.withColumns(typed).select("message_id", *_LEDGER.columns))
+    return blank_text_to_null(messages.withColumns(_typed_values()).select("message_id", *_LEDGER.columns))
 
 
 def first_per_transaction(rows: DataFrame) -> DataFrame:
@@ -58,3 +68,7 @@ def first_per_transaction(rows: DataFrame) -> DataFrame:
     others = [column for column in rows.columns if column != "transaction_id"]
     first = rows.groupBy("transaction_id").agg(F.min_by(F.struct(*others), "message_id").alias("first"))
     return first.select("transaction_id", "first.*")
+
+
+def _typed_values() -> dict[str, Column]:
+    return {"amount": parse_amount(F.col("amount")), "transaction_date": parse_date(F.col("transaction_date"))}

@@ -118,8 +118,9 @@ def activity_before_reports(reports: DataFrame, tx: DataFrame, days: int = 30) -
     report_day = ["customer_id", "report_date"]
     kinds = {"deposits": DEPOSIT, "withdrawals": WITHDRAWAL, "transfers": TRANSFER}
     periods = reports.select(report_day).dropna().distinct()
+    reported = periods.select("customer_id").distinct()
     daily = (
-        lookup(dated(tx).drop("destination_customer"), periods.select("customer_id").distinct(), ["customer_id"], "left_semi")
+        lookup(dated(tx).drop("destination_customer"), reported, ["customer_id"], "left_semi")
         .groupBy(*CUSTOMER_DAY, "location")
         .agg(F.count("*").alias("rows"), *[total(amount_of(kind)).alias(name) for name, kind in kinds.items()])
     )

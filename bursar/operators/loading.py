@@ -60,7 +60,7 @@ def split_rejects(rows: DataFrame, table: Table, missing: DataFrame | None) -> t
     reason = F.when(is_too_long(table), TOO_LONG)
     checked = rows
     if missing is not None:
-        checked = with_membership(rows, missing, table.parent[0], "orphan")
+        checked = with_membership(rows, missing, table.parent.column, "orphan")
         reason = reason.when(F.col("orphan"), NO_PARENT)
     rejected = checked.where(reason.isNotNull()).select(*rows.columns, reason.alias("rejected_for"))
     return checked.where(reason.isNull()).select(rows.columns), rejected

@@ -58,10 +58,11 @@ def circular_transfer_groups(tx: DataFrame) -> DataFrame:
     edges = materialize(links(tx))
     inside = with_ends(edges, strong_components(edges)).where(F.col("src_component") == F.col("dst_component"))
     # In a group of two or more, every member sends to another.
-    members = materialize(
-        inside.groupBy(F.col("src").alias("customer_id"), "src_component").agg(total_or_zero("amount").alias("sent_within"))
+    senders = inside.groupBy(F.col("src").alias("customer_id"), "src_component")
+    members = materialize(senders.agg(total_or_zero("amount").alias("sent_within")))
+    groups = members.groupBy("src_component").agg(
+        F.min("customer_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    groups = members.groupBy("src_component").agg(F.min("customer_id").alias("group_id"), F.count("*").alias("group_size"))
     return lookup(members, groups, ["src_component"]).select("customer_id", "group_id", "group_size", "sent_within")
 
 
@@ -115,7 +116,7 @@ def flagged_funds_trace(tx: DataFrame, flags: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("transfers"), total("amount").alias("amount")),
     )
     seeds = moves.where("flagged").select(F.col("dst").alias("vertex"), F.col("day").alias("label"))
-    edges = moves.where(~F.col("flagged")).select("src", "dst", F.col("day").alias("leaves"), F.col("day").alias("lands"))
+    edges = moves.where("NOT flagged").select("src", "dst", F.col("day").alias("leaves"), F.col("day").alias("lands"))
     travel = Travel(
         arrival=F.when(F.col("label") <= F.col("leaves"), F.col("lands")),
         chained={"leaves": F.col("before.leaves")},
@@ -143,7 +144,10 @@ def transfer_communities(tx: DataFrame, max_size: int = 50, min_affinity: float
     two over the whole community.
     """
     edges = materialize(links(tx).select("src", "dst", F.col("transfers").alias("weight")))
-    ends = [F.struct(F.col(end).alias("customer_id"), F.col(f"{end}_community").alias("community")) for end in ("src", "dst")]
+    ends = [
+        F.struct(F.col(end).alias("customer_id"), F.col(f"{end}_community").alias("community"))
+        for end in ("src", "dst")
+    ]
     internal = F.when(F.col("src_community") == F.col("dst_community"), F.col("weight")).otherwise(0)
     community = Window.partitionBy("community")
     return (

@@ -20,7 +20,9 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
         .select(
             "key_value",
-            F.when(F.col("key_value").isNull(), "null_key").when(F.col("row_count") > 1, "repeated_key").alias("problem"),
+            F.when(F.col("key_value").isNull(), "null_key")
+            .when(F.col("row_count") > 1, "repeated_key")
+            .alias("problem"),
             "row_count",
             "distinct_rows",
         )
@@ -29,17 +31,12 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
 
 
 def orphan_ids(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
-    """The non-null values of the child's `column` that no parent has, with the number of rows that hold each.
-
-    This is an outer join and a filter because Spark would move an anti join ahead of the count, where
-    one common value would fill a task.
-    """
-    used = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("missing_id"))
+    """The non-null values of the child's `column` that no parent has, with the number of rows that hold each."""
     return (
-        used.agg(F.count("*").alias("row_count"))
-        .join(parent.select(F.col(key).alias("parent_id")), F.col("missing_id") == F.col("parent_id"), "left")
-        .where(F.col("parent_id").isNull())
-        .drop("parent_id")
+        child.where(F.col(column).isNotNull())
+        .groupBy(F.col(column).alias("missing_id"))
+        .agg(F.count("*").alias("row_count"))
+        .join(parent.select(F.col(key).alias("missing_id")), "missing_id", "left_anti")
     )
 
 

@@ -72,8 +72,9 @@ def fraud_risk_report(
         .select("transaction_id", *CUSTOMER_DAY, "latest_balance")
         .unionByName(customers.select("customer_id"), allowMissingColumns=True)
     )
-    report = lookup(lines, rated, ["customer_id"], "inner", hot.first(1))
-    return order_risk_report(report.where(F.col("transaction_date").eqNullSafe(F.col("last_date"))).select(*_REPORT_COLUMNS))
+    stays = F.col("transaction_date").eqNullSafe(F.col("last_date"))
+    report = lookup(lines, rated, ["customer_id"], "inner", hot.first(1)).where(stays)
+    return order_risk_report(report.select(*_REPORT_COLUMNS))
 
 
 def order_risk_report(report: DataFrame, by_severity: bool = False) -> DataFrame:

@@ -13,7 +13,6 @@ from bursar.scale.joins import lookup
 from bursar.scale.running import with_running
 
 BURST_GAP_MINUTES = 30
-SLOT_KEY = ["customer_id", "slot", "location"]
 
 _MICROS_PER_MINUTE = 60_000_000
 
@@ -22,25 +21,23 @@ _OPENS, _PAID, _CLOSES = range(3)
 
 
 def activity_slots(messages: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:
-    """Distinct messages summed per customer, location and slot of time; works on streams too.
+    """Messages that are each there once, summed per customer, location and slot of time.
 
     A slot is as long as the gap that ends a burst, so no burst ends inside one, and even the busiest
     customer has few slots.
     """
-    slot = F.call_function("div", epoch_micros(F.col("sent_at")), F.lit(gap_minutes * _MICROS_PER_MINUTE))
-    before_1970 = (epoch_micros(F.col("sent_at")) < 0).cast("int")
+    slot = F.floor(epoch_micros(F.col("sent_at")).cast("decimal(20,0)") / (gap_minutes * _MICROS_PER_MINUTE))
     return (
         with_customer(messages)
-        .select("message_id", "customer_id", "sent_at", "location")
-        .distinct()
-        .groupBy("customer_id", (slot - before_1970).alias("slot"), F.coalesce("location", F.lit("")).alias("location"))
+        .groupBy("customer_id", "location", slot.alias("slot"))
         .agg(F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"), F.count("*").alias("messages"))
+        .drop("slot")
     )
 
 
 def activity_bursts(slots: DataFrame, gap_minutes: int = BURST_GAP_MINUTES, min_messages: int = 3) -> DataFrame:
     """From `activity_slots`, the runs of at least `min_messages` with no gap of more than `gap_minutes`."""
-    in_order = Window.partitionBy("customer_id").orderBy("first_sent", "location")
+    in_order = Window.partitionBy("customer_id").orderBy("first_sent")
     latest_before = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         slots.withColumn("starts", F.col("first_sent") - latest_before > F.make_dt_interval(mins=F.lit(gap_minutes)))
@@ -83,7 +80,8 @@ def match_payments(requests: DataFrame, payments: DataFrame, hours: int = 24) ->
         )
         .where(F.col("payment_count") > 0)
     )
-    return lookup(requests, matches, asked).select(*requests.columns, "first_payment_date", count_or_zero("payment_count"))
+    matched = lookup(requests, matches, asked)
+    return matched.select(*requests.columns, "first_payment_date", count_or_zero("payment_count"))
 
 
 def _event(moment: Column, kind: int) -> Column:

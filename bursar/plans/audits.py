@@ -26,14 +26,14 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that rows point to and that do not exist, for every foreign key."""
     tables = read_named(spark, data_dir, (*BANK_TABLES, *CLAIM_TABLES, "claim_requests"))
-    foreign_keys = [(name, *TABLES[name].parent) for name in tables if TABLES[name].parent]
+    foreign_keys = [(name, TABLES[name].parent) for name in tables if TABLES[name].parent]
     return quality.stacked(
         quality.labelled(
             quality.orphan_ids(tables[child], column, tables[parent], TABLES[parent].key),
             child_table=child,
             child_column=column,
         )
-        for child, column, parent in (*foreign_keys, *UNENFORCED_FOREIGN_KEYS)
+        for child, (column, parent) in (*foreign_keys, *UNENFORCED_FOREIGN_KEYS.items())
     )
 
 

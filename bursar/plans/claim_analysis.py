@@ -72,7 +72,9 @@ def claim_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return claim_trends.claim_resolution_times(read_table(spark, data_dir, "claims"))
 
 
-def open_claim_backlog(spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_DATE, months: int = 12) -> DataFrame:
+def open_claim_backlog(
+    spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_DATE, months: int = 12
+) -> DataFrame:
     """The unresolved claims on each day of the last months: how many, for how much and how old."""
     claims = read_table(spark, data_dir, "claims")
     return claim_trends.open_claim_backlog(claims, shift_months(as_of, -months), day_before(as_of))

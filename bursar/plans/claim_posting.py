@@ -7,10 +7,11 @@ that stops can be finished later by any process, and nothing shows until all thr
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from bursar.operators.claim_decisions import (
     claim_fraud_cases,
@@ -19,7 +20,10 @@ from bursar.operators.claim_decisions import (
     decided_claims,
     with_unposted,
 )
+from bursar.scale.joins import narrowed
+from bursar.sources.extracts import read_named
 from bursar.sources.parallel import side_by_side
+from bursar.sources.schemas import CLAIM_TABLES
 from bursar.sources.warehouse import Run, Warehouse
 
 DECISIONS = "claim_decisions"
@@ -27,10 +31,24 @@ DECISIONS = "claim_decisions"
 _RUN_PREFIX = "claim-run-"
 
 
+def open_books(
+    spark: SparkSession, data_dir: str, warehouse: str | None, tables: Iterable[str] = CLAIM_TABLES
+) -> Warehouse:
+    """The warehouse, with no claim run left half done and with a first copy of any table that it lacks."""
+    store = Warehouse(spark, warehouse)
+    stopped = [run for run in store.stopped_runs() if run.name.startswith(_RUN_PREFIX)]
+    if stopped:
+        finish(stopped[0])
+    store.seed(read_named(spark, data_dir, [table for table in tables if table not in store.tables]))
+    return store
+
+
 def checked_decisions(store: Warehouse, now: datetime, claim_ids: DataFrame | None) -> DataFrame:
     """Decisions on the stored claims that add a payment or a case only where the claim has none yet."""
-    decisions = decide_claims(store.read("claims"), store.read("policies"), now, claim_ids)
-    return with_unposted(decisions, store.read("payments"), store.read("fraud_cases"))
+    claims, policies, payments, cases = map(store.read, ("claims", "policies", "payments", "fraud_cases"))
+    if claim_ids is not None:
+        payments, cases = narrowed(payments, claim_ids, "claim_id"), narrowed(cases, claim_ids, "claim_id")
+    return with_unposted(decide_claims(claims, policies, now, claim_ids), payments, cases)
 
 
 def begin(store: Warehouse, decisions: DataFrame) -> Run:
@@ -65,11 +83,3 @@ def finish(run: Run) -> DataFrame:
     post_all(run)
     run.publish()
     return run.written(DECISIONS)
-
-
-def finish_stopped_run(store: Warehouse) -> None:
-    """Complete the claim run that stopped before it was published, if there is one."""
-    for run in store.stopped_runs():
-        if run.name.startswith(_RUN_PREFIX):
-            finish(run)
-            return

@@ -5,7 +5,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +17,7 @@ from bursar.operators.loading import unposted_rows
 from bursar.plans import claim_posting
 from bursar.scale.hot_keys import HotKeys
 from bursar.scale.joins import lookup
-from bursar.sources.extracts import read_named, read_table, read_tables
-from bursar.sources.schemas import CLAIM_TABLES
+from bursar.sources.extracts import read_table, read_tables
 from bursar.sources.warehouse import Warehouse
 
 _DECISION_COLUMNS = (
@@ -48,7 +46,7 @@ def process_claims(
 
     A claim never gets a second payment or case, so the job is safe to repeat. It returns its decisions.
     """
-    store = _open_books(spark, data_dir, warehouse, CLAIM_TABLES)
+    store = claim_posting.open_books(spark, data_dir, warehouse)
     run = claim_posting.begin(store, claim_posting.checked_decisions(store, now, claim_ids))
     return claim_posting.finish(run).select(*_DECISION_COLUMNS)
 
@@ -65,7 +63,7 @@ def process_claims_unchecked(
 
     It returns the claims as they are stored afterwards.
     """
-    store = _open_books(spark, data_dir, warehouse, ("claims", "payments", "fraud_cases"))
+    store = claim_posting.open_books(spark, data_dir, warehouse, ("claims", "payments", "fraud_cases"))
     claims = store.read("claims")
     decisions = claim_decisions.decide_claims_unchecked(claims, now, claim_ids)
     claim_posting.finish(
@@ -83,7 +81,7 @@ def process_pending_claims(
 
     It returns all claims as they are stored afterwards. With nothing pending it writes nothing.
     """
-    store = _open_books(spark, data_dir, warehouse, CLAIM_TABLES)
+    store = claim_posting.open_books(spark, data_dir, warehouse)
     if not _pending(store).isEmpty():
         claim_posting.finish(claim_posting.begin(store, claim_posting.checked_decisions(store, now, _pending(store))))
     return _stored_outcomes(store).select(*_OUTCOME_COLUMNS)
@@ -96,7 +94,7 @@ def process_claims_restart(
 
     The restart is an ordinary `process_pending_claims` that is told only where the warehouse is.
     """
-    store = _open_books(spark, data_dir, warehouse, CLAIM_TABLES)
+    store = claim_posting.open_books(spark, data_dir, warehouse)
     abandoned = claim_posting.begin(store, claim_posting.checked_decisions(store, now, _pending(store)))
     claim_posting.post_payments(abandoned)
     return process_pending_claims(spark, data_dir, now=now, warehouse=store.folder.root)
@@ -143,14 +141,6 @@ def unposted_claim_entries(spark: SparkSession, data_dir: str, *, now: datetime
     return claim_decisions.unposted_claim_entries(_requested_decisions(spark, data_dir, now), payments, cases)
 
 
-def _open_books(spark: SparkSession, data_dir: str, warehouse: str | None, tables: Iterable[str]) -> Warehouse:
-    """The warehouse, holding these tables and with no claim run left half done."""
-    store = Warehouse(spark, warehouse)
-    claim_posting.finish_stopped_run(store)
-    store.seed(read_named(spark, data_dir, [table for table in tables if table not in store.tables]))
-    return store
-
-
 def _pending(store: Warehouse) -> DataFrame:
     return store.read("claims").where(F.col("status") == PENDING)
 

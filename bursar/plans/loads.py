@@ -8,13 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bursar.functions.parsing import parse_amount, parse_date
 from bursar.operators import feed, loading
 from bursar.operators.quality import stacked
 from bursar.sources.extracts import fingerprint, read_named, read_tables
 from bursar.sources.parallel import side_by_side
 from bursar.sources.schemas import BANK_TABLES, CLAIM_TABLES, TABLES
-from bursar.sources.scratch import Scratch
+from bursar.sources.scratch import materialize, scratch_scope
 from bursar.sources.warehouse import Run, Warehouse
 
 LOAD_LOG = "load_log"
@@ -40,26 +39,16 @@ def transaction_feed_load(spark: SparkSession, data_dir: str, *, warehouse: str
     messages, tx, customers = read_tables(spark, data_dir, "transaction_feed", "bank_transactions", "bank_customers")
     store = Warehouse(spark, warehouse)
     store.seed({"bank_transactions": tx})
-    scratch = Scratch(spark)
     handled = store.read_or_empty(FEED_OUTCOMES, "message_id bigint")
-    unseen = scratch.save("unseen", loading.unposted_rows(messages.distinct(), handled, ["message_id"]))
-    judged = scratch.save("judged", feed.with_outcomes(unseen, customers, store.read("bank_transactions")))
-    is_loaded = F.col("outcome") == feed.LOADED
-    outcomes = judged.select(
-        "message_id",
-        "transaction_id",
-        "outcome",
-        F.when(is_loaded, parse_amount(F.col("amount"))).alias("amount"),
-        F.when(is_loaded, parse_date(F.col("transaction_date"))).alias("transaction_date"),
-    )
-    with store.run() as run:
+    with scratch_scope(), store.run() as run:
+        unseen = materialize(loading.unposted_rows(messages.distinct(), handled, ["message_id"]))
+        judged = materialize(feed.with_outcomes(unseen, customers, store.read("bank_transactions")))
         side_by_side(
             spark,
-            lambda: run.append("bank_transactions", feed.parsed(judged.where(is_loaded))),
-            lambda: run.append(FEED_QUARANTINE, judged.where(~is_loaded)),
-            lambda: run.append(FEED_OUTCOMES, outcomes),
+            lambda: run.append("bank_transactions", feed.parsed(judged.where(feed.is_loaded()))),
+            lambda: run.append(FEED_QUARANTINE, judged.where(~feed.is_loaded())),
+            lambda: run.append(FEED_OUTCOMES, feed.outcome_report(judged)),
         )
-    scratch.clear()
     return store.read(FEED_OUTCOMES).join(messages.select("message_id").distinct(), "message_id", "left_semi")
 
 
@@ -82,13 +71,14 @@ def _load(store: Warehouse, data_dir: str, names: Sequence[str], clean: Callable
 def _load_with_children(run: Run, name: str, extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Write a table and its quarantine, then the tables that point to it, and return their load reports."""
     spark, table, rows = run.warehouse.spark, TABLES[name], extracts[name]
-    scratch = Scratch(spark)
-    missing = None
-    if table.parent:
-        missing = scratch.save("missing", loading.missing_parents(rows, table, run.written(table.parent[1])))
-    accepted, rejected = loading.split_rejects(rows, table, missing)
-    stored = side_by_side(spark, lambda: run.replace(name, accepted), lambda: run.replace(f"{name}_quarantine", rejected))
-    scratch.clear()
-    children = [child for child in extracts if TABLES[child].parent and TABLES[child].parent[1] == name]
+    with scratch_scope():
+        missing = None
+        if table.parent:
+            missing = materialize(loading.missing_parents(rows, table, run.written(table.parent.table)))
+        accepted, rejected = loading.split_rejects(rows, table, missing)
+        stored = side_by_side(
+            spark, lambda: run.replace(name, accepted), lambda: run.replace(f"{name}_quarantine", rejected)
+        )
+    children = [child for child in extracts if TABLES[child].parent and TABLES[child].parent.table == name]
     reports = side_by_side(spark, *[partial(_load_with_children, run, child, extracts) for child in children])
     return stacked([loading.load_report(name, *stored), *reports])

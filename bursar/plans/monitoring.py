@@ -57,7 +57,9 @@ def suspicious_transaction_counts(spark: SparkSession, data_dir: str) -> DataFra
     return flows.suspicious_transaction_count(*read_tables(spark, data_dir, "bank_customers", "bank_transactions"))
 
 
-def rolling_large_flows(spark: SparkSession, data_dir: str, *, days: int = 3, threshold: int = LARGE_AMOUNT) -> DataFrame:
+def rolling_large_flows(
+    spark: SparkSession, data_dir: str, *, days: int = 3, threshold: int = LARGE_AMOUNT
+) -> DataFrame:
     """Large sums that come in and go out again within a few days."""
     return patterns.rolling_large_flows(read_table(spark, data_dir, "bank_transactions"), days, threshold)
 

@@ -18,7 +18,8 @@ WITH large_days AS (
                AS is_cross_country,
            coalesce(transaction_type = 'Transfer' AND destination_customer = customer_id, false) AS is_self_transfer,
            EXISTS (FROM large_days d
-                   WHERE d.customer_id = tx.customer_id AND d.transaction_date = tx.transaction_date) AS on_large_flow_day
+                   WHERE d.customer_id = tx.customer_id AND d.transaction_date = tx.transaction_date)
+               AS on_large_flow_day
     FROM bank_transactions tx
 ), lifetime AS (
     SELECT customer_id, sum(if(transaction_type = 'Deposit', amount, -amount)) AS latest_balance,

@@ -44,7 +44,7 @@ def communities(edges: DataFrame, max_size: int, min_affinity: float) -> DataFra
             break
         moves = scratch.save("moves", _merges(choices, max_size))
         moved = members.join(moves.withColumnRenamed("id", "community"), "community", "left")
-        members = scratch.save("members", moved.select("id", "volume", F.coalesce("into", "community").alias("community")))
+        members = scratch.save("members", moved.withColumn("community", F.coalesce("into", "community")).drop("into"))
         renamed = {end: F.coalesce(f"{end}_into", end) for end in ("src", "dst")}
         ties = scratch.save("ties", _summed(with_ends(ties, moves, "left").withColumns(renamed)))
     scratch.discard("ties", "choices", "moves")

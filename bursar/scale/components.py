@@ -105,7 +105,8 @@ def _best_ranks(edges: DataFrame, attempt: int, scratch: Scratch) -> DataFrame:
     mirrored = edges.select(vertex(True, "src").alias("src"), vertex(True, "dst").alias("dst")).unionByName(
         edges.select(vertex(False, "dst").alias("src"), vertex(False, "src").alias("dst"))
     )
-    passing = edges.select(F.col("src").alias("id")).distinct().join(edges.select(F.col("dst").alias("id")).distinct(), "id")
+    senders, receivers = (edges.select(F.col(end).alias("id")).distinct() for end in ("src", "dst"))
+    passing = senders.join(receivers, "id")
     # xxhash64 maps 64-bit numbers one to one, so no two ids share a rank.
     seeds = passing.select(
         F.xxhash64(F.lit(attempt), "id").alias("label"),

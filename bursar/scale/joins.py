@@ -50,6 +50,12 @@ def with_membership(rows: DataFrame, members: DataFrame, key: str, name: str, ho
     return found.withColumn(name, F.col(name).isNotNull())
 
 
+def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """`table` without the keys that `wanted` lacks, if dropping them takes no shuffle; otherwise all of it."""
+    keys = wanted.select(key)
+    return table.join(F.broadcast(keys), key, "left_semi").select(table.columns) if fits_broadcast(keys) else table
+
+
 def rows_matching(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows of a large `stored` table that share their `on` values with some row of a small `batch`.
 

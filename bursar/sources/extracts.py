@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,9 @@ FORMATS = {
     "csv": {"mode": "FAILFAST", "header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"'},
 }
 
+# A stream works through a backlog in batches of this many files, so a stop never loses much work.
+FILES_PER_BATCH = 10_000
+
 
 def load_table(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> DataFrame:
     """The files at `path` as the declared table. Except in CSV, columns that they lack are null."""
@@ -48,13 +52,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_named(spark, data_dir, [name])[name]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make every table of a data folder or warehouse a temporary view, for questions in Spark SQL."""
+    store = Warehouse(spark, data_dir)
+    for name in TABLES:
+        with suppress(FileNotFoundError):
+            _read_extract(spark, store.folder, name).createOrReplaceTempView(name)
+    for name in store.tables:
+        store.read(name).createOrReplaceTempView(name)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A table of a data folder as a stream of the files that arrive in it."""
     folder = Folder(spark, data_dir)
     file_format = _format_of(folder, name)
-    options = dict(FORMATS[file_format])
-    if files_per_batch is not None:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
+    options = {**FORMATS[file_format], "maxFilesPerTrigger": str(files_per_batch)}
     # A file stream refuses a path to a single file, but takes a pattern that matches a file or a folder.
     stem = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder.path(name))
     return spark.readStream.load(f"{stem}.{{{file_format}}}", file_format, TABLES[name].schema, **options)

@@ -4,23 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class ForeignKey(NamedTuple):
+    """A column whose values are primary keys of another table."""
+
+    column: str
+    table: str
+
+
 @dataclass(frozen=True)
 class Table:
     """One table's declaration.
 
-    `key` is the primary key, if there is one. `parent` is the foreign key that a load enforces, as
-    (column, parent table). `max_lengths` limits text columns, in Unicode code points.
+    `key` is the primary key, if there is one. `parent` is the foreign key that a load enforces.
+    `max_lengths` limits text columns, in Unicode code points.
     """
 
     name: str
     columns: Mapping[str, str]
     key: str | None = None
-    parent: tuple[str, str] | None = None
+    parent: ForeignKey | None = None
     max_lengths: Mapping[str, int] = field(default_factory=dict)
 
     @property
@@ -39,8 +47,8 @@ class Table:
         )
 
 
-_OF_CUSTOMER = ("customer_id", "bank_customers")
-_OF_CLAIM = ("claim_id", "claims")
+_OF_CUSTOMER = ForeignKey("customer_id", "bank_customers")
+_OF_CLAIM = ForeignKey("claim_id", "claims")
 
 _DECLARED = (
     Table(
@@ -114,7 +122,7 @@ _DECLARED = (
         "suspicious_transactions",
         {"suspicious_id": "bigint", "transaction_id": "bigint", "reason": "string", "flagged_on": "date"},
         key="suspicious_id",
-        parent=("transaction_id", "bank_transactions"),
+        parent=ForeignKey("transaction_id", "bank_transactions"),
         max_lengths={"reason": 255},
     ),
     Table(
@@ -159,7 +167,7 @@ _DECLARED = (
             "resolution_date": "timestamp_ntz",
         },
         key="claim_id",
-        parent=("policy_id", "policies"),
+        parent=ForeignKey("policy_id", "policies"),
         max_lengths={"status": 20},
     ),
     Table(
@@ -198,8 +206,8 @@ BANK_TABLES = (
 )
 CLAIM_TABLES = ("policies", "claims", "payments", "fraud_cases")
 
-# Foreign keys that are audited but that no load enforces, as (table, column, parent table).
-UNENFORCED_FOREIGN_KEYS = (
-    ("bank_transactions", "destination_customer", "bank_customers"),
-    ("claims", "customer_id", "bank_customers"),
-)
+# Foreign keys that are audited but that no load enforces.
+UNENFORCED_FOREIGN_KEYS = {
+    "bank_transactions": ForeignKey("destination_customer", "bank_customers"),
+    "claims": _OF_CUSTOMER,
+}

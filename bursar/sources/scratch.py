@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from bursar.sources.folders import Folder
 
+_MADE_IN_SCOPE: ContextVar[list[Scratch]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -42,6 +47,7 @@ class Scratch(Folder):
         super().__init__(spark, new_shared_path(spark, "scratch"))
         self._spark = spark
         self._saved: dict[str, str] = {}
+        _MADE_IN_SCOPE.get([]).append(self)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Write `rows` and return them as read back."""
@@ -72,3 +78,19 @@ class Scratch(Folder):
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that several later steps read."""
     return Scratch(rows.sparkSession).save("rows", rows)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables made inside the block when it ends.
+
+    A job's result may still read them, so it has to be written or used up inside the block.
+    """
+    made: list[Scratch] = []
+    token = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(token)
+        for scratch in made:
+            scratch.clear()

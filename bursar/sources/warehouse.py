@@ -45,9 +45,15 @@ class Warehouse:
 
     def refresh(self) -> None:
         """Move on to the latest version, which another job may have published."""
-        versions = self.folder.entries("_versions")
-        if versions:
-            self.state = json.loads(self.folder.read_text(f"_versions/{versions[-1]}"))
+        # Version numbers have no gaps, so doubling steps find the last without listing them all.
+        latest, step = self.version, 1
+        while step:
+            if self.folder.exists(_version_file(latest + step)):
+                latest, step = latest + step, step * 2
+            else:
+                step //= 2
+        if latest > self.version:
+            self.state = json.loads(self.folder.read_text(_version_file(latest)))
 
     @property
     def version(self) -> int:
@@ -95,7 +101,8 @@ class Warehouse:
     def stopped_runs(self) -> list[Run]:
         """The named runs that wrote something on top of the current version and did not publish."""
         entries = self.folder.entries(f"_runs/{self.version + 1}")
-        return [self.run(name, int(sequence)) for name, sequence in (entry.rsplit(".", 1) for entry in entries)]
+        runs = [self.run(name, int(sequence)) for name, sequence in (entry.rsplit(".", 1) for entry in entries)]
+        return [run for run in runs if run.tables]
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table in a run of its own, and return it as stored."""
@@ -164,6 +171,11 @@ class Run:
         if error is None:
             self.publish()
 
+    @property
+    def tables(self) -> list[str]:
+        """The tables that this run has finished writing."""
+        return sorted(self._writes)
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         return self._write(table, rows, {"mode": "replace", "schema": rows.schema.jsonValue()})
@@ -204,7 +216,7 @@ class Run:
         if self.name:
             state["runs"][self.name] = self.sequence
         try:
-            self.warehouse.folder.create_text(f"_versions/{self._version:012d}.json", json.dumps(state))
+            self.warehouse.folder.create_text(_version_file(self._version), json.dumps(state))
         except FileExistsError as error:
             raise ConcurrentRunError(f"another run has published {error}") from error
         self.warehouse.state = state
@@ -243,3 +255,7 @@ class Run:
         else:
             stored["parts"][folder] = folder
         return stored
+
+
+def _version_file(version: int) -> str:
+    return f"_versions/{version:012d}.json"

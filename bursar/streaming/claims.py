@@ -11,9 +11,10 @@ from bursar.functions.dates import EXTRACT_TIME
 from bursar.operators.loading import unposted_rows
 from bursar.operators.timelines import match_payments
 from bursar.plans import claim_posting
-from bursar.scale.joins import rows_matching
-from bursar.sources.extracts import read_named, stream_table
-from bursar.sources.schemas import CLAIM_TABLES
+from bursar.scale.joins import narrowed, rows_matching
+from bursar.sources.extracts import FILES_PER_BATCH, stream_table
+from bursar.sources.parallel import side_by_side
+from bursar.sources.scratch import materialize
 from bursar.sources.warehouse import Warehouse
 from bursar.streaming.runner import Batch, run_stream
 
@@ -34,25 +35,25 @@ def process_claim_requests_stream(
     *,
     now: datetime = EXTRACT_TIME,
     warehouse: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Decide each claim when it is first requested, and post its status, payment and fraud case together.
 
     Requests that name no stored claim go to a quarantine table.
     """
-    store = Warehouse(spark, warehouse)
-    claim_posting.finish_stopped_run(store)
-    store.seed(read_named(spark, data_dir, [table for table in CLAIM_TABLES if table not in store.tables]))
+    store = claim_posting.open_books(spark, data_dir, warehouse)
 
     def decide(batch: Batch) -> None:
-        requests = batch.rows.distinct()
-        settled = rows_matching(batch.stored(OUTCOMES, _OUTCOMES), batch.rows, ["claim_id"])
-        waiting = unposted_rows(requests, settled, ["claim_id"])
+        settled = narrowed(batch.stored(OUTCOMES, _OUTCOMES), batch.rows, "claim_id")
+        waiting = materialize(unposted_rows(batch.rows.distinct(), settled, ["claim_id"]))
         decisions = batch.run.append(claim_posting.DECISIONS, claim_posting.checked_decisions(store, now, waiting))
-        claim_posting.post_all(batch.run)
-        batch.run.append(OUTCOMES, decisions.select(settled.columns))
-        batch.run.merge(QUARANTINE, unposted_rows(waiting, decisions, ["claim_id"]), ["request_id"])
+        side_by_side(
+            spark,
+            lambda: claim_posting.post_all(batch.run),
+            lambda: batch.run.append(OUTCOMES, decisions.select(settled.columns)),
+            lambda: batch.run.merge(QUARANTINE, unposted_rows(waiting, decisions, ["claim_id"]), ["request_id"]),
+        )
 
     run_stream(store, "claim_requests", stream_table(spark, data_dir, "claim_requests", files_per_batch), decide, every)
     return store.read_or_empty(OUTCOMES, _OUTCOMES)
@@ -63,7 +64,7 @@ def stream_request_payment_match(
     data_dir: str,
     *,
     warehouse: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep `request_payment_matches` current: every request with the payments that followed within a day.
@@ -73,7 +74,8 @@ def stream_request_payment_match(
     requests = stream_table(spark, data_dir, "claim_requests", files_per_batch)
     payments = stream_table(spark, data_dir, "payments", files_per_batch).select("claim_id", "payment_date").dropna()
     store = Warehouse(spark, warehouse)
-    run_stream(store, "request_payment_match", requests.unionByName(payments, allowMissingColumns=True), _rematch, every)
+    events = requests.unionByName(payments, allowMissingColumns=True)
+    run_stream(store, "request_payment_match", events, _rematch, every)
     return store.read_or_empty(MATCHES, _MATCHES)
 
 
@@ -83,6 +85,6 @@ def _rematch(batch: Batch) -> None:
     new_payments = batch.rows.where(F.col("request_id").isNull()).select("claim_id", "payment_date")
     old_requests = rows_matching(batch.stored(MATCHES, _MATCHES), batch.rows, ["claim_id"]).select(new_requests.columns)
     old_payments = rows_matching(batch.stored("matched_payments", new_payments.schema), batch.rows, ["claim_id"])
-    requests = batch.scratch.save("requests", old_requests.unionByName(new_requests).distinct())
+    requests = materialize(old_requests.unionByName(new_requests).distinct())
     batch.run.merge(MATCHES, match_payments(requests, old_payments.unionByName(new_payments)), ["request_id"])
     batch.run.append("matched_payments", new_payments)

@@ -12,11 +12,13 @@ from bursar.functions.dates import EXTRACT_DATE, lookback
 from bursar.functions.parsing import parse_amount
 from bursar.operators import feed
 from bursar.operators.amounts import CUSTOMER_TYPE, cash_movements, is_anomalous, usual_amounts
+from bursar.operators.flows import with_customer
 from bursar.operators.loading import unposted_rows
-from bursar.operators.timelines import SLOT_KEY, activity_bursts, activity_slots
+from bursar.operators.timelines import activity_bursts, activity_slots
 from bursar.scale.joins import lookup, rows_matching
-from bursar.sources.extracts import read_table, stream_table
-from bursar.sources.schemas import TABLES
+from bursar.sources.extracts import FILES_PER_BATCH, read_table, stream_table
+from bursar.sources.parallel import side_by_side
+from bursar.sources.scratch import materialize
 from bursar.sources.warehouse import Warehouse
 from bursar.streaming.runner import Batch, run_stream
 
@@ -29,7 +31,9 @@ _ALERTS = (
     "message_id bigint, transaction_id bigint, customer_id bigint, transaction_type string, amount decimal(12,2),"
     " median_amount double"
 )
-_BURSTS = "customer_id bigint, first_sent timestamp_ntz, last_sent timestamp_ntz, message_count bigint, location_count bigint"
+_BURSTS = (
+    "customer_id bigint, first_sent timestamp_ntz, last_sent timestamp_ntz, message_count bigint, location_count bigint"
+)
 
 
 def stream_ledger_ingest(
@@ -37,7 +41,7 @@ def stream_ledger_ingest(
     data_dir: str,
     *,
     warehouse: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Merge the feed's valid messages into the stored ledger, and return the rows that it has added.
@@ -49,25 +53,32 @@ def stream_ledger_ingest(
     store.seed({"bank_transactions": read_table(spark, data_dir, "bank_transactions")})
 
     def ingest(batch: Batch) -> None:
-        messages = batch.scratch.save("messages", batch.rows.distinct())
-        origins = rows_matching(batch.stored(ORIGINS, _ORIGINS), messages, ["transaction_id"])
-        from_elsewhere = store.read("bank_transactions").join(origins, "transaction_id", "left_anti")
-        customers = read_table(spark, data_dir, "bank_customers")
-        checked = batch.scratch.save("checked", feed.with_faults(messages, customers, from_elsewhere))
-        is_valid = F.col("fault").isNull()
-        winners = batch.scratch.save(
-            "winners",
-            feed.first_per_transaction(feed.parsed(checked.where(is_valid)))
-            .join(origins, "transaction_id", "left")
-            .where(F.col("origin").isNull() | (F.col("message_id") < F.col("origin"))),
-        )
-        batch.run.merge("bank_transactions", winners, ["transaction_id"])
-        batch.run.merge(ORIGINS, winners.select("transaction_id", F.col("message_id").alias("origin")), ["transaction_id"])
-        batch.run.merge(QUARANTINE, checked.where(~is_valid), ["message_id"])
-
-    run_stream(store, "ledger_ingest", stream_table(spark, data_dir, "transaction_feed", files_per_batch), ingest, every)
-    added = store.read("bank_transactions").join(store.read_or_empty(ORIGINS, _ORIGINS), "transaction_id", "left_semi")
-    return TABLES["bank_transactions"].conform(added)
+        _ingest(batch, read_table(spark, data_dir, "bank_customers"))
+
+    messages = stream_table(spark, data_dir, "transaction_feed", files_per_batch)
+    run_stream(store, "ledger_ingest", messages, ingest, every)
+    return store.read("bank_transactions").join(store.read_or_empty(ORIGINS, _ORIGINS), "transaction_id", "left_semi")
+
+
+def _ingest(batch: Batch, customers: DataFrame) -> None:
+    """Check a batch of messages, and store each valid one that is new or precedes the stored one."""
+    run, key = batch.run, ["transaction_id"]
+    messages = materialize(batch.rows.distinct())
+    origins = rows_matching(batch.stored(ORIGINS, _ORIGINS), messages, key)
+    from_elsewhere = run.warehouse.read("bank_transactions").join(origins, key, "left_anti")
+    checked = materialize(feed.with_faults(messages, customers, from_elsewhere))
+    is_valid = F.col("fault").isNull()
+    winners = materialize(
+        feed.first_per_transaction(feed.parsed(checked.where(is_valid)))
+        .join(origins, key, "left")
+        .where(F.col("origin").isNull() | (F.col("message_id") < F.col("origin")))
+    )
+    side_by_side(
+        run.warehouse.spark,
+        lambda: run.merge("bank_transactions", winners, key),
+        lambda: run.merge(ORIGINS, winners.select(*key, F.col("message_id").alias("origin")), key),
+        lambda: run.merge(QUARANTINE, checked.where(~is_valid), ["message_id"]),
+    )
 
 
 def stream_amount_alerts(
@@ -76,7 +87,7 @@ def stream_amount_alerts(
     *,
     as_of: date = EXTRACT_DATE,
     warehouse: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Append to `amount_alerts` each incoming amount that is far above its customer's six-month median.
@@ -110,33 +121,34 @@ def stream_activity_bursts(
     data_dir: str,
     *,
     warehouse: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep `activity_bursts` current: each customer's quick runs of messages, and the countries in each."""
-    slots = activity_slots(stream_table(spark, data_dir, "transaction_feed", files_per_batch))
+    messages = with_customer(stream_table(spark, data_dir, "transaction_feed", files_per_batch))
+    timed = messages.select("message_id", "customer_id", "sent_at", "location")
     store = Warehouse(spark, warehouse)
-    run_stream(store, "activity_bursts", slots, _update_bursts, every)
+    run_stream(store, "activity_bursts", timed, _update_bursts, every)
     return store.read_or_empty("activity_bursts", _BURSTS)
 
 
 def _update_bursts(batch: Batch) -> None:
-    """Rebuild the bursts of the customers whose slots changed, and store only what differs.
+    """Rebuild the bursts of the customers with new messages, and store only what differs.
 
     A late message can lengthen a burst at its start or join two, so stored bursts may have to go.
     """
-    key = ["customer_id", "first_sent"]
-    touched = batch.rows.select("customer_id").distinct()
-    kept = (
-        batch.stored("activity_slots", batch.rows.schema)
-        .join(touched, "customer_id", "left_semi")
-        .join(batch.rows, SLOT_KEY, "left_anti")
-    )
-    new = activity_bursts(kept.unionByName(batch.rows))
+    counted = rows_matching(batch.stored("burst_messages", batch.rows.schema), batch.rows, ["message_id"])
+    unseen = batch.run.append("burst_messages", unposted_rows(batch.rows.distinct(), counted, ["message_id"]))
+    new_slots = batch.run.append("burst_slots", activity_slots(unseen))
+    touched = new_slots.select("customer_id").distinct()
+    old_slots = batch.stored("burst_slots", new_slots.schema).join(touched, "customer_id", "left_semi")
     old = batch.stored("activity_bursts", _BURSTS).join(touched, "customer_id", "left_semi")
-    details = ["last_sent", "message_count", "location_count"]
-    changes = new.join(old.select(*key, F.struct(*details).alias("old")), key, "full").where(
-        ~F.struct(*details).eqNullSafe(F.col("old"))
+
+    key, details = ["customer_id", "first_sent"], F.struct("last_sent", "message_count", "location_count")
+    changes = (
+        activity_bursts(old_slots.unionByName(new_slots))
+        .join(old.select(*key, details.alias("old")), key, "full")
+        .where(~details.eqNullSafe(F.col("old")))
+        .drop("old")
     )
-    batch.run.merge("activity_bursts", changes.drop("old"), key, delete=F.col("message_count").isNull())
-    batch.run.merge("activity_slots", batch.rows, SLOT_KEY)
+    batch.run.merge("activity_bursts", changes, key, delete=F.col("message_count").isNull())

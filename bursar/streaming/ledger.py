@@ -10,7 +10,8 @@ from bursar.functions.money import signed_amount, total
 from bursar.operators.flows import CUSTOMER_DAY, daily_flows, dated, is_large_flow_day, with_customer
 from bursar.operators.signals import FRAUD_COUNTS, fraud_signal_counts
 from bursar.scale.joins import rows_matching
-from bursar.sources.extracts import read_table, stream_table
+from bursar.sources.extracts import FILES_PER_BATCH, read_table, stream_table
+from bursar.sources.scratch import materialize
 from bursar.sources.warehouse import Warehouse
 from bursar.streaming.runner import Batch, run_stream
 
@@ -30,7 +31,7 @@ def stream_account_balances(
     data_dir: str,
     *,
     warehouse: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep `live_balances` current: every customer's balance, value tier and latest activity."""
@@ -58,7 +59,7 @@ def stream_large_flow_alerts(
     data_dir: str,
     *,
     warehouse: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep `large_flow_alerts` current: raise one when a day turns suspicious, and withdraw it after a reversal."""
@@ -82,7 +83,7 @@ def stream_high_risk_watchlist(
     data_dir: str,
     *,
     warehouse: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Keep `high_risk_watchlist` current: the customers with a fraud count over its limit."""
@@ -99,10 +100,10 @@ def _update_watchlist(batch: Batch) -> None:
     read. Counts never fall, so nobody leaves the list.
     """
     seen = batch.stored("watchlist_transactions", batch.rows.schema)
-    earlier = batch.scratch.save("earlier", rows_matching(seen, batch.rows, ["transaction_date", "customer_id"]))
+    earlier = materialize(rows_matching(seen, batch.rows, ["transaction_date", "customer_id"]))
     before = fraud_signal_counts(earlier).withColumns({name: -F.col(name) for name in FRAUD_COUNTS})
     after = fraud_signal_counts(earlier.unionByName(batch.rows))
-    gains = batch.scratch.save("gains", _added_up(after, before).where(F.greatest(*FRAUD_COUNTS) > 0))
+    gains = materialize(_added_up(after, before).where(F.greatest(*FRAUD_COUNTS) > 0))
     so_far = batch.stored("watchlist_counts", _COUNTS).join(gains, "customer_id", "left_semi")
     counts = batch.run.merge("watchlist_counts", _added_up(so_far, gains), ["customer_id"])
     batch.run.merge("high_risk_watchlist", counts.where(is_high_risk()), ["customer_id"])

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from bursar.sources.scratch import Scratch
+from bursar.sources.scratch import Scratch, scratch_scope
 from bursar.sources.warehouse import Run, Warehouse
 
 # State that is never evicted has to live on disk, and be checkpointed by its changes.
@@ -23,11 +23,10 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class Batch:
-    """One batch of a stream: its rows, the run that takes its writes, and scratch space that ends with it."""
+    """One batch of a stream: its rows, and the run that takes its writes."""
 
     rows: DataFrame
     run: Run
-    scratch: Scratch
 
     def stored(self, table: str, schema: StructType | str) -> DataFrame:
         """A table as it was before this batch; empty, with `schema`, before the first."""
@@ -44,16 +43,13 @@ def run_stream(
     """
 
     def process(rows: DataFrame, number: int) -> None:
-        scratch = Scratch(store.spark)
-        try:
+        with scratch_scope():
             # Writing the batch runs the stream's stateful steps exactly once, also for a batch that is skipped.
-            arrived = scratch.save("batch", rows)
+            arrived = Scratch(store.spark).save("batch", rows)
             store.refresh()
             if not store.is_published(name, number):
                 with store.run(name, number) as run:
-                    apply(Batch(arrived, run, scratch))
-        finally:
-            scratch.clear()
+                    apply(Batch(arrived, run))
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -21,9 +21,11 @@ _AMOUNTS = (
 ).split()
 _TYPES = ["Deposit"] * 8 + ["Withdrawal"] * 7 + ["Transfer"] * 6 + ["deposit", "Withdrawal ", "", "é" * 20, "𝒙" * 21]
 _LOCATIONS = ["ES"] * 8 + ["FR", "FR", "NA", "es", ""]
+_STATUSES = ["Pending", "Pending", "Approved", "Approved", "Rejected", "Processed", "", "x" * 21]
 _AMOUNT_TEXTS = [
     *("12.50", " 7 ", "+0012.505", "-0.005", "20000", "9999999999.994", "", "  ", "0" * 45 + "1.5"),
-    *("9999999999.995", "-099999999999.9951", "1" * 45, "12,50", "€12.50", "1e3", "NaN", ".5", "5.", "５", "12\n", "\t1"),
+    *("9999999999.995", "-099999999999.9951", "1" * 45),
+    *("12,50", "€12.50", "1e3", "NaN", ".5", "5.", "５", "12\n", "\t1"),
 ]
 _DATE_TEXTS = [
     *("2024-07-02", " 2024-03-01 ", "0001-01-01", "1582-10-10", "9999-12-31", "", " "),
@@ -52,11 +54,13 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "transaction_feed": _feed(dice, transaction_ids),
         "account_balance": [(customer, dice.amount(), dice.day()) for customer in [*_CUSTOMERS[::2], 90, 98, 99]],
         "evaluates": [
-            (key, dice.customer(), dice.maybe(dice.choice([-1, 0, 40, 75, 100, 999])), dice.day()) for key in dice.ids(150)
+            (key, dice.customer(), dice.maybe(dice.choice([-1, 0, 40, 75, 100, 999])), dice.day())
+            for key in dice.ids(150)
         ],
         "suspicious_activity": [(key, dice.customer(), dice.text(255), dice.day()) for key in dice.ids(14)],
         "suspicious_transactions": [
-            (key, dice.maybe(dice.choice([*transaction_ids[:150], 5])), dice.text(255), dice.day()) for key in dice.ids(80)
+            (key, dice.maybe(dice.choice([*transaction_ids[:150], 5])), dice.text(255), dice.day())
+            for key in dice.ids(80)
         ],
         "policies": [
             (HOT_POLICY, "9000", "Active"),
@@ -71,7 +75,10 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "claims": claims,
         "payments": dice.with_copies(
-            [(*claim[:3], dice.moment(), dice.choice([claim[3], claim[3], "1", None])) for claim in dice.skewed(claims, 200)]
+            [
+                (*claim[:3], dice.moment(), dice.choice([claim[3], claim[3], "1", None]))
+                for claim in dice.skewed(claims, 200)
+            ]
         ),
         "fraud_cases": dice.with_copies(
             [(claim[1], claim[0], "Possible Fraud", dice.moment()) for claim in dice.skewed(claims, 90)]
@@ -101,7 +108,8 @@ class _Dice(random.Random):
 
     def moment(self) -> datetime:
         start = self.choice([datetime(2024, 6, 29), datetime(2024, 3, 9, 12), datetime(1969, 12, 31)])
-        return start + timedelta(minutes=30 * self.randrange(100), microseconds=self.choice([0, 0, 0, 1, -1, 9 * 10**8]))
+        half_hour = start + timedelta(minutes=30 * self.randrange(100))
+        return half_hour + timedelta(microseconds=self.choice([0, 0, 0, 1, -1, 9 * 10**8]))
 
     def amount(self) -> str | None:
         extreme = self.choice(["9999999999.99", "-9999999999.99"])
@@ -165,7 +173,7 @@ def _claims(dice: _Dice) -> list[tuple]:
                 dice.maybe(own_policy if dice.random() < 0.93 else dice.randrange(3, 45)),
                 dice.maybe(dice.choice(["0", "-10", "0.28", "10", "10", "500", "800", "800.01", "1000", "1000.01"])),
                 dice.day(),
-                dice.maybe(dice.choice(["Pending", "Pending", "Approved", "Approved", "Rejected", "Processed", "", "x" * 21])),
+                dice.maybe(dice.choice(_STATUSES)),
                 resolved and f"{resolved}T23:59:59",
             )
         )

@@ -1,29 +1,42 @@
-"""Every job that SQL can state returns what its SQL returns, on sample, messy and empty tables."""
+"""Every job that SQL can state returns what its SQL returns, on sample, messy and empty tables.
+
+The messy tables are run as if they were huge, which sends them down the paths for hot keys.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from bursar.catalog import JOBS, plain_sql
-from tests.support import assert_matches_sql, sample_dir
+from bursar.catalog import JOBS, Job, plain_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, sample_dir, settings
 
 STATED = [job for job in JOBS.values() if plain_sql(job)]
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_sample_tables(spark, job):
-    assert_matches_sql(job(spark, sample_dir("sf0.01")), sample_dir("sf0.01"), plain_sql(job))
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def comparisons(request, spark, messy_dir, empty_dir) -> dict[Job, Future]:
+    """The finished comparison of each selected job. Small jobs mostly wait, so several run at a time."""
+    data_dir = {"sample": sample_dir("sf0.01"), "messy": messy_dir, "empty": empty_dir}[request.param]
+    selected = {item.callspec.params["job"] for item in request.session.items if "comparisons" in item.fixturenames}
+
+    def compare(job: Job) -> None:
+        assert_matches_sql(job(spark, data_dir), data_dir, plain_sql(job))
+
+    with (
+        settings(spark, AS_IF_HUGE if request.param == "messy" else {}),
+        ThreadPoolExecutor(max_workers=4) as batches,
+        ThreadPoolExecutor(max_workers=1) as streams,
+    ):
+        return {job: (streams if "stream" in job.__name__ else batches).submit(compare, job) for job in selected}
 
 
 @pytest.mark.parametrize("job", STATED)
-def test_messy_tables_with_hot_keys_and_no_broadcasts(spark, messy_dir, as_if_huge, job):
-    assert_matches_sql(job(spark, messy_dir), messy_dir, plain_sql(job))
+def test_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
 
 
-@pytest.mark.parametrize("job", JOBS.values())
-def test_empty_tables(spark, empty_dir, job):
-    result = job(spark, empty_dir)
-    if job in STATED:
-        assert_matches_sql(result, empty_dir, plain_sql(job))
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("job", [job for job in JOBS.values() if job not in STATED])
+def test_other_jobs_return_nothing_for_empty_tables(spark, empty_dir, job):
+    assert job(spark, empty_dir).isEmpty()

@@ -150,7 +150,7 @@ def test_fraud_report_without_dates_or_amounts(spark, bank):
 
 
 def test_mean_of_exactly_twice_the_median_is_not_skewed(spark, bank):
-    amounts = {1: ["0.10", "0.10", "0.40"], 2: ["0.10", "0.10", "0.41"]}
-    tx = [(customer * 9 + key, customer, "Withdrawal", amounts[customer][key]) for customer in amounts for key in range(3)]
+    amounts = [(1, "0.10"), (1, "0.10"), (1, "0.40"), (2, "0.10"), (2, "0.10"), (2, "0.41")]
+    tx = [(key, customer, "Withdrawal", amount) for key, (customer, amount) in enumerate(amounts)]
     report = fraud_risk_report_lifetime(bank[0].where("customer_id < 3"), table(spark, "bank_transactions", tx))
     assert rows_of(report, "customer_id", "risk_level") == [(1, "Low Risk"), (2, "Moderate Risk")]

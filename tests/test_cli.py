@@ -21,12 +21,18 @@ def test_help_lists_every_job(capsys):
 
 
 def test_a_job_without_tables_of_its_own_has_its_result_stored(spark, messy_dir, warehouse, capsys):
-    main(["top_customers_by_flow", "--data", messy_dir, "--warehouse", warehouse, "--as-of=2025-03-01", "--k=2", "--show=4"])
+    options = ["--as-of=2025-03-01", "--k=2", "--show=4"]
+    main(["top_customers_by_flow", "--data", messy_dir, "--warehouse", warehouse, *options])
     expected = rows_of(top_customers_by_flow(spark, messy_dir, as_of=date(2025, 3, 1), k=2))
     assert stored_rows(spark, warehouse) == {"top_customers_by_flow_result": expected}
     assert "flow_rank" in capsys.readouterr().out
 
 
+def test_sql_sees_the_tables_by_name(spark, messy_dir, capsys):
+    main(["sql", "--data", messy_dir, "SELECT count(*) FROM bank_transactions"])
+    assert "|1500 " in capsys.readouterr().out
+
+
 def test_claims_by_id_and_time_then_upkeep(spark, messy_dir, messy_rows, warehouse, capsys):
     chosen = sorted(claim[0] for claim in messy_rows["claims"])[-2:]
     options = ["--now", "2024-07-03T09:30:00", "--claim-ids", *map(str, chosen)]

@@ -70,7 +70,8 @@ def test_halving_chains_in_every_pass_changes_no_result(spark, tmp_path, monkeyp
     monkeypatch.setattr(propagation, "_PASSES_PER_HALVING", 1)
     dice = random.Random(2)
     edges = [(src, src + 1, src + dice.randrange(3)) for src in range(150) if src % 30 != 29]
-    edges += [(src, src + dice.randrange(-12, 12), src + dice.randrange(-5, 5)) for src in dice.choices(range(150), k=45)]
+    for src in dice.choices(range(150), k=45):
+        edges.append((src, src + dice.randrange(-12, 12), src + dice.randrange(-5, 5)))
     folder = graph_folder(tmp_path, edges, reported=[0, 3, 64, 95], flagged=dice.sample(range(len(edges)), 15))
     assert_matches_sql(job(spark, folder), folder, plain_sql(job))
 
@@ -133,7 +134,8 @@ def test_communities_are_small_connected_and_hold_most_transfers(spark):
     assert len(internal) >= 0.65 * len(edges)
     for row in rows:
         assert row.community_id <= row.customer_id and row.community_size == sizes[row.community_id]
-        assert (row.transfer_count, row.internal_transfers) == (degree[row.customer_id], internal_degree[row.customer_id])
+        assert row.transfer_count == degree[row.customer_id]
+        assert row.internal_transfers == internal_degree[row.customer_id]
     reached = set(sizes)
     for _ in range(max_size):
         reached |= {end for edge in internal if reached.intersection(edge) for end in edge}

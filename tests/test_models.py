@@ -40,7 +40,8 @@ def test_transaction_model_ranks_held_out_flags(spark):
 
 
 def test_transaction_model_scores_odd_rows_without_their_flags(spark, messy_dir):
-    tx, customers, flags = read_tables(spark, messy_dir, "bank_transactions", "bank_customers", "suspicious_transactions")
+    tx, customers = read_tables(spark, messy_dir, "bank_transactions", "bank_customers")
+    flags = read_table(spark, messy_dir, "suspicious_transactions")
     scored = suspicious_transaction_scores(tx, customers, flags, NEW_YEAR)
     assert_matches_sql(
         scored.where(F.col("score").between(0, 1)).drop("score"),
@@ -76,7 +77,8 @@ def test_claim_model_scores_odd_rows_without_their_outcomes(spark, messy_dir):
 
 def test_score_model_beats_the_training_mean(spark):
     predicted = scoring.customer_score_model(spark, sample_dir("sf0.1")).toPandas().astype({"actual_score": float})
-    test, mean = predicted[predicted.data_split == "test"], predicted[predicted.data_split == "train"].actual_score.mean()
+    test = predicted[predicted.data_split == "test"]
+    mean = predicted[predicted.data_split == "train"].actual_score.mean()
     error = math.sqrt(((test.predicted_score - test.actual_score) ** 2).mean())
     assert error <= 0.8 * math.sqrt(((mean - test.actual_score) ** 2).mean())
 
@@ -139,10 +141,12 @@ def test_forecast_beats_last_months_average(spark):
     _, may = run_sql(
         sample_dir("sf0.1"),
         """SELECT location, count(*) / 31 FROM bank_transactions
-           WHERE transaction_type = 'Withdrawal' AND transaction_date BETWEEN '2024-05-01' AND '2024-05-31' GROUP BY 1""",
+           WHERE transaction_type = 'Withdrawal' AND transaction_date BETWEEN '2024-05-01' AND '2024-05-31'
+           GROUP BY location""",
     )
     naive = forecast.location.map(dict(may)).fillna(0)
-    assert (forecast.forecast_count - forecast.actual_count).abs().sum() <= 0.7 * (naive - forecast.actual_count).abs().sum()
+    error = (forecast.forecast_count - forecast.actual_count).abs().sum()
+    assert error <= 0.7 * (naive - forecast.actual_count).abs().sum()
 
 
 def test_forecast_covers_odd_rows_and_ignores_the_forecast_month(spark, messy_dir):

@@ -39,7 +39,8 @@ def test_activity_report_scans_four_ledger_columns_once(plan_of, bank):
 
 
 def test_lookback_reaches_the_scan(plan_of, bank):
-    assert "GreaterThanOrEqual(transaction_date,2023-07-01)" in plan_of(flows.transaction_summary(bank[1], EXTRACT_DATE))
+    plan = plan_of(flows.transaction_summary(bank[1], EXTRACT_DATE))
+    assert "GreaterThanOrEqual(transaction_date,2023-07-01)" in plan
 
 
 @pytest.mark.parametrize(
@@ -63,4 +64,5 @@ def test_orphan_audit_counts_before_it_joins(plan_of, bank):
 
 def test_claim_decisions_force_no_broadcast(spark, plan_of):
     claims, policies = read_tables(spark, sample_dir("sf0.001"), "claims", "policies")
-    assert not re.search("Broadcast|Cartesian|Python", plan_of(claim_decisions.decide_claims(claims, policies, EXTRACT_TIME)))
+    plan = plan_of(claim_decisions.decide_claims(claims, policies, EXTRACT_TIME))
+    assert not re.search("Broadcast|Cartesian|Python", plan)

@@ -99,7 +99,8 @@ def test_group_totals_equal_windows_and_spread_hot_groups(skewed):
 @pytest.mark.parametrize(("inclusive", "backwards"), [(True, False), (False, False), (False, True)])
 def test_running_aggregates_equal_a_window_and_spread_hot_keys(skewed, inclusive, backwards):
     aggregates = {"sum": (F.sum, F.col("amount")), "top": (F.max, F.struct("amount", "id"))}
-    result = with_running(skewed, HotKeys(skewed, "key"), "day", "id", aggregates, inclusive=inclusive, backwards=backwards)
+    hot = HotKeys(skewed, "key")
+    result = with_running(skewed, hot, "day", "id", aggregates, inclusive=inclusive, backwards=backwards)
     gap = 0 if inclusive else 1
     bounds = (gap, Window.unboundedFollowing) if backwards else (Window.unboundedPreceding, -gap)
     frame = Window.partitionBy("key").orderBy(F.asc_nulls_last("day"), "id").rowsBetween(*bounds)
@@ -125,7 +126,8 @@ def test_positions_have_no_gaps_and_need_no_single_task(skewed):
 )
 def test_medians_are_exact_for_hot_and_ordinary_groups(skewed, amount):
     rows = skewed.withColumn("amount", F.expr(amount).cast("decimal(12,2)")).dropna(subset=["key", "amount"])
-    rows = rows.unionByName(rows.withColumns({"key": -F.col("key") - 1, "amount": F.explode(F.expr("array(amount, -amount)"))}))
+    mirrored = rows.withColumns({"key": -F.col("key") - 1, "amount": F.explode(F.expr("array(amount, -amount)"))})
+    rows = rows.unionByName(mirrored)
     median = (F.median(F.col("amount") * 100) / 100).cast("decimal(13,3)")
     expected = rows.groupBy("key").agg(F.count("*"), F.sum("amount"), median)
     assert rows_of(medians(rows, ["key"], HotKeys(rows, "key"))) == rows_of(expected)

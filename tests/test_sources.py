@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from bursar.operators.loading import append_rows
 from bursar.sources.extracts import FORMATS, read_table
 from bursar.sources.schemas import TABLES
-from bursar.sources.scratch import Scratch, shared_folder
+from bursar.sources.scratch import Scratch, materialize, scratch_scope, shared_folder
 from bursar.sources.warehouse import ConcurrentRunError, Warehouse
 from tests.support import rows_of, stored_rows, table
 
@@ -92,15 +92,16 @@ def test_the_second_of_two_concurrent_runs_is_refused(spark, warehouse):
     assert stored_rows(spark, warehouse) == {"pairs": [(1, "first")]}
 
 
-def test_scratch_lives_in_the_shared_folder_and_keeps_one_copy(spark):
-    scratch = Scratch(spark)
-    assert Path(scratch.root).parent == Path(spark.conf.get("spark.checkpoint.dir"))
-    state = scratch.save("state", spark.range(3))
-    state, total = scratch.save_measured("state", state.select((F.col("id") + 1).alias("id")), F.sum("id"))
-    assert rows_of(state) == [(1,), (2,), (3,)] and total == 6
-    assert len(list(Path(scratch.root).iterdir())) == 1
-    scratch.clear()
-    assert not Path(scratch.root).exists()
+def test_scratch_keeps_one_copy_in_the_shared_folder_until_its_scope_ends(spark):
+    made_before = materialize(spark.range(2))
+    with scratch_scope():
+        scratch = Scratch(spark)
+        assert Path(scratch.root).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+        state = scratch.save("state", spark.range(3))
+        state, total = scratch.save_measured("state", state.select((F.col("id") + 1).alias("id")), F.sum("id"))
+        assert rows_of(state) == [(1,), (2,), (3,)] and total == 6
+        assert len(list(Path(scratch.root).iterdir())) == 1
+    assert not Path(scratch.root).exists() and made_before.count() == 2
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

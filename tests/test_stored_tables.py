@@ -130,13 +130,15 @@ def test_one_month_of_statements_is_read_and_replaced_alone(spark, messy_dir, em
     assert all(str(march) in file for file in one_month.inputFiles())
 
     monthly_statements(spark, empty_dir, as_of=date(2024, 4, 1), months=1, warehouse=warehouse)
-    assert stored_rows(spark, warehouse)["monthly_statements"] == rows_of(statements.where(F.col("month_start") != march))
+    other_months = rows_of(statements.where(F.col("month_start") != march))
+    assert stored_rows(spark, warehouse) == {"monthly_statements": other_months}
 
 
 def test_fraud_report_is_written_in_its_sort_order(spark, messy_dir, warehouse):
     report = risk.fraud_risk_report(spark, messy_dir, warehouse=warehouse)
     files = sorted(Warehouse(spark, warehouse).read("fraud_risk_report").inputFiles())
-    assert [row for file in files for row in pq.read_table(file).to_pylist()] == [row.asDict() for row in report.collect()]
+    written = [row for file in files for row in pq.read_table(file).to_pylist()]
+    assert written == [row.asDict() for row in report.collect()]
 
 
 def test_limits_count_code_points(spark, tmp_path):
