@@ -20,7 +20,7 @@ from bursar.functions.money import (
     signed_amount,
     total_or_zero,
 )
-from bursar.models.linear import as_features, assembled, clipped, fit_value
+from bursar.models.linear import as_features, assembled, clipped, fit_value, grid_cells
 from bursar.operators.flows import with_customer
 from bursar.operators.investigation import latest_scores
 from bursar.scale.joins import lookup
@@ -31,6 +31,7 @@ _LOWEST_SCORE, _HIGHEST_SCORE = 0.0, 100.0
 _TYPICAL_SIZE, _PRIOR_TRANSACTIONS = 6, 2
 
 _SEGMENT_FEATURES = ("log_count", "log_deposits", "log_withdrawals")
+_SEGMENT_GRID_STEP = 1 / 16
 _SEGMENT_STARTS = 2
 
 
@@ -90,18 +91,20 @@ def customer_activity_segments(tx: DataFrame, as_of: date, segments: int = 5) ->
             log_size(total_or_zero(paid_out)).alias("log_withdrawals"),
         )
     )
-    centres = sorted(_segment_centres(points, segments), key=sum)
+    centres = sorted(_segment_centres(points, segments), key=lambda centre: (sum(centre), centre))
     distances = F.array(*[_squared_distance(centre) for centre in centres]).cast("array<double>")
     return points.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
 def _segment_centres(points: DataFrame, segments: int) -> list[list[float]]:
     """The centres of the best of a few k-means runs, counting only runs that use every segment."""
-    distinct = materialize(points.groupBy(*_SEGMENT_FEATURES).count())
-    few = distinct.select(*_SEGMENT_FEATURES).take(segments + 1)
-    if len(few) <= segments:
-        return [list(point) for point in few]
-    vectors = assembled(distinct, _SEGMENT_FEATURES)
+    cells = grid_cells(points, _SEGMENT_FEATURES, _SEGMENT_GRID_STEP)
+    if cells.count() <= segments:
+        # The customers are so alike that the grid cannot tell enough of them apart.
+        cells = points.groupBy(*_SEGMENT_FEATURES).count()
+        if cells.count() <= segments:
+            return [list(point) for point in cells.drop("count").collect()]
+    vectors = assembled(cells, _SEGMENT_FEATURES)
     fitted, seed = [], 0
     while len(fitted) < _SEGMENT_STARTS:
         model = KMeans(k=segments, weightCol="count", tol=0.005, maxIter=200, seed=seed).fit(vectors)

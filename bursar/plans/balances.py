@@ -11,7 +11,9 @@ from bursar.functions.bank_rules import ACTIVITY_MONTHS, LARGE_AMOUNT, STATISTIC
 from bursar.functions.dates import EXTRACT_DATE, day_before, lookback_start, shift_months
 from bursar.functions.money import TOTAL_TYPE
 from bursar.operators import balances, feed, flows, stored_balances
+from bursar.operators.loading import append_rows
 from bursar.sources.extracts import read_table, read_tables
+from bursar.sources.schemas import TABLES
 from bursar.sources.scratch import materialize
 from bursar.sources.warehouse import Warehouse
 
@@ -52,7 +54,7 @@ def daily_balance_restatement(spark: SparkSession, data_dir: str, *, warehouse:
     tx, messages, customers = read_tables(spark, data_dir, "bank_transactions", "transaction_feed", "bank_customers")
     store = Warehouse(spark, warehouse)
     store.seed({DAILY_BALANCES: balances.daily_closing_balance(tx)})
-    counted = tx.unionByName(store.read_or_empty(MERGED_TRANSACTIONS, tx.schema))
+    counted = append_rows(tx, store.read_or_empty(MERGED_TRANSACTIONS, tx.schema), TABLES["bank_transactions"])
     sound = feed.with_faults(materialize(messages.distinct()), customers, counted).where(F.col("fault").isNull())
     usable = feed.first_per_transaction(flows.dated(feed.parsed(sound))).select(tx.columns)
     with store.run() as run:

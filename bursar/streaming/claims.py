@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import time
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,14 +41,17 @@ def process_claim_requests_stream(
 ) -> DataFrame:
     """Decide each claim when it is first requested, and post its status, payment and fraud case together.
 
-    Requests that name no stored claim go to a quarantine table.
+    Requests that name no stored claim go to a quarantine table. The clock stands at `now`, except
+    that it runs on from there in a stream that keeps running.
     """
     store = claim_posting.open_books(spark, data_dir, warehouse)
+    started = time.monotonic()
 
     def decide(batch: Batch) -> None:
+        moment = now + timedelta(seconds=time.monotonic() - started) if every else now
         settled = narrowed(batch.stored(OUTCOMES, _OUTCOMES), batch.rows, "claim_id")
         waiting = materialize(unposted_rows(batch.rows.distinct(), settled, ["claim_id"]))
-        decisions = batch.run.append(claim_posting.DECISIONS, claim_posting.checked_decisions(store, now, waiting))
+        decisions = batch.run.append(claim_posting.DECISIONS, claim_posting.checked_decisions(store, moment, waiting))
         side_by_side(
             spark,
             lambda: claim_posting.post_all(batch.run),
