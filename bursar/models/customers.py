@@ -23,7 +23,6 @@ from bursar.functions.money import (
 from bursar.models.linear import as_features, assembled, clipped, fit_value, grid_cells
 from bursar.operators.flows import with_customer
 from bursar.operators.investigation import latest_scores
-from bursar.scale.joins import lookup
 from bursar.sources.scratch import materialize
 
 _LOWEST_SCORE, _HIGHEST_SCORE = 0.0, 100.0
@@ -37,28 +36,13 @@ _SEGMENT_STARTS = 2
 
 def customer_score_predictions(customers: DataFrame, tx: DataFrame, evaluations: DataFrame, split: date) -> DataFrame:
     """A predicted score for every customer, learned from those whose latest valid evaluation is before `split`."""
-    size = clipped(log_size("amount"), 0, 12) - _TYPICAL_SIZE
-    habits = (
-        lookup(with_customer(tx), customers.select("customer_id", "country"), ["customer_id"], "inner")
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("rows"),
-            (F.sum(size) / (F.count(size) + _PRIOR_TRANSACTIONS)).alias("size"),
-            F.sum(signed_amount()).alias("balance"),
-            F.sum(F.abs("amount")).alias("turnover"),
-            F.count_if(F.col("location") != F.col("country")).alias("abroad"),
-            F.count_if(is_near_limit()).alias("near_limit"),
-            F.count_if(F.col("amount") > LARGE_AMOUNT).alias("large"),
-            F.count_if(is_type(TRANSFER)).alias("transfers"),
-            F.count_if(is_self_transfer()).alias("to_self"),
-        )
-    )
+    typical_size = F.col("sizes") / (F.col("sized") + _PRIOR_TRANSACTIONS)
     features = {
         "vip": F.col("is_vip"),
         "inactive": F.col("rows").isNull(),
         "activity": clipped(F.log1p("rows"), 0, 7),
-        "typical_size": clipped(F.col("size"), -3, 3),
-        "very_large_size": clipped(F.col("size") - 1, 0, 2),
+        "typical_size": clipped(typical_size, -3, 3),
+        "very_large_size": clipped(typical_size - 1, 0, 2),
         "kept_share": F.try_divide(F.col("balance").cast("double"), F.col("turnover").cast("double")),
         **{
             f"{name}_share": F.sqrt(F.col(name) / (F.col("rows") + _PRIOR_TRANSACTIONS))
@@ -69,7 +53,7 @@ def customer_score_predictions(customers: DataFrame, tx: DataFrame, evaluations:
     data_split = F.when(evaluated_on < split, "train").when(evaluated_on >= split, "test").otherwise("unrated")
     latest = latest_scores(evaluations.where(F.col("score").between(_LOWEST_SCORE, _HIGHEST_SCORE)))
     table = materialize(
-        customers.join(habits, "customer_id", "left")
+        _with_habits(customers, tx)
         .join(latest.withColumnRenamed("score", "actual_score"), "customer_id", "left")
         .select("customer_id", data_split.alias("data_split"), "actual_score", *as_features(features))
     )
@@ -79,6 +63,29 @@ def customer_score_predictions(customers: DataFrame, tx: DataFrame, evaluations:
     return table.select("customer_id", "data_split", "actual_score", predicted.alias("predicted_score"))
 
 
+def _with_habits(customers: DataFrame, tx: DataFrame) -> DataFrame:
+    """Every customer with sums over their transactions. Summing by location first keeps the ledger out of the join."""
+    size = clipped(log_size("amount"), 0, 12) - _TYPICAL_SIZE
+    sums = {
+        "rows": F.count("*"),
+        "sized": F.count("amount"),
+        "sizes": F.sum(size),
+        "balance": F.sum(signed_amount()),
+        "turnover": F.sum(F.abs("amount")),
+        "near_limit": F.count_if(is_near_limit()),
+        "large": F.count_if(F.col("amount") > LARGE_AMOUNT),
+        "transfers": F.count_if(is_type(TRANSFER)),
+        "to_self": F.count_if(is_self_transfer()),
+    }
+    by_location = tx.groupBy("customer_id", "location").agg(*[value.alias(name) for name, value in sums.items()])
+    abroad = F.sum(F.when(F.col("location") != F.col("country"), F.col("rows")))
+    return (
+        customers.join(by_location, "customer_id", "left")
+        .groupBy("customer_id", "is_vip")
+        .agg(*[F.sum(name).alias(name) for name in sums], abroad.alias("abroad"))
+    )
+
+
 def customer_activity_segments(tx: DataFrame, as_of: date, segments: int = 5) -> DataFrame:
     """Last year's active customers in k-means segments of count, deposits and withdrawals; 0 is the quietest."""
     paid_in, paid_out = (F.when(F.col("amount") > 0, amount_of(kind)) for kind in (DEPOSIT, WITHDRAWAL))

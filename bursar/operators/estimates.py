@@ -6,7 +6,7 @@ merged within `_LANES` lanes, so that no task has to read one from every split.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from bursar.functions.bank_rules import LARGE_AMOUNT, STATISTICS_MONTHS
 from bursar.functions.dates import lookback, month_start
-from bursar.functions.money import DEPOSIT, TRANSFER, WITHDRAWAL, is_type
+from bursar.functions.money import DEPOSIT, TRANSFER, WITHDRAWAL, is_type, total
 from bursar.operators.amounts import CUSTOMER_TYPE, cash_movements
 from bursar.operators.flows import dated
+from bursar.scale.hot_keys import HotKeys
 
 _LANES = 64
 
@@ -28,39 +29,27 @@ _TRACKED_CUSTOMERS = 5000  # at most 0.05% of the month's rows
 
 
 def approx_customer_medians(tx: DataFrame, as_of: date, months: int = STATISTICS_MONTHS) -> DataFrame:
-    """Exact count and mean and an approximate median per customer and type, in bounded memory per group."""
-    return (
-        cash_movements(lookback(tx, as_of, months))
-        .groupBy(CUSTOMER_TYPE)
-        .agg(
-            F.count("*").alias("amount_count"),
-            (F.sum("amount").cast("double") / F.count("*")).alias("avg_amount"),
-            F.percentile_approx(F.col("amount").cast("double"), 0.5, _MEDIAN_ACCURACY).alias("approx_median"),
-        )
-    )
+    """Exact count and mean and an approximate median per customer and type, in bounded memory per group.
+
+    A hot customer has rows in every split, so their sketches go through the lanes.
+    """
+    recent = cash_movements(lookback(tx, as_of, months))
+    hot = HotKeys(recent, "customer_id")
+    sums = {"amount_count": F.count("*"), "amount_total": total("amount")}
+    median = F.percentile_approx(F.col("amount").cast("double"), 0.5, _MEDIAN_ACCURACY)
+    ordinary = recent.where(~hot.test).groupBy(CUSTOMER_TYPE).agg(*_named(sums), median.alias("approx_median"))
+    busy = _quantiles(recent.where(hot.test), CUSTOMER_TYPE, sums, {"approx_median": 0.5})
+    mean = F.col("amount_total").cast("double") / F.col("amount_count")
+    return ordinary.unionByName(busy).select(*CUSTOMER_TYPE, "amount_count", mean.alias("avg_amount"), "approx_median")
 
 
 def approx_amount_quantiles(tx: DataFrame, limit: int = LARGE_AMOUNT) -> DataFrame:
     """Per type and location: exact counts of all amounts and of those above `limit`, and three quantiles."""
-    group = ["transaction_type", "location"]
-    quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    return (
-        tx.where(is_type(DEPOSIT, WITHDRAWAL, TRANSFER) & F.col("amount").isNotNull())
-        .select(*group, "amount", _lane())
-        .groupBy(*group, "lane")
-        .agg(
-            F.count("*").alias("amounts"),
-            F.count_if(F.col("amount") > limit).alias("large"),
-            F.kll_sketch_agg_double(F.col("amount").cast("double"), _QUANTILE_SKETCH_SIZE).alias("sketch"),
-        )
-        .groupBy(group)
-        .agg(
-            F.sum("amounts").alias("amount_count"),
-            F.sum("large").alias("over_limit"),
-            F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
-        )
-        .withColumns({name: F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for name, q in quantiles.items()})
-        .drop("sketch")
+    return _quantiles(
+        tx.where(is_type(DEPOSIT, WITHDRAWAL, TRANSFER) & F.col("amount").isNotNull()),
+        ["transaction_type", "location"],
+        {"amount_count": F.count("*"), "over_limit": F.count_if(F.col("amount") > limit)},
+        {"p50": 0.5, "p95": 0.95, "p99": 0.99},
     )
 
 
@@ -123,5 +112,26 @@ def approx_heavy_customers(tx: DataFrame, share: float = 0.003) -> DataFrame:
     )
 
 
+def _quantiles(
+    rows: DataFrame, group: Sequence[str], sums: Mapping[str, Column], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Per group: some exact counts or `sums`, and estimates of `quantiles` of the amount."""
+    sketch = F.kll_sketch_agg_double(F.col("amount").cast("double"), _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    return (
+        rows.select(*group, "amount", _lane())
+        .groupBy(*group, "lane")
+        .agg(*_named(sums), sketch.alias("sketch"))
+        .groupBy(*group)
+        .agg(*[F.sum(name).alias(name) for name in sums], merged.alias("sketch"))
+        .withColumns({name: F.kll_sketch_get_quantile_double("sketch", F.lit(q)) for name, q in quantiles.items()})
+        .drop("sketch")
+    )
+
+
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def _lane() -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(_LANES)).alias("lane")

@@ -11,6 +11,7 @@ from bursar.scale.groups import with_group_totals
 from bursar.scale.hot_keys import HotKeys
 from bursar.scale.joins import rows_matching, with_membership
 from bursar.sources.schemas import TABLES
+from bursar.sources.scratch import materialize
 
 LOADED = "loaded"
 REPEATED_KEY = "repeated_key"
@@ -23,7 +24,7 @@ def with_faults(messages: DataFrame, customers: DataFrame, ledger: DataFrame) ->
 
     Missing values pass every check except the one for the transaction id.
     """
-    taken = rows_matching(ledger.select("transaction_id"), messages, ["transaction_id"])
+    taken = materialize(rows_matching(ledger.select("transaction_id"), messages, ["transaction_id"]))
     checked = with_membership(messages, customers, "customer_id", "known_customer")
     checked = with_membership(checked, taken, "transaction_id", "in_ledger", HotKeys(messages, "transaction_id"))
     amount, day = F.col("amount"), F.col("transaction_date")

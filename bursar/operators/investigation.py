@@ -13,7 +13,7 @@ from bursar.operators.claim_decisions import with_entry_flag
 from bursar.operators.flows import CUSTOMER_DAY, dated, with_customer
 from bursar.operators.signals import any_signal, with_signals
 from bursar.scale.hot_keys import HotKeys
-from bursar.scale.joins import lookup
+from bursar.scale.joins import lookup, narrowed
 from bursar.scale.running import with_running
 
 
@@ -118,9 +118,8 @@ def activity_before_reports(reports: DataFrame, tx: DataFrame, days: int = 30) -
     report_day = ["customer_id", "report_date"]
     kinds = {"deposits": DEPOSIT, "withdrawals": WITHDRAWAL, "transfers": TRANSFER}
     periods = reports.select(report_day).dropna().distinct()
-    reported = periods.select("customer_id").distinct()
     daily = (
-        lookup(dated(tx).drop("destination_customer"), reported, ["customer_id"], "left_semi")
+        narrowed(dated(tx), reports, "customer_id")
         .groupBy(*CUSTOMER_DAY, "location")
         .agg(F.count("*").alias("rows"), *[total(amount_of(kind)).alias(name) for name, kind in kinds.items()])
     )

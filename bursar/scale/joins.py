@@ -52,7 +52,7 @@ def with_membership(rows: DataFrame, members: DataFrame, key: str, name: str, ho
 
 def narrowed(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """`table` without the keys that `wanted` lacks, if dropping them takes no shuffle; otherwise all of it."""
-    keys = wanted.select(key)
+    keys = wanted.select(key).distinct()
     return table.join(F.broadcast(keys), key, "left_semi").select(table.columns) if fits_broadcast(keys) else table
 
 

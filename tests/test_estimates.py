@@ -7,13 +7,13 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from bursar.plans import estimates
-from tests.support import assert_matches_sql, run_sql, sample_dir, settings
+from tests.support import AS_IF_HUGE, assert_matches_sql, run_sql, sample_dir, settings
 
 
 @pytest.fixture(params=["messy", "sf0.1"])
 def data_dir(request, spark, messy_dir):
     # Small splits make several sketches per group, so merging them is tested too.
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+    with settings(spark, {**AS_IF_HUGE, "spark.sql.files.maxPartitionBytes": "1m"}):
         yield messy_dir if request.param == "messy" else sample_dir(request.param)
 
 
