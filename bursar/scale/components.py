@@ -44,7 +44,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
     component agree with each other on both, so only edges between such ids go into the next pass.
     """
     scratch = Scratch(edges.sparkSession)
-    edges = scratch.save("edges", edges.select("src", "dst").distinct())
+    edges, remaining = scratch.save_measured("edges", edges.select("src", "dst").distinct(), F.count("*"))
     found = []
     while True:
         ranks = scratch.save(f"ranks{len(found)}", _best_ranks(edges, len(found), scratch))
@@ -52,7 +52,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
         found.append(ranks.where(agree).select("id", F.col("upstream").alias("component")))
         classes = ranks.where(~agree).select("id", F.struct("upstream", "downstream").alias("class"))
         inside = with_ends(edges, classes).where(F.col("src_class") == F.col("dst_class")).select("src", "dst")
+        before = remaining
         edges, remaining = scratch.save_measured("edges", inside, F.count("*"))
+        if remaining > before / 2:
+            edges, remaining = scratch.save_measured("edges", _without_open_chains(edges), F.count("*"))
         if not remaining:
             return reduce(DataFrame.unionByName, found)
 
@@ -93,6 +96,18 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     )
 
 
+def _without_open_chains(edges: DataFrame) -> DataFrame:
+    """Drop the ids whose only way in leads back, step by step, to an id with none; they are on no cycle.
+
+    A pass only cuts such a chain into a few pieces, so this is worth doing when passes make slow progress.
+    """
+    ways_in = edges.groupBy("dst").agg(F.count("*").alias("ways"), F.min("src").alias("src"))
+    chains = connected_components(ways_in.where(F.col("ways") == 1))
+    unfed = chains.join(ways_in.select(F.col("dst").alias("id")), "id", "left_anti").select("component")
+    dropped = lookup(chains, unfed, ["component"], "left_semi").select(F.col("id").alias("src"))
+    return lookup(edges, dropped, ["src"], "left_anti")
+
+
 def _best_ranks(edges: DataFrame, attempt: int, scratch: Scratch) -> DataFrame:
     """The least rank `upstream` and `downstream` of each id, found together on the graph and its mirror image.
 

@@ -64,6 +64,14 @@ def test_long_cycle_takes_far_fewer_passes_than_it_has_links(spark, tmp_path, sa
     assert max(saves.values()) < 40
 
 
+def test_long_open_chain_into_a_cycle_is_dropped_at_once(spark, tmp_path, saves):
+    ids = random.Random(1).sample(range(10_000), 100)
+    folder = graph_folder(tmp_path, pairwise([*ids, ids[-3]]), reported=[], flagged=[])
+    job = networks.circular_transfer_groups
+    assert_matches_sql(job(spark, folder), folder, plain_sql(job))
+    assert "ranks2" not in saves
+
+
 @pytest.mark.parametrize("job", WALKS[1:])
 def test_halving_chains_in_every_pass_changes_no_result(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(propagation, "_PLAIN_PASSES", 1)
