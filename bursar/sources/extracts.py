@@ -66,7 +66,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """A table of a data folder as a stream of the files that arrive in it."""
     folder = Folder(spark, data_dir)
     file_format = _format_of(folder, name)
-    options = {**FORMATS[file_format], "maxFilesPerTrigger": str(files_per_batch)}
+    # By default a file stream ignores files whose timestamp is a week behind the newest.
+    options = {**FORMATS[file_format], "maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
     # A file stream refuses a path to a single file, but takes a pattern that matches a file or a folder.
     stem = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder.path(name))
     return spark.readStream.load(f"{stem}.{{{file_format}}}", file_format, TABLES[name].schema, **options)

@@ -15,8 +15,9 @@ import copy
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import Any
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,11 +27,36 @@ from bursar.sources.folders import Folder
 from bursar.sources.parallel import side_by_side
 from bursar.sources.scratch import new_shared_path
 
+# What a merge adds to each of its rows.
+_MERGE_COLUMNS = {"_version": "bigint", "_deleted": "boolean"}
+
 
 class ConcurrentRunError(RuntimeError):
     """Another run was published after this one started, so this one has to be run again."""
 
 
+@dataclass
+class _Write:
+    """One finished write. `key` belongs to a merge, and `partitions` to a replacement of partitions."""
+
+    mode: Literal["replace", "append", "merge", "partitions"]
+    columns: dict[str, str]
+    folder: str = ""
+    key: list[str] = field(default_factory=list)
+    partitions: list[str] = field(default_factory=list)
+
+
+@dataclass
+class _Table:
+    """A published table: the folders of its parts by name, and the folders of merges on top of them."""
+
+    columns: dict[str, str]
+    partitioned: bool
+    parts: dict[str, str] = field(default_factory=dict)
+    merges: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+
+
 class Warehouse:
     """The stored tables under `root`, as of the latest version when it was opened or last published to.
 
@@ -40,9 +66,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, root or new_shared_path(spark, "warehouse"))
-        self.state: dict[str, Any] = {"version": 0, "tables": {}, "runs": {}}
+        self.version = 0
+        self._tables: dict[str, _Table] = {}
+        self._last_sequences: dict[str, int] = {}
         self.refresh()
 
+    @property
+    def tables(self) -> list[str]:
+        """The names of the published tables."""
+        return sorted(self._tables)
+
     def refresh(self) -> None:
         """Move on to the latest version, which another job may have published."""
         # Version numbers have no gaps, so doubling steps find the last without listing them all.
@@ -53,42 +86,31 @@ class Warehouse:
             else:
                 step //= 2
         if latest > self.version:
-            self.state = json.loads(self.folder.read_text(_version_file(latest)))
-
-    @property
-    def version(self) -> int:
-        """The number of runs that have been published."""
-        return self.state["version"]
-
-    @property
-    def tables(self) -> list[str]:
-        """The names of the published tables."""
-        return sorted(self.state["tables"])
+            content = json.loads(self.folder.read_text(_version_file(latest)))
+            self._tables = {name: _Table(**table) for name, table in content["tables"].items()}
+            self.version, self._last_sequences = latest, content["runs"]
 
     def read(self, table: str) -> DataFrame:
         """The table's current rows: its parts, overlaid with the latest merged row for each key."""
-        stored = self._stored(table)
-        rows = self.scan(stored["schema"], stored["parts"].values())
-        if not stored["merges"]:
+        stored = self._table(table)
+        rows = self._scan(stored.columns, stored.parts.values())
+        if not stored.merges:
             return rows
-        merged = self.scan(stored["schema"], stored["merges"], merged=True)
-        untouched = rows.join(merged, stored["key"], "left_anti")
-        if len(stored["merges"]) > 1:
-            newest_first = Window.partitionBy(*stored["key"]).orderBy(F.desc("_version"))
+        merged = self._scan(stored.columns | _MERGE_COLUMNS, stored.merges)
+        untouched = rows.join(merged, stored.key, "left_anti")
+        if len(stored.merges) > 1:
+            newest_first = Window.partitionBy(*stored.key).orderBy(F.desc("_version"))
             merged = merged.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         return merged.where(~F.col("_deleted")).select(rows.columns).unionByName(untouched)
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
-        """The table's current rows, or none if it has not been written yet."""
-        if table in self.state["tables"]:
-            return self.read(table)
-        return self.spark.createDataFrame([], schema).limit(0)
+        """The table's current rows or, if it has not been written yet, no rows with this `schema`."""
+        return self.read(table) if table in self._tables else self.spark.createDataFrame([], schema).limit(0)
 
     def read_partition(self, table: str, value: object) -> DataFrame:
         """One partition of a table written by `Run.replace_partitions`, without opening the others."""
-        stored = self._stored(table)
-        folder = stored["parts"].get(str(value))
-        return self.scan(stored["schema"], [folder] if folder else [])
+        stored = self._table(table)
+        return self._scan(stored.columns, [folder for name, folder in stored.parts.items() if name == str(value)])
 
     def run(self, name: str | None = None, sequence: int = 0) -> Run:
         """Start a run, or take up the stopped run of this name. `sequence` numbers a stream's batches."""
@@ -96,7 +118,7 @@ class Warehouse:
 
     def is_published(self, name: str, sequence: int = 0) -> bool:
         """Whether the named run has taken effect."""
-        return self.state["runs"].get(name, -1) >= sequence
+        return self._last_sequences.get(name, -1) >= sequence
 
     def stopped_runs(self) -> list[Run]:
         """The named runs that wrote something on top of the current version and did not publish."""
@@ -111,47 +133,73 @@ class Warehouse:
 
     def seed(self, tables: Mapping[str, DataFrame]) -> None:
         """Store the first copy of each of these tables that the warehouse does not have yet."""
-        missing = [table for table in tables if table not in self.state["tables"]]
+        missing = [table for table in tables if table not in self._tables]
         if missing:
             with self.run() as run:
                 side_by_side(self.spark, *[partial(run.replace, table, tables[table]) for table in missing])
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many appends or merges have spread over many folders."""
-        if not self._stored(table)["partitioned"]:
+        if not self._table(table).partitioned:
             self.publish(table, self.read(table))
 
     def unused_folders(self) -> list[str]:
         """Folders outside the current version. They can be removed while no job is running or stopped."""
-        used = {
-            "/".join(folder.split("/")[:2])
-            for stored in self.state["tables"].values()
-            for folder in [*stored["parts"].values(), *stored["merges"]]
-        }
-        present = (f"{table}/{entry}" for table in self.tables for entry in self.folder.entries(table))
-        return [self.folder.path(folder) for folder in present if folder not in used]
-
-    def scan(self, schema: dict, folders: Iterable[str], merged: bool = False) -> DataFrame:
-        """The rows in some of the warehouse's folders, with the bookkeeping columns if they are `merged`."""
-        columns = StructType.fromJson(schema)
-        if merged:
-            columns = columns.add("_version", "long").add("_deleted", "boolean")
+        unused = []
+        for name, table in self._tables.items():
+            used = {folder.split("/")[1] for folder in (*table.parts.values(), *table.merges)}
+            unused += [self.folder.path(f"{name}/{entry}") for entry in self.folder.entries(name) if entry not in used]
+        return unused
+
+    def _table(self, name: str) -> _Table:
+        if name not in self._tables:
+            raise KeyError(f"{self.folder.root} has no table {name!r}")
+        return self._tables[name]
+
+    def _scan(self, columns: Mapping[str, str], folders: Iterable[str]) -> DataFrame:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
         paths = [self.folder.path(folder) for folder in folders]
         if not paths:
-            return self.spark.createDataFrame([], columns).limit(0)
-        return self.spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _stored(self, table: str) -> dict[str, Any]:
-        if table not in self.state["tables"]:
-            raise KeyError(f"{self.folder.root} has no table {table!r}")
-        return self.state["tables"][table]
+    def _in_stored_types(self, table: str, rows: DataFrame) -> DataFrame:
+        if table not in self._tables:
+            return rows
+        return rows.select([F.col(name).cast(kind) for name, kind in self._tables[table].columns.items()])
+
+    def _commit(self, version: int, writes: Mapping[str, _Write], sequences: Mapping[str, int]) -> None:
+        tables = copy.deepcopy(self._tables)
+        for name, write in writes.items():
+            if write.mode == "replace" or name not in tables:
+                tables[name] = _Table(write.columns, partitioned=write.mode == "partitions")
+            self._add(write, tables[name])
+        runs = {**self._last_sequences, **sequences}
+        content = json.dumps({"tables": tables, "runs": runs}, default=asdict)
+        try:
+            self.folder.create_text(_version_file(version), content)
+        except FileExistsError as error:
+            raise ConcurrentRunError(f"another run has published {error}") from error
+        self.version, self._tables, self._last_sequences = version, tables, runs
+
+    def _add(self, write: _Write, table: _Table) -> None:
+        if write.mode == "merge":
+            table.merges.append(write.folder)
+            table.key = write.key
+        elif write.mode == "partitions":
+            table.parts = {name: folder for name, folder in table.parts.items() if name not in write.partitions}
+            for entry in self.folder.entries(write.folder):
+                table.parts[entry.removeprefix("part=")] = f"{write.folder}/{entry}"
+        else:
+            table.parts[write.folder] = write.folder
 
 
 class Run:
     """Writes, one per table, that take effect together. As a `with` block it publishes unless the block raises.
 
     A named run notes each finished write. If it stops and is started again under the same name, it
-    keeps those writes, provided that nothing else was published in between.
+    keeps those writes, provided that nothing else was published in between. Every write returns its
+    rows as stored.
     """
 
     def __init__(self, warehouse: Warehouse, name: str | None, sequence: int):
@@ -160,9 +208,11 @@ class Run:
         self.sequence = sequence
         self._version = warehouse.version + 1
         self._notes = f"_runs/{self._version}/{name}.{sequence}"
-        finished = warehouse.folder.entries(self._notes) if name else []
-        self._writes = {table: json.loads(warehouse.folder.read_text(f"{self._notes}/{table}")) for table in finished}
         self._requested: set[str] = set()
+        self._writes = {
+            table: _Write(**json.loads(warehouse.folder.read_text(f"{self._notes}/{table}")))
+            for table in (warehouse.folder.entries(self._notes) if name else [])
+        }
 
     def __enter__(self) -> Run:
         return self
@@ -177,85 +227,50 @@ class Run:
         return sorted(self._writes)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
-        return self._write(table, rows, {"mode": "replace", "schema": rows.schema.jsonValue()})
+        """Make `rows` the whole table."""
+        return self._write(table, rows, _Write("replace", dict(rows.dtypes)))
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table in its types, and return them as stored."""
-        rows = self._in_stored_types(table, rows)
-        return self._write(table, rows, {"mode": "append", "schema": rows.schema.jsonValue()})
+        """Add `rows` to the table, in its columns and types."""
+        rows = self.warehouse._in_stored_types(table, rows)
+        return self._write(table, rows, _Write("append", dict(rows.dtypes)))
 
-    def merge(self, table: str, rows: DataFrame, key: Sequence[str], delete: Column | None = None) -> DataFrame:
+    def merge(self, table: str, rows: DataFrame, key: Sequence[str], delete: Column | bool = False) -> DataFrame:
         """Insert or update rows by a unique, non-null `key`, or remove the keys where `delete` holds.
 
         Only these rows are written, so the cost follows the change and not the table.
         """
-        rows = self._in_stored_types(table, rows)
-        marked = rows.withColumns(
-            {"_version": F.lit(self._version).cast("long"), "_deleted": F.lit(False) if delete is None else delete}
-        )
-        return self._write(table, marked, {"mode": "merge", "schema": rows.schema.jsonValue(), "key": list(key)})
+        rows = self.warehouse._in_stored_types(table, rows)
+        marked = rows.withColumns({"_version": F.lit(self._version).cast("bigint"), "_deleted": F.lit(delete)})
+        return self._write(table, marked, _Write("merge", dict(rows.dtypes), key=list(key)))
 
     def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Sequence[object]) -> DataFrame:
         """Replace the partitions in which the date or number `column` has these values; keep the others."""
-        rows = self._in_stored_types(table, rows).where(F.col(column).isin(*values))
-        write = {"mode": "partitions", "schema": rows.schema.jsonValue(), "values": [str(value) for value in values]}
+        rows = self.warehouse._in_stored_types(table, rows).where(F.col(column).isin(*values))
+        write = _Write("partitions", dict(rows.dtypes), partitions=[str(value) for value in values])
         return self._write(table, rows.withColumn("part", F.col(column)), write, partition_by="part")
 
     def written(self, table: str) -> DataFrame:
         """The rows that this run wrote to a table."""
         write = self._writes[table]
-        return self.warehouse.scan(write["schema"], [write["folder"]])
+        return self.warehouse._scan(write.columns, [write.folder])
 
     def publish(self) -> None:
         """Make all of the run's writes visible at once."""
-        state = copy.deepcopy(self.warehouse.state)
-        state["version"] = self._version
-        for table, write in self._writes.items():
-            state["tables"][table] = self._applied(write, state["tables"].get(table))
-        if self.name:
-            state["runs"][self.name] = self.sequence
-        try:
-            self.warehouse.folder.create_text(_version_file(self._version), json.dumps(state))
-        except FileExistsError as error:
-            raise ConcurrentRunError(f"another run has published {error}") from error
-        self.warehouse.state = state
-
-    def _in_stored_types(self, table: str, rows: DataFrame) -> DataFrame:
-        stored = self.warehouse.state["tables"].get(table)
-        if stored is None:
-            return rows
-        return rows.select([F.col(field.name).cast(field.dataType) for field in StructType.fromJson(stored["schema"])])
+        self.warehouse._commit(self._version, self._writes, {self.name: self.sequence} if self.name else {})
 
-    def _write(self, table: str, rows: DataFrame, write: dict[str, Any], partition_by: str | None = None) -> DataFrame:
+    def _write(self, table: str, rows: DataFrame, write: _Write, partition_by: str | None = None) -> DataFrame:
         if table in self._requested:
             raise ValueError(f"a run writes each table once, and this one has written {table!r}")
         self._requested.add(table)
         if table not in self._writes:
-            write["folder"] = f"{table}/{uuid.uuid4().hex}"
-            rows.write.parquet(self.warehouse.folder.path(write["folder"]), partitionBy=partition_by)
+            write.folder = f"{table}/{uuid.uuid4().hex}"
+            rows.write.parquet(self.warehouse.folder.path(write.folder), partitionBy=partition_by)
             if self.name:
-                self.warehouse.folder.create_text(f"{self._notes}/{table}", json.dumps(write))
+                self.warehouse.folder.create_text(f"{self._notes}/{table}", json.dumps(asdict(write)))
             self._writes[table] = write
         return self.written(table)
 
-    def _applied(self, write: dict[str, Any], stored: dict[str, Any] | None) -> dict[str, Any]:
-        """A table's entry in the version file after one write."""
-        mode, folder = write["mode"], write["folder"]
-        if stored is None or mode == "replace":
-            stored = {"schema": write["schema"], "parts": {}, "merges": [], "partitioned": mode == "partitions"}
-        if mode == "merge":
-            stored["merges"].append(folder)
-            stored["key"] = write["key"]
-        elif mode == "partitions":
-            for value in write["values"]:
-                stored["parts"].pop(value, None)
-            for entry in self.warehouse.folder.entries(folder):
-                stored["parts"][entry.removeprefix("part=")] = f"{folder}/{entry}"
-        else:
-            stored["parts"][folder] = folder
-        return stored
-
 
 def _version_file(version: int) -> str:
     return f"_versions/{version:012d}.json"

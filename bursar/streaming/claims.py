@@ -84,11 +84,29 @@ def stream_request_payment_match(
 
 
 def _rematch(batch: Batch) -> None:
-    """Match again all the requests of the claims that got a request or a payment."""
-    new_requests = batch.rows.where(F.col("request_id").isNotNull()).drop("payment_date")
-    new_payments = batch.rows.where(F.col("request_id").isNull()).select("claim_id", "payment_date")
-    old_requests = rows_matching(batch.stored(MATCHES, _MATCHES), batch.rows, ["claim_id"]).select(new_requests.columns)
-    old_payments = rows_matching(batch.stored("matched_payments", new_payments.schema), batch.rows, ["claim_id"])
-    requests = materialize(old_requests.unionByName(new_requests).distinct())
-    batch.run.merge(MATCHES, match_payments(requests, old_payments.unionByName(new_payments)), ["request_id"])
-    batch.run.append("matched_payments", new_payments)
+    """Match the new requests, and again the stored ones that a new payment may answer.
+
+    A payment answers requests of its own day and the day before, so only those days are read, even
+    for a claim with a long history.
+    """
+    claim_day = ["day", "claim_id"]
+    arrived = batch.rows.withColumn("day", F.coalesce("requested_at", "payment_date").cast("date"))
+    new_requests = arrived.where(F.col("request_id").isNotNull()).drop("payment_date")
+    new_payments = arrived.where(F.col("request_id").isNull()).drop("request_id", "requested_at")
+
+    old_requests = batch.stored("matched_requests", new_requests.schema)
+    answerable = rows_matching(old_requests, _with_neighbouring_day(new_payments, -1), claim_day)
+    requests = materialize(answerable.unionByName(new_requests).distinct())
+    old_payments = batch.stored("matched_payments", new_payments.schema)
+    payments = rows_matching(old_payments, _with_neighbouring_day(requests, 1), claim_day).unionByName(new_payments)
+    matches = match_payments(requests.drop("day"), payments)
+    side_by_side(
+        batch.run.warehouse.spark,
+        lambda: batch.run.merge(MATCHES, matches, ["request_id"]),
+        lambda: batch.run.append("matched_requests", new_requests.distinct()),
+        lambda: batch.run.append("matched_payments", new_payments),
+    )
+
+
+def _with_neighbouring_day(rows: DataFrame, offset: int) -> DataFrame:
+    return rows.withColumn("day", F.explode(F.array("day", F.date_add("day", offset))))

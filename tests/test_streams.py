@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 from pathlib import Path
 
@@ -13,7 +16,7 @@ from pyspark.errors import StreamingQueryException
 from bursar.catalog import plain_sql
 from bursar.plans.claim_processing import process_claims
 from bursar.sources.extracts import read_table
-from bursar.sources.warehouse import Run
+from bursar.sources.warehouse import Run, Warehouse
 from bursar.streaming import claims, feed, ledger
 from tests.support import INPUT_TABLES, arrow_table, assert_matches_sql, rows_of, stored_rows
 
@@ -36,10 +39,11 @@ class Inbox:
         self.folder = folder
         self.path = str(folder)
 
-    def deliver(self, name: str, rows) -> None:
-        files = self.folder / f"{name}.parquet"
+    def deliver(self, name: str, rows) -> Path:
+        files, draft = self.folder / f"{name}.parquet", self.folder / "draft"
         files.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), files / f"{len(list(files.iterdir()))}.parquet")
+        pq.write_table(arrow_table(name, rows), draft)
+        return draft.rename(files / f"{len(list(files.iterdir()))}.parquet")
 
 
 @pytest.fixture
@@ -74,6 +78,36 @@ def test_shuffled_batches_with_stops_before_and_after_publishing(spark, inbox, m
     assert_matches_sql(job(spark, inbox.path, warehouse=warehouse, files_per_batch=1), inbox.path, plain_sql(job))
 
 
+def test_a_file_with_an_old_timestamp_is_not_skipped(spark, inbox, warehouse):
+    inbox.deliver("bank_transactions", [(1, 1, "Deposit", "5")])
+    ledger.stream_account_balances(spark, inbox.path, warehouse=warehouse)
+    os.utime(inbox.deliver("bank_transactions", [(2, 1, "Deposit", "2")]), (10**9, 10**9))
+    assert rows_of(ledger.stream_account_balances(spark, inbox.path, warehouse=warehouse), "balance") == [(7,)]
+
+
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, inbox, warehouse):
+    def wait_for_version(version: int) -> None:
+        deadline = time.monotonic() + 120
+        while Warehouse(spark, warehouse).version < version:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    inbox.deliver("bank_transactions", [(1, 1, "Deposit", "5")])
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(ledger.stream_account_balances, spark, inbox.path, warehouse=warehouse, every="1 second")
+        try:
+            wait_for_version(1)
+            inbox.deliver("bank_transactions", [(2, 1, "Withdrawal", "2")])
+            wait_for_version(2)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            while not running.done():
+                for query in spark.streams.active:
+                    query.stop()
+                time.sleep(0.2)
+    assert rows_of(running.result(), "balance") == [(3,)]
+
+
 def test_a_reversal_withdraws_an_alert_and_a_new_deposit_raises_it_again(spark, inbox, warehouse):
     inbox.deliver("bank_customers", [])
     inbox.deliver("bank_transactions", [(0, 1, "Withdrawal", "6000", "2024-01-01")])
