@@ -65,27 +65,31 @@ def _slice_openings(sliced: DataFrame, scratch: Scratch) -> DataFrame:
     earlier = Window.partitionBy("policy_id").orderBy("day", "block").rowsBetween(Window.unboundedPreceding, -1)
     small = F.when(F.col("cents") * 2 <= F.col("cover"), F.col("cents")).otherwise(0)
     unexpected_closing = F.when(F.col("closing") != F.col("opening") - F.col("guess"), F.col("closing"))
+    affordable = sliced.drop("opening")
     settled = []
     while True:
+        # Claims above the cover left change nothing. A claim of zero keeps a slice that has no others.
+        placeholders = slices.withColumns({"claim_id": F.lit(0), "cents": F.lit(0)})
+        claims = affordable.join(slices, _SLICE).where(F.col("cents") <= F.col("cover")).unionByName(placeholders)
         guessed = (
-            sliced.join(slices, _SLICE)
-            .groupBy(*_SLICE, "cover")
+            claims.groupBy(*_SLICE, "cover")
             .agg(F.sum(small).alias("guess"))
-            # Slices after the cover has run out are replayed again anyway; the bound keeps sums from overflowing.
+            # A guess above the cover is wrong whatever its size; the bound keeps the sums from overflowing.
             .withColumn("guess", F.least("guess", F.abs("cover") + 1))
             .withColumn("opening", F.col("cover") - F.coalesce(F.sum("guess").over(earlier), F.lit(0)))
         )
         checked = (
-            _replay(sliced.drop("opening").join(guessed, _SLICE), _SLICE)
+            _replay(claims.drop("cover").join(guessed, _SLICE), _SLICE)
             .groupBy(*_SLICE, "opening", "guess")
             .agg(F.min("remaining").alias("closing"))
             .select(*_SLICE, "opening", F.first(unexpected_closing, ignorenulls=True).over(earlier).alias("cover"))
         )
-        checked, unsettled = scratch.save_measured(f"pass{len(settled)}", checked, F.count("cover"))
+        checked, most_left = scratch.save_measured(f"pass{len(settled)}", checked, F.max("cover"))
         settled.append(checked.where(F.col("cover").isNull()).drop("cover"))
-        if not unsettled:
+        if most_left is None:
             return reduce(DataFrame.unionByName, settled)
         slices = checked.where(F.col("cover").isNotNull()).drop("opening")
+        affordable = sliced.drop("opening").where(F.col("cents") <= most_left)
 
 
 def _replay(claims: DataFrame, group: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from bursar.catalog import plain_sql
 from bursar.operators.cover import policy_cover_depletion
-from bursar.plans import monitoring
+from bursar.plans import claim_analysis, monitoring
 from tests.support import assert_matches_sql, rows_of, settings, table, write_tables
 
 
@@ -40,6 +40,19 @@ def test_dense_ledger(spark, dense_dir, as_if_huge, job):
     assert result.count() > 10
 
 
+def test_cover_of_several_hot_policies_with_odd_covers(spark, tmp_path, as_if_huge):
+    dice = random.Random(5)
+    policies = [(key, cover, "Active") for key, cover in enumerate(["-5", "0", "40", "900", "99999999.99"])]
+    days = [None, *(date(2024, 1, day) for day in range(1, 9))]
+    claims = [
+        (key, 1, dice.randrange(5), f"{dice.lognormvariate(2, 2):.2f}", dice.choice(days))
+        for key in dice.sample(range(-(2**19), 2**19), 500)
+    ]
+    folder = write_tables(tmp_path, policies=policies, claims=claims)
+    job = claim_analysis.policy_cover_depletion
+    assert_matches_sql(job(spark, folder), folder, plain_sql(job))
+
+
 @pytest.mark.parametrize(
     "amounts",
     [
