@@ -23,8 +23,10 @@ _MAX_RING_SIZE = 5
 def claim_fraud_scores(claims: DataFrame, policies: DataFrame, cases: DataFrame, split: date) -> DataFrame:
     """Learn from the resolved claims dated before `split`, and score all those dated from it on.
 
-    Features come from what was filed, never from a status, a resolution or a case.
+    Features come from what was filed, never from a status, a resolution or a case. Undated claims
+    play no part.
     """
+    claims = claims.where(F.col("claim_date").isNotNull())
     claimants = claims.groupBy("policy_id").agg(F.count_distinct("customer_id").alias("claimants"))
     habits = {"customer_id": {"own_claims": F.count("*")}, "claim_amount": {"same_claims": F.count("claim_amount")}}
     rows = lookup(

@@ -20,7 +20,7 @@ from bursar.functions.money import (
     signed_amount,
     total_or_zero,
 )
-from bursar.models.linear import as_features, assembled, clipped, fit_value, grid_cells
+from bursar.models.linear import as_features, assembled, clipped, fit_value
 from bursar.operators.flows import with_customer
 from bursar.operators.investigation import latest_scores
 from bursar.sources.scratch import materialize
@@ -30,8 +30,10 @@ _LOWEST_SCORE, _HIGHEST_SCORE = 0.0, 100.0
 _TYPICAL_SIZE, _PRIOR_TRANSACTIONS = 6, 2
 
 _SEGMENT_FEATURES = ("log_count", "log_deposits", "log_withdrawals")
-_SEGMENT_GRID_STEP = 1 / 16
 _SEGMENT_STARTS = 2
+_MAX_SEGMENT_PASSES = 200
+# Segments have settled once their own means would take no more than this share of the customers elsewhere.
+_UNSETTLED_SHARE = 0.002
 
 
 def customer_score_predictions(customers: DataFrame, tx: DataFrame, evaluations: DataFrame, split: date) -> DataFrame:
@@ -98,29 +100,57 @@ def customer_activity_segments(tx: DataFrame, as_of: date, segments: int = 5) ->
             log_size(total_or_zero(paid_out)).alias("log_withdrawals"),
         )
     )
-    centres = sorted(_segment_centres(points, segments), key=lambda centre: (sum(centre), centre))
-    distances = F.array(*[_squared_distance(centre) for centre in centres]).cast("array<double>")
-    return points.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
-
-
-def _segment_centres(points: DataFrame, segments: int) -> list[list[float]]:
-    """The centres of the best of a few k-means runs, counting only runs that use every segment."""
-    cells = grid_cells(points, _SEGMENT_FEATURES, _SEGMENT_GRID_STEP)
-    if cells.count() <= segments:
-        # The customers are so alike that the grid cannot tell enough of them apart.
-        cells = points.groupBy(*_SEGMENT_FEATURES).count()
-        if cells.count() <= segments:
-            return [list(point) for point in cells.drop("count").collect()]
-    vectors = assembled(cells, _SEGMENT_FEATURES)
-    fitted, seed = [], 0
-    while len(fitted) < _SEGMENT_STARTS:
-        model = KMeans(k=segments, weightCol="count", tol=0.005, maxIter=200, seed=seed).fit(vectors)
-        if all(model.summary.clusterSizes):
-            fitted.append(model)
-        seed += 1
-    best = min(fitted, key=lambda model: model.summary.trainingCost)
+    centres = sorted(_settle(points, _first_centres(points, segments), segments), key=lambda c: (sum(c), c))
+    return points.withColumn("segment", _nearest(centres)["segment"])
+
+
+def _first_centres(points: DataFrame, segments: int) -> list[list[float]]:
+    """The centres of the best of a few k-means runs on all the customers."""
+    spread = points.agg(F.sqrt(sum(map(F.var_pop, _SEGMENT_FEATURES)))).first()[0]
+    if spread is None:
+        return []
+    vectors = assembled(points, _SEGMENT_FEATURES)
+    starts = (KMeans(k=segments, tol=spread / 500, seed=seed).fit(vectors) for seed in range(_SEGMENT_STARTS))
+    best = min(starts, key=lambda model: model.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _squared_distance(centre: list[float]) -> Column:
-    return sum(F.pow(F.col(name) - value, 2) for name, value in zip(_SEGMENT_FEATURES, centre))
+def _settle(points: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:
+    """Go on with k-means until the segments have settled, and are all in use if there are enough distinct points.
+
+    A segment that is empty or missing starts again at the point that lies farthest from its centre.
+    """
+    earlier = None
+    for _ in range(_MAX_SEGMENT_PASSES):
+        nearest = _nearest(centres)
+        moves = F.lit(True) if earlier is None else nearest["segment"] != _nearest(earlier)["segment"]
+        groups = sorted(
+            points.groupBy(nearest["segment"])
+            .agg(
+                F.count("*").alias("size"),
+                F.count_if(moves).alias("moved"),
+                F.array(*map(F.avg, _SEGMENT_FEATURES)).alias("mean"),
+                F.max(F.struct(nearest["distance"], F.array(*_SEGMENT_FEATURES).alias("point"))).alias("farthest"),
+                (F.min(F.array(*_SEGMENT_FEATURES)) != F.max(F.array(*_SEGMENT_FEATURES))).alias("varied"),
+            )
+            .collect()
+        )
+        means, candidates = [group.mean for group in groups], [group.farthest for group in groups if group.varied]
+        if len(groups) < segments and candidates:
+            earlier, centres = None, [*means, max(candidates).point]
+        elif not candidates:
+            return means
+        elif sum(group.moved for group in groups) <= _UNSETTLED_SHARE * sum(group.size for group in groups):
+            return earlier
+        else:
+            earlier, centres = centres, means
+    return centres
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """A point's nearest centre as its `segment`, with the squared `distance`; ties go to the first."""
+    distances = [
+        sum(F.pow(F.col(name) - value, 2) for name, value in zip(_SEGMENT_FEATURES, centre)) for centre in centres
+    ]
+    options = F.array(*[F.struct(distance, F.lit(segment)) for segment, distance in enumerate(distances)])
+    return F.array_min(options.cast("array<struct<distance: double, segment: int>>"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +12,11 @@ from bursar.functions.money import WITHDRAWAL, is_type
 from bursar.functions.nulls import count_or_zero
 from bursar.sources.scratch import materialize
 
-# Days of history behind the calendar pattern, a location's share, and the current level. All are whole weeks.
-_PATTERN_DAYS = 728
-_SHARE_DAYS = 182
-_LEVEL_DAYS = 56
+# All history counts. A day's weight halves with this many days of age: for the calendar pattern, for a
+# location's share, and for the current level.
+_PATTERN_HALF_LIFE = 728
+_SHARE_HALF_LIFE = 91
+_LEVEL_HALF_LIFE = 21
 
 # A calendar factor is pulled towards 1 as if by this many withdrawals that follow no pattern.
 _PRIOR_WITHDRAWALS = 50
@@ -25,8 +26,8 @@ def withdrawal_volume_forecast(tx: DataFrame, first_day: date, last_day: date) -
     """Forecast each location's withdrawals from `first_day` through `last_day`, using only earlier rows.
 
     A forecast is the bank's recent level, times factors for the weekday and the day of the month,
-    times the location's share. The factors are pooled over all locations, because most are too
-    quiet to show a pattern of their own.
+    times the location's share. Each is fitted on all history, weighted by recency. The factors are
+    pooled over all locations, because most are too quiet to show a pattern of their own.
     """
     day = F.col("forecast_date")
     daily = materialize(
@@ -35,7 +36,7 @@ def withdrawal_volume_forecast(tx: DataFrame, first_day: date, last_day: date) -
         .agg(F.count("*").alias("actual_count"))
     )
     history = daily.where(day < first_day)
-    lately = F.sum(F.when(day >= first_day - timedelta(_SHARE_DAYS), F.col("actual_count")))
+    lately = F.sum(F.col("actual_count") * _recency(first_day, _SHARE_HALF_LIFE))
     shares = (
         history.groupBy("location")
         .agg(lately.alias("lately"))
@@ -57,25 +58,25 @@ def withdrawal_volume_forecast(tx: DataFrame, first_day: date, last_day: date) -
 def _bank_forecast(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The `expected` withdrawals of all locations together. It works on one row per calendar day."""
     day = F.col("forecast_date")
-    calendar = history.sparkSession.range(1).select(
-        each_day(first_day - timedelta(_PATTERN_DAYS), last_day).alias("forecast_date")
-    )
-    all_days = Window.partitionBy()
-    opened = F.min(F.when(F.col("seen").isNotNull(), day)).over(all_days)
+    calendar = history.agg(F.min(day).alias("opened")).select(each_day(F.col("opened"), last_day).alias("forecast_date"))
     days = (
         calendar.join(history.groupBy(day).agg(F.sum("actual_count").alias("seen")), "forecast_date", "left")
-        .withColumn("seen", F.when((day >= opened) & (day < first_day), F.coalesce("seen", F.lit(0))))
-        .withColumn("expected", F.avg("seen").over(all_days))
+        .withColumn("seen", F.when(day < first_day, F.coalesce("seen", F.lit(0))))
+        .withColumn("expected", F.avg("seen").over(Window.partitionBy()))
     )
-    is_current = day >= first_day - timedelta(_LEVEL_DAYS)
-    for alike in (F.weekday(day), F.dayofmonth(day), is_current):
-        days = days.withColumn("expected", F.col("expected") * _correction(alike))
+    pattern, level = _recency(first_day, _PATTERN_HALF_LIFE), _recency(first_day, _LEVEL_HALF_LIFE)
+    for weight, alike in ((pattern, [F.weekday(day)]), (pattern, [F.dayofmonth(day)]), (level, [])):
+        days = days.withColumn("expected", F.col("expected") * _correction(weight, alike))
     return days.where(day >= first_day).select(day, "expected")
 
 
-def _correction(alike: Column) -> Column:
-    """How much more was seen than expected on the past days that are alike in this way."""
-    peers = Window.partitionBy(alike)
-    seen = F.sum("seen").over(peers)
-    expected = F.sum(F.when(F.col("seen").isNotNull(), F.col("expected"))).over(peers)
+def _recency(first_day: date, half_life: int) -> Column:
+    return F.pow(0.5, F.datediff(F.lit(first_day), "forecast_date") / half_life)
+
+
+def _correction(weight: Column, alike: list[Column]) -> Column:
+    """How much more was seen than expected on the past days that are alike in this way, each at its `weight`."""
+    peers = Window.partitionBy(*alike)
+    seen = F.sum(F.col("seen") * weight).over(peers)
+    expected = F.sum(F.when(F.col("seen").isNotNull(), F.col("expected") * weight)).over(peers)
     return F.coalesce((seen + _PRIOR_WITHDRAWALS) / (expected + _PRIOR_WITHDRAWALS), F.lit(1.0))

@@ -14,11 +14,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bursar.sources.scratch import materialize
-
 # The ridge penalty counts as this many rows, so it steadies small training sets and fades on large ones.
 _PRIOR_ROWS = 10
-_GRID_STEP = 0.25
 
 
 def as_features(features: Mapping[str, Column]) -> list[Column]:
@@ -36,24 +33,14 @@ def assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
-def grid_cells(rows: DataFrame, columns: Sequence[str], step: float) -> DataFrame:
-    """The occupied cells of a grid over `columns`, each at its centre and with its `count` of rows.
-
-    A fit that takes many passes makes them over these. Every row counts, but the number of cells is
-    set by the grid and does not grow with the data.
-    """
-    centres = [(F.rint(F.col(name) / step) * step).alias(name) for name in columns]
-    return materialize(rows.groupBy(*centres).count().sortWithinPartitions(*columns))
-
-
 def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
     """The probability of a boolean `label`, by logistic regression; one half if there is nothing to learn from."""
-    cells = grid_cells(_labelled(training, features, label), [*features, "label"], _GRID_STEP)
-    size, lowest, highest = cells.agg(F.sum("count"), F.min("label"), F.max("label")).first()
+    examples = _labelled(training, features, label)
+    size, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
         return F.lit(0.5 if lowest is None else lowest)
-    estimator = LogisticRegression(weightCol="count", regParam=_PRIOR_ROWS / size, tol=1e-5)
-    return 1 / (1 + F.exp(-_weighted_sum(estimator.fit(assembled(cells, features)), features)))
+    estimator = LogisticRegression(regParam=_PRIOR_ROWS / size, tol=1e-5)
+    return 1 / (1 + F.exp(-_weighted_sum(estimator.fit(assembled(examples, features)), features)))
 
 
 def fit_value(training: DataFrame, features: Sequence[str], label: str, default: float) -> Column:

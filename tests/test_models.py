@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from datetime import date, timedelta
 
 import numpy as np
@@ -55,6 +56,14 @@ def test_transaction_model_scores_odd_rows_without_their_flags(spark, messy_dir)
     assert_same_scores(scored, blind, "transaction_id", "score")
 
 
+def test_undated_claims_change_no_claim_score(spark):
+    claims, policies, cases = read_tables(spark, sample_dir("sf0.01"), "claims", "policies", "fraud_cases")
+    dated = claims.dropna(subset="claim_date")
+    assert dated.count() < claims.count()
+    scores = [claim_fraud_scores(some, policies, cases, date(2023, 7, 1)) for some in (claims, dated)]
+    assert_same_scores(*scores, "claim_id", "score")
+
+
 def test_claim_model_ranks_held_out_cases(spark):
     scored = scoring.claim_fraud_model(spark, sample_dir("sf0.1")).where("resolved").toPandas()
     assert area_under_roc(scored.has_case, scored.score) >= 0.72
@@ -118,12 +127,22 @@ def test_segments_are_tight_and_settled(spark, scale):
                   ln(1 + sum(if(amount > 0 AND transaction_type = 'Withdrawal', amount, 0))) AS log_withdrawals
            FROM bank_transactions WHERE customer_id NOT NULL AND transaction_date >= '2023-07-01' GROUP BY ALL""",
     )
-    segmented = result.toPandas()
+    assert_settled(result.toPandas())
+
+
+@pytest.mark.parametrize("highest", [1400, 1550])
+def test_segments_of_very_similar_customers_settle_too(spark, highest):
+    dice = random.Random(7)
+    rows = [(key, key, "Deposit", f"{dice.uniform(1000, highest):.2f}", "2024-01-01") for key in range(2000)]
+    assert_settled(customer_activity_segments(table(spark, "bank_transactions", rows), EXTRACT_DATE).toPandas())
+
+
+def assert_settled(segmented: pd.DataFrame):
     points, segment = segmented.filter(like="log_").to_numpy(), segmented.segment.to_numpy()
     assert set(segment) == set(range(5))
     means = np.array([points[segment == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
-    assert (distances.argmin(axis=1) == segment).mean() >= 0.98
+    assert (distances.argmin(axis=1) == segment).mean() >= 0.99
     assert ((points - means[segment]) ** 2).sum() <= 0.25 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
@@ -149,6 +168,12 @@ def test_forecast_beats_last_months_average(spark):
     assert error <= 0.7 * (naive - forecast.actual_count).abs().sum()
 
 
+def test_forecast_learns_from_all_history(spark):
+    days = [date(2022, 1, 1) + timedelta(step) for step in range(60)]
+    tx = table(spark, "bank_transactions", [(key, 1, "Withdrawal", 5, day, "ES") for key, day in enumerate(days)])
+    assert all(count > 0 for (count,) in rows_of(withdrawal_volume_forecast(tx, *JUNE), "forecast_count"))
+
+
 def test_forecast_covers_odd_rows_and_ignores_the_forecast_month(spark, messy_dir):
     tx = read_table(spark, messy_dir, "bank_transactions")
     forecast = withdrawal_volume_forecast(tx, *JUNE)
