@@ -22,7 +22,7 @@ from bursar.scale.hot_keys import HotKeys
 _LANES = 64
 
 # Sketch sizes, and the errors that they give.
-_MEDIAN_ACCURACY = 500  # at most 0.2% in rank
+_MEDIAN_SKETCH_SIZE = 1024  # about 0.3% in rank
 _QUANTILE_SKETCH_SIZE = 8192  # about 0.04% in rank
 _DISTINCT_SKETCH_BITS = 14  # a standard error of 0.8%
 _TRACKED_CUSTOMERS = 5000  # at most 0.05% of the month's rows
@@ -31,25 +31,26 @@ _TRACKED_CUSTOMERS = 5000  # at most 0.05% of the month's rows
 def approx_customer_medians(tx: DataFrame, as_of: date, months: int = STATISTICS_MONTHS) -> DataFrame:
     """Exact count and mean and an approximate median per customer and type, in bounded memory per group.
 
-    A hot customer has rows in every split, so their sketches go through the lanes.
+    Every median comes from the same kind of sketch, which holds a group of up to 1024 amounts whole.
+    A hot customer has rows in every split, so only their sketches go through more than one lane.
     """
     recent = cash_movements(lookback(tx, as_of, months))
-    hot = HotKeys(recent, "customer_id")
+    in_lanes = recent.withColumn("lane", F.when(HotKeys(recent, "customer_id").test, _lane()))
     sums = {"amount_count": F.count("*"), "amount_total": total("amount")}
-    median = F.percentile_approx(F.col("amount").cast("double"), 0.5, _MEDIAN_ACCURACY)
-    ordinary = recent.where(~hot.test).groupBy(CUSTOMER_TYPE).agg(*_named(sums), median.alias("approx_median"))
-    busy = _quantiles(recent.where(hot.test), CUSTOMER_TYPE, sums, {"approx_median": 0.5})
+    estimates = _quantiles(in_lanes, CUSTOMER_TYPE, sums, {"approx_median": 0.5}, _MEDIAN_SKETCH_SIZE)
     mean = F.col("amount_total").cast("double") / F.col("amount_count")
-    return ordinary.unionByName(busy).select(*CUSTOMER_TYPE, "amount_count", mean.alias("avg_amount"), "approx_median")
+    return estimates.select(*CUSTOMER_TYPE, "amount_count", mean.alias("avg_amount"), "approx_median")
 
 
 def approx_amount_quantiles(tx: DataFrame, limit: int = LARGE_AMOUNT) -> DataFrame:
     """Per type and location: exact counts of all amounts and of those above `limit`, and three quantiles."""
+    amounts = tx.where(is_type(DEPOSIT, WITHDRAWAL, TRANSFER) & F.col("amount").isNotNull())
     return _quantiles(
-        tx.where(is_type(DEPOSIT, WITHDRAWAL, TRANSFER) & F.col("amount").isNotNull()),
+        amounts.withColumn("lane", _lane()),
         ["transaction_type", "location"],
         {"amount_count": F.count("*"), "over_limit": F.count_if(F.col("amount") > limit)},
         {"p50": 0.5, "p95": 0.95, "p99": 0.99},
+        _QUANTILE_SKETCH_SIZE,
     )
 
 
@@ -113,14 +114,13 @@ def approx_heavy_customers(tx: DataFrame, share: float = 0.003) -> DataFrame:
 
 
 def _quantiles(
-    rows: DataFrame, group: Sequence[str], sums: Mapping[str, Column], quantiles: Mapping[str, float]
+    rows: DataFrame, group: Sequence[str], sums: Mapping[str, Column], quantiles: Mapping[str, float], size: int
 ) -> DataFrame:
-    """Per group: some exact counts or `sums`, and estimates of `quantiles` of the amount."""
-    sketch = F.kll_sketch_agg_double(F.col("amount").cast("double"), _QUANTILE_SKETCH_SIZE)
-    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    """Per group: some exact counts or `sums`, and estimates of `quantiles` of the amount. Rows carry their `lane`."""
+    sketch = F.kll_sketch_agg_double(F.col("amount").cast("double"), size)
+    merged = F.kll_merge_agg_double("sketch", size)
     return (
-        rows.select(*group, "amount", _lane())
-        .groupBy(*group, "lane")
+        rows.groupBy(*group, "lane")
         .agg(*_named(sums), sketch.alias("sketch"))
         .groupBy(*group)
         .agg(*[F.sum(name).alias(name) for name in sums], merged.alias("sketch"))

@@ -7,7 +7,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from bursar.plans import estimates
-from tests.support import AS_IF_HUGE, assert_matches_sql, run_sql, sample_dir, settings
+from tests.support import AS_IF_HUGE, assert_matches_sql, rows_of, run_sql, sample_dir, settings
 
 
 @pytest.fixture(params=["messy", "sf0.1"])
@@ -38,6 +38,12 @@ def test_customer_medians(spark, data_dir):
         assert is_near_quantile(row.approx_median, amounts[row.customer_id, row.transaction_type], 0.5, 0.01), row
 
 
+def test_customer_medians_do_not_depend_on_who_counts_as_hot(spark, messy_dir):
+    plain = rows_of(estimates.approx_customer_medians(spark, messy_dir))
+    with settings(spark, AS_IF_HUGE):
+        assert rows_of(estimates.approx_customer_medians(spark, messy_dir)) == plain
+
+
 def test_amount_quantiles(spark, data_dir):
     rows = "FROM bank_transactions WHERE amount NOT NULL AND transaction_type IN ('Deposit', 'Withdrawal', 'Transfer')"
     result = estimates.approx_amount_quantiles(spark, data_dir)
