@@ -28,10 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.where(F.col("src") != F.col("dst")).select(
         F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
     )
-    pairs, moves = scratch.save_measured("pairs", ordered.distinct(), F.count("*"))
+    pairs, size = scratch.save_measured("pairs", ordered.distinct(), F.count("*"))
+    moves = size
     while moves:
-        pairs = scratch.save("pairs", _large_star(pairs))
-        pairs, moves = scratch.save_measured("pairs", _small_star(pairs), F.count_if("moved"))
+        pairs = scratch.save("pairs", _large_star(pairs, size))
+        pairs, moves = scratch.save_measured("pairs", _small_star(pairs, size), F.count_if("moved"))
     centres = pairs.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct()
     return pairs.select(F.col("high").alias("id"), F.col("low").alias("component")).unionByName(centres)
 
@@ -73,19 +74,19 @@ def _least_neighbours(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("high").agg(F.min("low").alias("least"))
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
+def _large_star(pairs: DataFrame, size: int) -> DataFrame:
     """Point each id's larger neighbours at its least neighbour."""
     onward = _least_neighbours(pairs).withColumnRenamed("high", "low")
-    return lookup(pairs.select("high", "low"), onward, ["low"]).select(
+    return lookup(pairs.select("high", "low"), onward, ["low"], hot=HotKeys(pairs, "low", at_most=size)).select(
         "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
     )
 
 
-def _small_star(pairs: DataFrame) -> DataFrame:
+def _small_star(pairs: DataFrame, size: int) -> DataFrame:
     """Point each id and its smaller neighbours at its least neighbour."""
     stays = F.col("low") == F.col("least")
     return (
-        lookup(pairs, _least_neighbours(pairs), ["high"], "inner")
+        lookup(pairs, _least_neighbours(pairs), ["high"], "inner", HotKeys(pairs, "high", at_most=size))
         .select(
             F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("least").alias("low"),

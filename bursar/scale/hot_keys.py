@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import copy
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cache
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +17,9 @@ from pyspark.sql import functions as F
 SAMPLE_FRACTION = ("bursar.hotKeys.sampleFraction", "0.01")
 MIN_ROWS = ("bursar.hotKeys.minRows", "100000")
 
+# A hash of some key columns, and its hot values by the number of pieces that cools them.
+_Estimate = tuple[Column, dict[int, list[int]]]
+
 
 class HotKeys:
     """The values of `keys` that each hold more than a quarter of an average shuffle partition.
@@ -21,21 +27,34 @@ class HotKeys:
     There can be no more than `limit` of those, four per partition, however large the table is; and
     cutting a key into `limit` pieces always cools it. Hot keys are estimated on first use and then
     fixed. The estimate only chooses how a key's rows are partitioned: every row is processed either
-    way, and results never depend on it. The object is true if any key is hot.
+    way, and by the same method. The object is true if any key is hot. A caller who knows that no key
+    has more than `at_most` rows can spare the estimate where that is too few to matter.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str):
+    def __init__(self, rows: DataFrame, *keys: str, at_most: float = math.inf):
+        settings = rows.sparkSession.conf
         self.keys = keys
-        self.limit = limit = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._tests = cache(lambda: _hot_tests(rows, keys, limit))
+        self.limit = limit = 4 * int(settings.get("spark.sql.shuffle.partitions"))
+        self._estimates = cache(lambda: _estimate(rows, keys, limit) if at_most >= int(settings.get(*MIN_ROWS)) else [])
 
     def __bool__(self) -> bool:
-        return not self.keys or len(self._tests()) >= len(self.keys)
+        return not self.keys or len(self._estimates()) >= len(self.keys)
 
     @property
     def test(self) -> Column:
         """Whether a row's key is hot, in any table with the key columns. With no keys, every row is."""
-        return self._tests()[len(self.keys) - 1] if self.keys and self else F.lit(bool(self))
+        if not (self.keys and self):
+            return F.lit(bool(self))
+        key_hash, by_pieces = self._estimates()[len(self.keys) - 1]
+        return key_hash.isin(sorted(chain.from_iterable(by_pieces.values())))
+
+    @property
+    def pieces(self) -> Column:
+        """Into how many pieces a row's key has to be cut for none to be hot: a power of two, 1 for ordinary keys."""
+        if not (self.keys and self):
+            return F.lit(self.limit if self else 1)
+        key_hash, by_pieces = self._estimates()[len(self.keys) - 1]
+        return F.coalesce(*[F.when(key_hash.isin(values), pieces) for pieces, values in by_pieces.items()], F.lit(1))
 
     def first(self, count: int) -> HotKeys:
         """The hot values of the first `count` key columns, from the same estimate."""
@@ -43,11 +62,17 @@ class HotKeys:
         shorter.keys = self.keys[:count]
         return shorter
 
+    def cold(self) -> HotKeys:
+        """The same key columns, for rows that are known to hold no hot value. Nothing is estimated."""
+        none = copy.copy(self)
+        none._estimates = list
+        return none
+
 
-def _hot_tests(rows: DataFrame, keys: Sequence[str], limit: int) -> list[Column]:
-    """Tests for the hot values of the first key column, the first two, and so on for as long as there are any.
+def _estimate(rows: DataFrame, keys: Sequence[str], limit: int) -> list[_Estimate]:
+    """The hot values of the first key column, the first two, and so on for as long as there are any.
 
-    A longer key is never more frequent than its start, so each test implies the one before.
+    A longer key is never more frequent than its start, so a value that is hot has a hot start.
     """
     settings = rows.sparkSession.conf
     fraction = float(settings.get(*SAMPLE_FRACTION))
@@ -61,6 +86,8 @@ def _hot_tests(rows: DataFrame, keys: Sequence[str], limit: int) -> list[Column]
     counts = sample.groupBy("depth", "hash").count()
     sampled = counts.select(F.sum("count") / len(keys)).scalar()
     smallest = int(settings.get(*MIN_ROWS)) * fraction
-    hot = counts.where((F.col("count") >= smallest) & (F.col("count") * limit > sampled)).collect()
-    by_depth = [sorted(row.hash for row in hot if row.depth == depth) for depth in range(len(keys))]
-    return [key_hash.isin(values) for key_hash, values in zip(hashes, by_depth) if values]
+    sized = counts.where(F.col("count") >= smallest).select("depth", "hash", F.ceil(F.col("count") * limit / sampled))
+    by_depth = [defaultdict(list) for _ in keys]
+    for depth, key_hash, pieces in sorted(sized.toDF("depth", "hash", "pieces").where("pieces > 1").collect()):
+        by_depth[depth][1 << (pieces - 1).bit_length()].append(key_hash)
+    return [(key_hash, by_pieces) for key_hash, by_pieces in zip(hashes, by_depth) if by_pieces]

@@ -30,17 +30,16 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
-    """A shuffle join that spreads the `rows` of hot keys, null included, over all partitions.
+    """A shuffle join that cuts the `rows` of each hot key, null included, into as many pieces as its size needs.
 
-    The table's rows for those keys are repeated once per salt. The salt is a hash of the row, so a
+    The table's rows for those keys are repeated once per piece. The salt is a hash of the row, so a
     retried task sends each row to the same place; exact copies of a row share a salt and should be
     counted or dropped beforehand.
     """
     if not hot:
         return rows.join(table, list(on), how)
-    salts = F.when(hot.test, hot.limit).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), hot.pieces))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar.scale.hot_keys import HotKeys
+from bursar.sources.scratch import Scratch
 
 # An aggregate that can be applied again to its own results (F.sum, F.min or F.max), and its input.
 Running = tuple[Callable[[Column], Column], Column]
 
-# A period is cut into blocks by the high bits of the serial number, and these into smaller blocks.
-# Serial numbers are unique, so a slice has at most 2 ** 16 rows and no level more than 2 ** 24 parts.
-_BLOCK_SHIFTS = (40, 16)
+# Serial numbers are unique, so a slice has at most 2 ** 16 rows, and a range of slices at most 2 ** 8 parts.
+_SLICE_BITS = 16
+_RANGE_BITS = 8
 
 
 def with_running(
@@ -35,8 +36,9 @@ def with_running(
 
     An ordinary key is one window partition. A hot key is cut into slices, by period and then by
     blocks of serial numbers. Each slice gets one extra row at its head that carries the aggregate of
-    all the slices before it, worked out the same way from the slices' totals. The rows themselves
-    are shuffled once.
+    all the slices before it, worked out the same way from the totals of nested ranges of slices.
+    There are as many levels of those as the serial numbers' spread needs. The rows themselves are
+    read twice and shuffled once.
     """
     direction = F.desc_nulls_first if backwards else F.asc_nulls_last
 
@@ -57,15 +59,21 @@ def with_running(
     if not hot:
         return accumulate(rows, None, hot.keys, [period, serial], last_row)
 
-    cuts = [F.col(period), *[F.shiftright(F.col(serial).cast("bigint"), bits) for bits in _BLOCK_SHIFTS]]
-    levels = [f"_slice{depth}" for depth in range(len(cuts))]
-    rows = rows.withColumns({level: F.when(hot.test, cut) for level, cut in zip(levels, cuts)})
-    slices = summarize(rows.where(hot.test), [*hot.keys, *levels])
-    heads = None
+    block = F.shiftright(F.col(serial).cast("bigint"), _SLICE_BITS)
+    rows = rows.withColumns({"_span": F.when(hot.test, F.col(period)), "_block": F.when(hot.test, block)})
+    of_slice = [*hot.keys, "_span", "_block"]
+    slices, (lowest, highest) = Scratch(rows.sparkSession).save_measured(
+        "slices", summarize(rows.where(hot.test), of_slice), F.array(F.min("_block"), F.max("_block"))
+    )
+    shifts = range(_RANGE_BITS, 0 if lowest is None else (highest - lowest).bit_length(), _RANGE_BITS)
+    ranges = {f"_range{bits}": F.shiftright(F.col("_block") - lowest, bits) for bits in reversed(shifts)}
+    levels, heads = ["_span", *ranges, "_block"], None
     for depth, level in enumerate(levels):
         parent = [*hot.keys, *levels[:depth]]
-        heads = accumulate(summarize(slices, [*parent, level]), heads, parent, [level], -1)
-    return accumulate(rows, heads, [*hot.keys, *levels], [period, serial], last_row).drop(*levels)
+        totals = slices.withColumns(ranges)
+        totals = totals if level == "_block" else summarize(totals, [*parent, level])
+        heads = accumulate(totals, heads, parent, [level], -1)
+    return accumulate(rows, heads.drop(*ranges), of_slice, [period, serial], last_row).drop("_span", "_block")
 
 
 def with_position(rows: DataFrame, name: str, serial: str, first_by: Sequence[Column] = ()) -> DataFrame:

@@ -61,6 +61,11 @@ def test_hot_keys_are_found_at_every_depth(skewed):
     assert not hot and skewed.where(hot.test).isEmpty()
 
 
+def test_a_hot_key_is_cut_into_as_many_pieces_as_its_size_needs(skewed):
+    pieces = dict(rows_of(skewed.select("key", HotKeys(skewed, "key").pieces).distinct()))
+    assert pieces.pop(1) in (16, 32) and pieces.pop(None) == 4 and set(pieces.values()) == {1}
+
+
 def test_small_keys_are_not_hot(spark, skewed):
     with settings(spark, {"bursar.hotKeys.minRows": str(ROWS)}):
         assert not HotKeys(skewed, "key")
