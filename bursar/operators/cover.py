@@ -1,122 +1,108 @@
 """What would be paid if each claim used up some of its policy's cover.
 
 Whether a claim is covered depends on which earlier ones were, so this is a replay in order and no
-window function can express it. An ordinary policy is replayed in one go. A hot policy is cut into
-slices that are replayed side by side, once the cover at the start of each is known.
+window function can express it. Each policy's claims are counted off into slices of a fixed length,
+and a fold over an array replays each slice. Most policies are one slice. The slices of a longer
+policy are replayed side by side, once the cover at the start of each is known.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursar.functions.claim_rules import ACTIVE
 from bursar.scale.hot_keys import HotKeys
 from bursar.scale.joins import lookup
+from bursar.scale.running import with_running
 from bursar.sources.scratch import Scratch
 
-# A slice is one policy's claims of one day within one block of 2 ** 18 claim ids.
-_BLOCK_BITS = 18
-_SLICE = ["policy_id", "day", "block"]
-_UNDATED = 2**31 - 1
+_SLICE = ["policy_id", "slice"]
 
 
-def policy_cover_depletion(claims: DataFrame, policies: DataFrame) -> DataFrame:
-    """Replay each active policy's claims by date, paying a claim in full if the cover left allows, or not at all."""
+def policy_cover_depletion(claims: DataFrame, policies: DataFrame, slice_claims: int = 256) -> DataFrame:
+    """Replay each active policy's claims by date, paying a claim in full if the cover left allows, or not at all.
+
+    `slice_claims` is the most claims that one row ever holds. It does not affect the result.
+    """
     covers = policies.where((F.col("policy_status") == ACTIVE) & F.col("insured_amount").isNotNull())
-    asked = claims.where((F.col("claim_amount") > 0) & F.col("policy_id").isNotNull()).select(
-        "claim_id",
-        "policy_id",
-        F.coalesce(F.unix_date("claim_date"), F.lit(_UNDATED)).alias("day"),
-        _cents("claim_amount").alias("cents"),
-    )
+    asked = claims.where((F.col("claim_amount") > 0) & F.col("policy_id").isNotNull())
+    asked = asked.select("claim_id", "policy_id", "claim_date", _cents("claim_amount").alias("cents"))
     hot = HotKeys(asked, "policy_id")
-    openings = covers.select("policy_id", _cents("insured_amount").alias("opening"))
-    insured = lookup(asked, openings, ["policy_id"], "inner", hot)
-
-    replayed = _replay(insured.where(~hot.test), ["policy_id"])
-    if hot:
-        scratch = Scratch(claims.sparkSession)
-        block = F.shiftright("claim_id", _BLOCK_BITS)
-        sliced = scratch.save("claims", insured.where(hot.test).withColumn("block", block))
-        opened = sliced.drop("opening").join(_slice_openings(sliced, scratch), _SLICE)
-        replayed = replayed.unionByName(_replay(opened, _SLICE).drop("block"))
-    return replayed.select(
-        "claim_id",
-        "policy_id",
-        _amount("cents").alias("claim_amount"),
-        "covered",
-        _amount("remaining").alias("remaining_cover"),
+    insured = lookup(asked, covers.select("policy_id", _cents("insured_amount").alias("cover")), hot.keys, "inner", hot)
+
+    place = {"place": (F.sum, F.lit(1))}
+    sliced = (
+        with_running(insured, hot, "claim_date", "claim_id", place, inclusive=True)
+        .groupBy("policy_id", "cover", F.expr(f"(place - 1) div {slice_claims}").alias("slice"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "claim_id", "cents"))).alias("claims"))
+    )
+    scratch = Scratch(claims.sparkSession)
+    slices = scratch.save("slices", sliced)
+    # Only a full slice can have another after it, which opens with what the full one leaves.
+    closings = _slice_closings(slices.where(F.size("claims") == slice_claims), hot, scratch)
+    openings = closings.select("policy_id", (F.col("slice") + 1).alias("slice"), "closing")
+
+    def note_next(covers_left: Column, cents: Column) -> Column:
+        return F.array_append(covers_left, _pay(F.element_at(covers_left, -1), cents))
+
+    replay = F.aggregate("claims.cents", F.array(F.coalesce("closing", "cover")), note_next)
+    with_cover_before = F.arrays_zip(F.col("claims"), F.slice(replay, 1, F.size("claims")))
+    return (
+        slices.join(openings, _SLICE, "left")
+        .select("policy_id", F.inline(with_cover_before).alias("claim", "before"))
+        .select(
+            "claim.claim_id",
+            "policy_id",
+            _amount(F.col("claim.cents")).alias("claim_amount"),
+            (F.col("claim.cents") <= F.col("before")).alias("covered"),
+            _amount(_pay(F.col("before"), F.col("claim.cents"))).alias("remaining_cover"),
+        )
     )
 
 
-def _slice_openings(sliced: DataFrame, scratch: Scratch) -> DataFrame:
-    """The cover left at the start of every slice.
+def _slice_closings(slices: DataFrame, hot: HotKeys, scratch: Scratch) -> DataFrame:
+    """The cover left at the end of every slice.
 
     Each pass guesses that all claims of at most half the cover now left are paid and no others are,
     and replays every slice from the opening that the guess gives it. The guess holds up to the first
     slice that spends something else. That slice paid a large claim or refused a small one, and either
-    leaves less than half the cover. So no policy needs more passes than its cover has bits.
+    leaves less than half the cover. So no policy needs more passes than its cover has bits, and each
+    pass leaves out the claims above the cover left.
     """
-    slices = sliced.select(*_SLICE, F.col("opening").alias("cover")).distinct()
-    earlier = Window.partitionBy("policy_id").orderBy("day", "block").rowsBetween(Window.unboundedPreceding, -1)
-    small = F.when(F.col("cents") * 2 <= F.col("cover"), F.col("cents")).otherwise(0)
-    unexpected_closing = F.when(F.col("closing") != F.col("opening") - F.col("guess"), F.col("closing"))
-    affordable = sliced.drop("opening")
+    cover, zero = F.col("cover"), F.lit(0).cast("bigint")
+    small = F.aggregate("amounts", zero, lambda so_far, cents: so_far + F.when(cents * 2 <= cover, cents).otherwise(0))
+    opening = cover - F.coalesce("guessed_before", zero)
+    surprise = F.when(F.col("closing") != opening - F.col("guess"), F.struct("slice", "closing"))
+
+    unsettled = slices.select(*_SLICE, "cover", F.col("claims.cents").alias("amounts"), F.lit(0).alias("period"))
     settled = []
     while True:
-        # Claims above the cover left change nothing. A claim of zero keeps a slice that has no others.
-        placeholders = slices.withColumns({"claim_id": F.lit(0), "cents": F.lit(0)})
-        claims = affordable.join(slices, _SLICE).where(F.col("cents") <= F.col("cover")).unionByName(placeholders)
-        guessed = (
-            claims.groupBy(*_SLICE, "cover")
-            .agg(F.sum(small).alias("guess"))
-            # A guess above the cover is wrong whatever its size; the bound keeps the sums from overflowing.
-            .withColumn("guess", F.least("guess", F.abs("cover") + 1))
-            .withColumn("opening", F.col("cover") - F.coalesce(F.sum("guess").over(earlier), F.lit(0)))
-        )
+        # A guess above the cover is wrong whatever its size; the bound keeps the sums from overflowing.
+        guessed = unsettled.withColumn("guess", F.least(small, F.abs(cover) + 1))
+        replayed = with_running(guessed, hot, "period", "slice", {"guessed_before": (F.sum, F.col("guess"))})
+        replayed = replayed.withColumn("closing", F.aggregate("amounts", opening, _pay))
         checked = (
-            _replay(claims.drop("cover").join(guessed, _SLICE), _SLICE)
-            .groupBy(*_SLICE, "opening", "guess")
-            .agg(F.min("remaining").alias("closing"))
-            .select(*_SLICE, "opening", F.first(unexpected_closing, ignorenulls=True).over(earlier).alias("cover"))
+            with_running(replayed, hot, "period", "slice", {"surprise": (F.min, surprise)})
+            .select(*_SLICE, "period", "closing", "amounts", F.col("surprise.closing").alias("cover"))
+            .withColumn("amounts", F.filter("amounts", lambda cents: cents <= cover))
         )
-        checked, most_left = scratch.save_measured(f"pass{len(settled)}", checked, F.max("cover"))
-        settled.append(checked.where(F.col("cover").isNull()).drop("cover"))
-        if most_left is None:
+        checked, left = scratch.save_measured(f"pass{len(settled)}", checked, F.count("cover"))
+        settled.append(checked.where(cover.isNull()).select(*_SLICE, "closing"))
+        if not left:
             return reduce(DataFrame.unionByName, settled)
-        slices = checked.where(F.col("cover").isNotNull()).drop("opening")
-        affordable = sliced.drop("opening").where(F.col("cents") <= most_left)
-
-
-def _replay(claims: DataFrame, group: list[str]) -> DataFrame:
-    """Add `covered` and `remaining`, taking each group's claims in order from its `opening` cover."""
+        unsettled = checked.where(cover.isNotNull())
 
-    def pay_in_order(batches):
-        left = 0
-        for batch in batches:
-            covered, remaining = [], []
-            for first, opening, cents in zip(*(batch[name].to_pylist() for name in ("first", "opening", "cents"))):
-                if first:
-                    left = opening
-                covered.append(cents <= left)
-                if covered[-1]:
-                    left -= cents
-                remaining.append(left)
-            yield batch.append_column("covered", pa.array(covered)).append_column("remaining", pa.array(remaining))
 
-    # The window leaves each group's rows together and in order; they then stream through in batches.
-    ordered = claims.withColumn("first", F.row_number().over(Window.partitionBy(group).orderBy("day", "claim_id")) == 1)
-    result = ordered.withColumns({"covered": F.lit(True), "remaining": F.col("cents")}).schema
-    return ordered.mapInArrow(pay_in_order, result).drop("first")
+def _pay(cover_left: Column, cents: Column) -> Column:
+    return F.when(cents <= cover_left, cover_left - cents).otherwise(cover_left)
 
 
 def _cents(amount: str) -> Column:
     return (F.col(amount) * 100).cast("bigint")
 
 
-def _amount(cents: str) -> Column:
-    return (F.col(cents).cast("decimal(12,0)") / 100).cast("decimal(10,2)")
+def _amount(cents: Column) -> Column:
+    return (cents.cast("decimal(12,0)") / 100).cast("decimal(10,2)")

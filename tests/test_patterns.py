@@ -10,7 +10,8 @@ import pytest
 from bursar.catalog import plain_sql
 from bursar.operators.cover import policy_cover_depletion
 from bursar.plans import claim_analysis, monitoring
-from tests.support import assert_matches_sql, rows_of, settings, table, write_tables
+from bursar.sources.extracts import read_tables
+from tests.support import assert_matches_sql, rows_of, table, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -49,8 +50,8 @@ def test_cover_of_several_hot_policies_with_odd_covers(spark, tmp_path, as_if_hu
         for key in dice.sample(range(-(2**19), 2**19), 500)
     ]
     folder = write_tables(tmp_path, policies=policies, claims=claims)
-    job = claim_analysis.policy_cover_depletion
-    assert_matches_sql(job(spark, folder), folder, plain_sql(job))
+    result = policy_cover_depletion(*read_tables(spark, folder, "claims", "policies"), slice_claims=16)
+    assert_matches_sql(result, folder, plain_sql(claim_analysis.policy_cover_depletion))
 
 
 @pytest.mark.parametrize(
@@ -64,11 +65,26 @@ def test_cover_of_several_hot_policies_with_odd_covers(spark, tmp_path, as_if_hu
 )
 def test_cover_of_a_hot_policy_is_used_up_as_by_a_plain_loop(spark, as_if_huge, amounts):
     claims = [(key, 1, 1, amount, date(2024, 1, 1) + timedelta(key // 2)) for key, amount in enumerate(amounts)]
-    left, expected = 100, []
-    for key, amount in enumerate(amounts):
-        covered = amount <= left
-        left -= amount * covered
-        expected.append((key, covered, left))
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        result = policy_cover_depletion(table(spark, "claims", claims), table(spark, "policies", [(1, 100, "Active")]))
-        assert rows_of(result, "claim_id", "covered", "remaining_cover") == expected
+    policies = table(spark, "policies", [(1, 100, "Active")])
+    result = policy_cover_depletion(table(spark, "claims", claims), policies, slice_claims=2)
+    assert rows_of(result, "claim_id", "covered", "remaining_cover") == replayed(claims, cover=100)
+
+
+def test_cover_with_a_third_of_the_claims_on_one_policy_and_random_ids(spark, as_if_huge):
+    dice = random.Random(6)
+    claims = [
+        (dice.getrandbits(64) - 2**63, 1, dice.randrange(1, 300) * (key % 3 > 0), dice.randrange(1, 90), "2024-01-01")
+        for key in range(6000)
+    ]
+    policies = table(spark, "policies", [(key, 50_000, "Active") for key in range(300)])
+    result = policy_cover_depletion(table(spark, "claims", claims), policies)
+    assert rows_of(result, "claim_id", "covered", "remaining_cover") == replayed(claims, cover=50_000)
+
+
+def replayed(claims: list[tuple], cover: int) -> list[tuple]:
+    left, outcomes = {}, []
+    for key, _, policy, amount, _ in sorted(claims, key=lambda claim: (claim[4], claim[0])):
+        covered = amount <= left.setdefault(policy, cover)
+        left[policy] -= amount * covered
+        outcomes.append((key, covered, left[policy]))
+    return sorted(outcomes)
