@@ -18,9 +18,14 @@ from bursar.scale.medians import medians, trailing_medians
 CUSTOMER_TYPE = ["customer_id", "transaction_type"]
 
 
+def is_cash_movement() -> Column:
+    """Whether a transaction is a deposit or a withdrawal, and has an amount."""
+    return is_type(DEPOSIT, WITHDRAWAL) & F.col("amount").isNotNull()
+
+
 def cash_movements(tx: DataFrame) -> DataFrame:
     """The deposits and withdrawals that have a customer and an amount."""
-    return with_customer(tx).where(is_type(DEPOSIT, WITHDRAWAL) & F.col("amount").isNotNull())
+    return with_customer(tx).where(is_cash_movement())
 
 
 def has_skewed_amounts() -> Column:
@@ -39,23 +44,24 @@ def usual_amounts(tx: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     return medians(movements, CUSTOMER_TYPE, HotKeys(movements, "customer_id") if hot is None else hot)
 
 
-def transaction_stats_lifetime(tx: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Each customer's mean and median deposit and withdrawal, and whether their withdrawals are skewed."""
+def customer_stats(usual: DataFrame) -> DataFrame:
+    """From `usual_amounts`: each customer's mean and median of both types, and whether withdrawals are skewed."""
     mean = F.col("amount_total").cast("double") / F.col("amount_count")
     median = F.col("median").cast("double")
-    return (
-        usual_amounts(tx, hot)
-        .groupBy("customer_id")
-        .agg(
-            F.max(F.when(is_type(DEPOSIT), mean)).alias("avg_deposit"),
-            F.max(F.when(is_type(DEPOSIT), median)).alias("median_deposit"),
-            F.max(F.when(is_type(WITHDRAWAL), mean)).alias("avg_withdrawal"),
-            F.max(F.when(is_type(WITHDRAWAL), median)).alias("median_withdrawal"),
-            F.bool_or(is_type(WITHDRAWAL) & has_skewed_amounts()).alias("skewed_withdrawals"),
-        )
+    return usual.groupBy("customer_id").agg(
+        F.max(F.when(is_type(DEPOSIT), mean)).alias("avg_deposit"),
+        F.max(F.when(is_type(DEPOSIT), median)).alias("median_deposit"),
+        F.max(F.when(is_type(WITHDRAWAL), mean)).alias("avg_withdrawal"),
+        F.max(F.when(is_type(WITHDRAWAL), median)).alias("median_withdrawal"),
+        F.bool_or(is_type(WITHDRAWAL) & has_skewed_amounts()).alias("skewed_withdrawals"),
     )
 
 
+def transaction_stats_lifetime(tx: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Each customer's mean and median deposit and withdrawal, and whether their withdrawals are skewed."""
+    return customer_stats(usual_amounts(tx, hot))
+
+
 def transaction_stats(
     tx: DataFrame, as_of: date, months: int = STATISTICS_MONTHS, hot: HotKeys | None = None
 ) -> DataFrame:

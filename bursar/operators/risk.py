@@ -8,21 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.functions.bank_rules import LOW_RISK, STATISTICS_MONTHS, risk_level, risk_level_lifetime, severity
-from bursar.functions.dates import each_month, lookback, month_start, shift_months
+from bursar.functions.dates import each_month, in_lookback, lookback, month_start, shift_months
 from bursar.functions.money import WITHDRAWAL, is_type, signed_amount, total
 from bursar.functions.nulls import count_or_zero
 from bursar.operators.amounts import (
+    CUSTOMER_TYPE,
     cash_movements,
+    customer_stats,
     has_skewed_amounts,
-    transaction_stats,
+    is_cash_movement,
     transaction_stats_lifetime,
+    usual_amounts,
 )
 from bursar.operators.balances import is_on_last_day, ledger_end, with_latest_balance
 from bursar.operators.flows import CUSTOMER_DAY, with_customer
 from bursar.operators.signals import FRAUD_COUNTS, fraud_counts, fraud_signal_counts, hot_activity, with_signals
 from bursar.scale.hot_keys import HotKeys
 from bursar.scale.joins import lookup
-from bursar.scale.medians import medians, trailing_medians
+from bursar.scale.medians import medians, medians_of_middles, trailing_medians, with_middle
 from bursar.scale.running import with_position
 from bursar.sources.scratch import materialize
 
@@ -43,7 +46,12 @@ _REPORT_COLUMNS = (
 
 
 def fraud_risk_report(
-    customers: DataFrame, tx: DataFrame, as_of: date, closing_only: bool = False, withdrawals_only: bool = False
+    customers: DataFrame,
+    tx: DataFrame,
+    as_of: date,
+    closing_only: bool = False,
+    withdrawals_only: bool = False,
+    by_severity: bool = False,
 ) -> DataFrame:
     """Six-month amount statistics, latest balances, lifetime fraud counts and risk level, sorted.
 
@@ -53,16 +61,10 @@ def fraud_risk_report(
     """
     tx = with_customer(tx)
     hot = hot_activity(tx)
-    # One shuffle of the ledger finds the few rows that the counts and the balances need.
-    needed = F.greatest(*FRAUD_COUNTS.values()) | is_on_last_day() | F.col("last_date").isNull()
-    notable = materialize(
-        with_signals(tx, withdrawals_only, hot=hot, customer_totals=ledger_end())
-        .where(needed)
-        .drop("location", "destination_customer", "on_large_flow_day")
-    )
+    notable, usual = _condense_ledger(tx, as_of, withdrawals_only, hot)
     counts = notable.groupBy("customer_id").agg(F.max("last_date").alias("last_date"), *fraud_counts())
     rated = (
-        customers.join(transaction_stats(tx, as_of, hot=hot.first(1)), "customer_id", "left")
+        customers.join(customer_stats(usual), "customer_id", "left")
         .join(counts, "customer_id", "left")
         .withColumn("risk_level", risk_level(F.col("skewed_withdrawals")))
     )
@@ -74,7 +76,29 @@ def fraud_risk_report(
     )
     stays = F.col("transaction_date").eqNullSafe(F.col("last_date"))
     report = lookup(lines, rated, ["customer_id"], "inner", hot.first(1)).where(stays)
-    return order_risk_report(report.select(*_REPORT_COLUMNS))
+    return order_risk_report(report.select(*_REPORT_COLUMNS), by_severity)
+
+
+def _condense_ledger(tx: DataFrame, as_of: date, withdrawals_only: bool, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """The few transactions that the fraud counts and latest balances need, and the recent `usual_amounts`.
+
+    One shuffle gives both for ordinary customers. Hot customers' rows are read once and set aside.
+    """
+    busy, recent = hot.first(1), in_lookback(as_of, STATISTICS_MONTHS) & is_cash_movement()
+    needed = F.greatest(*FRAUD_COUNTS.values()) | is_on_last_day() | F.col("last_date").isNull()
+
+    def signals(rows: DataFrame, heat: HotKeys) -> DataFrame:
+        marked = with_signals(rows, withdrawals_only, hot=heat, customer_totals=ledger_end())
+        return marked.drop("location", "destination_customer", "on_large_flow_day")
+
+    ordinary = with_middle(signals(tx.where(~busy.test), hot.cold()).where(needed | recent), CUSTOMER_TYPE, recent)
+    notable = materialize(ordinary.where(needed | F.col("middle").isNotNull()))
+    usual = medians_of_middles(notable, CUSTOMER_TYPE)
+    if not busy:
+        return notable, usual
+    aside = materialize(tx.where(busy.test))
+    notable = notable.drop("middle").unionByName(materialize(signals(aside, hot).where(needed)))
+    return notable, usual.unionByName(usual_amounts(aside.where(recent), busy))
 
 
 def order_risk_report(report: DataFrame, by_severity: bool = False) -> DataFrame:

@@ -10,9 +10,11 @@ from bursar.functions.bank_rules import ACTIVITY_MONTHS
 from bursar.functions.dates import EXTRACT_DATE, shift_months
 from bursar.operators import investigation, risk
 from bursar.sources.extracts import read_tables
+from bursar.sources.scratch import scratch_scope
 from bursar.sources.warehouse import Warehouse
 
 
+@scratch_scope()
 def fraud_risk_report(
     spark: SparkSession,
     data_dir: str,
@@ -25,12 +27,13 @@ def fraud_risk_report(
 ) -> DataFrame:
     """Publish each customer's recent amount statistics, latest balances, fraud counts and risk level, sorted."""
     customers, tx = read_tables(spark, data_dir, "bank_customers", "bank_transactions")
-    report = risk.fraud_risk_report(customers, tx, as_of, closing_only, withdrawals_only)
-    stored = Warehouse(spark, warehouse).publish("fraud_risk_report", risk.order_risk_report(report, by_severity))
-    # The files are in order by name, but Spark does not read them back that way.
+    report = risk.fraud_risk_report(customers, tx, as_of, closing_only, withdrawals_only, by_severity)
+    stored = Warehouse(spark, warehouse).publish("fraud_risk_report", report)
+    # Spark does not read the files back in their order. Restoring it costs nothing unless a caller takes the rows.
     return risk.order_risk_report(stored, by_severity)
 
 
+@scratch_scope()
 def fraud_risk_report_lifetime(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Publish the fraud report over all history, where only duplicates make a customer high risk."""
     report = risk.fraud_risk_report_lifetime(*read_tables(spark, data_dir, "bank_customers", "bank_transactions"))

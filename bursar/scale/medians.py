@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bursar.functions.money import total
+from bursar.functions.money import TOTAL_TYPE, total
 from bursar.scale.hot_keys import HotKeys
 from bursar.sources.scratch import materialize
 
@@ -51,6 +51,34 @@ def trailing_medians(rows: DataFrame, group: Sequence[str], hot: HotKeys, months
     return result.unionByName(_weighted_medians(condensed, monthly))
 
 
+def with_middle(rows: DataFrame, group: Sequence[str], counted: Column) -> DataFrame:
+    """Mark the one or two middle rows of those `counted` in each group, for groups that are not hot.
+
+    `middle` holds the group's count and total there, and is null elsewhere. Rows that already lie
+    together by some of the group's columns are not shuffled again.
+    """
+    whole = Window.partitionBy(*group).orderBy("amount")
+    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    amount_total = F.sum(F.when(counted, F.col("amount"))).over(whole).cast(TOTAL_TYPE)
+    totals = F.struct(F.col("size").alias("amount_count"), amount_total.alias("amount_total"))
+    ranked = _with_ranks(rows.withColumn("weight", F.when(counted, 1)), group)
+    return ranked.select(*rows.columns, F.when(_is_at_middle(), totals).alias("middle"))
+
+
+def medians_of_middles(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The statistics of each group, from any rows that include those marked by `with_middle`."""
+    middles = rows.where(F.col("middle").isNotNull()).groupBy(*group, "middle.amount_count", "middle.amount_total")
+    return middles.agg(_median(F.min("amount"), F.max("amount")))
+
+
+def _is_at_middle() -> Column:
+    return F.col("size").between((F.col("through") - F.col("weight")) * 2, F.col("through") * 2)
+
+
+def _median(lower: Column, upper: Column) -> Column:
+    return ((lower + upper) / 2).cast("decimal(13,3)").alias("median")
+
+
 def _ordinary(rows: DataFrame, group: Sequence[str], hot: HotKeys) -> DataFrame:
     gathered = rows.where(~hot.test).select(*group, "amount").repartition(*hot.keys)
     return gathered.withColumns({"weight": F.lit(1), "subtotal": F.col("amount")})
@@ -77,9 +105,8 @@ def _condense(histogram: DataFrame, group: Sequence[str]) -> DataFrame:
         F.min("amount").alias("amount"), F.sum("weight").alias("weight"), total("subtotal").alias("subtotal")
     )
     ranked = _with_ranks(bands, group)
-    at_middle = F.col("size").between((F.col("through") - F.col("weight")) * 2, F.col("through") * 2)
-    middle = banded.join(ranked.where(at_middle), [*group, "band"], "left_semi")
-    return middle.unionByName(ranked.where(~at_middle).drop("through", "size"))
+    middle = banded.join(ranked.where(_is_at_middle()), [*group, "band"], "left_semi")
+    return middle.unionByName(ranked.where(~_is_at_middle()).drop("through", "size"))
 
 
 def _weighted_medians(weighted: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -88,9 +115,5 @@ def _weighted_medians(weighted: DataFrame, group: Sequence[str]) -> DataFrame:
     return (
         _with_ranks(weighted, group)
         .groupBy(*group)
-        .agg(
-            F.sum("weight").alias("amount_count"),
-            total("subtotal").alias("amount_total"),
-            ((lower + upper) / 2).cast("decimal(13,3)").alias("median"),
-        )
+        .agg(F.sum("weight").alias("amount_count"), total("subtotal").alias("amount_total"), _median(lower, upper))
     )

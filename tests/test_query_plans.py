@@ -7,8 +7,10 @@ import re
 import pytest
 
 from bursar.functions.dates import EXTRACT_DATE, EXTRACT_TIME
-from bursar.operators import activity, balances, claim_decisions, flows, quality, signals
+from bursar.operators import activity, balances, claim_decisions, flows, quality, risk, signals
+from bursar.scale import hot_keys
 from bursar.sources.extracts import read_tables
+from bursar.sources.scratch import Scratch
 from tests.support import sample_dir, settings
 
 
@@ -27,6 +29,24 @@ def bank(spark):
     return read_tables(spark, sample_dir("sf0.001"), "bank_customers", "bank_transactions")
 
 
+@pytest.fixture
+def side_plans(plan_of, monkeypatch, as_if_huge):
+    """The plans of everything that an operator samples or writes on its way, with hot keys about."""
+    plans, save, estimate = [], Scratch.save, hot_keys._estimate
+
+    def noted_save(self, name, rows):
+        plans.append(plan_of(rows))
+        return save(self, name, rows)
+
+    def noted_estimate(rows, keys, limit):
+        plans.append(plan_of(rows))
+        return estimate(rows, keys, limit)
+
+    monkeypatch.setattr(Scratch, "save", noted_save)
+    monkeypatch.setattr(hot_keys, "_estimate", noted_estimate)
+    return plans
+
+
 def shuffles(plan: str) -> int:
     return len(re.findall(r"\bExchange ", plan))
 
@@ -52,6 +72,17 @@ def test_row_level_operators_shuffle_once_and_join_nothing(plan_of, bank, operat
     assert shuffles(plan) == 1 and not re.search("Join|Cartesian|Python", plan)
 
 
+def test_fraud_report_with_hot_customers_scans_the_ledger_three_times_and_sorts_once(plan_of, side_plans, bank):
+    plans = plan_of(risk.fraud_risk_report(*bank, EXTRACT_DATE)) + "".join(side_plans)
+    assert "_lane" in plans and plans.count("bank_transactions.parquet") == 3
+    assert plans.count("rangepartitioning") == 1
+
+
+def test_running_balance_with_hot_customers_scans_the_ledger_three_times(plan_of, side_plans, bank):
+    plans = plan_of(balances.running_balance(bank[1])) + "".join(side_plans)
+    assert "_block" in plans and plans.count("bank_transactions.parquet") == 3
+
+
 def test_top_customers_are_cut_down_before_they_are_ranked(plan_of, bank):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(activity.top_customers_by_flow(*bank, EXTRACT_DATE)))
 
