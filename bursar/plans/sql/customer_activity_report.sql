@@ -15,8 +15,8 @@ SELECT customer_id, full_name, account_type,
            FILTER (transaction_date >= DATE '2023-07-01') AS total_withdrawals,
        total_deposits - total_withdrawals AS net_difference,
        sum(if(transaction_type = 'Deposit', amount, -amount)) AS final_balance,
-       if(final_balance > 50000, 'High', if(final_balance >= 10000, 'Medium', 'Low')) || ' Value Customer'
-           AS customer_category,
+       if(final_balance > 50000, 'High Value Customer',
+          if(final_balance >= 10000, 'Medium Value Customer', 'Low Value Customer')) AS customer_category,
        (SELECT count(*) FROM large_days d WHERE d.customer_id = c.customer_id)
            AS suspicious_activity_count
 FROM bank_customers c

@@ -48,7 +48,7 @@ WITH signals AS (
 SELECT bank_customers.*, avg_deposit, median_deposit, avg_withdrawal, median_withdrawal, latest_balance,
        counts.* EXCLUDE (customer_id),
        if(cross_country_withdrawals > 1 OR duplicate_transactions > 2 OR self_transfers > 0,
-          'High', if(skewed_withdrawals, 'Moderate', 'Low')) || ' Risk' AS risk_level
+          'High Risk', if(skewed_withdrawals, 'Moderate Risk', 'Low Risk')) AS risk_level
 FROM bank_customers
 LEFT JOIN stats USING (customer_id)
 LEFT JOIN counts USING (customer_id)

@@ -48,7 +48,7 @@ WITH large_days AS (
 SELECT bank_customers.*, avg_deposit, median_deposit, avg_withdrawal, median_withdrawal,
        lifetime.* EXCLUDE (customer_id),
        if(duplicate_transactions > 2,
-          'High', if(skewed_withdrawals, 'Moderate', 'Low')) || ' Risk' AS risk_level
+          'High Risk', if(skewed_withdrawals, 'Moderate Risk', 'Low Risk')) AS risk_level
 FROM bank_customers
 JOIN lifetime USING (customer_id)
 LEFT JOIN stats USING (customer_id)

@@ -23,7 +23,7 @@ SELECT customer_id, as_of,
        count(*) FILTER (is_duplicate) AS duplicate_transactions,
        count(*) FILTER (is_self_transfer) AS self_transfers,
        if(cross_country_withdrawals > 1 OR duplicate_transactions > 2 OR self_transfers > 0,
-          'High', if(sum(cents) > (2 * median(cents))::HUGEINT * count(cents), 'Moderate', 'Low')) || ' Risk'
+          'High Risk', if(sum(cents) > (2 * median(cents))::HUGEINT * count(cents), 'Moderate Risk', 'Low Risk'))
            AS risk_level
 FROM known
 GROUP BY customer_id, as_of

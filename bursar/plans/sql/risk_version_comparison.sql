@@ -36,9 +36,9 @@ WITH signals AS (
     GROUP BY customer_id, transaction_type
 )
 SELECT if(duplicate_transactions > 2,
-          'High', if(ever.skewed, 'Moderate', 'Low')) || ' Risk' AS lifetime_level,
+          'High Risk', if(ever.skewed, 'Moderate Risk', 'Low Risk')) AS lifetime_level,
        if(cross_country_withdrawals > 1 OR duplicate_transactions > 2 OR self_transfers > 0,
-          'High', if(lately.skewed, 'Moderate', 'Low')) || ' Risk' AS current_level,
+          'High Risk', if(lately.skewed, 'Moderate Risk', 'Low Risk')) AS current_level,
        count(*) AS customer_count
 FROM bank_customers
 LEFT JOIN counts USING (customer_id)

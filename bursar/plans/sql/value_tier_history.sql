@@ -9,8 +9,8 @@ WITH closings AS (
     )
 ), changes AS (
     SELECT customer_id, balance_date AS valid_from, closing_balance AS entry_balance,
-           if(closing_balance > 50000, 'High', if(closing_balance >= 10000, 'Medium', 'Low')) || ' Value Customer'
-               AS customer_category,
+           if(closing_balance > 50000, 'High Value Customer',
+              if(closing_balance >= 10000, 'Medium Value Customer', 'Low Value Customer')) AS customer_category,
            lag(customer_category) OVER (PARTITION BY customer_id ORDER BY balance_date) AS previous_category
     FROM closings
     QUALIFY customer_category IS DISTINCT FROM previous_category
