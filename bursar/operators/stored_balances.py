@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bursar.functions.money import TOTAL_TYPE, or_zero, total_or_zero
-from bursar.operators.balances import daily_changes, to_date
+from bursar.functions.money import AMOUNT_TYPE, TOTAL_TYPE, or_zero, total_or_zero
+from bursar.operators.balances import daily_changes, daily_closing_balance, to_date
 from bursar.operators.flows import daily_flows
+from bursar.scale.running import with_position
+from bursar.sources.scratch import materialize
 
 INSERTED = "inserted"
 UPDATED = "updated"
@@ -54,6 +56,23 @@ def balance_reconciliation(stored: DataFrame, tx: DataFrame) -> DataFrame:
     )
 
 
+def known_customer_days(customers: DataFrame, tx: DataFrame) -> DataFrame:
+    """The closing `balance` of each known customer's active days, and whether it `fits` a stored amount."""
+    days = daily_closing_balance(tx).join(customers, "customer_id", "left_semi")
+    fits = F.col("closing_balance").try_cast(AMOUNT_TYPE).isNotNull()
+    return days.select("customer_id", F.col("closing_balance").alias("balance"), "balance_date", fits.alias("fits"))
+
+
+def with_record_ids(days: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add `record_id`: the `stored` one of the same customer and day, or else the next after all stored ones."""
+    key = ["customer_id", "balance_date"]
+    matched = materialize(days.join(stored.select(*key, "record_id"), key, "left"))
+    highest = stored.agg(F.max("record_id")).first()[0] or 0
+    is_new = F.col("record_id").isNull()
+    new = with_position(matched.where(is_new), "record_id", "customer_id", [F.col("balance_date")])
+    return matched.where(~is_new).unionByName(new.withColumn("record_id", F.col("record_id") + highest))
+
+
 def restated_days(daily: DataFrame, new_tx: DataFrame) -> DataFrame:
     """The daily closing balance rows that `new_tx` inserts or changes, each with its `old_balance`.
 
