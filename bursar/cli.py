@@ -31,13 +31,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     with scratch_scope():
         if command in JOBS:
             _run_job(spark, JOBS[command], **options)
-        elif command == "sql":
+        else:
             register_views(spark, options["data"])
             spark.sql(options["statement"]).show(options["show"], truncate=False)
-        elif command == "compact":
-            Warehouse(spark, options["warehouse"]).compact(options["table"])
-        else:
-            print("\n".join(Warehouse(spark, options["warehouse"]).unused_folders()))
 
 
 def _run_job(spark: SparkSession, job: Job, data: str, warehouse: str, show: int, **options) -> None:
@@ -66,9 +62,6 @@ def _parser() -> argparse.ArgumentParser:
     sql = add_command("sql", "Print the answer to a Spark SQL query over the tables.", "data")
     sql.add_argument("statement")
     sql.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")
-    compact = add_command("compact", "Rewrite a stored table that has built up many small changes.", "warehouse")
-    compact.add_argument("table")
-    add_command("unused_folders", "List the folders that only earlier versions of the tables use.", "warehouse")
     return parser
 
 

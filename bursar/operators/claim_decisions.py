@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bursar.functions.claim_rules import (
     APPROVED,
+    PENDING,
     POSSIBLE_FRAUD,
     PROCESSED,
     claim_fraud_flag,
@@ -67,20 +68,30 @@ def with_evidence(claims: DataFrame, policies: DataFrame, as_of: date, claim_ids
     if claim_ids is not None:
         selected = materialize(select_claims(claims, claim_ids))
         claims, policies = narrowed(claims, selected, "customer_id"), narrowed(policies, selected, "policy_id")
-    hot = HotKeys(selected, "customer_id")
-    counted = lookup(claims_with_policy(selected, policies), recent_claim_count(claims, as_of), hot.keys, hot=hot)
+    return with_policy_and_count(selected, policies, recent_claim_count(claims, as_of))
+
+
+def with_policy_and_count(claims: DataFrame, policies: DataFrame, recent_counts: DataFrame) -> DataFrame:
+    """The claims with their `EVIDENCE`, from their policies and from their customers' `recent_claim_count`."""
+    hot = HotKeys(claims, "customer_id")
+    counted = lookup(claims_with_policy(claims, policies), recent_counts, hot.keys, hot=hot)
     return counted.select(*claims.columns, "insured_amount", "policy_status", count_or_zero("recent_claims"))
 
 
 def decide_claims(
     claims: DataFrame, policies: DataFrame, now: datetime, claim_ids: DataFrame | None = None
 ) -> DataFrame:
-    """Approve or reject the selected claims, whatever their old status, and flag those that look like fraud.
+    """Approve or reject the selected claims, whatever their old status, and flag those that look like fraud."""
+    return decide_on_evidence(with_evidence(claims, policies, now.date(), claim_ids), now)
+
+
+def decide_on_evidence(claims: DataFrame, now: datetime) -> DataFrame:
+    """Decide claims that carry their `EVIDENCE`.
 
     A decision is the claim with its new `status` and `resolution_date`, plus `old_status`, `pay`,
     `open_fraud_case` and the evidence.
     """
-    return with_evidence(claims, policies, now.date(), claim_ids).withColumns(
+    return claims.withColumns(
         {
             "status": claim_status(),
             "resolution_date": time_literal(now),
@@ -115,6 +126,22 @@ def apply_claim_status(claims: DataFrame, decisions: DataFrame) -> DataFrame:
     return claims.join(decisions, "claim_id", "left_anti").unionByName(decided_claims(decisions))
 
 
+def changed_claims(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered claims that are new or differ from the stored ones, as they should be stored.
+
+    A delivery may be older than a decision, so a stored claim that is no longer pending keeps its
+    status and resolution time.
+    """
+    outcome = ("status", "resolution_date")
+    resolved = F.col("stored.status") != PENDING
+    return (
+        delivered.join(stored.select("claim_id", F.struct(*delivered.columns).alias("stored")), "claim_id", "left")
+        .withColumns({name: F.when(resolved, F.col("stored")[name]).otherwise(F.col(name)) for name in outcome})
+        .where(~F.struct(*delivered.columns).eqNullSafe(F.col("stored")))
+        .drop("stored")
+    )
+
+
 def claim_payments(decisions: DataFrame) -> DataFrame:
     """One payment of the full amount for each decision to pay."""
     names = {"resolution_date": "payment_date", "claim_amount": "amount_payment"}

@@ -35,22 +35,32 @@ def activity_slots(messages: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) ->
     )
 
 
-def activity_bursts(slots: DataFrame, gap_minutes: int = BURST_GAP_MINUTES, min_messages: int = 3) -> DataFrame:
-    """From `activity_slots`, the runs of at least `min_messages` with no gap of more than `gap_minutes`."""
+def activity_runs(spans: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:
+    """Join `activity_slots`, or runs made from them, into runs with no gap of more than `gap_minutes`.
+
+    A run has a row for each of its locations, with the times of the whole run.
+    """
     in_order = Window.partitionBy("customer_id").orderBy("first_sent")
     latest_before = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    whole = Window.partitionBy("customer_id", "run")
+    return (
+        spans.withColumn("starts", F.col("first_sent") - latest_before > F.make_dt_interval(mins=F.lit(gap_minutes)))
+        .withColumn("run", F.count_if("starts").over(in_order))
+        .withColumns({"first_sent": F.min("first_sent").over(whole), "last_sent": F.max("last_sent").over(whole)})
+        .groupBy("customer_id", "location", "first_sent", "last_sent")
+        .agg(F.sum("messages").alias("messages"))
+    )
+
+
+def activity_bursts(runs: DataFrame, min_messages: int = 3) -> DataFrame:
+    """The `activity_runs` of at least `min_messages`, one row each, with their number of named locations."""
     return (
-        slots.withColumn("starts", F.col("first_sent") - latest_before > F.make_dt_interval(mins=F.lit(gap_minutes)))
-        .withColumn("burst", F.count_if("starts").over(in_order))
-        .groupBy("customer_id", "burst")
+        runs.groupBy("customer_id", "first_sent", "last_sent")
         .agg(
-            F.min("first_sent").alias("first_sent"),
-            F.max("last_sent").alias("last_sent"),
             F.sum("messages").alias("message_count"),
-            F.count_distinct(empty_to_null(F.col("location"))).alias("location_count"),
+            F.count(empty_to_null(F.col("location"))).alias("location_count"),
         )
         .where(F.col("message_count") >= min_messages)
-        .drop("burst")
     )
 
 

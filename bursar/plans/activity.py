@@ -11,7 +11,7 @@ from bursar.functions.dates import EXTRACT_DATE, lookback
 from bursar.operators import activity, flows
 from bursar.sources.extracts import read_table, read_tables
 from bursar.sources.parallel import side_by_side
-from bursar.sources.scratch import materialize
+from bursar.sources.scratch import scratch_scope
 from bursar.sources.warehouse import Warehouse
 
 
@@ -31,6 +31,7 @@ def customer_activity_report_lifetime(spark: SparkSession, data_dir: str, *, war
     return Warehouse(spark, warehouse).publish("customer_activity_report_lifetime", report)
 
 
+@scratch_scope()
 def summary_tables_refresh(
     spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_DATE, warehouse: str | None = None
 ) -> DataFrame:
@@ -39,10 +40,11 @@ def summary_tables_refresh(
     Customers whose sums are too wide for those tables go to `summary_overflow`. Other dates are kept.
     """
     customers, tx = read_tables(spark, data_dir, "bank_customers", "bank_transactions")
-    summaries = materialize(activity.customer_summaries(customers, tx, as_of))
-    stats, summary = activity.summary_tables(summaries, as_of)
-    too_wide = summaries.where("NOT fits")
     with Warehouse(spark, warehouse).run() as run:
+        totals = activity.customer_summaries(customers, tx, as_of)
+        summaries = run.replace_partitions("customer_summaries", totals, "summary_date", [as_of])
+        stats, summary = activity.summary_tables(summaries, as_of)
+        too_wide = summaries.where("NOT fits")
         side_by_side(
             spark,
             lambda: run.replace_partitions("transaction_stats", stats, "last_updated", [as_of]),

@@ -9,16 +9,31 @@ from pyspark.sql import functions as F
 
 from bursar.functions.bank_rules import ACTIVITY_MONTHS, LARGE_AMOUNT, STATISTICS_MONTHS
 from bursar.functions.dates import EXTRACT_DATE, day_before, lookback_start, shift_months
-from bursar.functions.money import TOTAL_TYPE
-from bursar.operators import balances, feed, flows, stored_balances
+from bursar.operators import balances, feed, flows, period_end, stored_balances
 from bursar.operators.loading import append_rows
 from bursar.sources.extracts import read_table, read_tables
+from bursar.sources.live_tables import LiveTable, by_day, by_id
+from bursar.sources.parallel import side_by_side
 from bursar.sources.schemas import TABLES
-from bursar.sources.scratch import materialize
+from bursar.sources.scratch import materialize, scratch_scope
 from bursar.sources.warehouse import Warehouse
 
-DAILY_BALANCES = "daily_closing_balance"
+DAILY_BALANCES = LiveTable(
+    "daily_closing_balance",
+    "customer_id bigint, balance_date date, transaction_count bigint, net_change decimal(22,2),"
+    " closing_balance decimal(22,2)",
+    by_day("balance_date", days=32),
+    ["customer_id", "balance_date"],
+)
+# The balance is wider than in the extract, because rolling it forward can outgrow that type.
+ACCOUNT_BALANCES = LiveTable(
+    "account_balance",
+    "customer_id bigint, balance decimal(22,2), last_update date",
+    by_id("customer_id"),
+    ["customer_id"],
+)
 MERGED_TRANSACTIONS = "daily_closing_balance_additions"
+ARCHIVE, LIVE_LEDGER, CARRY_FORWARD = "ledger_archive", "ledger_live", "ledger_carry_forward"
 
 
 def ledger_balances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +57,25 @@ def daily_closing_balance(spark: SparkSession, data_dir: str, *, warehouse: str
     with Warehouse(spark, warehouse).run() as run:
         if MERGED_TRANSACTIONS in run.warehouse.tables:
             # The new table holds nothing from the feed, so earlier restatements have to be made again.
-            run.replace(MERGED_TRANSACTIONS, run.warehouse.read(MERGED_TRANSACTIONS).where(F.lit(False)))
-        return run.replace(DAILY_BALANCES, balances.daily_closing_balance(tx))
+            run.replace(MERGED_TRANSACTIONS, run.warehouse.read(MERGED_TRANSACTIONS).limit(0))
+        return run.replace(DAILY_BALANCES.name, balances.daily_closing_balance(tx))
 
 
+@scratch_scope()
+def daily_balance_table_refresh(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
+    """Refill the bank's `daily_balance` table from the ledger; a customer's day that stays keeps its record id.
+
+    Days whose balance is too wide for the table go to `daily_balance_overflow`.
+    """
+    customers, tx = read_tables(spark, data_dir, "bank_customers", "bank_transactions")
+    days, table = materialize(stored_balances.known_customer_days(customers, tx)), TABLES["daily_balance"]
+    with Warehouse(spark, warehouse).run() as run:
+        stored = run.warehouse.read_or_empty(table.name, table.schema)
+        run.replace("daily_balance_overflow", days.where("NOT fits").drop("fits"))
+        return run.replace(table.name, table.conform(stored_balances.with_record_ids(days.where("fits"), stored)))
+
+
+@scratch_scope()
 def daily_balance_restatement(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Merge the feed into the stored daily balances, and return the days that it inserts or restates.
 
@@ -53,14 +83,14 @@ def daily_balance_restatement(spark: SparkSession, data_dir: str, *, warehouse:
     """
     tx, messages, customers = read_tables(spark, data_dir, "bank_transactions", "transaction_feed", "bank_customers")
     store = Warehouse(spark, warehouse)
-    store.seed({DAILY_BALANCES: balances.daily_closing_balance(tx)})
+    DAILY_BALANCES.seed(store, balances.daily_closing_balance(tx))
     counted = append_rows(tx, store.read_or_empty(MERGED_TRANSACTIONS, tx.schema), TABLES["bank_transactions"])
     sound = feed.with_faults(materialize(messages.distinct()), customers, counted).where(F.col("fault").isNull())
     usable = feed.first_per_transaction(flows.dated(feed.parsed(sound))).select(tx.columns)
     with store.run() as run:
         additions = run.append(MERGED_TRANSACTIONS, usable)
-        restated = materialize(stored_balances.restated_days(store.read(DAILY_BALANCES), additions))
-        run.merge(DAILY_BALANCES, restated, ["customer_id", "balance_date"])
+        restated = run.replace("restated_days", stored_balances.restated_days(DAILY_BALANCES.read(store), additions))
+        DAILY_BALANCES.update(run, restated)
     return stored_balances.restatement_report(restated)
 
 
@@ -106,23 +136,41 @@ def monthly_statements(
         return run.replace_partitions("monthly_statements", statements, "month_start", covered)
 
 
+@scratch_scope()
 def account_balance_upsert(
     spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_DATE, warehouse: str | None = None
 ) -> DataFrame:
     """Bring the stored account balances up to the day before `as_of`, and say what happened to each."""
     opening, tx, customers = read_tables(spark, data_dir, "account_balance", "bank_transactions", "bank_customers")
     store = Warehouse(spark, warehouse)
-    widened = F.col("balance").cast(TOTAL_TYPE)
-    store.seed({"account_balance": opening.withColumn("balance", widened)})
-    stored = store.read("account_balance")
-    if dict(stored.dtypes)["balance"] != TOTAL_TYPE:
-        # A loaded table has the declared type, which a rolled-forward balance can outgrow.
-        stored = store.publish("account_balance", stored.withColumn("balance", widened))
-    changes = materialize(stored_balances.rolled_forward(stored, customers, tx, day_before(as_of)))
+    ACCOUNT_BALANCES.seed(store, opening)
+    rolled = stored_balances.rolled_forward(ACCOUNT_BALANCES.read(store), customers, tx, day_before(as_of))
     with store.run() as run:
-        run.merge("account_balance", changes, ["customer_id"])
+        changes = run.replace("account_balance_changes", rolled)
+        ACCOUNT_BALANCES.update(run, changes)
     actions = changes.select("customer_id", "merge_action")
-    return store.read("account_balance").join(actions, "customer_id", "left").fillna(stored_balances.UNCHANGED)
+    return ACCOUNT_BALANCES.read(store).join(actions, "customer_id", "left").fillna(stored_balances.UNCHANGED)
+
+
+@scratch_scope()
+def ledger_archive(
+    spark: SparkSession, data_dir: str, *, as_of: date = EXTRACT_DATE, warehouse: str | None = None
+) -> DataFrame:
+    """Move transactions from before the reporting year to the archive, and carry each customer's totals forward.
+
+    A later run takes in the transactions that are new to the warehouse and adds only what has aged
+    since. Nothing ever returns from the archive.
+    """
+    tx = read_table(spark, data_dir, "bank_transactions")
+    store = Warehouse(spark, warehouse)
+    archive, live = (store.read_or_empty(table, tx.schema) for table in (ARCHIVE, LIVE_LEDGER))
+    if LIVE_LEDGER in store.tables:
+        tx = live.unionByName(materialize(tx.join(archive.unionByName(live), "transaction_id", "left_anti")))
+    aged, current = period_end.split_ledger(tx, lookback_start(as_of, ACTIVITY_MONTHS))
+    carried = store.read_or_empty(CARRY_FORWARD, period_end.CARRY_FORWARD_SCHEMA)
+    with store.run() as run:
+        moved, live = side_by_side(spark, lambda: run.append(ARCHIVE, aged), lambda: run.replace(LIVE_LEDGER, current))
+        return run.replace(CARRY_FORWARD, period_end.carry_forward(carried, archive, moved, live))
 
 
 def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

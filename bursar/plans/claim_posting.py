@@ -7,13 +7,13 @@ that stops can be finished later by any process, and nothing shows until all thr
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bursar.operators.claim_decisions import (
+    changed_claims,
     claim_fraud_cases,
     claim_payments,
     decide_claims,
@@ -21,31 +21,46 @@ from bursar.operators.claim_decisions import (
     with_unposted,
 )
 from bursar.scale.joins import narrowed
-from bursar.sources.extracts import read_named
+from bursar.sources.extracts import read_tables
+from bursar.sources.live_tables import CLAIMS, FRAUD_CASES, PAYMENTS, LiveTable
 from bursar.sources.parallel import side_by_side
-from bursar.sources.schemas import CLAIM_TABLES
+from bursar.sources.scratch import materialize, scratch_scope
 from bursar.sources.warehouse import Run, Warehouse
 
+BOOKS = (CLAIMS, PAYMENTS, FRAUD_CASES)
 DECISIONS = "claim_decisions"
 
-_RUN_PREFIX = "claim-run-"
+_RUN_NAME = "claim_run"
 
 
-def open_books(
-    spark: SparkSession, data_dir: str, warehouse: str | None, tables: Iterable[str] = CLAIM_TABLES
-) -> Warehouse:
-    """The warehouse, with no claim run left half done and with a first copy of any table that it lacks."""
+@scratch_scope()
+def open_books(spark: SparkSession, data_dir: str, warehouse: str | None) -> Warehouse:
+    """The warehouse, with no claim run left half done and with everything that `data_dir` knows and it did not.
+
+    New and corrected claims are taken in, and so are payments and cases that were entered elsewhere.
+    Nothing stored is lost, and a claim that is resolved in the warehouse stays so.
+    """
     store = Warehouse(spark, warehouse)
-    stopped = [run for run in store.stopped_runs() if run.name.startswith(_RUN_PREFIX)]
-    if stopped:
-        finish(stopped[0])
-    store.seed(read_named(spark, data_dir, [table for table in tables if table not in store.tables]))
+    finish_stopped_run(store)
+    if data_dir.rstrip("/") != store.folder.root:
+        run, delivered = store.run(), read_tables(spark, data_dir, *[table.name for table in BOOKS])
+        side_by_side(spark, *[partial(_take_in, run, table, rows) for table, rows in zip(BOOKS, delivered)])
+        if run.tables:
+            run.publish()
     return store
 
 
-def checked_decisions(store: Warehouse, now: datetime, claim_ids: DataFrame | None) -> DataFrame:
+def _take_in(run: Run, table: LiveTable, delivered: DataFrame) -> None:
+    if table.name not in run.warehouse.tables:
+        table.replace(run, delivered)
+        return
+    stored = table.read(run.warehouse)
+    table.update(run, materialize(changed_claims(stored, delivered) if table.key else delivered.exceptAll(stored)))
+
+
+def checked_decisions(store: Warehouse, policies: DataFrame, now: datetime, claim_ids: DataFrame | None) -> DataFrame:
     """Decisions on the stored claims that add a payment or a case only where the claim has none yet."""
-    claims, policies, payments, cases = map(store.read, ("claims", "policies", "payments", "fraud_cases"))
+    claims, payments, cases = (table.read(store) for table in BOOKS)
     if claim_ids is not None:
         payments, cases = narrowed(payments, claim_ids, "claim_id"), narrowed(cases, claim_ids, "claim_id")
     return with_unposted(decide_claims(claims, policies, now, claim_ids), payments, cases)
@@ -53,33 +68,42 @@ def checked_decisions(store: Warehouse, now: datetime, claim_ids: DataFrame | No
 
 def begin(store: Warehouse, decisions: DataFrame) -> Run:
     """Start a run by storing its decisions, which carry `new_payment` and `new_case`."""
-    run = store.run(f"{_RUN_PREFIX}{uuid.uuid4().hex}")
+    run = store.run(_RUN_NAME, uuid.uuid4().hex)
     run.append(DECISIONS, decisions)
     return run
 
 
-def post_statuses(run: Run) -> None:
+def post_statuses(run: Run, decisions: DataFrame) -> None:
     """Merge the new status and resolution time into the decided claims."""
-    run.merge("claims", decided_claims(run.written(DECISIONS)), ["claim_id"])
+    CLAIMS.update(run, decided_claims(decisions))
 
 
-def post_payments(run: Run) -> None:
-    """Append the new payments."""
-    run.append("payments", claim_payments(run.written(DECISIONS).where("new_payment")))
+def post_payments(run: Run, decisions: DataFrame) -> None:
+    """Add the new payments."""
+    PAYMENTS.update(run, claim_payments(decisions.where("new_payment")))
 
 
-def post_cases(run: Run) -> None:
-    """Append the new fraud cases."""
-    run.append("fraud_cases", claim_fraud_cases(run.written(DECISIONS).where("new_case")))
+def post_cases(run: Run, decisions: DataFrame) -> None:
+    """Add the new fraud cases."""
+    FRAUD_CASES.update(run, claim_fraud_cases(decisions.where("new_case")))
 
 
-def post_all(run: Run) -> None:
+def post_all(run: Run, decisions: DataFrame) -> None:
     """Write whichever of the three postings the run has not finished yet."""
-    side_by_side(run.warehouse.spark, *[partial(post, run) for post in (post_statuses, post_payments, post_cases)])
+    postings = [partial(post, run, decisions) for post in (post_statuses, post_payments, post_cases)]
+    side_by_side(run.warehouse.spark, *postings)
 
 
 def finish(run: Run) -> DataFrame:
-    """Complete and publish a run, and return its decisions."""
-    post_all(run)
+    """Complete and publish a run that has begun, and return its decisions."""
+    decisions = run.written(DECISIONS)
+    post_all(run, decisions)
     run.publish()
-    return run.written(DECISIONS)
+    return decisions
+
+
+def finish_stopped_run(store: Warehouse) -> None:
+    """Complete the claim run that stopped between its writes, if there is one, from the warehouse alone."""
+    stopped = [run for run in store.stopped_runs() if run.name == _RUN_NAME]
+    if stopped:
+        finish(stopped[0])

@@ -13,13 +13,26 @@ from pyspark.sql import functions as F
 from bursar.functions.claim_rules import PENDING, is_frequent
 from bursar.functions.dates import EXTRACT_TIME, time_literal
 from bursar.operators import claim_decisions
+from bursar.operators.claim_repairs import CORRECTIONS_SCHEMA, claim_repairs, repair_corrections
 from bursar.operators.loading import unposted_rows
 from bursar.plans import claim_posting
 from bursar.scale.hot_keys import HotKeys
 from bursar.scale.joins import lookup
 from bursar.sources.extracts import read_table, read_tables
+from bursar.sources.live_tables import LiveTable, by_id
+from bursar.sources.parallel import side_by_side
+from bursar.sources.scratch import materialize, scratch_scope
 from bursar.sources.warehouse import Warehouse
 
+CORRECTIONS = "claim_corrections"
+REPAIRS = LiveTable(
+    "claim_repairs",
+    "claim_id bigint, status string, amount_due decimal(10,2), paid_before decimal(22,2), adjustment decimal(22,2),"
+    " case_action string",
+    by_id("claim_id"),
+    ["claim_id"],
+)
+
 _DECISION_COLUMNS = (
     "claim_id",
     "customer_id",
@@ -34,6 +47,7 @@ _DECISION_COLUMNS = (
 _OUTCOME_COLUMNS = ("claim_id", "status", "resolution_date", "payment_count", "paid_total", "case_count")
 
 
+@scratch_scope()
 def process_claims(
     spark: SparkSession,
     data_dir: str,
@@ -44,13 +58,15 @@ def process_claims(
 ) -> DataFrame:
     """Approve or reject claims, pay the approved ones and open cases for possible fraud, all or nothing.
 
-    A claim never gets a second payment or case, so the job is safe to repeat. It returns its decisions.
+    Every run takes in the data folder's new claims and judges by its current policies. A claim never
+    gets a second payment or case, so the job is safe to repeat. It returns its decisions.
     """
     store = claim_posting.open_books(spark, data_dir, warehouse)
-    run = claim_posting.begin(store, claim_posting.checked_decisions(store, now, claim_ids))
-    return claim_posting.finish(run).select(*_DECISION_COLUMNS)
+    decisions = claim_posting.checked_decisions(store, read_table(spark, data_dir, "policies"), now, claim_ids)
+    return claim_posting.finish(claim_posting.begin(store, decisions)).select(*_DECISION_COLUMNS)
 
 
+@scratch_scope()
 def process_claims_unchecked(
     spark: SparkSession,
     data_dir: str,
@@ -63,7 +79,7 @@ def process_claims_unchecked(
 
     It returns the claims as they are stored afterwards.
     """
-    store = claim_posting.open_books(spark, data_dir, warehouse, ("claims", "payments", "fraud_cases"))
+    store = claim_posting.open_books(spark, data_dir, warehouse)
     claims = store.read("claims")
     decisions = claim_decisions.decide_claims_unchecked(claims, now, claim_ids)
     claim_posting.finish(
@@ -74,32 +90,64 @@ def process_claims_unchecked(
     return outcomes.select(*_OUTCOME_COLUMNS, is_frequent(F.col("lifetime_claims")).alias("frequent_claimant"))
 
 
+@scratch_scope()
 def process_pending_claims(
     spark: SparkSession, data_dir: str, *, now: datetime = EXTRACT_TIME, warehouse: str | None = None
 ) -> DataFrame:
     """Finish any claim run that stopped, then decide the claims that are still pending.
 
-    It returns all claims as they are stored afterwards. With nothing pending it writes nothing.
+    The data folder's new claims are among them. It returns all claims as they are stored afterwards,
+    and with nothing new or pending it writes nothing.
     """
     store = claim_posting.open_books(spark, data_dir, warehouse)
     if not _pending(store).isEmpty():
-        claim_posting.finish(claim_posting.begin(store, claim_posting.checked_decisions(store, now, _pending(store))))
+        claim_posting.finish(claim_posting.begin(store, _pending_decisions(store, data_dir, now)))
     return _stored_outcomes(store).select(*_OUTCOME_COLUMNS)
 
 
+@scratch_scope()
 def process_claims_restart(
     spark: SparkSession, data_dir: str, *, now: datetime = EXTRACT_TIME, warehouse: str | None = None
 ) -> DataFrame:
     """A recovery drill: stop a run on the pending claims once it has written its payments, then restart.
 
-    The restart is an ordinary `process_pending_claims` that is told only where the warehouse is.
+    The restart is the one with which every claim job begins, and is told only where the warehouse is.
     """
     store = claim_posting.open_books(spark, data_dir, warehouse)
-    abandoned = claim_posting.begin(store, claim_posting.checked_decisions(store, now, _pending(store)))
-    claim_posting.post_payments(abandoned)
-    return process_pending_claims(spark, data_dir, now=now, warehouse=store.folder.root)
+    abandoned = claim_posting.begin(store, _pending_decisions(store, data_dir, now))
+    claim_posting.post_payments(abandoned, abandoned.written(claim_posting.DECISIONS))
 
+    restarted = Warehouse(spark, store.folder.root)
+    claim_posting.finish_stopped_run(restarted)
+    return _stored_outcomes(restarted).select(*_OUTCOME_COLUMNS)
 
+
+@scratch_scope()
+def unchecked_claims_repair(
+    spark: SparkSession, data_dir: str, *, now: datetime = EXTRACT_TIME, warehouse: str | None = None
+) -> DataFrame:
+    """Decide the claims that were processed without checks, and book what was paid or flagged wrongly.
+
+    Payments and cases stay as they are; differences and withdrawn cases go to `claim_corrections`.
+    It returns the latest repair of every claim that has had one, so a rerun gives the same rows.
+    """
+    store = claim_posting.open_books(spark, data_dir, warehouse)
+    claims, payments, cases = (table.read(store) for table in claim_posting.BOOKS)
+    booked = store.read_or_empty(CORRECTIONS, CORRECTIONS_SCHEMA)
+    repairs = materialize(claim_repairs(claims, read_table(spark, data_dir, "policies"), payments, cases, booked, now))
+    if not repairs.isEmpty():
+        with store.run() as run:
+            side_by_side(
+                spark,
+                lambda: claim_posting.post_statuses(run, repairs),
+                lambda: claim_posting.post_cases(run, repairs),
+                lambda: run.append(CORRECTIONS, repair_corrections(repairs)),
+                lambda: REPAIRS.update(run, repairs),
+            )
+    return REPAIRS.read(store)
+
+
+@scratch_scope()
 def claim_audit_log(
     spark: SparkSession, data_dir: str, *, now: datetime = EXTRACT_TIME, warehouse: str | None = None
 ) -> DataFrame:
@@ -145,6 +193,10 @@ def _pending(store: Warehouse) -> DataFrame:
     return store.read("claims").where(F.col("status") == PENDING)
 
 
+def _pending_decisions(store: Warehouse, data_dir: str, now: datetime) -> DataFrame:
+    return claim_posting.checked_decisions(store, read_table(store.spark, data_dir, "policies"), now, _pending(store))
+
+
 def _stored_outcomes(store: Warehouse) -> DataFrame:
     return claim_decisions.with_entry_totals(store.read("claims"), store.read("payments"), store.read("fraud_cases"))
 

@@ -3,32 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bursar.operators import feed, loading
+from bursar.operators.activity import customer_activity_report
+from bursar.operators.period_end import closing_summary
 from bursar.operators.quality import stacked
-from bursar.sources.extracts import fingerprint, read_named, read_tables
+from bursar.operators.risk import fraud_risk_report
+from bursar.sources.extracts import fingerprint, read_named, read_table, read_tables
+from bursar.sources.live_tables import LEDGER
 from bursar.sources.parallel import side_by_side
 from bursar.sources.schemas import BANK_TABLES, CLAIM_TABLES, TABLES
 from bursar.sources.scratch import materialize, scratch_scope
 from bursar.sources.warehouse import Run, Warehouse
 
-LOAD_LOG = "load_log"
 FEED_OUTCOMES = "transaction_feed_outcomes"
 FEED_QUARANTINE = "transaction_feed_quarantine"
 
+# The first day after the months that the current feed covers.
+PERIOD_END = date(2024, 9, 1)
+
 
 def bank_tables_load(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Load the bank's six tables with their keys, parents and lengths enforced; empty text becomes null."""
-    return _load(Warehouse(spark, warehouse), data_dir, BANK_TABLES, loading.blank_text_to_null)
+    return _load_bank(Warehouse(spark, warehouse), data_dir, BANK_TABLES)
 
 
 def claim_tables_load(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Load policies, claims, payments and fraud cases with their keys, parents and lengths enforced."""
-    return _load(Warehouse(spark, warehouse), data_dir, CLAIM_TABLES, lambda rows: rows)
+    return _load(Warehouse(spark, warehouse), "claim_load", data_dir, CLAIM_TABLES, lambda rows: rows)
 
 
 def transaction_feed_load(spark: SparkSession, data_dir: str, *, warehouse: str | None = None) -> DataFrame:
@@ -38,34 +44,79 @@ def transaction_feed_load(spark: SparkSession, data_dir: str, *, warehouse: str
     """
     messages, tx, customers = read_tables(spark, data_dir, "transaction_feed", "bank_transactions", "bank_customers")
     store = Warehouse(spark, warehouse)
-    store.seed({"bank_transactions": tx})
+    if LEDGER.name not in store.tables:
+        store.publish(LEDGER.name, tx)
+    _post_feed(store, messages, customers)
+    return store.read(FEED_OUTCOMES).join(messages.select("message_id").distinct(), "message_id", "left_semi")
+
+
+@scratch_scope()
+def bank_period_close(
+    spark: SparkSession, data_dir: str, *, as_of: date = PERIOD_END, warehouse: str | None = None
+) -> DataFrame:
+    """Close a period: load customers and ledger, post the feed, and publish both reports from that one ledger.
+
+    Each stage publishes all its tables or none, and a rerun skips what is done. The result has every
+    stored customer's transaction counts and the main figures of both reports.
+    """
+    store = Warehouse(spark, warehouse)
+    _load_bank(store, data_dir, ("bank_customers", LEDGER.name))
+    customers = store.read("bank_customers")
+    _post_feed(store, read_table(spark, data_dir, "transaction_feed"), customers)
+    tx, posted = store.read(LEDGER.name), store.read(FEED_OUTCOMES).where(feed.is_loaded())
+    with store.run() as run:
+        activity, risk = side_by_side(
+            spark,
+            lambda: run.replace("customer_activity_report", customer_activity_report(customers, tx, as_of)),
+            lambda: run.replace("fraud_risk_report", fraud_risk_report(customers, tx, as_of)),
+        )
+        return run.replace("period_close", closing_summary(tx, posted, activity, risk))
+
+
+@scratch_scope()
+def _post_feed(store: Warehouse, messages: DataFrame, customers: DataFrame) -> None:
     handled = store.read_or_empty(FEED_OUTCOMES, "message_id bigint")
-    with scratch_scope(), store.run() as run:
-        unseen = materialize(loading.unposted_rows(messages.distinct(), handled, ["message_id"]))
-        judged = materialize(feed.with_outcomes(unseen, customers, store.read("bank_transactions")))
+    unseen = materialize(loading.unposted_rows(messages.distinct(), handled, ["message_id"]))
+    judged = materialize(feed.with_outcomes(unseen, customers, LEDGER.near(store, unseen)))
+    loaded = feed.parsed(judged.where(feed.is_loaded()))
+    with store.run() as run:
         side_by_side(
-            spark,
-            lambda: run.append("bank_transactions", feed.parsed(judged.where(feed.is_loaded()))),
+            store.spark,
+            # Only a ledger that the ingest stream has partitioned needs any of its stored rows rewritten.
+            lambda: LEDGER.update(run, loaded) if store.partitioning(LEDGER.name) else run.append(LEDGER.name, loaded),
             lambda: run.append(FEED_QUARANTINE, judged.where(~feed.is_loaded())),
             lambda: run.append(FEED_OUTCOMES, feed.outcome_report(judged)),
         )
-    return store.read(FEED_OUTCOMES).join(messages.select("message_id").distinct(), "message_id", "left_semi")
 
 
-def _load(store: Warehouse, data_dir: str, names: Sequence[str], clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _load_bank(store: Warehouse, data_dir: str, names: Sequence[str]) -> DataFrame:
+    # A new ledger may lack what the feed added to the old one, so the feed has to be judged afresh.
+    return _load(store, "bank_load", data_dir, names, loading.blank_text_to_null, (FEED_OUTCOMES, FEED_QUARANTINE))
+
+
+def _load(
+    store: Warehouse,
+    job: str,
+    data_dir: str,
+    names: Sequence[str],
+    clean: Callable[[DataFrame], DataFrame],
+    outdated: Sequence[str] = (),
+) -> DataFrame:
     """Replace the stored tables, listed parents first, with one delivery of extracts, and count the rows.
 
-    The run is named after the delivery. One that stopped is taken up where it was, and one that was
-    published is not repeated, so it cannot undo what other jobs have posted since.
+    A load that stopped is taken up where it was. The delivery that was loaded last is not loaded
+    again, so a rerun cannot undo what other jobs have posted since. Any other delivery is, even an
+    earlier one, and it empties the `outdated` tables.
     """
-    run_name = f"load-{fingerprint(store.spark, data_dir, names)}"
-    if not store.is_published(run_name):
+    delivery = fingerprint(store.spark, data_dir, names)
+    if store.last_step(job) != delivery:
         extracts = {name: clean(rows) for name, rows in read_named(store.spark, data_dir, names).items()}
         loading.require_unique_keys(extracts)
-        with store.run(run_name) as run:
-            reports = _load_with_children(run, names[0], extracts)
-            run.append(LOAD_LOG, reports.withColumn("run_name", F.lit(run_name)))
-    return store.read(LOAD_LOG).where(F.col("run_name") == run_name).drop("run_name")
+        with store.run(job, delivery) as run:
+            run.replace(f"{job}_report", _load_with_children(run, names[0], extracts))
+            for table in set(outdated).intersection(store.tables):
+                run.replace(table, store.read(table).limit(0))
+    return store.read(f"{job}_report")
 
 
 def _load_with_children(run: Run, name: str, extracts: Mapping[str, DataFrame]) -> DataFrame:

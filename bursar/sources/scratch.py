@@ -6,7 +6,6 @@ true size, which a cached or checkpointed plan does not.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,30 +20,37 @@ _MADE_IN_SCOPE: ContextVar[list[Scratch]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
+    """The folder named by `spark.checkpoint.dir`. A local session without one uses `spark.sql.warehouse.dir`."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
+    if not folder and not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="bursar-"))
-    return context.getCheckpointDir()
+    return folder or spark.conf.get("spark.sql.warehouse.dir")
 
 
-def new_shared_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+class TemporaryFolder(Folder):
+    """A new folder inside the shared folder, which is removed when the Spark application ends."""
 
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
+        self._own = self._hadoop_path(self.root)
+        self._files.mkdirs(self._own)
+        self._files.deleteOnExit(self._own)
 
-class Scratch(Folder):
+    def clear(self) -> None:
+        """Remove the folder now, with everything that was written to it."""
+        self._files.cancelDeleteOnExit(self._own)
+        self._files.delete(self._own, True)
+
+
+class Scratch(TemporaryFolder):
     """Named intermediate tables of one job, in a new folder of their own.
 
     Saving under a name again removes the table that had it, so a loop holds one copy of its state.
     """
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, new_shared_path(spark, "scratch"))
+        super().__init__(spark, "scratch")
         self._spark = spark
         self._saved: dict[str, str] = {}
         _MADE_IN_SCOPE.get([]).append(self)
@@ -63,17 +69,16 @@ class Scratch(Folder):
         saved = self.save(name, rows.observe(observation, measure.alias("measure")))
         return saved, observation.get["measure"]
 
+    def together(self, like: DataFrame, *names: str) -> DataFrame:
+        """Saved tables that all have the columns of `like`, as one scan."""
+        return self._spark.read.schema(like.schema).parquet(*[self.path(self._saved[name]) for name in names])
+
     def discard(self, *names: str) -> None:
         """Remove tables that this object saved and that nothing will read again."""
         for name in names:
             if name in self._saved:
                 self._files.delete(self._locate(self._saved.pop(name)), True)
 
-    def clear(self) -> None:
-        """Remove this object's own folder with everything that it saved."""
-        self._saved.clear()
-        self._files.delete(self._hadoop_path(self.root), True)
-
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that several later steps read."""
@@ -82,7 +87,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the intermediate tables made inside the block when it ends.
+    """Remove the intermediate tables made inside the block, or the decorated job, when it ends.
 
     A job's result may still read them, so it has to be written or used up inside the block.
     """

@@ -1,75 +1,52 @@
-"""Stored tables: plain Parquet folders that a job writes first and publishes together afterwards.
+"""Stored tables: Parquet folders that a run stages first and then publishes with one commit marker.
 
-    <root>/<table>/<random name>/     rows from one write; never changed or removed
-    <root>/_versions/<number>.json    the folders that make up each table; the highest number counts
-    <root>/_runs/<number>/<run>/      the writes that a named run has finished so far
+    <root>/<table>/<random name>/      one staged write, with a subfolder for each partition if it has any
+    <root>/_staged/<number>/<run>/     the writes that a named run has finished so far
+    <root>/_commits/<number>.json      a run's marker, which names every table's folders; the last one counts
 
-Readers see nothing of a run until its version file appears, so its writes take effect together or
-not at all. One job writes at a time: of two runs that start from the same version, the second to
-publish is refused.
+Readers see nothing of a run until its marker appears, so its writes take effect together or not at
+all. Reading a table is always a plain scan. One job writes to a warehouse at a time.
 """
 
 from __future__ import annotations
 
-import copy
 import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import partial
-from typing import Literal
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bursar.sources.folders import Folder
-from bursar.sources.parallel import side_by_side
-from bursar.sources.scratch import new_shared_path
+from bursar.sources.scratch import TemporaryFolder
 
-# What a merge adds to each of its rows.
-_MERGE_COLUMNS = {"_version": "bigint", "_deleted": "boolean"}
 
-
-class ConcurrentRunError(RuntimeError):
-    """Another run was published after this one started, so this one has to be run again."""
-
-
-@dataclass
-class _Write:
-    """One finished write. `key` belongs to a merge, and `partitions` to a replacement of partitions."""
-
-    mode: Literal["replace", "append", "merge", "partitions"]
-    columns: dict[str, str]
-    folder: str = ""
-    key: list[str] = field(default_factory=list)
-    partitions: list[str] = field(default_factory=list)
-
-
-@dataclass
+@dataclass(frozen=True)
 class _Table:
-    """A published table: the folders of its parts by name, and the folders of merges on top of them."""
+    """A table's columns as DDL, the SQL expression that partitions it, its folders by partition, and its last write."""
 
-    columns: dict[str, str]
-    partitioned: bool
-    parts: dict[str, str] = field(default_factory=dict)
-    merges: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
+    schema: str
+    partition_by: str | None
+    folders: dict[str, str]
+    last_write: str
 
 
 class Warehouse:
-    """The stored tables under `root`, as of the latest version when it was opened or last published to.
+    """The stored tables under `root`, as of the last commit when it was opened or published to.
 
-    Without a `root` it is a new, empty warehouse in the cluster's shared folder.
+    Without a `root` it is a new, empty warehouse that lasts as long as the Spark application.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, root or new_shared_path(spark, "warehouse"))
-        self.version = 0
+        self.folder = Folder(spark, root) if root else TemporaryFolder(spark, "warehouse")
+        self.commits = 0
         self._tables: dict[str, _Table] = {}
-        self._last_sequences: dict[str, int] = {}
-        self.refresh()
+        self._last_steps: dict[str, str] = {}
+        if markers := self.folder.entries("_commits"):
+            self._open(int(markers[-1].removesuffix(".json")))
 
     @property
     def tables(self) -> list[str]:
@@ -77,53 +54,39 @@ class Warehouse:
         return sorted(self._tables)
 
     def refresh(self) -> None:
-        """Move on to the latest version, which another job may have published."""
-        # Version numbers have no gaps, so doubling steps find the last without listing them all.
-        latest, step = self.version, 1
-        while step:
-            if self.folder.exists(_version_file(latest + step)):
-                latest, step = latest + step, step * 2
-            else:
-                step //= 2
-        if latest > self.version:
-            content = json.loads(self.folder.read_text(_version_file(latest)))
-            self._tables = {name: _Table(**table) for name, table in content["tables"].items()}
-            self.version, self._last_sequences = latest, content["runs"]
+        """Move on to whatever other jobs have published since."""
+        while self.folder.exists(_marker(self.commits + 1)):
+            self._open(self.commits + 1)
 
     def read(self, table: str) -> DataFrame:
-        """The table's current rows: its parts, overlaid with the latest merged row for each key."""
+        """The table's current rows."""
         stored = self._table(table)
-        rows = self._scan(stored.columns, stored.parts.values())
-        if not stored.merges:
-            return rows
-        merged = self._scan(stored.columns | _MERGE_COLUMNS, stored.merges)
-        untouched = rows.join(merged, stored.key, "left_anti")
-        if len(stored.merges) > 1:
-            newest_first = Window.partitionBy(*stored.key).orderBy(F.desc("_version"))
-            merged = merged.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return merged.where(~F.col("_deleted")).select(rows.columns).unionByName(untouched)
+        return self._scan(stored.schema, stored.folders.values())
 
     def read_or_empty(self, table: str, schema: StructType | str) -> DataFrame:
         """The table's current rows or, if it has not been written yet, no rows with this `schema`."""
-        return self.read(table) if table in self._tables else self.spark.createDataFrame([], schema).limit(0)
+        return self.read(table) if table in self._tables else self._scan(schema, [])
 
-    def read_partition(self, table: str, value: object) -> DataFrame:
-        """One partition of a table written by `Run.replace_partitions`, without opening the others."""
+    def read_partitions(self, table: str, *values: object) -> DataFrame:
+        """Some partitions of a table, without listing or opening the others."""
         stored = self._table(table)
-        return self._scan(stored.columns, [folder for name, folder in stored.parts.items() if name == str(value)])
+        return self._scan(stored.schema, [stored.folders[name] for name in map(str, values) if name in stored.folders])
 
-    def run(self, name: str | None = None, sequence: int = 0) -> Run:
-        """Start a run, or take up the stopped run of this name. `sequence` numbers a stream's batches."""
-        return Run(self, name, sequence)
+    def partitioning(self, table: str) -> str | None:
+        """The SQL expression by which a table is partitioned; None if it is stored whole or not at all."""
+        return self._tables[table].partition_by if table in self._tables else None
 
-    def is_published(self, name: str, sequence: int = 0) -> bool:
-        """Whether the named run has taken effect."""
-        return self._last_sequences.get(name, -1) >= sequence
+    def run(self, name: str | None = None, step: str = "") -> Run:
+        """Start a run, or take up the stopped run of this name and `step`, such as a batch number or a delivery."""
+        return Run(self, name, step)
+
+    def last_step(self, name: str) -> str | None:
+        """The step of the last published run of this name."""
+        return self._last_steps.get(name)
 
     def stopped_runs(self) -> list[Run]:
-        """The named runs that wrote something on top of the current version and did not publish."""
-        entries = self.folder.entries(f"_runs/{self.version + 1}")
-        runs = [self.run(name, int(sequence)) for name, sequence in (entry.rsplit(".", 1) for entry in entries)]
+        """The named runs that staged something after the last commit and did not publish."""
+        runs = [self.run(*entry.split("@")) for entry in self.folder.entries(f"_staged/{self.commits + 1}")]
         return [run for run in runs if run.tables]
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
@@ -131,86 +94,40 @@ class Warehouse:
         with self.run() as run:
             return run.replace(table, rows)
 
-    def seed(self, tables: Mapping[str, DataFrame]) -> None:
-        """Store the first copy of each of these tables that the warehouse does not have yet."""
-        missing = [table for table in tables if table not in self._tables]
-        if missing:
-            with self.run() as run:
-                side_by_side(self.spark, *[partial(run.replace, table, tables[table]) for table in missing])
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many appends or merges have spread over many folders."""
-        if not self._table(table).partitioned:
-            self.publish(table, self.read(table))
-
-    def unused_folders(self) -> list[str]:
-        """Folders outside the current version. They can be removed while no job is running or stopped."""
-        unused = []
-        for name, table in self._tables.items():
-            used = {folder.split("/")[1] for folder in (*table.parts.values(), *table.merges)}
-            unused += [self.folder.path(f"{name}/{entry}") for entry in self.folder.entries(name) if entry not in used]
-        return unused
+    def _open(self, number: int) -> None:
+        marker = json.loads(self.folder.read_text(_marker(number)))
+        self._tables = {name: _Table(**table) for name, table in marker["tables"].items()}
+        self.commits, self._last_steps = number, marker["steps"]
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
             raise KeyError(f"{self.folder.root} has no table {name!r}")
         return self._tables[name]
 
-    def _scan(self, columns: Mapping[str, str], folders: Iterable[str]) -> DataFrame:
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    def _scan(self, schema: StructType | str, folders: Iterable[str]) -> DataFrame:
         paths = [self.folder.path(folder) for folder in folders]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _in_stored_types(self, table: str, rows: DataFrame) -> DataFrame:
-        if table not in self._tables:
-            return rows
-        return rows.select([F.col(name).cast(kind) for name, kind in self._tables[table].columns.items()])
-
-    def _commit(self, version: int, writes: Mapping[str, _Write], sequences: Mapping[str, int]) -> None:
-        tables = copy.deepcopy(self._tables)
-        for name, write in writes.items():
-            if write.mode == "replace" or name not in tables:
-                tables[name] = _Table(write.columns, partitioned=write.mode == "partitions")
-            self._add(write, tables[name])
-        runs = {**self._last_sequences, **sequences}
-        content = json.dumps({"tables": tables, "runs": runs}, default=asdict)
-        try:
-            self.folder.create_text(_version_file(version), content)
-        except FileExistsError as error:
-            raise ConcurrentRunError(f"another run has published {error}") from error
-        self.version, self._tables, self._last_sequences = version, tables, runs
-
-    def _add(self, write: _Write, table: _Table) -> None:
-        if write.mode == "merge":
-            table.merges.append(write.folder)
-            table.key = write.key
-        elif write.mode == "partitions":
-            table.parts = {name: folder for name, folder in table.parts.items() if name not in write.partitions}
-            for entry in self.folder.entries(write.folder):
-                table.parts[entry.removeprefix("part=")] = f"{write.folder}/{entry}"
-        else:
-            table.parts[write.folder] = write.folder
-
 
 class Run:
     """Writes, one per table, that take effect together. As a `with` block it publishes unless the block raises.
 
-    A named run notes each finished write. If it stops and is started again under the same name, it
-    keeps those writes, provided that nothing else was published in between. Every write returns its
-    rows as stored.
+    A named run notes each finished write. If it stops and is started again, it keeps those writes,
+    provided that nothing else was published in between. Every write returns its rows as stored.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str | None, sequence: int):
+    def __init__(self, warehouse: Warehouse, name: str | None, step: str):
         self.warehouse = warehouse
         self.name = name
-        self.sequence = sequence
-        self._version = warehouse.version + 1
-        self._notes = f"_runs/{self._version}/{name}.{sequence}"
+        self.step = step
+        self._number = warehouse.commits + 1
+        self._before = warehouse._tables
+        self._notes = f"_staged/{self._number}/{name}@{step}"
         self._requested: set[str] = set()
-        self._writes = {
-            table: _Write(**json.loads(warehouse.folder.read_text(f"{self._notes}/{table}")))
+        self._staged = {
+            table: _Table(**json.loads(warehouse.folder.read_text(f"{self._notes}/{table}")))
             for table in (warehouse.folder.entries(self._notes) if name else [])
         }
 
@@ -224,53 +141,67 @@ class Run:
     @property
     def tables(self) -> list[str]:
         """The tables that this run has finished writing."""
-        return sorted(self._writes)
+        return sorted(self._staged)
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table."""
-        return self._write(table, rows, _Write("replace", dict(rows.dtypes)))
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make `rows` the whole table. `partition_by` is SQL for a date or a whole number, never null."""
+        return self._stage(table, rows, partition_by, {})
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table, in its columns and types."""
-        rows = self.warehouse._in_stored_types(table, rows)
-        return self._write(table, rows, _Write("append", dict(rows.dtypes)))
-
-    def merge(self, table: str, rows: DataFrame, key: Sequence[str], delete: Column | bool = False) -> DataFrame:
-        """Insert or update rows by a unique, non-null `key`, or remove the keys where `delete` holds.
+    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, values: Sequence[object]) -> DataFrame:
+        """Replace the partitions in which `partition_by` has these values, and keep the others."""
+        replaced = set(map(str, values))
+        kept = {name: folder for name, folder in self._folders(table, partition_by).items() if name not in replaced}
+        return self._stage(table, rows.where(F.expr(partition_by).isin(list(values))), partition_by, kept)
 
-        Only these rows are written, so the cost follows the change and not the table.
-        """
-        rows = self.warehouse._in_stored_types(table, rows)
-        marked = rows.withColumns({"_version": F.lit(self._version).cast("bigint"), "_deleted": F.lit(delete)})
-        return self._write(table, marked, _Write("merge", dict(rows.dtypes), key=list(key)))
-
-    def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Sequence[object]) -> DataFrame:
-        """Replace the partitions in which the date or number `column` has these values; keep the others."""
-        rows = self.warehouse._in_stored_types(table, rows).where(F.col(column).isin(*values))
-        write = _Write("partitions", dict(rows.dtypes), partitions=[str(value) for value in values])
-        return self._write(table, rows.withColumn("part", F.col(column)), write, partition_by="part")
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add `rows`, in the table's columns and types, to a table that is not partitioned."""
+        if table in self._before:
+            rows = conform(rows, self._before[table].schema)
+        return self._stage(table, rows, None, self._folders(table, None))
 
     def written(self, table: str) -> DataFrame:
         """The rows that this run wrote to a table."""
-        write = self._writes[table]
-        return self.warehouse._scan(write.columns, [write.folder])
+        return self.warehouse._scan(self._staged[table].schema, [self._staged[table].last_write])
 
     def publish(self) -> None:
-        """Make all of the run's writes visible at once."""
-        self.warehouse._commit(self._version, self._writes, {self.name: self.sequence} if self.name else {})
-
-    def _write(self, table: str, rows: DataFrame, write: _Write, partition_by: str | None = None) -> DataFrame:
+        """Make all of the run's writes visible at once. If another job has published meanwhile, that is an error."""
+        steps = self.warehouse._last_steps | ({self.name: self.step} if self.name else {})
+        marker = json.dumps({"tables": self._before | self._staged, "steps": steps}, default=asdict)
+        self.warehouse.folder.create_text(_marker(self._number), marker)
+        self.warehouse.refresh()
+
+    def _folders(self, table: str, partition_by: str | None) -> Mapping[str, str]:
+        if table not in self._before:
+            return {}
+        if self._before[table].partition_by != partition_by:
+            raise ValueError(f"{table!r} is partitioned by {self._before[table].partition_by}, not by {partition_by}")
+        return self._before[table].folders
+
+    def _stage(self, table: str, rows: DataFrame, partition_by: str | None, kept: Mapping[str, str]) -> DataFrame:
         if table in self._requested:
             raise ValueError(f"a run writes each table once, and this one has written {table!r}")
         self._requested.add(table)
-        if table not in self._writes:
-            write.folder = f"{table}/{uuid.uuid4().hex}"
-            rows.write.parquet(self.warehouse.folder.path(write.folder), partitionBy=partition_by)
+        if table not in self._staged:
+            root, write = self.warehouse.folder, f"{table}/{uuid.uuid4().hex}"
+            if partition_by:
+                gathered = rows.withColumn("part", F.expr(partition_by)).hint("rebalance", "part")
+                gathered.write.parquet(root.path(write), partitionBy="part")
+                folders = {entry.removeprefix("part="): f"{write}/{entry}" for entry in root.entries(write)}
+            else:
+                rows.write.parquet(root.path(write))
+                folders = {write: write}
+            schema = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+            staged = _Table(schema, partition_by, {**kept, **folders}, write)
             if self.name:
-                self.warehouse.folder.create_text(f"{self._notes}/{table}", json.dumps(asdict(write)))
-            self._writes[table] = write
+                root.create_text(f"{self._notes}/{table}", json.dumps(asdict(staged)))
+            self._staged[table] = staged
         return self.written(table)
 
 
-def _version_file(version: int) -> str:
-    return f"_versions/{version:012d}.json"
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """`rows` with just the columns of a DDL `schema`, in its order and types."""
+    return rows.select([F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)])
+
+
+def _marker(number: int) -> str:
+    return f"_commits/{number:012d}.json"

@@ -2,31 +2,44 @@
 
 from __future__ import annotations
 
-import time
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.functions.dates import EXTRACT_TIME
+from bursar.operators import claim_decisions
 from bursar.operators.loading import unposted_rows
 from bursar.operators.timelines import match_payments
 from bursar.plans import claim_posting
-from bursar.scale.joins import narrowed, rows_matching
-from bursar.sources.extracts import FILES_PER_BATCH, stream_table
+from bursar.scale.joins import rows_matching
+from bursar.sources.extracts import FILES_PER_BATCH, read_table, stream_table
+from bursar.sources.live_tables import LiveTable, by_day, by_id
 from bursar.sources.parallel import side_by_side
+from bursar.sources.schemas import TABLES
 from bursar.sources.scratch import materialize
-from bursar.sources.warehouse import Warehouse
-from bursar.streaming.runner import Batch, run_stream
+from bursar.sources.warehouse import Run, Warehouse
+from bursar.streaming.runner import run_stream
 
-OUTCOMES = "claim_request_outcomes"
-QUARANTINE = "claim_requests_quarantine"
-MATCHES = "request_payment_matches"
+_REQUEST = TABLES["claim_requests"].schema
 
-_OUTCOMES = "claim_id bigint, status string, resolution_date timestamp_ntz, new_payment boolean, new_case boolean"
-_MATCHES = (
-    "request_id bigint, claim_id bigint, requested_at timestamp_ntz, first_payment_date timestamp_ntz,"
-    " payment_count bigint"
+OUTCOMES = LiveTable(
+    "claim_request_outcomes",
+    "claim_id bigint, status string, resolution_date timestamp_ntz, new_payment boolean, new_case boolean",
+    by_id("claim_id"),
+)
+QUARANTINE = LiveTable("claim_requests_quarantine", _REQUEST, by_id("request_id"), ["request_id"])
+RECENT_COUNTS = LiveTable("claim_request_counts", "customer_id bigint, recent_claims bigint", by_id("customer_id"))
+
+MATCHES = LiveTable(
+    "request_payment_matches",
+    f"{_REQUEST}, first_payment_date timestamp_ntz, payment_count bigint",
+    by_day("requested_at", days=7),
+    ["request_id"],
+)
+SEEN_REQUESTS = LiveTable("matched_requests", f"{_REQUEST}, day date", by_day("day", days=7), ["request_id"])
+SEEN_PAYMENTS = LiveTable(
+    "matched_payments", "claim_id bigint, payment_date timestamp_ntz, day date", by_day("day", days=7)
 )
 
 
@@ -35,32 +48,46 @@ def process_claim_requests_stream(
     data_dir: str,
     *,
     now: datetime = EXTRACT_TIME,
+    wall_clock: bool = False,
     warehouse: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
     """Decide each claim when it is first requested, and post its status, payment and fraud case together.
 
-    Requests that name no stored claim go to a quarantine table. The clock stands at `now`, except
-    that it runs on from there in a stream that keeps running.
+    Claims are taken in, and each customer's recent ones counted, when the stream starts. A batch then
+    reads only its own partitions, and the data folder's current policies. Requests that name no stored
+    claim go to a quarantine table. The clock stands at `now`; `wall_clock` stamps each batch's
+    postings with the time at which it runs instead.
     """
     store = claim_posting.open_books(spark, data_dir, warehouse)
-    started = time.monotonic()
-
-    def decide(batch: Batch) -> None:
-        moment = now + timedelta(seconds=time.monotonic() - started) if every else now
-        settled = narrowed(batch.stored(OUTCOMES, _OUTCOMES), batch.rows, "claim_id")
-        waiting = materialize(unposted_rows(batch.rows.distinct(), settled, ["claim_id"]))
-        decisions = batch.run.append(claim_posting.DECISIONS, claim_posting.checked_decisions(store, moment, waiting))
-        side_by_side(
-            spark,
-            lambda: claim_posting.post_all(batch.run),
-            lambda: batch.run.append(OUTCOMES, decisions.select(settled.columns)),
-            lambda: batch.run.merge(QUARANTINE, unposted_rows(waiting, decisions, ["claim_id"]), ["request_id"]),
-        )
+    with store.run() as counting:
+        RECENT_COUNTS.replace(counting, claim_decisions.recent_claim_count(store.read("claims"), now.date()))
+
+    def decide(run: Run, requests: DataFrame) -> None:
+        _decide(run, requests, read_table(spark, data_dir, "policies"), datetime.now() if wall_clock else now)
 
     run_stream(store, "claim_requests", stream_table(spark, data_dir, "claim_requests", files_per_batch), decide, every)
-    return store.read_or_empty(OUTCOMES, _OUTCOMES)
+    return OUTCOMES.read(store)
+
+
+def _decide(run: Run, requests: DataFrame, policies: DataFrame, now: datetime) -> None:
+    store = run.warehouse
+    settled = OUTCOMES.matching(store, requests, "claim_id")
+    waiting = materialize(unposted_rows(requests.distinct(), settled, ["claim_id"]))
+    claims, payments, cases = (table.matching(store, waiting, "claim_id") for table in claim_posting.BOOKS)
+    claims = materialize(claims)
+    evidence = claim_decisions.with_policy_and_count(
+        claims, rows_matching(policies, claims, ["policy_id"]), RECENT_COUNTS.matching(store, claims, "customer_id")
+    )
+    decided = claim_decisions.with_unposted(claim_decisions.decide_on_evidence(evidence, now), payments, cases)
+    decisions = run.replace("claim_request_decisions", decided)
+    side_by_side(
+        store.spark,
+        lambda: claim_posting.post_all(run, decisions),
+        lambda: OUTCOMES.update(run, decisions),
+        lambda: QUARANTINE.update(run, materialize(unposted_rows(waiting, decisions, ["claim_id"]))),
+    )
 
 
 def stream_request_payment_match(
@@ -80,31 +107,28 @@ def stream_request_payment_match(
     store = Warehouse(spark, warehouse)
     events = requests.unionByName(payments, allowMissingColumns=True)
     run_stream(store, "request_payment_match", events, _rematch, every)
-    return store.read_or_empty(MATCHES, _MATCHES)
+    return MATCHES.read(store)
 
 
-def _rematch(batch: Batch) -> None:
+def _rematch(run: Run, events: DataFrame) -> None:
     """Match the new requests, and again the stored ones that a new payment may answer.
 
-    A payment answers requests of its own day and the day before, so only those days are read, even
+    A payment answers requests of its own day and the day before, so only those days take part, even
     for a claim with a long history.
     """
-    claim_day = ["day", "claim_id"]
-    arrived = batch.rows.withColumn("day", F.coalesce("requested_at", "payment_date").cast("date"))
+    store, claim_day = run.warehouse, ("day", "claim_id")
+    arrived = events.withColumn("day", F.coalesce("requested_at", "payment_date").cast("date"))
     new_requests = arrived.where(F.col("request_id").isNotNull()).drop("payment_date")
     new_payments = arrived.where(F.col("request_id").isNull()).drop("request_id", "requested_at")
 
-    old_requests = batch.stored("matched_requests", new_requests.schema)
-    answerable = rows_matching(old_requests, _with_neighbouring_day(new_payments, -1), claim_day)
+    answerable = SEEN_REQUESTS.matching(store, _with_neighbouring_day(new_payments, -1), *claim_day)
     requests = materialize(answerable.unionByName(new_requests).distinct())
-    old_payments = batch.stored("matched_payments", new_payments.schema)
-    payments = rows_matching(old_payments, _with_neighbouring_day(requests, 1), claim_day).unionByName(new_payments)
-    matches = match_payments(requests.drop("day"), payments)
+    payments = SEEN_PAYMENTS.matching(store, _with_neighbouring_day(requests, 1), *claim_day).unionByName(new_payments)
     side_by_side(
-        batch.run.warehouse.spark,
-        lambda: batch.run.merge(MATCHES, matches, ["request_id"]),
-        lambda: batch.run.append("matched_requests", new_requests.distinct()),
-        lambda: batch.run.append("matched_payments", new_payments),
+        store.spark,
+        lambda: MATCHES.update(run, materialize(match_payments(requests.drop("day"), payments))),
+        lambda: SEEN_REQUESTS.update(run, requests),
+        lambda: SEEN_PAYMENTS.update(run, new_payments),
     )
 
 

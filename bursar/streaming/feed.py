@@ -14,27 +14,40 @@ from bursar.operators import feed
 from bursar.operators.amounts import CUSTOMER_TYPE, cash_movements, is_anomalous, usual_amounts
 from bursar.operators.flows import with_customer
 from bursar.operators.loading import unposted_rows
-from bursar.operators.timelines import activity_bursts, activity_slots
-from bursar.scale.joins import lookup, rows_matching
+from bursar.operators.timelines import BURST_GAP_MINUTES, activity_bursts, activity_runs, activity_slots
+from bursar.scale.joins import lookup
 from bursar.sources.extracts import FILES_PER_BATCH, read_table, stream_table
+from bursar.sources.live_tables import LEDGER, LiveTable, by_day, by_id
 from bursar.sources.parallel import side_by_side
-from bursar.sources.scratch import materialize
-from bursar.sources.warehouse import Warehouse
-from bursar.streaming.runner import Batch, run_stream
+from bursar.sources.schemas import TABLES
+from bursar.sources.scratch import materialize, scratch_scope
+from bursar.sources.warehouse import Run, Warehouse
+from bursar.streaming.runner import run_stream
 
 # For each ledger row that came from the stream, the message that gave it its values.
-ORIGINS = "ledger_ingest_origins"
-QUARANTINE = "ledger_ingest_quarantine"
-
-_ORIGINS = "transaction_id bigint, origin bigint"
-_ALERTS = (
-    "message_id bigint, transaction_id bigint, customer_id bigint, transaction_type string, amount decimal(12,2),"
-    " median_amount double"
+ORIGINS = LiveTable("ledger_ingest_origins", "transaction_id bigint, origin bigint", LEDGER.block, LEDGER.key)
+QUARANTINE = LiveTable(
+    "ledger_ingest_quarantine",
+    f"{TABLES['transaction_feed'].schema}, fault string",
+    by_id("message_id"),
+    ["message_id"],
 )
-_BURSTS = (
-    "customer_id bigint, first_sent timestamp_ntz, last_sent timestamp_ntz, message_count bigint, location_count bigint"
+ALERTS = LiveTable(
+    "amount_alerts",
+    "message_id bigint, transaction_id bigint, customer_id bigint, transaction_type string, amount decimal(12,2),"
+    " median_amount double",
+    by_id("message_id"),
+    ["message_id"],
 )
 
+# A run of messages is filed under its first day, unless it outlasts the next; those few lie together.
+_RUN_DAY = f"CASE WHEN {by_day('last_sent')} <= {by_day('first_sent')} + 1 THEN {by_day('first_sent')} END"
+_RUN = "customer_id bigint, first_sent timestamp_ntz, last_sent timestamp_ntz"
+_RUN_KEY = ["customer_id", "first_sent"]
+COUNTED_MESSAGES = LiveTable("burst_messages", "message_id bigint", by_id("message_id"))
+RUNS = LiveTable("burst_runs", f"{_RUN}, location string, messages bigint", _RUN_DAY, _RUN_KEY)
+BURSTS = LiveTable("activity_bursts", f"{_RUN}, message_count bigint, location_count bigint", _RUN_DAY, _RUN_KEY)
+
 
 def stream_ledger_ingest(
     spark: SparkSession,
@@ -50,37 +63,37 @@ def stream_ledger_ingest(
     a row from the feed. Rows that the ledger had from elsewhere are never replaced.
     """
     store = Warehouse(spark, warehouse)
-    store.seed({"bank_transactions": read_table(spark, data_dir, "bank_transactions")})
+    LEDGER.seed(store, read_table(spark, data_dir, "bank_transactions"))
 
-    def ingest(batch: Batch) -> None:
-        _ingest(batch, read_table(spark, data_dir, "bank_customers"))
+    def ingest(run: Run, messages: DataFrame) -> None:
+        _ingest(run, materialize(messages.distinct()), read_table(spark, data_dir, "bank_customers"))
 
     messages = stream_table(spark, data_dir, "transaction_feed", files_per_batch)
     run_stream(store, "ledger_ingest", messages, ingest, every)
-    return store.read("bank_transactions").join(store.read_or_empty(ORIGINS, _ORIGINS), "transaction_id", "left_semi")
+    return LEDGER.read(store).join(ORIGINS.read(store), "transaction_id", "left_semi")
 
 
-def _ingest(batch: Batch, customers: DataFrame) -> None:
-    """Check a batch of messages, and store each valid one that is new or precedes the stored one."""
-    run, key = batch.run, ["transaction_id"]
-    messages = materialize(batch.rows.distinct())
-    origins = rows_matching(batch.stored(ORIGINS, _ORIGINS), messages, key)
-    from_elsewhere = run.warehouse.read("bank_transactions").join(origins, key, "left_anti")
+def _ingest(run: Run, messages: DataFrame, customers: DataFrame) -> None:
+    """Check messages that are each there once, and store each valid one that is new or precedes the stored one."""
+    store = run.warehouse
+    origins = ORIGINS.matching(store, messages, "transaction_id")
+    from_elsewhere = LEDGER.near(store, messages).join(origins, "transaction_id", "left_anti")
     checked = materialize(feed.with_faults(messages, customers, from_elsewhere))
     is_valid = F.col("fault").isNull()
     winners = materialize(
         feed.first_per_transaction(feed.parsed(checked.where(is_valid)))
-        .join(origins, key, "left")
+        .join(origins, "transaction_id", "left")
         .where(F.col("origin").isNull() | (F.col("message_id") < F.col("origin")))
     )
     side_by_side(
-        run.warehouse.spark,
-        lambda: run.merge("bank_transactions", winners, key),
-        lambda: run.merge(ORIGINS, winners.select(*key, F.col("message_id").alias("origin")), key),
-        lambda: run.merge(QUARANTINE, checked.where(~is_valid), ["message_id"]),
+        store.spark,
+        lambda: LEDGER.update(run, winners),
+        lambda: ORIGINS.update(run, winners.withColumn("origin", F.col("message_id"))),
+        lambda: QUARANTINE.update(run, checked.where(~is_valid)),
     )
 
 
+@scratch_scope()
 def stream_amount_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -90,30 +103,26 @@ def stream_amount_alerts(
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Append to `amount_alerts` each incoming amount that is far above its customer's six-month median.
+    """Add to `amount_alerts`, once, each incoming amount that is far above its customer's six-month median.
 
     The medians are stored once per `as_of`, so a restart judges by the same ones.
     """
     store = Warehouse(spark, warehouse)
-    baseline = f"amount_baseline_{as_of:%Y%m%d}"
-    if baseline not in store.tables:
+    schema = "customer_id bigint, transaction_type string, median decimal(13,3)"
+    baseline = LiveTable(f"amount_baseline_{as_of:%Y%m%d}", schema, by_id("customer_id"))
+    if baseline.name not in store.tables:
         recent = lookback(read_table(spark, data_dir, "bank_transactions"), as_of, STATISTICS_MONTHS)
-        store.publish(baseline, usual_amounts(recent).select(*CUSTOMER_TYPE, "median"))
+        baseline.seed(store, usual_amounts(recent))
     messages = stream_table(spark, data_dir, "transaction_feed", files_per_batch).select(
         "message_id", "transaction_id", *CUSTOMER_TYPE, parse_amount(F.col("amount")).alias("amount")
     )
 
-    def screen(batch: Batch) -> None:
-        alerts = (
-            lookup(batch.rows.distinct(), store.read(baseline), CUSTOMER_TYPE, "inner")
-            .where(is_anomalous())
-            .select(*messages.columns, F.col("median").cast("double").alias("median_amount"))
-        )
-        raised = rows_matching(batch.stored("amount_alerts", _ALERTS), batch.rows, ["message_id"])
-        batch.run.append("amount_alerts", unposted_rows(alerts, raised, ["message_id"]))
+    def screen(run: Run, arrived: DataFrame) -> None:
+        alerts = lookup(arrived.distinct(), baseline.near(store, arrived), CUSTOMER_TYPE, "inner").where(is_anomalous())
+        ALERTS.update(run, materialize(alerts.withColumnRenamed("median", "median_amount")))
 
     run_stream(store, "amount_alerts", cash_movements(messages), screen, every)
-    return store.read_or_empty("amount_alerts", _ALERTS)
+    return ALERTS.read(store)
 
 
 def stream_activity_bursts(
@@ -129,26 +138,32 @@ def stream_activity_bursts(
     timed = messages.select("message_id", "customer_id", "sent_at", "location")
     store = Warehouse(spark, warehouse)
     run_stream(store, "activity_bursts", timed, _update_bursts, every)
-    return store.read_or_empty("activity_bursts", _BURSTS)
+    return BURSTS.read(store)
 
 
-def _update_bursts(batch: Batch) -> None:
-    """Rebuild the bursts of the customers with new messages, and store only what differs.
+def _update_bursts(run: Run, messages: DataFrame) -> None:
+    """Join the new messages to their customers' stored runs on the days around them.
 
-    A late message can lengthen a burst at its start or join two, so stored bursts may have to go.
+    A late message can lengthen a run at its start or join two, so the runs that were read are replaced.
     """
-    counted = rows_matching(batch.stored("burst_messages", batch.rows.schema), batch.rows, ["message_id"])
-    unseen = batch.run.append("burst_messages", unposted_rows(batch.rows.distinct(), counted, ["message_id"]))
-    new_slots = batch.run.append("burst_slots", activity_slots(unseen))
-    touched = new_slots.select("customer_id").distinct()
-    old_slots = batch.stored("burst_slots", new_slots.schema).join(touched, "customer_id", "left_semi")
-    old = batch.stored("activity_bursts", _BURSTS).join(touched, "customer_id", "left_semi")
-
-    key, details = ["customer_id", "first_sent"], F.struct("last_sent", "message_count", "location_count")
-    changes = (
-        activity_bursts(old_slots.unionByName(new_slots))
-        .join(old.select(*key, details.alias("old")), key, "full")
-        .where(~details.eqNullSafe(F.col("old")))
-        .drop("old")
+    store = run.warehouse
+    counted = COUNTED_MESSAGES.matching(store, messages, "message_id")
+    unseen = materialize(unposted_rows(messages.distinct(), counted, ["message_id"]))
+    slots = materialize(activity_slots(unseen))
+    nearby = materialize(_runs_around(store, slots))
+    runs = materialize(activity_runs(nearby.unionByName(slots)))
+    side_by_side(
+        store.spark,
+        lambda: COUNTED_MESSAGES.update(run, unseen),
+        lambda: RUNS.update(run, runs, removed=nearby),
+        lambda: BURSTS.update(run, materialize(activity_bursts(runs)), removed=nearby),
     )
-    batch.run.merge("activity_bursts", changes, key, delete=F.col("message_count").isNull())
+
+
+def _runs_around(store: Warehouse, slots: DataFrame) -> DataFrame:
+    """The stored runs of the slots' customers that are filed under a day from which they could reach a slot."""
+    gap = F.make_dt_interval(mins=F.lit(BURST_GAP_MINUTES))
+    earliest, latest = (F.col("first_sent") - gap).cast("date"), (F.col("last_sent") + gap).cast("date")
+    day = F.explode(F.array(F.date_sub(earliest, 1), earliest, latest, F.lit(None)))
+    filed_alike = slots.select("customer_id", day.alias("first_sent")).withColumn("last_sent", F.col("first_sent"))
+    return RUNS.matching(store, filed_alike, "customer_id")

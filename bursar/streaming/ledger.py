@@ -7,23 +7,35 @@ from pyspark.sql import functions as F
 
 from bursar.functions.bank_rules import is_high_risk, value_tier
 from bursar.functions.money import signed_amount, total
+from bursar.operators.day_tallies import TALLY_SCHEMA, added_tallies, day_tallies, fraud_count_gains
 from bursar.operators.flows import CUSTOMER_DAY, daily_flows, dated, is_large_flow_day, with_customer
-from bursar.operators.signals import FRAUD_COUNTS, fraud_signal_counts
-from bursar.scale.joins import rows_matching
+from bursar.operators.signals import FRAUD_COUNTS
 from bursar.sources.extracts import FILES_PER_BATCH, read_table, stream_table
+from bursar.sources.live_tables import LiveTable, by_day, by_id
+from bursar.sources.parallel import side_by_side
 from bursar.sources.scratch import materialize
-from bursar.sources.warehouse import Warehouse
-from bursar.streaming.runner import Batch, run_stream
+from bursar.sources.warehouse import Run, Warehouse
+from bursar.streaming.runner import run_stream
 
-_BALANCES = (
+BALANCES = LiveTable(
+    "live_balances",
     "customer_id bigint, transaction_count bigint, balance decimal(22,2), last_transaction_date date,"
-    " customer_category string"
+    " customer_category string",
+    by_id("customer_id"),
+    ["customer_id"],
 )
-_ALERTS = (
+ALERTS = LiveTable(
+    "large_flow_alerts",
     "customer_id bigint, transaction_date date, daily_deposits decimal(22,2), daily_withdrawals decimal(22,2),"
-    " country string, is_vip boolean"
+    " country string, is_vip boolean",
+    by_day("transaction_date", days=32),
+    CUSTOMER_DAY,
 )
+
 _COUNTS = "customer_id bigint, cross_country_withdrawals bigint, duplicate_transactions bigint, self_transfers bigint"
+TALLIES = LiveTable("watchlist_days", TALLY_SCHEMA, by_day("transaction_date"), CUSTOMER_DAY)
+COUNTS = LiveTable("watchlist_counts", _COUNTS, by_id("customer_id"), ["customer_id"])
+WATCHLIST = LiveTable("high_risk_watchlist", _COUNTS, by_id("customer_id"), ["customer_id"])
 
 
 def stream_account_balances(
@@ -45,13 +57,9 @@ def stream_account_balances(
         )
         .withColumn("customer_category", value_tier(F.col("balance")))
     )
-
-    def upsert(batch: Batch) -> None:
-        batch.run.merge("live_balances", batch.rows, ["customer_id"])
-
     store = Warehouse(spark, warehouse)
-    run_stream(store, "account_balances", balances, upsert, every)
-    return store.read_or_empty("live_balances", _BALANCES)
+    run_stream(store, "account_balances", balances, BALANCES.update, every)
+    return BALANCES.read(store)
 
 
 def stream_large_flow_alerts(
@@ -66,16 +74,13 @@ def stream_large_flow_alerts(
     days = daily_flows(dated(stream_table(spark, data_dir, "bank_transactions", files_per_batch)))
     customers = read_table(spark, data_dir, "bank_customers").select("customer_id", "country", "is_vip")
 
-    def raise_and_withdraw(batch: Batch) -> None:
-        raised = batch.rows.where(is_large_flow_day()).join(customers, "customer_id", "left")
-        standing = batch.stored("large_flow_alerts", _ALERTS)
-        withdrawn = batch.rows.where(~is_large_flow_day()).join(standing, CUSTOMER_DAY, "left_semi")
-        changes = raised.unionByName(withdrawn, allowMissingColumns=True)
-        batch.run.merge("large_flow_alerts", changes, CUSTOMER_DAY, delete=~is_large_flow_day())
+    def raise_and_withdraw(run: Run, changed: DataFrame) -> None:
+        raised = materialize(changed.where(is_large_flow_day()).join(customers, "customer_id", "left"))
+        ALERTS.update(run, raised, removed=changed)
 
     store = Warehouse(spark, warehouse)
     run_stream(store, "large_flow_alerts", days.drop("transaction_count", "net_change"), raise_and_withdraw, every)
-    return store.read_or_empty("large_flow_alerts", _ALERTS)
+    return ALERTS.read(store)
 
 
 def stream_high_risk_watchlist(
@@ -90,25 +95,24 @@ def stream_high_risk_watchlist(
     tx = with_customer(stream_table(spark, data_dir, "bank_transactions", files_per_batch))
     store = Warehouse(spark, warehouse)
     run_stream(store, "high_risk_watchlist", tx, _update_watchlist, every)
-    return store.read_or_empty("high_risk_watchlist", _COUNTS)
+    return WATCHLIST.read(store)
 
 
-def _update_watchlist(batch: Batch) -> None:
-    """Recount the customer-days that the batch touches, and add the difference to the stored counts.
+def _update_watchlist(run: Run, tx: DataFrame) -> None:
+    """Add the batch to the tallies of the customer-days that it touches, and what that gains to the stored counts.
 
-    A new row can make earlier rows of its day count, but no others, so the rest of history is not
-    read. Counts never fall, so nobody leaves the list.
+    A new row can make earlier rows of its day count, but no others, so only the batch's own dates
+    are read. Counts never fall, so nobody leaves the list.
     """
-    seen = batch.stored("watchlist_transactions", batch.rows.schema)
-    earlier = materialize(rows_matching(seen, batch.rows, ["transaction_date", "customer_id"]))
-    before = fraud_signal_counts(earlier).withColumns({name: -F.col(name) for name in FRAUD_COUNTS})
-    after = fraud_signal_counts(earlier.unionByName(batch.rows))
-    gains = materialize(_added_up(after, before).where(F.greatest(*FRAUD_COUNTS) > 0))
-    so_far = batch.stored("watchlist_counts", _COUNTS).join(gains, "customer_id", "left_semi")
-    counts = batch.run.merge("watchlist_counts", _added_up(so_far, gains), ["customer_id"])
-    batch.run.merge("high_risk_watchlist", counts.where(is_high_risk()), ["customer_id"])
-    batch.run.append("watchlist_transactions", dated(batch.rows))
-
-
-def _added_up(counts: DataFrame, more: DataFrame) -> DataFrame:
-    return counts.unionByName(more).groupBy("customer_id").agg(*[F.sum(name).alias(name) for name in FRAUD_COUNTS])
+    store = run.warehouse
+    before = materialize(TALLIES.matching(store, dated(tx), *CUSTOMER_DAY))
+    after = materialize(added_tallies(before.unionByName(day_tallies(tx))))
+    gains = materialize(fraud_count_gains(before, after, tx))
+    both = COUNTS.matching(store, gains, "customer_id").unionByName(gains)
+    counts = materialize(both.groupBy("customer_id").agg(*[F.sum(name).alias(name) for name in FRAUD_COUNTS]))
+    side_by_side(
+        store.spark,
+        lambda: TALLIES.update(run, after),
+        lambda: COUNTS.update(run, counts),
+        lambda: WATCHLIST.update(run, counts.where(is_high_risk())),
+    )

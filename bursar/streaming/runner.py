@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from bursar.sources.scratch import Scratch, scratch_scope
 from bursar.sources.warehouse import Run, Warehouse
@@ -21,25 +19,14 @@ _STATE_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
-class Batch:
-    """One batch of a stream: its rows, and the run that takes its writes."""
-
-    rows: DataFrame
-    run: Run
-
-    def stored(self, table: str, schema: StructType | str) -> DataFrame:
-        """A table as it was before this batch; empty, with `schema`, before the first."""
-        return self.run.warehouse.read_or_empty(table, schema)
-
-
 def run_stream(
-    store: Warehouse, name: str, stream: DataFrame, apply: Callable[[Batch], None], every: str | None = None
+    store: Warehouse, name: str, stream: DataFrame, apply: Callable[[Run, DataFrame], None], every: str | None = None
 ) -> None:
     """Call `apply` on each batch of new or updated rows, until the stream has caught up or, with `every`, for good.
 
-    The stream's checkpoint lies in the warehouse. A batch's writes are published together with its
-    number, so when Spark replays a batch after a stop, it is either skipped or finished.
+    `apply` gets the run that takes the batch's writes. They are published together with its number,
+    so when Spark replays a batch after a stop, it is either skipped or finished. The stream's
+    checkpoint lies in the warehouse.
     """
 
     def process(rows: DataFrame, number: int) -> None:
@@ -47,9 +34,9 @@ def run_stream(
             # Writing the batch runs the stream's stateful steps exactly once, also for a batch that is skipped.
             arrived = Scratch(store.spark).save("batch", rows)
             store.refresh()
-            if not store.is_published(name, number):
-                with store.run(name, number) as run:
-                    apply(Batch(arrived, run))
+            if store.last_step(name) != str(number):
+                with store.run(name, str(number)) as run:
+                    apply(run, arrived)
 
     writer = (
         stream.writeStream.outputMode("update")

@@ -16,9 +16,9 @@ from bursar.plans.claim_processing import (
     process_claims_restart,
     process_claims_unchecked,
     process_pending_claims,
+    unchecked_claims_repair,
 )
-from bursar.sources.extracts import read_named
-from bursar.sources.schemas import CLAIM_TABLES
+from bursar.sources.extracts import read_table
 from bursar.sources.warehouse import Warehouse
 from tests.support import rows_of, stored_rows, write_tables
 
@@ -82,7 +82,7 @@ def test_deciding_some_claims_at_a_time_equals_deciding_all(spark, data_dir, war
 
 
 def test_failed_run_raises_shows_nothing_and_is_finished_later(spark, data_dir, warehouse, monkeypatch):
-    def fail(run):
+    def fail(run, decisions):
         raise OSError("no space left")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="no space left"):
@@ -95,12 +95,52 @@ def test_failed_run_raises_shows_nothing_and_is_finished_later(spark, data_dir,
 
 @pytest.mark.parametrize("last_write", [claim_posting.post_statuses, claim_posting.post_cases])
 def test_restart_needs_only_the_warehouse(spark, data_dir, warehouse, last_write):
-    store = Warehouse(spark, warehouse)
-    store.seed(read_named(spark, data_dir, CLAIM_TABLES))
-    last_write(claim_posting.begin(store, claim_posting.checked_decisions(store, EXTRACT_TIME, None)))
-    process_pending_claims(spark, f"{data_dir}/gone", now=datetime(2030, 1, 1), warehouse=warehouse)
+    store = claim_posting.open_books(spark, data_dir, warehouse)
+    policies = read_table(spark, data_dir, "policies")
+    run = claim_posting.begin(store, claim_posting.checked_decisions(store, policies, EXTRACT_TIME, None))
+    last_write(run, run.written(claim_posting.DECISIONS))
+    process_pending_claims(spark, warehouse, now=datetime(2030, 1, 1), warehouse=warehouse)
     assert books(spark, warehouse) == EXPECTED
-    assert Warehouse(spark, warehouse).unused_folders() == []
+    assert [len(store.folder.entries(name)) for name in POSTED] == [2, 2, 2], "each is copied once and posted once"
+
+
+@pytest.mark.parametrize("job", [process_claims, process_pending_claims])
+def test_a_second_delivery_is_decided_on_current_data_and_pays_nothing_twice(spark, tmp_path, warehouse, job):
+    def pending(claim: int, policy: int) -> tuple:
+        return claim, claim, policy, "10", "2024-06-01", "Pending"
+
+    active = [(1, "1000", "Active"), (2, "1000", "Active")]
+    job(spark, write_tables(tmp_path / "first", policies=active, claims=[pending(1, 2)]), warehouse=warehouse)
+    second = write_tables(
+        tmp_path / "second",
+        policies=[(1, "1000", "Cancelled"), active[1]],
+        claims=[pending(1, 2), pending(2, 1), pending(3, 2), pending(4, 2)],
+        payments=[(4, 4, 2, "2024-06-02", "10")],
+    )
+    for _ in range(2):
+        result = job(spark, second, warehouse=warehouse)
+        statuses = [(1, "Approved"), (2, "Rejected"), (3, "Approved"), (4, "Approved")]
+        assert rows_of(result, "claim_id", "status") == statuses
+        assert [payment[0] for payment in books(spark, warehouse)["payments"]] == [1, 3, 4]
+
+
+def test_a_corrected_claim_is_decided_on_its_new_amount(spark, tmp_path, warehouse):
+    for amount, status in (("2000", "Rejected"), ("200", "Approved")):
+        data_dir = write_tables(tmp_path / amount, policies=POLICIES, claims=[(1, 1, 1, amount, None, "Pending")])
+        assert rows_of(process_claims(spark, data_dir, warehouse=warehouse), "status") == [(status,)]
+    assert books(spark, warehouse)["payments"] == [(1, 1, 1, EXTRACT_TIME, 200)]
+
+
+def test_repair_books_each_wrong_payment_and_needless_case_once(spark, data_dir, warehouse):
+    process_claims_unchecked(spark, data_dir, warehouse=warehouse)
+    before = books(spark, warehouse)
+    corrections = [(case[0], "adjustment", -Decimal(case[3])) for case in CASES if case[5] == "Rejected"]
+    corrections += [(case[0], "case_withdrawal", None) for case in CASES if not case[6]]
+    for _ in range(2):
+        assert unchecked_claims_repair(spark, data_dir, warehouse=warehouse).count() == len(CASES)
+        assert books(spark, warehouse) == {**before, "claims": EXPECTED["claims"]}
+        booked = Warehouse(spark, warehouse).read("claim_corrections")
+        assert rows_of(booked, "claim_id", "correction", "amount") == sorted(corrections)
 
 
 def test_recovery_drill_can_be_repeated(spark, data_dir, warehouse):

@@ -33,12 +33,9 @@ def test_sql_sees_the_tables_by_name(spark, messy_dir, capsys):
     assert "|1500 " in capsys.readouterr().out
 
 
-def test_claims_by_id_and_time_then_upkeep(spark, messy_dir, messy_rows, warehouse, capsys):
+def test_claims_by_id_and_time(spark, messy_dir, messy_rows, warehouse):
     chosen = sorted(claim[0] for claim in messy_rows["claims"])[-2:]
     options = ["--now", "2024-07-03T09:30:00", "--claim-ids", *map(str, chosen)]
     main(["process_claims", "--data", messy_dir, "--warehouse", warehouse, *options])
-    main(["compact", "claims", "--warehouse", warehouse])
     resolved = rows_of(Warehouse(spark, warehouse).read("claims"), "claim_id", "resolution_date")
     assert [claim for claim, moment in resolved if moment == datetime(2024, 7, 3, 9, 30)] == chosen
-    main(["unused_folders", "--warehouse", warehouse])
-    assert capsys.readouterr().out.count(f"{warehouse}/claims/") == 2

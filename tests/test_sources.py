@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -12,11 +13,15 @@ from pyspark.sql import functions as F
 
 from bursar.operators.loading import append_rows
 from bursar.sources.extracts import FORMATS, read_table
+from bursar.sources.live_tables import LiveTable
+from bursar.sources.parallel import side_by_side
 from bursar.sources.schemas import TABLES
 from bursar.sources.scratch import Scratch, materialize, scratch_scope, shared_folder
-from bursar.sources.warehouse import ConcurrentRunError, Warehouse
+from bursar.sources.warehouse import Warehouse
 from tests.support import rows_of, stored_rows, table
 
+PAIRS = LiveTable("pairs", "id int, value string", "id div 10", ["id"])
+
 
 def pairs(spark, *rows):
     return spark.sql(f"SELECT * FROM VALUES {', '.join(map(repr, rows))} AS pairs (id, value)")
@@ -49,17 +54,34 @@ def test_appended_rows_take_the_declared_types(spark):
     assert rows_of(appended) == [(7, None, Decimal("3.50"), date(2024, 6, 1))]
 
 
-def test_merges_insert_update_and_delete_and_survive_compaction(spark, warehouse):
+def test_updates_insert_replace_and_remove_rows(spark, warehouse):
     store = Warehouse(spark, warehouse)
-    store.publish("pairs", pairs(spark, (1, "a"), (2, "b"), (3, "c")))
-    for change in ([(2, "B"), (3, ""), (4, "d")], [(3, "again"), (4, "")]):
+    store.publish("pairs", pairs(spark, (1, "a"), (2, "b"), (30, "c")))
+    for rows, removed in (([(2, "B"), (40, "d")], 30), ([(30, "again")], 40)):
+        with store.run() as run:
+            PAIRS.update(run, pairs(spark, *rows), removed=pairs(spark, (removed, "")))
+    assert stored_rows(spark, warehouse) == {"pairs": [(1, "a"), (2, "B"), (30, "again")]}
+
+
+def test_a_table_is_a_plain_scan_after_many_updates_that_each_rewrite_one_partition(spark, warehouse, capsys):
+    store, log = Warehouse(spark, warehouse), LiveTable("log", "id int, value int", "id")
+    log.seed(store, pairs(spark, (0, 0), (1, 0)))
+    untouched = store.read_partitions("log", 0).inputFiles()
+    for batch in range(1, 51):
         with store.run() as run:
-            run.merge("pairs", pairs(spark, *change), ["id"], delete=F.col("value") == "")
-    expected = {"pairs": [(1, "a"), (2, "B"), (3, "again")]}
-    assert stored_rows(spark, warehouse) == expected
-    store.compact("pairs")
-    assert stored_rows(spark, warehouse) == expected
-    assert len(store.unused_folders()) == 3 and all(Path(folder).exists() for folder in store.unused_folders())
+            log.update(run, pairs(spark, (1, batch)))
+    stored = Warehouse(spark, warehouse).read("log")
+    assert rows_of(stored) == [(0, 0), *[(1, batch) for batch in range(51)]]
+    assert len(stored.inputFiles()) == 2 and set(untouched) < set(stored.inputFiles())
+    stored.explain()
+    assert not re.search("Join|Window|Exchange|Union|Filter ", capsys.readouterr().out)
+
+
+def test_random_ids_make_no_more_partitions_than_the_session_has(spark, warehouse):
+    store, spread = Warehouse(spark, warehouse), LiveTable("spread", "id bigint", "id")
+    spread.seed(store, spark.range(500).select(F.when(F.col("id") > 0, F.xxhash64("id")).alias("id")))
+    assert store.read("spread").count() == 500
+    assert len(store.read("spread").inputFiles()) == int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
 
 
 def test_a_run_that_raises_publishes_nothing_and_keeps_its_finished_writes(spark, warehouse):
@@ -72,7 +94,7 @@ def test_a_run_that_raises_publishes_nothing_and_keeps_its_finished_writes(spark
         run.append("first", pairs(spark, (1, "after the stop")))
         run.append("second", pairs(spark, (2, "after the stop")))
     assert stored_rows(spark, warehouse) == {"first": [(1, "before the stop")], "second": [(2, "after the stop")]}
-    assert store.is_published("nightly") and not store.stopped_runs()
+    assert store.last_step("nightly") is not None and not store.stopped_runs()
 
 
 def test_a_stopped_run_starts_afresh_once_another_has_published(spark, warehouse):
@@ -87,7 +109,7 @@ def test_a_stopped_run_starts_afresh_once_another_has_published(spark, warehouse
 def test_the_second_of_two_concurrent_runs_is_refused(spark, warehouse):
     first, second = Warehouse(spark, warehouse), Warehouse(spark, warehouse)
     first.publish("pairs", pairs(spark, (1, "first")))
-    with pytest.raises(ConcurrentRunError):
+    with pytest.raises(FileExistsError):
         second.publish("pairs", pairs(spark, (1, "second")))
     assert stored_rows(spark, warehouse) == {"pairs": [(1, "first")]}
 
@@ -104,6 +126,17 @@ def test_scratch_keeps_one_copy_in_the_shared_folder_until_its_scope_ends(spark)
     assert not Path(scratch.root).exists() and made_before.count() == 2
 
 
+def test_a_scope_also_removes_what_its_parallel_actions_made(spark):
+    with scratch_scope():
+        made = side_by_side(spark, lambda: Scratch(spark), lambda: Scratch(spark))
+    assert not any(Path(scratch.root).exists() for scratch in made)
+
+
+def test_a_local_session_without_a_shared_folder_uses_its_sql_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "books"})) == "books"
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from bursar.catalog import plain_sql
+from bursar.catalog import JOBS, plain_sql
 from bursar.operators import balances, loading
 from bursar.plans import activity, audits, loads, risk
 from bursar.plans.balances import (
     account_balance_upsert,
     daily_balance_restatement,
+    daily_balance_table_refresh,
     daily_closing_balance,
+    ledger_archive,
     monthly_statements,
 )
 from bursar.sources.extracts import read_table
@@ -34,7 +38,7 @@ def test_bank_load_stores_typed_and_consistent_tables_once(spark, messy_dir, war
         assert rows_of(store.read(f"{name}_quarantine"), "rejected_for") == reasons
 
     assert sorted(loads.bank_tables_load(spark, messy_dir, warehouse=warehouse).collect()) == sorted(report.values())
-    assert Warehouse(spark, warehouse).version == store.version
+    assert Warehouse(spark, warehouse).commits == store.commits
     assert activity.customer_activity_report(spark, warehouse).count() == report["bank_customers"].rows_loaded
     assert dict(account_balance_upsert(spark, warehouse, warehouse=warehouse).dtypes)["balance"] == "decimal(22,2)"
 
@@ -55,12 +59,22 @@ def test_claim_load_resumes_after_a_stop(spark, messy_dir, warehouse, monkeypatc
     report = loads.claim_tables_load(spark, messy_dir, warehouse=warehouse)
     assert_matches_sql(report, messy_dir, plain_sql(loads.claim_tables_load))
     store = Warehouse(spark, warehouse)
-    assert store.unused_folders() == []
+    assert all(len(store.folder.entries(name)) == 1 for name in store.tables), "a table was written twice"
     for name in CLAIM_TABLES:
         kept = store.read(name).union(store.read(f"{name}_quarantine").drop("rejected_for"))
         assert rows_of(kept) == rows_of(read_table(spark, messy_dir, name))
 
 
+@pytest.mark.parametrize(
+    ("load", "name"), [(loads.bank_tables_load, "bank_customers"), (loads.claim_tables_load, "claims")]
+)
+def test_going_back_to_an_earlier_delivery_loads_it_again(spark, tmp_path, warehouse, load, name):
+    first, second = (write_tables(tmp_path / str(size), **{name: [(1,), (2,)][:size]}) for size in (1, 2))
+    for data_dir, size in ((first, 1), (second, 2), (first, 1)):
+        report = dict(rows_of(load(spark, data_dir, warehouse=warehouse), "table_name", "rows_loaded"))
+        assert report[name] == Warehouse(spark, warehouse).read(name).count() == size
+
+
 @pytest.mark.parametrize("keys", [(1, 1), (1, None)])
 def test_load_fails_on_a_repeated_or_null_key(spark, tmp_path, warehouse, keys):
     data_dir = write_tables(tmp_path / "data", claims=[(key,) for key in keys])
@@ -104,6 +118,54 @@ def test_restated_table_equals_a_rebuild_and_a_second_merge_changes_nothing(spar
     assert rows_of(daily_balance_restatement(spark, messy_dir, warehouse=warehouse)) == changes
 
 
+def test_daily_balance_records_keep_their_ids_when_the_ledger_changes(spark, tmp_path, warehouse):
+    def refresh(folder: str, *deposits: tuple[str, int]) -> list[tuple]:
+        ledger = [(key, 1, "Deposit", amount, date(2024, 1, day)) for key, (amount, day) in enumerate(deposits)]
+        data_dir = write_tables(tmp_path / folder, bank_customers=[(1,)], bank_transactions=ledger)
+        stored = daily_balance_table_refresh(spark, data_dir, warehouse=warehouse)
+        return [(key, balance, day.day) for key, _, balance, day in rows_of(stored)]
+
+    assert refresh("first", ("5", 2), ("6", 3)) == [(1, 5, 2), (2, 11, 3)]
+    for folder in ("changed", "again"):
+        assert refresh(folder, ("1", 1), ("6", 3), ("9999999993", 4)) == [(2, 7, 3), (3, 1, 1)]
+    overflow = Warehouse(spark, warehouse).read("daily_balance_overflow")
+    assert rows_of(overflow) == [(1, Decimal(10**10), date(2024, 1, 4))]
+
+
+def test_archiving_in_steps_with_late_rows_equals_archiving_once(spark, tmp_path, messy_dir, messy_rows, warehouse):
+    as_of, once = date(2025, 5, 1), str(tmp_path / "once")
+    earlier_delivery = write_tables(tmp_path / "half", bank_transactions=messy_rows["bank_transactions"][::2])
+    ledger_archive(spark, earlier_delivery, as_of=date(2025, 3, 15), warehouse=warehouse)
+    for folder in (warehouse, warehouse, once):
+        ledger_archive(spark, messy_dir, as_of=as_of, warehouse=folder)
+    assert stored_rows(spark, warehouse) == stored_rows(spark, once)
+    store = Warehouse(spark, warehouse)
+    both = store.read("ledger_archive").union(store.read("ledger_live"))
+    assert rows_of(both) == rows_of(read_table(spark, messy_dir, "bank_transactions"))
+
+
+def test_period_close_that_fails_publishes_no_report_and_is_finished_by_a_rerun(
+    spark, messy_dir, warehouse, monkeypatch
+):
+    def fail(*arguments):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(loads, "fraud_risk_report", fail)
+        loads.bank_period_close(spark, messy_dir, warehouse=warehouse)
+    assert "customer_activity_report" not in Warehouse(spark, warehouse).tables
+    closed = loads.bank_period_close(spark, messy_dir, warehouse=warehouse)
+    assert_matches_sql(closed, messy_dir, plain_sql(loads.bank_period_close))
+
+
+@pytest.mark.parametrize("name", ["fraud_risk_report", "daily_balance_restatement", "process_pending_claims"])
+def test_a_job_that_publishes_leaves_nothing_in_the_shared_folder(spark, messy_dir, warehouse, name):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    result = JOBS[name](spark, messy_dir, warehouse=warehouse)
+    assert set(shared.iterdir()) == before and result.count()
+
+
 def test_summary_refresh_replaces_one_date_and_keeps_ids_unique(spark, messy_dir, warehouse):
     for as_of in (date(2024, 7, 1), date(2024, 6, 1)):
         summaries = activity.summary_tables_refresh(spark, messy_dir, as_of=as_of, warehouse=warehouse)
@@ -118,14 +180,14 @@ def test_summary_refresh_replaces_one_date_and_keeps_ids_unique(spark, messy_dir
     }.items():
         assert store.read(name).dtypes == list(TABLES[name].columns.items())
         assert len({row[0] for row in before[name]}) == len(before[name])
-        assert rows_of(store.read_partition(name, as_of), *columns) == rows_of(summaries.where("fits"), *columns)
-    assert rows_of(store.read_partition("summary_overflow", as_of)) == rows_of(summaries.where("NOT fits")) != []
+        assert rows_of(store.read_partitions(name, as_of), *columns) == rows_of(summaries.where("fits"), *columns)
+    assert rows_of(store.read_partitions("summary_overflow", as_of)) == rows_of(summaries.where("NOT fits")) != []
 
 
 def test_one_month_of_statements_is_read_and_replaced_alone(spark, messy_dir, empty_dir, warehouse):
     march = date(2024, 3, 1)
     statements = monthly_statements(spark, messy_dir, warehouse=warehouse)
-    one_month = Warehouse(spark, warehouse).read_partition("monthly_statements", march)
+    one_month = Warehouse(spark, warehouse).read_partitions("monthly_statements", march)
     assert rows_of(one_month) == rows_of(statements.where(F.col("month_start") == march))
     assert all(str(march) in file for file in one_month.inputFiles())
 

@@ -6,6 +6,7 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -62,10 +63,10 @@ def deliver_in_thirds(inbox: Inbox, tables: dict, streamed: list[str]) -> None:
 @pytest.mark.parametrize("job", FOLLOWS)
 def test_shuffled_batches_with_stops_before_and_after_publishing(spark, inbox, messy_rows, warehouse, monkeypatch, job):
     deliver_in_thirds(inbox, messy_rows, FOLLOWS[job])
-    publish, stops = Run.publish, {1: "before", 2: "after"}
+    publish, stops = Run.publish, {"1": "before", "2": "after"}
 
     def publish_or_stop(run):
-        stop = stops.pop(run.sequence, None)
+        stop = stops.pop(run.step, None)
         if stop != "before":
             publish(run)
         if stop:
@@ -86,9 +87,9 @@ def test_a_file_with_an_old_timestamp_is_not_skipped(spark, inbox, warehouse):
 
 
 def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, inbox, warehouse):
-    def wait_for_version(version: int) -> None:
+    def wait_for_commits(commits: int) -> None:
         deadline = time.monotonic() + 120
-        while Warehouse(spark, warehouse).version < version:
+        while Warehouse(spark, warehouse).commits < commits:
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.2)
 
@@ -96,9 +97,9 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, inbox, w
     with ThreadPoolExecutor() as pool:
         running = pool.submit(ledger.stream_account_balances, spark, inbox.path, warehouse=warehouse, every="1 second")
         try:
-            wait_for_version(1)
+            wait_for_commits(1)
             inbox.deliver("bank_transactions", [(2, 1, "Withdrawal", "2")])
-            wait_for_version(2)
+            wait_for_commits(2)
             spark.streams.active[0].processAllAvailable()
         finally:
             while not running.done():
@@ -125,6 +126,51 @@ def test_a_late_message_joins_two_bursts(spark, inbox, warehouse):
     assert rows_of(feed.stream_activity_bursts(spark, inbox.path, warehouse=warehouse), "message_count") == [(7,)]
 
 
+def test_bursts_grow_and_join_across_midnights(spark, inbox, warehouse):
+    def deliver(*half_hours: int) -> list[tuple]:
+        sent = [(step, datetime(2024, 7, 1) + timedelta(minutes=30 * step), step, 1) for step in half_hours]
+        inbox.deliver("transaction_feed", sent)
+        return rows_of(feed.stream_activity_bursts(spark, inbox.path, warehouse=warehouse), "message_count")
+
+    assert deliver(*range(40, 96), *range(97, 300)) == [(56,), (203,)]
+    assert deliver(96) == [(260,)]
+    assert deliver(300) == [(261,)]
+
+
+FAR_APART = [place * 2**24 for place in range(8)]
+HISTORIES = {
+    feed.stream_activity_bursts: [(key, datetime(2024, 7, day, 12), key, 1) for day, key in enumerate(FAR_APART, 1)],
+    ledger.stream_high_risk_watchlist: [
+        (key, key, "Transfer", "5", date(2024, 7, day), "ES", key) for day, key in enumerate(FAR_APART, 1)
+    ],
+    claims.process_claim_requests_stream: [(key, key + 1, "2024-06-01") for key in FAR_APART],
+}
+
+
+@pytest.mark.parametrize("job", HISTORIES)
+def test_one_row_after_a_long_history_reads_only_its_own_partitions(spark, inbox, warehouse, monkeypatch, job):
+    filed = [(key + more, key, 1, "10", "2024-06-01") for key in FAR_APART for more in (1, 2)]
+    tables = {"claims": filed, FOLLOWS[job][0]: HISTORIES[job]}
+    for name in INPUT_TABLES:
+        inbox.deliver(name, tables.get(name, []))
+    job(spark, inbox.path, warehouse=warehouse)
+    store = Warehouse(spark, warehouse)
+    assert max(len(store.read(name).inputFiles()) for name in store.tables) == len(FAR_APART)
+
+    scan, opened = Warehouse._scan, []
+
+    def noted_scan(self, schema, folders):
+        if spark.streams.active:
+            opened.append(len(folders))
+        return scan(self, schema, folders)
+
+    monkeypatch.setattr(Warehouse, "_scan", noted_scan)
+    new_row = (1, 2, "2024-06-02") if job is claims.process_claim_requests_stream else (1, *HISTORIES[job][0][1:])
+    inbox.deliver(FOLLOWS[job][0], [new_row])
+    job(spark, inbox.path, warehouse=warehouse)
+    assert 1 <= max(opened) <= 2
+
+
 def test_a_late_smaller_message_replaces_a_fed_row_but_never_an_original(spark, inbox, warehouse):
     inbox.deliver("bank_customers", [(1,)])
     inbox.deliver("bank_transactions", [(100, 1, "Deposit", "1")])
@@ -134,7 +180,7 @@ def test_a_late_smaller_message_replaces_a_fed_row_but_never_an_original(spark,
         feed.stream_ledger_ingest(spark, inbox.path, warehouse=warehouse)
     stored = stored_rows(spark, warehouse)
     assert [(row[0], row[3]) for row in stored["bank_transactions"]] == [(100, Decimal(1)), (200, Decimal(3))]
-    assert [(row[0], row[5], row[-1]) for row in stored[feed.QUARANTINE]] == [
+    assert [(row[0], row[5], row[-1]) for row in stored[feed.QUARANTINE.name]] == [
         (1, "9", "already_loaded"),
         (2, "two", "bad_amount"),
     ]
@@ -150,4 +196,4 @@ def test_streamed_requests_post_what_one_batch_run_posts(spark, inbox, messy_row
 
     known = {claim[0] for claim in messy_rows["claims"]}
     set_aside = [request for request in rows_of(requests.distinct()) if request[1] not in known]
-    assert stored_rows(spark, warehouse, claims.QUARANTINE) == {claims.QUARANTINE: set_aside}
+    assert stored_rows(spark, warehouse, claims.QUARANTINE.name) == {claims.QUARANTINE.name: set_aside}
