@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar.functions.bank_rules import STATISTICS_MONTHS
@@ -116,12 +116,17 @@ def flagged_funds_trace(tx: DataFrame, flags: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("transfers"), total("amount").alias("amount")),
     )
     seeds = moves.where("flagged").select(F.col("dst").alias("vertex"), F.col("day").alias("label"))
-    edges = moves.where("NOT flagged").select("src", "dst", F.col("day").alias("leaves"), F.col("day").alias("lands"))
-    travel = Travel(
-        arrival=F.when(F.col("label") <= F.col("leaves"), F.col("lands")),
-        chained={"leaves": F.col("before.leaves")},
-        chainable=F.col("before.lands") <= F.col("leaves"),
-    )
+    # A pair's timetable has at most one trip for each calendar day.
+    trip = F.struct(F.col("day").alias("leaves"), F.col("day").alias("lands"))
+    timetables = moves.where("NOT flagged").groupBy("src", "dst").agg(F.sort_array(F.collect_list(trip)).alias("trips"))
+    edges = scratch.save("edges", timetables)
+
+    def landing(ready: Column) -> Column:
+        return F.array_min(F.filter("trips", lambda onward: ready <= onward["leaves"])["lands"])
+
+    through = F.transform("before.trips", lambda first: first.withField("lands", landing(first["lands"])))
+    connections = F.filter(through, lambda both: both["lands"].isNotNull())
+    travel = Travel(landing(F.col("label")), chained={"trips": connections}, chainable=F.size(connections) > 0)
     reached = least_labels(edges, seeds, travel, scratch).toDF("src", "tainted_since")
     return (
         lookup(moves, reached, ["src"])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursar.scale.hot_keys import HotKeys
-from bursar.scale.joins import lookup
+from bursar.scale.joins import fits_broadcast, lookup, narrowed
 from bursar.sources.scratch import Scratch
 
 # Most graphs settle within a few passes. What is still moving after that is on long chains, so from
@@ -17,9 +17,6 @@ from bursar.sources.scratch import Scratch
 _PLAIN_PASSES = 10
 _PASSES_PER_HALVING = 2
 
-# Up to this many changed labels are broadcast, so that late passes do not shuffle the edges.
-_BROADCAST_LABELS = 200_000
-
 
 @dataclass(frozen=True, eq=False)
 class Travel:
@@ -38,58 +35,73 @@ class Travel:
 def least_labels(edges: DataFrame, seeds: DataFrame, travel: Travel, scratch: Scratch) -> DataFrame:
     """The least `label` of every `vertex` that the `seeds` reach along `edges`, from `src` to `dst`.
 
-    `edges` is read in every pass and should be a written table. Only labels that changed in the last
-    pass are sent on. The result lives in `scratch` until that is used for another propagation.
+    `edges` should be a written table with one row for each pair of ends. A pass sends on the labels
+    that the last one changed, and writes only those that it changes itself. The result lives in
+    `scratch` until that is used for another propagation.
     """
-    first = seeds.groupBy("vertex").agg(F.min("label").alias("label"), F.lit(True).alias("changed"))
-    labels, moving = scratch.save_measured("labels", first, F.count("*"))
-    hot = HotKeys(edges, "src")
-    passes = 0
+    passes = ["labels0"]
+    changed, moving = scratch.save_measured(passes[0], _least(seeds), F.count("*"))
+    known, hot = changed, HotKeys(edges, "src")
     while moving:
-        senders = labels.withColumnRenamed("vertex", "src")
-        if passes >= _PLAIN_PASSES and passes % _PASSES_PER_HALVING == 0:
-            edges = scratch.save("shortened", _halve_chains(edges, travel, hot))
+        if len(passes) > _PLAIN_PASSES and len(passes) % _PASSES_PER_HALVING == 0:
+            unsettled = scratch.save("unsettled", _into_unsettled(edges, known, changed))
+            edges = scratch.save("shortened", _halve_chains(unsettled, travel, hot))
             hot = HotKeys(edges, "src")
-            crossings = lookup(edges, senders, ["src"], "inner", hot)
-        elif moving <= _BROADCAST_LABELS:
-            crossings = edges.join(F.broadcast(senders.where("changed")), "src")
-        else:
-            crossings = lookup(edges, senders.where("changed"), ["src"], "inner", hot)
-        offers = crossings.select(F.col("dst").alias("vertex"), travel.arrival.alias("offer"))
-        labels, moving = scratch.save_measured("labels", _keep_least(labels, offers), F.count_if("changed"))
-        passes += 1
-    scratch.discard("shortened")
-    return labels.drop("changed")
-
-
-def _keep_least(labels: DataFrame, offers: DataFrame) -> DataFrame:
-    least = F.least("label", "offer")
-    return (
-        labels.unionByName(offers.where(F.col("offer").isNotNull()), allowMissingColumns=True)
-        .groupBy("vertex")
-        .agg(F.min("label").alias("label"), F.min("offer").alias("offer"))
-        .select("vertex", least.alias("label"), (~least.eqNullSafe(F.col("label"))).alias("changed"))
-    )
+            # The new edges have not carried anything yet.
+            changed = _least(narrowed(known, edges.select(F.col("src").alias("vertex")), "vertex"))
+        crossings = lookup(edges, changed.withColumnRenamed("vertex", "src"), ["src"], "inner", hot)
+        offers = _least(crossings.select(F.col("dst").alias("vertex"), travel.arrival.alias("label")).dropna())
+        passes.append(f"labels{len(passes)}")
+        changed, moving = scratch.save_measured(passes[-1], _improvements(offers, known, scratch), F.count("*"))
+        known = scratch.together(changed, *passes)
+    labels = scratch.save("labels", _least(known))
+    scratch.discard("unsettled", "shortened", "offers", *passes)
+    return labels
+
+
+def _least(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("vertex").agg(F.min("label").alias("label"))
+
+
+def _improvements(offers: DataFrame, known: DataFrame, scratch: Scratch) -> DataFrame:
+    """The offers that beat every label known for their vertex. Few offers pick those out without a shuffle."""
+    if not fits_broadcast(known):
+        offers = scratch.save("offers", offers)
+        known = narrowed(known, offers, "vertex")
+    as_good = (F.col("vertex") == F.col("holder")) & (F.col("held") <= F.col("label"))
+    return offers.join(known.toDF("holder", "held"), as_good, "left_anti")
+
+
+def _into_unsettled(edges: DataFrame, known: DataFrame, changed: DataFrame) -> DataFrame:
+    """Drop the edges into vertices whose label is final, because no label that still moves is smaller."""
+    settled = known.where(F.col("label") <= changed.select(F.min("label")).scalar())
+    return lookup(edges, settled.select(F.col("vertex").alias("dst")), ["dst"], "left_anti").select(edges.columns)
 
 
 def _halve_chains(edges: DataFrame, travel: Travel, hot: HotKeys) -> DataFrame:
-    """Where a vertex has only one way in, start its outgoing edges one step further back.
+    """Start an edge one step further back if its start has only one way in, not counting the way back.
 
-    Whatever such a vertex learns from now on comes through that edge, so the final labels stay the
-    same, while every chain becomes half as long and no edge is added.
+    Whatever that vertex learns from now on, and the edge's end does not know already, comes along
+    that one way. So the final labels stay the same, while one-way and two-way chains become half as
+    long and no edge is added.
     """
-    only_way_in = (
+    way = F.struct(*edges.columns)
+    few_ways_in = (
         edges.groupBy("dst")
-        .agg(F.count("*").alias("ways"), F.first(F.struct(*edges.columns)).alias("before"))
-        .where(F.col("ways") == 1)
-        .select(F.col("dst").alias("src"), "before")
+        .agg(F.count("*").alias("ways"), F.min(way).alias("first"), F.max(way).alias("second"))
+        .where(F.col("ways") <= 2)
+        .withColumnRenamed("dst", "src")
     )
+    from_first = (F.col("ways") == 1) | (F.col("second.src") == F.col("dst"))
+    before = F.when(from_first, F.col("first")).when(F.col("first.src") == F.col("dst"), F.col("second"))
     direct = F.col("before").isNull()
     rerouted = {"src": F.col("before.src"), **travel.chained}
     return (
-        lookup(edges, only_way_in, ["src"], hot=hot)
+        lookup(edges, few_ways_in, ["src"], hot=hot)
+        .withColumn("before", before)
         .where(direct | travel.chainable)
         .withColumns({name: F.when(direct, F.col(name)).otherwise(value) for name, value in rerouted.items()})
         .where(F.col("src") != F.col("dst"))
         .select(edges.columns)
+        .distinct()
     )

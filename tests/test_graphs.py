@@ -9,6 +9,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bursar.catalog import plain_sql
 from bursar.operators.networks import transfer_communities
@@ -49,6 +50,7 @@ def saves(monkeypatch):
 
     def counted(self, name, rows):
         counts[name] += 1
+        counts["passes"] += name.startswith("labels")
         return save(self, name, rows)
 
     monkeypatch.setattr(Scratch, "save", counted)
@@ -64,6 +66,32 @@ def test_long_cycle_takes_far_fewer_passes_than_it_has_links(spark, tmp_path, sa
     assert max(saves.values()) < 40
 
 
+@pytest.mark.parametrize("job", WALKS[1:])
+def test_long_two_way_chain_with_repeat_transfers_takes_few_passes(spark, tmp_path, saves, job):
+    links = list(enumerate(pairwise(random.Random(1).sample(range(10_000), 401))))
+    edges = [(src, dst, step + later) for later in (0, 1, -3) for step, (src, dst) in links]
+    edges += [(dst, src, step) for step, (src, dst) in links]
+    folder = graph_folder(tmp_path, edges, reported=[edges[0][0]], flagged=[0])
+    result = job(spark, folder)
+    assert_matches_sql(result, folder, plain_sql(job))
+    assert result.count() >= 400 and saves["passes"] < 40
+
+
+def test_a_late_pass_writes_only_the_labels_that_it_changes(spark, monkeypatch, as_if_huge):
+    written, save_measured = {}, Scratch.save_measured
+
+    def noted(self, name, rows, measure):
+        saved, count = save_measured(self, name, rows, measure)
+        written[name] = saved.count()
+        return saved, count
+
+    monkeypatch.setattr(Scratch, "save_measured", noted)
+    edges = spark.createDataFrame([*[(0, leaf) for leaf in range(1, 101)], (100, 101), (101, 0)], "src long, dst long")
+    seeds = spark.createDataFrame([(0, 0)], "vertex long, label long")
+    labels = propagation.least_labels(edges, seeds, propagation.Travel(F.col("label") + 1), Scratch(spark))
+    assert list(written.values()) == [1, 100, 1, 0] and labels.count() == 102
+
+
 def test_long_open_chain_into_a_cycle_is_dropped_at_once(spark, tmp_path, saves):
     ids = random.Random(1).sample(range(10_000), 100)
     folder = graph_folder(tmp_path, pairwise([*ids, ids[-3]]), reported=[], flagged=[])
@@ -78,6 +106,8 @@ def test_halving_chains_in_every_pass_changes_no_result(spark, tmp_path, monkeyp
     monkeypatch.setattr(propagation, "_PASSES_PER_HALVING", 1)
     dice = random.Random(2)
     edges = [(src, src + 1, src + dice.randrange(3)) for src in range(150) if src % 30 != 29]
+    edges += [(dst, src, day + dice.randrange(-2, 3)) for src, dst, day in dice.sample(edges, 70)]
+    edges += [(src, dst, day + dice.randrange(-2, 3)) for src, dst, day in dice.sample(edges, 70)]
     for src in dice.choices(range(150), k=45):
         edges.append((src, src + dice.randrange(-12, 12), src + dice.randrange(-5, 5)))
     folder = graph_folder(tmp_path, edges, reported=[0, 3, 64, 95], flagged=dice.sample(range(len(edges)), 15))
