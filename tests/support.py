@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from bursar.sources.schemas import BANK_TABLES, CLAIM_TABLES, TABLES
@@ -41,6 +42,8 @@ _ARROW_TYPES = {
 
 def sample_dir(scale: str) -> str:
     """The sample tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -63,8 +66,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 def arrow_table(name: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows of a declared table. Dates, times and amounts may be text, and missing last columns are null."""
     columns = TABLES[name].columns
-    typed = [{column: _typed(value, kind) for (column, kind), value in zip(columns.items(), row)} for row in rows]
-    return pa.Table.from_pylist(typed, pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()}))
+    named = [{column: typed(value, kind) for (column, kind), value in zip(columns.items(), row)} for row in rows]
+    return pa.Table.from_pylist(named, pa.schema({column: _ARROW_TYPES[kind] for column, kind in columns.items()}))
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -105,9 +108,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Assert the same columns and rows, exactly but for the last bits of doubles."""
     columns, expected = run_sql(data_dir, sql)
     assert result.columns == columns
+    assert_rows(result, expected)
+
+
+def assert_rows(result: DataFrame, expected: Sequence[tuple]) -> None:
+    """Assert these rows in any order, exactly but for the last bits of doubles."""
     actual = rows_of(result)
-    for got, wanted in zip(actual, expected):
-        assert got == wanted or all(map(_same, got, wanted)), f"{got} should be {wanted}"
+    for got, wanted in zip(actual, _sorted(expected)):
+        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} should be {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows should be {len(expected)}"
 
 
@@ -121,7 +129,8 @@ def _sorted(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
 
 
-def _typed(value, kind: str):
+def typed(value, kind: str):
+    """A value of a Spark type, where dates, times and amounts may be given as text."""
     if value is None:
         return None
     if kind.startswith("decimal"):
