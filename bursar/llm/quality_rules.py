@@ -50,7 +50,7 @@ def fit_log_ratios(
     what allows them to be broadcast. `smoothing` is added both to a bucket's trusted count and to the
     count that the corpus predicts for it, so rare n-grams stay neutral. With no trusted text, all are.
     """
-    sample = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    sample = _bounded_sample(trusted_ids.select("doc_id").distinct(), max_trusted)
     marked = docs.select("doc_id", "text").join(F.broadcast(sample.withColumn("found", F.lit(1))), "doc_id", "left")
     cells = (
         marked.select(text_or_empty("text").alias("text"), F.col("found").isNotNull().alias("trusted"))
@@ -81,6 +81,12 @@ def keep_good(docs: DataFrame, log_ratios: np.ndarray, limits: QualityLimits = Q
     return docs.where(_verdict(log_ratios, limits)["kept"])
 
 
+def _bounded_sample(ids: DataFrame, size: int) -> DataFrame:
+    """The `size` ids with the least hashes. Only about twice as many reach the task that picks them."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(2**53)
+    return ids.where(draw * ids.count() < 2 * size + 100).orderBy(draw, "doc_id").limit(size)
+
+
 def _verdict(log_ratios: np.ndarray, limits: QualityLimits) -> Column:
     return map_texts("text", partial(_judge, log_ratios, limits), _FIELDS)
 
