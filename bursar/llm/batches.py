@@ -36,6 +36,8 @@ def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
         end = min(max(fitting, start + 1), start + CHUNK_ROWS)
         yield slice(start, end)
         start = end
+    # A worker outlives its task, and Arrow would otherwise keep what the hungriest operator once needed.
+    pa.default_memory_pool().release_unused()
 
 
 def map_texts(

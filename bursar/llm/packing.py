@@ -14,7 +14,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from tokenizers import Tokenizer
@@ -60,8 +60,8 @@ def pack_documents(
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # Ids are stored and shuffled as narrow as the vocabulary allows.
     stored_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
-    tokenized = docs.select(identity().alias("identity"), _token_ids(definition, end_id, stored_type).alias("ids"))
-    tokenized = tokenized.withColumns(
+    ids = _token_ids(docs.sparkSession, definition, end_id, stored_type)
+    tokenized = docs.select(identity().alias("identity"), ids.alias("ids")).withColumns(
         {"doc_tokens": F.expr(f"length(ids) div {stored_type.itemsize}"), "serial": F.monotonically_increasing_id()}
     )
     stored = Scratch(docs.sparkSession).save("ids", tokenized)
@@ -94,12 +94,17 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, window: int = 1024) ->
     return sequences.withColumn("ids", F.rpad("ids", padded_bytes.cast("int"), padding))
 
 
-def _token_ids(definition: str, end_id: int, stored_type: np.dtype) -> Column:
+def _token_ids(spark: SparkSession, definition: str, end_id: int, stored_type: np.dtype) -> Column:
+    # A worker keeps a broadcast value from task to task. Every tokenizer that it loads leaves a cache behind.
+    of_worker = spark.sparkContext.broadcast({"definition": definition})
+
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition)
+        kept = of_worker.value
+        if "encoder" not in kept:
+            kept["encoder"] = Encoder(kept["definition"])
         for texts in batches:
             for part in chunks(texts):
-                ids, bounds = encoder.encode(texts[part])
+                ids, bounds = kept["encoder"].encode(texts[part])
                 ended = np.insert(ids.astype(stored_type), bounds[1:], end_id)
                 yield binary_array(ended, bounds + np.arange(len(bounds))).cast(pa.binary())
 

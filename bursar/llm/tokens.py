@@ -1,4 +1,4 @@
-"""Token ids from a `tokenizers` vocabulary file, with each distinct word encoded only once in a task.
+"""Token ids from a `tokenizers` vocabulary file, with each distinct word encoded only once in a worker.
 
 A byte-level BPE tokenizer always starts a new token at a space that follows anything but white
 space. Cutting texts there and encoding the pieces separately therefore gives the very same ids, and
@@ -8,6 +8,7 @@ most pieces have been seen before. Any other kind of tokenizer gets the texts wh
 from __future__ import annotations
 
 import json
+import os
 from itertools import chain
 
 import numpy as np
@@ -28,10 +29,12 @@ class Encoder:
     """Encodes texts without adding special tokens, and without any padding or truncation that the file asks for."""
 
     def __init__(self, definition: str):
+        # A task has one core, and every further thread would keep a heap and a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._by_piece = _cuts_at_spaces(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_piece = _cuts_at_spaces(json.loads(definition))
         vocabulary = self._tokenizer.get_vocab()
         # A byte-level token is spelled with one character for each of its bytes.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
