@@ -1,14 +1,16 @@
 """Token ids from a `tokenizers` vocabulary file, with each distinct word encoded only once in a worker.
 
-A byte-level BPE tokenizer always starts a new token at a space that follows anything but white
-space. Cutting texts there and encoding the pieces separately therefore gives the very same ids, and
-most pieces have been seen before. Any other kind of tokenizer gets the texts whole.
+A byte-level BPE tokenizer always starts a new token where white space begins, at a full stop or a
+comma after a letter, and at a letter after a lone line break. Cutting texts there and encoding the
+pieces separately therefore gives the very same ids, and most pieces have been seen before. Any other
+kind of tokenizer gets the texts whole.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import string
 from itertools import chain
 
 import numpy as np
@@ -17,10 +19,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from bursar.llm.arrays import binary_array, bounds_of, flatten, ranges
+from bursar.llm.words import byte_set
 
 _REMEMBERED_PIECES = 2**19
 _PIECES_PER_CALL = 32
 _TEXTS_PER_BATCH = 256
+_STOPS = ".,"
+_IS_LETTER, _IS_STOP, _IS_BLANK = byte_set(string.ascii_letters), byte_set(_STOPS), byte_set(" \n")
 # The last two bytes of each white-space character beyond ASCII.
 _SPACE_ENDINGS = [int.from_bytes(chr(c).encode()[-2:], "big") for c in range(0x80, 0x3001) if chr(c).isspace()]
 
@@ -31,7 +36,7 @@ class Encoder:
     def __init__(self, definition: str):
         # A task has one core, and every further thread would keep a heap and a cache of its own.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._by_piece = _cuts_at_spaces(json.loads(definition))
+        self._by_piece = _may_be_cut(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
@@ -47,10 +52,7 @@ class Encoder:
         if not self._by_piece:
             return self._encode_whole(texts)
         data, bounds = flatten(texts)
-        spaces = np.flatnonzero(data == ord(" "))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[_follows_word(data, spaces)]] = is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _cuts(data, bounds)
         numbered = binary_array(data, cuts).dictionary_encode()
         pieces = self._remember(numbered.dictionary)[numbered.indices.to_numpy()]
         starts = self._bounds[pieces]
@@ -88,8 +90,8 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of([len(some) for some in ids])
 
 
-def _cuts_at_spaces(definition: dict) -> bool:
-    """Whether the tokenizer is a plain byte-level BPE, in which nothing reaches across the space before a word."""
+def _may_be_cut(definition: dict) -> bool:
+    """Whether the tokenizer is a plain byte-level BPE, in which no token reaches across any of the `_cuts`."""
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     extras = ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")
     return (
@@ -101,12 +103,27 @@ def _cuts_at_spaces(definition: dict) -> bool:
         and not any(model.get(extra) for extra in extras)
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and all(
-            all("!" <= character <= "~" for character in token["content"]) and not (token["lstrip"] or token["rstrip"])
+            all("!" <= character <= "~" and character not in _STOPS for character in token["content"])
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
+def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and the places inside them where a token is sure to begin."""
+    marks = np.flatnonzero((_IS_BLANK | _IS_STOP)[data])
+    is_blank = _IS_BLANK[data[marks]]
+    blanks, stops = marks[is_blank], marks[~is_blank]
+    blanks = blanks[_follows_word(data, blanks)]
+    line_starts = blanks[data[blanks] == ord("\n")] + 1
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = is_cut[blanks] = True
+    is_cut[stops[_IS_LETTER[data.take(stops - 1, mode="clip")]]] = True
+    is_cut[line_starts[_IS_LETTER[data.take(line_starts, mode="clip")]]] = True
+    return np.flatnonzero(is_cut)
+
+
 def _follows_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether the character before each place is surely not white space."""
     last = data.take(places - 1, mode="clip").astype(np.int64)
