@@ -13,7 +13,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
@@ -26,9 +25,6 @@ from bursar.llm.rows import identity, with_copy_numbers
 from bursar.llm.tokens import Encoder
 from bursar.sources.scratch import Scratch
 
-# Every task holds the whole schedule and visits every queue, so the sources must be a short list.
-MAX_SOURCES = 4096
-
 _ID_TYPE = np.dtype("<u4")
 _OF_DOCUMENT = ("doc_id", "source", "copy", "doc_tokens")
 _OF_PIECE = ("start", "length", "sequence_id", "offset")
@@ -41,6 +37,7 @@ def pack_documents(
     end_id: int,
     window: int = 1024,
     weights: Mapping[str | None, float] | None = None,
+    max_queues: int = 64,
     seed: int = 0,
 ) -> DataFrame:
     """Cut every row of `docs` (`doc_id`, `source`, `text`) into pieces of sequences of `window` tokens.
@@ -51,12 +48,15 @@ def pack_documents(
     `weights`, to within a few tokens, for as long as the source lasts. By default a source weighs what
     it holds, so all last to the end. The same seed gives the same pieces however the rows are partitioned.
 
+    A window has room for only so many sources. Beyond `max_queues`, the smallest stand in one queue,
+    in random order and with their weights added up.
+
     A null text is empty, and null is a source or an id like any other. Every repeat of a row is
     packed, at a place of its own, and `copy` numbers the repeats from 0. Other columns are ignored.
-    `tokenizer_file` is read where the job is started. More than `MAX_SOURCES` sources are an error.
+    An empty table gives no pieces. `tokenizer_file` is read where the job is started.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1")
+    if window < 1 or max_queues < 1:
+        raise ValueError("window and max_queues must be at least 1")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     # Ids are stored and shuffled as narrow as the vocabulary allows.
     stored_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
@@ -64,17 +64,13 @@ def pack_documents(
     tokenized = docs.select(identity().alias("identity"), ids.alias("ids")).withColumns(
         {"doc_tokens": F.expr(f"length(ids) div {stored_type.itemsize}"), "serial": F.monotonically_increasing_id()}
     )
-    stored = Scratch(docs.sparkSession).save("ids", tokenized)
-
-    sources = stored.groupBy("identity.source").agg(F.sum("doc_tokens"), F.count("*")).limit(MAX_SOURCES + 1).collect()
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"source has more than {MAX_SOURCES} distinct values; group them before packing")
-    tokens = {source: total for source, total, _ in sources}
-    schedule = DeficitRoundRobin(tokens, tokens if weights is None else weights, window)
+    sizes = F.array(F.count("*"), F.sum("doc_tokens"))
+    stored, (rows, all_tokens) = Scratch(docs.sparkSession).save_measured("ids", tokenized, sizes)
 
-    places = _queue_places(stored.drop("ids"), max((rows for _, _, rows in sources), default=0), seed)
+    schedule, turn = _schedule(stored, all_tokens or 0, weights, max_queues, window)
+    places = _queue_places(stored.drop("ids").withColumn("queue", turn), rows, seed)
     placed = stored.join(places.hint("shuffle_hash"), "serial").select(
-        "identity.doc_id", "identity.source", "copy", "doc_tokens", "place", "ids"
+        "identity.doc_id", "identity.source", "copy", "doc_tokens", "queue", "place", "ids"
     )
     fields = [placed.schema[name] for name in _OF_DOCUMENT] + [StructField(name, LongType()) for name in _OF_PIECE]
     return placed.mapInArrow(partial(_cut_batches, schedule, stored_type), StructType(fields).add("ids", BinaryType()))
@@ -111,16 +107,32 @@ def _token_ids(spark: SparkSession, definition: str, end_id: int, stored_type: n
     return F.arrow_udf(tokenize, "binary")(text_or_empty("text"))
 
 
-def _queue_places(lengths: DataFrame, longest_queue: int, seed: int) -> DataFrame:
-    """Each `serial`'s `copy` number and its `place`: the tokens before it in its source's queue.
+def _schedule(
+    lengths: DataFrame, all_tokens: int, weights: Mapping[str | None, float] | None, max_queues: int, window: int
+) -> tuple[DeficitRoundRobin, Column]:
+    """The round-robin over the largest sources and one queue for the rest, and each row's turn in its rounds."""
+    by_source = lengths.groupBy("identity.source").agg(F.sum("doc_tokens").alias("tokens"))
+    largest = dict(by_source.orderBy(F.desc("tokens"), "source").limit(max_queues - 1).collect())
+    tokens = shares = [*largest.values(), all_tokens - sum(largest.values())]
+    if weights is not None:
+        of_rest = sum(max(weight, 0) for source, weight in weights.items() if source not in largest)
+        shares = [*(weights.get(source, 0) for source in largest), of_rest]
+    schedule = DeficitRoundRobin(tokens, shares, window)
+    turn_of = {queue: turn for turn, queue in enumerate(schedule.order)}
+    own = [F.when(F.col("identity.source").eqNullSafe(source), turn_of[queue]) for queue, source in enumerate(largest)]
+    return schedule, F.coalesce(*own, F.lit(turn_of.get(len(largest), 0)))
+
+
+def _queue_places(lengths: DataFrame, rows: int, seed: int) -> DataFrame:
+    """Each `serial`'s `copy` number, its `queue` and its `place`: the tokens before it in that queue.
 
     A queue is ordered by hash and summed in stretches of equal leading bits. There are about as many
-    stretches as rows in each, so no task sorts much more than the square root of the longest queue.
+    stretches as rows in each, so no window holds much more than the square root of all `rows`.
     """
-    bits = max(longest_queue.bit_length() // 2, 1)
+    bits = max(rows.bit_length() // 2, 1)
     queued = (
         with_copy_numbers(lengths)
-        .withColumns({"queue": F.struct("identity.source"), "ticket": F.xxhash64(F.lit(seed), "identity", "copy")})
+        .withColumn("ticket", F.xxhash64(F.lit(seed), "identity", "copy"))
         .withColumn("stretch", F.shiftright("ticket", 64 - bits))
     )
 
@@ -131,7 +143,7 @@ def _queue_places(lengths: DataFrame, longest_queue: int, seed: int) -> DataFram
     stretches = queued.groupBy("queue", "stretch").agg(F.sum("doc_tokens").alias("doc_tokens"))
     stretches = stretches.select("queue", "stretch", tokens_before(["queue"], "stretch").alias("base"))
     place = F.col("base") + tokens_before(["queue", "stretch"], "ticket", "identity", "copy")
-    return queued.join(stretches, ["queue", "stretch"]).select("serial", "copy", place.alias("place"))
+    return queued.join(stretches, ["queue", "stretch"]).select("serial", "copy", "queue", place.alias("place"))
 
 
 def _cut_batches(
@@ -143,8 +155,7 @@ def _cut_batches(
 
 
 def _cut(schedule: DeficitRoundRobin, stored_type: np.dtype, docs: pa.RecordBatch) -> pa.RecordBatch:
-    queue = pc.index_in(docs["source"], pa.array(schedule.sources, docs["source"].type)).to_numpy()
-    place, doc_tokens = docs["place"].to_numpy(), docs["doc_tokens"].to_numpy()
+    queue, place, doc_tokens = (docs[name].to_numpy() for name in ("queue", "place", "doc_tokens"))
     doc, windows = _windows_spanned(schedule, queue, place, doc_tokens)
     before, after, turn_offset = schedule.turns(queue[doc], windows)
     first = np.maximum(before, place[doc])

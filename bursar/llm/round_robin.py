@@ -13,7 +13,7 @@ all earlier windows left, without waiting for the tasks that fill them.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
@@ -22,26 +22,27 @@ SHARE_BITS = 31
 
 
 class DeficitRoundRobin:
-    """The schedule for queues of the given numbers of tokens, by source.
+    """The schedule for queues with the given numbers of tokens and weights.
 
-    Queues are visited in the order in which they run dry, so the room that an empty one leaves goes
-    to all the others by their weights. Sources without a positive weight wait until the rest are empty.
+    Queues are visited in the `order` in which they run dry, and the methods number them that way. So
+    the room that an empty one leaves goes to all the others by their weights. Queues without a
+    positive weight wait until the rest are empty.
     """
 
-    def __init__(self, tokens: Mapping[str | None, int], weights: Mapping[str | None, float], window: int):
-        weight = {source: max(weights.get(source, 0), 0) for source in tokens}
+    def __init__(self, tokens: Sequence[int], weights: Sequence[float], window: int):
+        weight = [max(given, 0) for given in weights]
 
-        def running_dry(source: str | None) -> tuple:
-            return tokens[source] / weight[source] if weight[source] else math.inf, source is None, source
+        def running_dry(queue: int) -> float:
+            return tokens[queue] / weight[queue] if weight[queue] else math.inf
 
-        self.sources = sorted(tokens, key=running_dry)
-        self.lengths = [tokens[source] for source in self.sources]
+        self.order = sorted((queue for queue, length in enumerate(tokens) if length), key=running_dry)
+        self.lengths = [tokens[queue] for queue in self.order]
         self.window = window
         self.shares = []
         weight_left = tokens_left = 0
-        for source in reversed(self.sources):
-            weight_left, tokens_left = weight_left + weight[source], tokens_left + tokens[source]
-            share = weight[source] / weight_left if weight_left else tokens[source] / tokens_left
+        for queue in reversed(self.order):
+            weight_left, tokens_left = weight_left + weight[queue], tokens_left + tokens[queue]
+            share = weight[queue] / weight_left if weight_left else tokens[queue] / tokens_left
             self.shares.insert(0, round(share * 2**SHARE_BITS))
         self._total = tokens_left
 
