@@ -1,32 +1,31 @@
 """Near-duplicate detection by the weighted Jaccard similarity of word shingles.
 
 1. Every text gets a BagMinHash signature, cut into bands. Exact copies are merged into one *node*.
-2. Nodes that agree on a band share a *bucket*. Each is compared with the bucket's most central node,
-   its *pivot*. For a group of near copies of any size, that finds most links at one comparison a member.
-3. Where a bucket's members are still not all linked, those outside its largest linked group are
-   compared with all others. No bucket is capped, so the classes are those that comparing all pairs
-   of every bucket would give.
-4. The classes are the connected components of the links.
-
-A comparison is always the exact overlap of two whole bags. It happens in a *tile*, one block of a
-bucket against another, so no task holds a large bucket, and a tile returns only enough links to
-connect what it found similar.
+2. Nodes that agree on a band share a *bucket*. Buckets around the same central node form a *pool*.
+3. The members of a pool are compared by the exact overlap of their whole bags, a block at a time.
+4. A crowded pool, such as a huge group of near copies or the pages around one passage, would take
+   too many comparisons. It is split exactly into finer buckets, which go back to step 2.
+5. The classes are the connected components of the links.
+
+No bucket is capped, so two similar texts that agree on any band always end in the same class.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bursar.llm.bag_minhash import band_keys
 from bursar.llm.batches import map_texts, text_or_empty, with_fields
+from bursar.llm.pools import Blocks, gather_pools, seat_pools
 from bursar.llm.rows import one_row_per
-from bursar.llm.shingles import shingle_bags, weighted_jaccard
+from bursar.llm.shingles import shingle_bags
+from bursar.llm.tiles import examine_tiles, finer_buckets
 from bursar.scale.components import connected_components
 from bursar.scale.joins import lookup
 from bursar.sources.scratch import Scratch
@@ -39,15 +38,16 @@ class Similarity:
     """What makes two texts near duplicates, and how they are looked for.
 
     A pair of similarity s shares no bucket with probability (1 - s ** band_slots) ** bands, which by
-    default is 6 in 100,000 at 0.8, and 3 in 10 million at 0.85. The block limits never change a result.
+    default is 6 in 100,000 at 0.8, and 3 in 10 million at 0.85. A pool that is still crowded after
+    `max_splits` is compared in full, so neither that number nor the `blocks` can lose a link.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     bands: int = 32
     band_slots: int = 6
-    block_texts: int = 256
-    block_shingles: int = 2**18
+    max_splits: int = 2
+    blocks: Blocks = Blocks()
 
 
 def near_duplicate_clusters(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -59,54 +59,49 @@ def near_duplicate_clusters(docs: DataFrame, similarity: Similarity = Similarity
     Words are compared as they are written. A text shorter than a shingle matches only the same words,
     so null, empty and blank texts form one cluster. Rows are clustered by their text alone: a repeated
     row or id gives repeated results, and a cluster whose ids are all null has a null name. Other
-    columns are ignored.
+    columns are ignored, and an empty table gives no rows.
     """
     rows, texts = _cluster(docs, similarity)
-    named = texts.select("text_key.digest", "cluster_id", F.col("text_key.doc_id").alias("first_copy_id"))
+    named = texts.select(
+        "text_key.digest", F.col("keeper.doc_id").alias("cluster_id"), F.col("text_key.doc_id").alias("first_copy_id")
+    )
     return lookup(rows, named, ["digest"], "inner").select("doc_id", "cluster_id", "first_copy_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each of the `near_duplicate_clusters`: one that has its smallest id."""
-    kept = _cluster(docs, similarity)[1].where("stays").select("text_key")
-    return _rows_by_text(docs).join(kept, "text_key", "left_semi").select("row.*")
+    kept = _cluster(docs, similarity)[1].where(F.col("keeper") == F.col("text_key"))
+    return _with_rows(kept.select("text_key"), docs).select("row.*")
 
 
 def _digest() -> Column:
     return F.unhex(F.md5(text_or_empty("text"))).alias("digest")
 
 
-def _rows_by_text(docs: DataFrame) -> DataFrame:
-    """Whole rows by `text_key`. It includes the id, so a large group of exact copies is not one join key."""
-    return one_row_per("text_key", F.struct("doc_id", _digest()), docs)
+def _text_key(digest: Column) -> Column:
+    """Sorts by id, null last. It includes the id so that a large group of exact copies is not one join key."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", digest)
+
+
+def _with_rows(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    return wanted.join(one_row_per("text_key", _text_key(_digest()), docs), "text_key")
 
 
 def _cluster(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The `digest` of every row, and each distinct text's `cluster_id` with whether it is the one that `stays`."""
+    """The `digest` of every row, and each distinct text's `text_key` with that of its cluster's `keeper`."""
     scratch = Scratch(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     sketched = with_fields(docs, map_texts("text", partial(_sketch, similarity), _SKETCH))
     rows = scratch.save("rows", sketched.select("doc_id", _digest(), "size", "buckets"))
-    # A node's load is the share of a block that it fills, counted in shingles.
-    load = F.greatest("size", F.lit(similarity.block_shingles // similarity.block_texts))
-    nodes = rows.groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"),
-        F.first(F.least(load, F.lit(similarity.block_shingles))).alias("load"),
-        F.first("buckets").alias("buckets"),
-    )
-    nodes = scratch.save("nodes", nodes.withColumn("node", F.monotonically_increasing_id()))
-    keyed = nodes.select("node", F.struct("doc_id", "digest").alias("text_key"))
+    distinct = rows.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets"))
+    number, key = F.monotonically_increasing_id().alias("node"), _text_key(F.col("digest")).alias("text_key")
+    nodes = scratch.save("nodes", distinct.select(number, key, "size", "buckets"))
 
-    members = _bucket_members(nodes, scratch)
-    wanted = keyed.join(members.select("node").distinct(), "node")
-    texts = _rows_by_text(docs).join(wanted, "text_key").select("node", text_or_empty("row.text").alias("text"))
-    texts = scratch.save("texts", texts)
-    spokes = scratch.save("spokes", _links(_pivot_tiles(members, similarity), texts, similarity))
-    others = scratch.save("others", _links(_remaining_tiles(members, spokes, similarity), texts, similarity))
-    components = connected_components(spokes.unionByName(others))
-    clustered = scratch.save("clustered", _name_clusters(keyed, components))
-    scratch.discard("nodes", "members", "texts", "spokes", "others")
-    return rows.select("doc_id", "digest"), clustered
+    workings = Scratch(docs.sparkSession)
+    keepers = connected_components(_links(nodes, docs, similarity, workings)).toDF("text_key", "keeper")
+    workings.clear()
+    texts = nodes.join(keepers, "text_key", "left").select("text_key", F.coalesce("keeper", "text_key").alias("keeper"))
+    return rows.select("doc_id", "digest"), texts
 
 
 def _sketch(similarity: Similarity, texts: pa.Array) -> dict:
@@ -116,112 +111,17 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> dict:
     return {"size": bags.sizes, "buckets": pa.ListArray.from_arrays(bounds, keys.ravel())}
 
 
-def _bucket_members(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The nodes of every bucket that has several, each with the bucket's `pivot` and the pivot's `reach`.
-
-    A node's reach is the sum of the sizes of its buckets, which is greatest in the middle of a group.
-    """
-    entries = nodes.select("node", "load", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
-    reach = F.sum("count").over(Window.partitionBy("node")).alias("reach")
-    members = scratch.save("members", entries.join(shared, "bucket").select("bucket", "node", "load", reach))
-    pivots = members.groupBy("bucket").agg(
-        F.max_by("node", F.struct("reach", "node")).alias("pivot"), F.max("reach").alias("reach")
-    )
-    return scratch.save("members", lookup(members.drop("reach"), pivots, ["bucket"], "inner"))
-
-
-def _blocks(load: Column, similarity: Similarity) -> Column:
-    return F.ceil(load / similarity.block_shingles).cast("int")
-
-
-def _block_among(blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("node"), blocks).cast("int")
-
-
-def _pivot_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seat each pivot, as block 0, against blocks of the nodes that have it as the pivot of any bucket."""
-    followers = members.where(F.col("node") != F.col("pivot")).select("pivot", "reach", "node", "load").distinct()
-    pools = followers.groupBy("pivot", "reach").agg(_blocks(F.sum("load"), similarity).alias("blocks"))
-    pivots = pools.withColumns({"node": F.col("pivot"), "block": F.lit(0)})
-    pivots = pivots.withColumn("against", F.explode(F.sequence(F.lit(1), "blocks")))
-    seated = followers.join(pools, ["pivot", "reach"]).drop("load")
-    seated = seated.withColumns({"block": _block_among("blocks") + 1, "against": F.lit(0)})
-    return pivots.unionByName(seated).select(
-        F.col("pivot").alias("pool"), "block", "against", "node", F.col("node").alias("group"), "reach"
-    )
-
-
-def _remaining_tiles(members: DataFrame, spokes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Seat the nodes outside each bucket's largest linked group against each other and against that group.
-
-    A node's group is the most central pivot that it linked to. A bucket's own pivot has met all its
-    members already, and of buckets with the same other members one is enough.
-    """
-    groups = spokes.groupBy(F.col("dst").alias("node")).agg(F.max_by("src", F.struct("reach", "src")).alias("group"))
-    rest = members.where(F.col("node") != F.col("pivot")).join(groups, "node", "left")
-    rest = rest.select("bucket", "node", "load", "reach", F.coalesce("group", "node").alias("group"))
-    layout = (
-        rest.groupBy("bucket", "group")
-        .agg(F.sum("load").alias("load"), F.bit_xor(F.xxhash64("node")).alias("membership"))
-        .groupBy("bucket")
-        .agg(
-            F.max_by("group", F.struct("load", "group")).alias("largest"),
-            _blocks(F.max("load"), similarity).alias("inner_blocks"),
-            _blocks(F.sum("load") - F.max("load"), similarity).alias("outer_blocks"),
-            F.bit_xor("membership").alias("membership"),
-        )
-        .where(F.col("outer_blocks") > 0)
-        .groupBy("membership", "largest", "inner_blocks", "outer_blocks")
-        .agg(F.min("bucket").alias("bucket"))
-    )
-    inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
-    inside = F.col("group") == F.col("largest")
-    return rest.join(layout, "bucket").select(
-        F.col("bucket").alias("pool"),
-        F.when(inside, outer + _block_among(inner)).otherwise(_block_among(outer)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)).alias("against"),
-        "node",
-        "group",
-        "reach",
-    )
-
-
-def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links, from seats that put a `node` of some `block` of a `pool` `against` another block or its own."""
-    tiles = seats.join(texts, "node").withColumns(
-        {"left": F.least("block", "against"), "right": F.greatest("block", "against")}
-    )
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, similarity)
-
-    return tiles.groupBy("pool", "left", "right").applyInArrow(verify, "src long, dst long, reach long")
-
-
-def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links from the left block to similar texts of the right one, each joining two groups that were apart."""
-    block, nodes, groups = tile["block"].to_numpy(), tile["node"].to_numpy(), tile["group"].to_numpy().copy()
-    is_left, is_right = block == tile["left"][0].as_py(), block == tile["right"][0].as_py()
-    bags = shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words)
-    similar = weighted_jaccard(bags, is_left, is_right) >= similarity.threshold
-    right = np.flatnonzero(is_right)
-    sources, targets = [], []
-    for left, matches in zip(np.flatnonzero(is_left), similar):
-        partners = right[matches & (groups[right] != groups[left])]
-        if len(partners):
-            joined, firsts = np.unique(groups[partners], return_index=True)
-            sources += [left] * len(joined)
-            targets += partners[firsts].tolist()
-            groups[np.isin(groups, joined)] = groups[left]
-    return pa.table({"src": nodes[sources], "dst": nodes[targets], "reach": tile["reach"].to_numpy()[sources]})
-
-
-def _name_clusters(keyed: DataFrame, components: DataFrame) -> DataFrame:
-    linked = keyed.join(components.withColumnRenamed("id", "node"), "node", "left")
-    linked = linked.select("text_key", F.coalesce("component", "node").alias("component"))
-    nulls_last = F.struct(F.col("text_key.doc_id").isNull(), "text_key")
-    keepers = linked.groupBy("component").agg(F.min_by("text_key", nulls_last).alias("keeper"))
-    return linked.join(keepers, "component").select(
-        "text_key", F.col("keeper.doc_id").alias("cluster_id"), (F.col("keeper") == F.col("text_key")).alias("stays")
-    )
+def _links(nodes: DataFrame, docs: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Links between text keys that connect the nodes found similar, among them all that share a bucket."""
+    pools = gather_pools(nodes.withColumn("group", F.col("node")), scratch)
+    texts = _with_rows(nodes.join(pools, "node", "left_semi").select("node", "text_key"), docs)
+    texts = scratch.save("texts", texts.select("node", "text_key", text_or_empty("row.text").alias("text")))
+    links = []
+    while True:
+        seats = seat_pools(pools, similarity.blocks, may_split=len(links) < similarity.max_splits)
+        findings = examine_tiles(seats.join(texts, "node"), similarity.shingle_words, similarity.threshold)
+        findings, split = scratch.save_measured(f"findings{len(links)}", findings, F.count("buckets"))
+        links.append(findings.select("src", "dst").dropna())
+        if not split:
+            return reduce(DataFrame.unionByName, links)
+        pools = gather_pools(finer_buckets(findings), scratch)

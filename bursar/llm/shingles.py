@@ -24,6 +24,11 @@ class Bags:
     weights: np.ndarray
     sizes: np.ndarray  # each text's shingles, repeats counted; never 0
 
+    def as_sets(self) -> tuple[np.ndarray, np.ndarray]:
+        """The text and a hash of every shingle and each of its repeats. Numbering repeats turns a bag into a set."""
+        repeat = ranges(0, self.weights).view(np.uint64)
+        return np.repeat(self.owner, self.weights), np.repeat(self.shingles, self.weights) + repeat * GOLDEN
+
 
 def shingle_bags(texts: pa.Array, shingle_words: int) -> Bags:
     """The bags of up to 65,536 texts. A text with too few words, or none, has them all as its one shingle."""
@@ -44,11 +49,10 @@ def shingle_bags(texts: pa.Array, shingle_words: int) -> Bags:
 def weighted_jaccard(bags: Bags, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The sum of the smaller weights over the sum of the larger, for every `left` text with every `right` one.
 
-    Both are masks. Numbering a shingle's repeats turns a bag into a set, and the overlaps of sets are
-    a product of 0/1 matrices, which need a column only for what the two sides share.
+    Both are masks. The overlaps of sets are a product of 0/1 matrices, which need a column only for
+    what the two sides share.
     """
-    owner = np.repeat(bags.owner, bags.weights)
-    elements = np.repeat(bags.shingles, bags.weights) + ranges(0, bags.weights).view(np.uint64) * GOLDEN
+    owner, elements = bags.as_sets()
     _, element, uses = np.unique(elements, return_inverse=True, return_counts=True)
     shared = (uses > 1) & (np.bincount(element, left[owner]) > 0) & (np.bincount(element, right[owner]) > 0)
     owner, column = owner[shared[element]], (np.cumsum(shared) - 1)[element[shared[element]]]
@@ -60,4 +64,5 @@ def weighted_jaccard(bags: Bags, left: np.ndarray, right: np.ndarray) -> np.ndar
         holds = np.zeros((len(left), min(columns - start, _COLUMNS_AT_ONCE)), np.float32)
         holds[owner[here], column[here] - start] = 1
         overlap += holds[left] @ holds[right].T
+    overlap[np.flatnonzero(left)[:, None] == np.flatnonzero(right)] = bags.sizes[left & right]
     return overlap / (bags.sizes[left, None] + bags.sizes[right] - overlap)
