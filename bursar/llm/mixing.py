@@ -37,7 +37,7 @@ def plan_mix(
     The sources share `budget` times the corpus's words by the `weight` that `weights` gives each
     `source`. No target exceeds `max_copies` times its source's size; the excess is shared again.
     The result has `doc_id`, `source`, `size` in words, `source_size`, the source's `target`, `copies`,
-    the words `taken`, and the `identity` by which `apply_mix` finds the row. Every source comes within
+    the words `taken`, and the `identity` and `ticket` that `apply_mix` needs. Every source comes within
     half of one document of its target. The same seed gives the same plan however the rows are partitioned.
 
     Null is a source, or an id, like any other. Sources without a positive weight and texts without a
@@ -75,6 +75,7 @@ def plan_mix(
         copies.alias("copies"),
         (copies * F.col("doc.size")).alias("taken"),
         "doc.identity",
+        "doc.ticket",
     )
 
 
@@ -83,9 +84,9 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     Rows with the same id, source and text stand in for each other.
     """
-    taken = plan.where(F.col("copies") > 0).select("identity", "copies")
-    # Repeats of one row are identical here, so no salt could part them; adaptive execution splits their partition.
-    found = taken.join(one_row_per("identity", identity(), docs), "identity")
+    # The ticket tells the repeats of one row apart, so that a salt can spread them.
+    taken = plan.where(F.col("copies") > 0).select("identity", "ticket", "copies")
+    found = lookup(taken, one_row_per(plan.schema["identity"], identity(), docs), ["identity"], "inner")
     return found.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -84,7 +84,7 @@ def _text_key(digest: Column) -> Column:
 
 
 def _with_rows(wanted: DataFrame, docs: DataFrame) -> DataFrame:
-    return wanted.join(one_row_per("text_key", _text_key(_digest()), docs), "text_key")
+    return wanted.join(one_row_per(wanted.schema["text_key"], _text_key(_digest()), docs), "text_key")
 
 
 def _cluster(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from bursar.scale.hot_keys import HotKeys
 from bursar.scale.running import with_running
@@ -24,6 +25,10 @@ def with_copy_numbers(stored: DataFrame) -> DataFrame:
     return numbered.withColumn("copy", F.coalesce("copy", F.lit(0))).drop("_all")
 
 
-def one_row_per(key: str, value: Column, docs: DataFrame) -> DataFrame:
-    """One whole `row` of `docs` for each distinct `value`, which is named `key`. Repeats go before the shuffle."""
-    return docs.select(value.alias(key), F.struct("*").alias("row")).dropDuplicates([key])
+def one_row_per(key: StructField, value: Column, docs: DataFrame) -> DataFrame:
+    """One whole `row` of `docs` for each distinct `value`. Repeats go before the shuffle.
+
+    The value takes the name and the exact type of the `key` that it will be joined to. Any cast in
+    that join, even of nullability alone, would shuffle the rows a second time.
+    """
+    return docs.select(value.cast(key.dataType).alias(key.name), F.struct("*").alias("row")).dropDuplicates([key.name])
