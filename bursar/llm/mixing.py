@@ -5,6 +5,7 @@ part is certain. The fractions are rounded by the pivotal method of Deville and
 documents meet, and one passes probability to the other until either has all or none. That keeps
 each document's chance, and also the source's total of words, which independent coin tosses would not.
 Documents meet in small groups, and each group hands its one undecided document up a reduction tree.
+The one left at a source's root is not left to chance, but rounded the way that ends nearer the target.
 """
 
 from __future__ import annotations
@@ -104,9 +105,10 @@ def _source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_cop
         .fillna({"weight": 0.0})
     )
     cap = F.col("source_size") * max_copies
-    in_order = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source_key")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    onwards = in_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    turn = F.struct(F.col("weight") == 0, F.try_divide(cap, "weight"), "source_key")
+    earlier = Window.orderBy(turn).rowsBetween(Window.unboundedPreceding, -1)
+    # Summed from the other end, because Spark adds up a frame that runs to the last row afresh for every row.
+    onwards = Window.orderBy(turn.desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy()
     left = budget * F.sum("source_size").over(everything) - F.coalesce(F.sum(cap).over(earlier), F.lit(0))
     level = F.coalesce(F.max("level").over(everything), F.lit(0.0))
