@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from bursar.llm.arrays import bounds_of, ranges
 from bursar.llm.shingles import Bags, shingle_bags, weighted_jaccard
 
-_OF_MEMBER = {**dict.fromkeys(("node", "size", "group", "reach"), pa.int64()), "buckets": pa.list_(pa.int64())}
+_NUMBERS = ("node", "size", "group", "reach")
+_MEMBER = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "buckets": pa.list_(pa.int64())})
 
 
 def examine_tiles(seats: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -26,11 +27,10 @@ def examine_tiles(seats: DataFrame, shingle_words: int, threshold: float) -> Dat
     """
 
     def examine(tile: pa.Table) -> pa.Table:
-        bags = shingle_bags(tile["text"].combine_chunks(), shingle_words)
-        return (_split if tile["split"][0].as_py() else _compare)(tile, bags, threshold)
+        return _examine(tile.sort_by("text_key"), shingle_words, threshold)
 
     key = F.col("text_key")
-    schema = seats.select(key.alias("src"), key.alias("dst"), "node", "size", "group", "reach").schema.toDDL()
+    schema = seats.select(key.alias("src"), key.alias("dst"), *_NUMBERS).schema.toDDL()
     tiles = seats.withColumns({"left": F.least("block", "against"), "right": F.greatest("block", "against")})
     return tiles.groupBy("pool", "left", "right").applyInArrow(examine, f"{schema}, buckets array<long>")
 
@@ -44,40 +44,38 @@ def finer_buckets(findings: DataFrame) -> DataFrame:
     )
 
 
-def _compare(tile: pa.Table, bags: Bags, threshold: float) -> pa.Table:
-    """Links from the left block to similar texts of the right one, each joining two groups that were apart."""
-    block, groups = tile["block"].to_numpy(), tile["group"].to_numpy().copy()
-    is_left, is_right = block == tile["left"][0].as_py(), block == tile["right"][0].as_py()
-    right = np.flatnonzero(is_right)
-    sources, targets = [], []
-    for left, matches in zip(np.flatnonzero(is_left), weighted_jaccard(bags, is_left, is_right) >= threshold):
-        partners = right[matches & (groups[right] != groups[left])]
-        if len(partners):
-            joined, firsts = np.unique(groups[partners], return_index=True)
-            sources += [left] * len(joined)
-            targets += partners[firsts].tolist()
-            groups[np.isin(groups, joined)] = groups[left]
-    src, dst = (tile["text_key"].take(np.array(ends, np.int64)) for ends in (sources, targets))
-    return pa.table({"src": src, "dst": dst, **{name: pa.nulls(len(src), kind) for name, kind in _OF_MEMBER.items()}})
-
-
-def _split(tile: pa.Table, bags: Bags, threshold: float) -> pa.Table:
-    """A row for each member with its finer buckets, and with a link from the pivot if the two are similar."""
-    pool, is_witness, groups = tile["pool"][0].as_py(), tile["block"].to_numpy() == 0, tile["group"].to_numpy()
-    is_pivot = is_witness & (tile["node"].to_numpy() == pool)
-    similar = weighted_jaccard(bags, is_pivot, np.ones(len(tile), bool))[0] >= threshold
-    pivot = is_pivot.argmax()
-    in_its_group = groups == groups[pivot]
-    findings = {
-        "src": tile["text_key"].take(pa.array(np.full(len(tile), pivot), mask=~similar | in_its_group)),
-        "dst": tile["text_key"],
-        "node": tile["node"],
-        "size": tile["size"],
-        "group": np.where(similar, groups[pivot], groups),
-        "reach": np.where(similar | in_its_group, tile["reach"].to_numpy(), 0),
-        "buckets": prefix_keys(bags, is_witness, tile["smallest"][0].as_py(), threshold, pool),
-    }
-    return pa.table(findings).filter(~is_witness)
+def _examine(tile: pa.Table, shingle_words: int, threshold: float) -> pa.Table:
+    pool, left, right, split = (tile[name][0].as_py() for name in ("pool", "left", "right", "split"))
+    block, groups = tile["block"].to_numpy(), tile["group"].to_numpy()
+    bags = shingle_bags(tile["text"].combine_chunks(), shingle_words)
+    is_left, is_right = block == left, block == right
+    compared = is_left & (tile["node"].to_numpy() == pool) if split else is_left
+    joined = _join_groups(groups, compared, is_right, weighted_jaccard(bags, compared, is_right) >= threshold)
+
+    members = _MEMBER.empty_table()
+    if split:
+        reach = np.where(joined == joined[compared][0], tile["reach"].to_numpy(), 0)
+        buckets = prefix_keys(bags, is_left, tile["smallest"][0].as_py(), threshold, common_key=pool)
+        members = pa.table([tile["node"], tile["size"], joined, reach, buckets], _MEMBER).filter(is_right)
+    return pa.concat_tables([_stars(tile["text_key"], groups, joined), members], promote_options="default")
+
+
+def _join_groups(groups: np.ndarray, is_left: np.ndarray, is_right: np.ndarray, similar: np.ndarray) -> np.ndarray:
+    """Each text's group once every left text has drawn in the groups of the `similar` right ones."""
+    joined, right = groups.copy(), np.flatnonzero(is_right)
+    for left, matches in zip(np.flatnonzero(is_left), similar):
+        others = joined[right[matches]]
+        if (others != joined[left]).any():
+            joined[np.isin(joined, others)] = joined[left]
+    return joined
+
+
+def _stars(sorted_keys: pa.ChunkedArray, groups: np.ndarray, joined: np.ndarray) -> pa.Table:
+    """Links from the least key of each joined group to one of each of its other parts, as components will end up."""
+    parts = np.sort(np.unique(groups, return_index=True)[1])
+    _, firsts, whole = np.unique(joined[parts], return_index=True, return_inverse=True)
+    centres = parts[firsts[whole]]
+    return pa.table({"src": sorted_keys.take(centres), "dst": sorted_keys.take(parts)}).filter(centres != parts)
 
 
 def prefix_keys(bags: Bags, is_witness: np.ndarray, smallest: int, threshold: float, common_key: int) -> pa.ListArray:
