@@ -124,7 +124,8 @@ def format_chats(
     `turns_per_part` makes each such range of turn numbers an example of its own; otherwise `part` is 0.
 
     A null role or text is empty, and null is a conversation like any other. Turns go by number, null
-    last, and then by role and text; repeated rows all appear. Other columns are ignored.
+    last, and then by role and text; repeated rows all appear, and no text is shortened. An empty table
+    gives no examples. Other columns are ignored.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     unreadable = F.raise_error("The chat template's own markers run into each other")

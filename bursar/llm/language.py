@@ -84,7 +84,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
     A text that is null or has no letter is `und`, with score 0 and no spans, and so is every text if
     the model knows no language. Letters of a script that no language uses lower the score. Ties go to
-    the language with most training text. Columns named like the results are replaced.
+    the language with most training text. A text of any length is read whole, repeated rows are judged
+    alike, and an empty table stays empty. Columns named like the results are replaced.
     """
     return with_fields(docs, _language_of("text", model, switch_penalty))
 

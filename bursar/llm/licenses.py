@@ -70,8 +70,9 @@ def scan_licenses(
     covers most, less what it lacks, is given; a tie goes to the first in `notices`. `score` is 1 if
     there is a mention, and otherwise the greatest share of a notice that any chain covers.
 
-    A null text has no words, no findings and a score of 0. Repeated rows are scanned alike, and columns
-    named like the results are replaced.
+    A null or empty text has no words, no findings and a score of 0, and a long one is read to its end.
+    Repeated rows are scanned alike, an empty table stays empty, and columns named like the results
+    are replaced.
     """
     scanner = _Scanner(names, notices, min_match, max_gap, min_coverage)
     return with_fields(docs, map_texts("text", scanner.scan, _FIELDS))

@@ -42,7 +42,8 @@ def plan_mix(
     half of one document of its target. The same seed gives the same plan however the rows are partitioned.
 
     Null is a source, or an id, like any other. Sources without a positive weight and texts without a
-    word get no copy. Each repeat of a row is rounded by itself. Other columns are ignored.
+    word get no copy, and even the longest text is taken whole or not at all. An exact half rounds down.
+    Each repeat of a row is rounded by itself. An empty table has an empty plan. Other columns are ignored.
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")

@@ -56,10 +56,10 @@ def near_duplicate_clusters(docs: DataFrame, similarity: Similarity = Similarity
     Texts of at least the threshold's similarity are linked, and a cluster is everything that links
     connect. It is named by its smallest id; `first_copy_id` is the smallest id with the very same text.
 
-    Words are compared as they are written. A text shorter than a shingle matches only the same words,
-    so null, empty and blank texts form one cluster. Rows are clustered by their text alone: a repeated
-    row or id gives repeated results, and a cluster whose ids are all null has a null name. Other
-    columns are ignored, and an empty table gives no rows.
+    Texts of any length are compared whole, and words as they are written. A text shorter than a shingle
+    matches only the same words, so null, empty and blank texts form one cluster. Rows are clustered by
+    their text alone: a repeated row or id gives repeated results, and a cluster whose ids are all null
+    has a null name. Other columns are ignored, and an empty table gives no rows.
     """
     rows, texts = _cluster(docs, similarity)
     named = texts.select(

@@ -53,7 +53,8 @@ def pack_documents(
 
     A null text is empty, and null is a source or an id like any other. Every repeat of a row is
     packed, at a place of its own, and `copy` numbers the repeats from 0. Other columns are ignored.
-    An empty table gives no pieces. `tokenizer_file` is read where the job is started.
+    A long text runs on through as many sequences as it needs, and an empty table gives no pieces.
+    `tokenizer_file` is read where the job is started.
     """
     if window < 1 or max_queues < 1:
         raise ValueError("window and max_queues must be at least 1")

@@ -105,8 +105,9 @@ def score_quality(counted: DataFrame, model: QualityModel) -> DataFrame:
     """Add `log_odds`, `score` and `predicted` to rows with the columns of `with_text_counts`.
 
     `score` is the probability of being good, and `predicted` is 1 from a score of 0.5, the tie
-    included. Null and empty texts are scored like any other, by their counts of 0. Repeated rows get
-    equal scores, and columns named like the results are replaced. Nothing is shuffled.
+    included. Null and empty texts are scored like any other, by their counts of 0, and a very long one
+    by the counts of all of it. Repeated rows get equal scores, an empty table stays empty, and columns
+    named like the results are replaced. Nothing is shuffled.
     """
     statistics = transformed_statistics()
     width = len(statistics)

@@ -71,7 +71,8 @@ def judge_quality(docs: DataFrame, log_ratios: np.ndarray, limits: QualityLimits
 
     `base_failed` means too few words or too many repeated ones. `kept` means neither, and a high
     enough `log_ratio`. A null text is empty: it counts all 0, has a ratio of 0 and is too short.
-    Repeated rows are judged alike, and columns named like the results are replaced. Nothing is shuffled.
+    No text is too long. Repeated rows are judged alike, an empty table stays empty, and columns named
+    like the results are replaced. Nothing is shuffled.
     """
     return with_fields(docs, _verdict(log_ratios, limits))
 

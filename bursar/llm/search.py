@@ -44,6 +44,7 @@ def top_inner_products(
     Rows with a null id, or a vector that is not `is_usable`, take no part. A shorter vector counts as
     padded with zeros. Every repeat of a data row is a candidate, but with `exclude_own` none that has
     the query's id. Repeats of a query are asked once, and different queries with one id share a ranking.
+    If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

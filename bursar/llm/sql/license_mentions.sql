@@ -1,5 +1,6 @@
 WITH names (label, phrase) AS (
-    VALUES ('gpl', 'gnu general public license'), ('apache', 'apache license'), ('cc-by', 'cc by'), ('mit', 'mit license')
+    VALUES ('gpl', 'gnu general public license'), ('apache', 'apache license'),
+           ('cc-by', 'cc by'), ('mit', 'mit license')
 ), texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, doc_id,
            regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),

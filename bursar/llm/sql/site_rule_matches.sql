@@ -6,7 +6,8 @@ WITH rules (verdict, host, path) AS (
     FROM pages
 ), parts AS (
     SELECT page_id,
-           translate(regexp_extract(rest, '^[^/?#]*'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           translate(regexp_extract(rest, '^[^/?#]*'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS host,
            regexp_extract(rest, '^[^/?#]*([^?#]*)', 1) AS path
     FROM addresses
 )

@@ -61,8 +61,8 @@ def filter_urls(pages: DataFrame, rules: Iterable[SiteRule], threshold: float =
     The verdict is the rule's where one fits. Elsewhere it is `block` if a model fitted on all the
     ruled URLs gives a probability above `threshold`, and `allow` otherwise, the tie included. Unless
     the rules both allow and block some row there is no model: the probability is null and unruled URLs
-    are allowed. A null URL is judged as an empty one, a repeated row teaches the model each time,
-    and columns named like the results are replaced.
+    are allowed. A null URL is judged as an empty one and a long one whole. A repeated row teaches the
+    model each time, an empty table stays empty, and columns named like the results are replaced.
     """
     ruled = apply_site_rules(pages, rules)
     model = fit_url_model(ruled.select("url", (F.col("verdict") == BLOCK).alias("rejected")))

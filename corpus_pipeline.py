@@ -3,6 +3,9 @@
 Every stage takes the session, the documents that the stage before kept, and the data folder. All
 but the last return documents with their columns unchanged. Each result is written as Parquet to the
 cluster's shared folder and read again, so a lost executor never costs more than part of one stage.
+
+In every stage, texts of any length are read whole, an empty table gives an empty one, and further
+columns of any name are carried along until packing leaves them behind.
 """
 
 from __future__ import annotations
@@ -21,27 +24,45 @@ from bursar.sources.scratch import Scratch, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not mainly, and clearly, in one of the corpus's labelled languages."""
+    """Drop the documents that are not mainly, and clearly, in one of the corpus's labelled languages.
+
+    Texts that are null or have no letter go, and a score of exactly one half stays. A null `lang` only
+    keeps a row out of training, but with no `lang` at all nothing stays. Repeated rows fare alike.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive, or unlike those that are labelled as good."""
+    """Drop the documents that are too short, too repetitive, or unlike those that are labelled as good.
+
+    Null and empty texts are too short, and one that is exactly on a limit stays. With no good label
+    among the documents, only length and repetition count. Repeated rows fare alike.
+    """
     return keep_good(docs, fit_log_ratios(docs, recipe.trusted_ids(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A similarity of exactly 0.8 counts. Repeated rows are copies, and so are all texts without a word.
+    A null id stays only if its group has no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until every source has its weight. A repeat keeps its id."""
+    """Drop and repeat documents until every source has its weight. A repeat keeps its id.
+
+    Null is a source and an id like any other, texts without a word go, and each repeated row is rounded by itself.
+    """
     return apply_mix(docs, plan_mix(docs, recipe.source_weights(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces, with their token ids, of sequences that each hold the whole mixture."""
+    """Cut the documents into pieces, with their token ids, of sequences that each hold the whole mixture.
+
+    A null or empty text is just the end token. Repeated rows are all packed, and `copy` tells them apart.
+    """
     return recipe.pack(docs)
 
 

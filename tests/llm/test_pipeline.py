@@ -11,7 +11,8 @@ import pytest
 import corpus_pipeline
 from bursar.llm import jobs
 from bursar.llm.__main__ import main
-from tests.llm.support import SCHEMAS, prose, write_corpus
+from bursar.sources.scratch import materialize
+from tests.llm.support import ODD_TEXTS, SCHEMAS, frame, prose, with_clashes, write_corpus
 from tests.support import rows_of, sample_dir
 
 JOBS = [
@@ -63,6 +64,19 @@ def test_each_stage_drops_its_own_faults_and_hands_the_rest_on(spark, planted_di
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == inputs["packing"]
 
 
+def test_nulls_repeats_long_texts_and_clashing_columns_go_through_every_stage(spark, planted_dir, tokenizer_file, dice):
+    nameless, long = (None, prose(dice, 60), None, None), (50, prose(dice, 20_000), None, "north")
+    rows = [*enumerate(ODD_TEXTS), nameless, nameless, long, long]
+    docs = with_clashes(frame(spark, "documents", rows), "score kept size node row copies identity ids weight")
+    columns = docs.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, planted_dir))
+        assert docs.columns == columns
+    assert [row[:4] for row in rows_of(docs)] == [long, nameless]
+    pieces = corpus_pipeline.pack_sequences(spark, docs, planted_dir)
+    assert rows_of(pieces.where("start = 0"), "doc_id") == [(50,), (None,)]
+
+
 @pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, tokenizer_file, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
