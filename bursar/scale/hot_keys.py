@@ -77,7 +77,7 @@ def _estimate(rows: DataFrame, keys: Sequence[str], limit: int) -> list[_Estimat
     settings = rows.sparkSession.conf
     fraction = float(settings.get(*SAMPLE_FRACTION))
     # Equal values of different types hash differently, so other tables' columns are brought to these types.
-    typed = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    typed = [F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in keys]
     hashes = [F.xxhash64(typed[0])]
     for column in typed[1:]:
         hashes.append(F.xxhash64(hashes[-1], column))
