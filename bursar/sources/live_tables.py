@@ -12,9 +12,9 @@ from bursar.sources.schemas import TABLES
 from bursar.sources.warehouse import Run, Warehouse, conform
 
 
-def by_id(column: str) -> str:
-    """Blocks of 2 ** 24 consecutive ids, which is at most about one task's worth of rows."""
-    return f"shiftright(CAST({column} AS bigint), 24)"
+def by_id(column: str, bits: int = 16) -> str:
+    """Blocks of 2 ** `bits` consecutive ids. Wider blocks suit ids that arrive in long runs."""
+    return f"shiftright(CAST({column} AS bigint), {bits})"
 
 
 def by_day(column: str, days: int = 1) -> str:
@@ -86,7 +86,9 @@ def _values(rows: DataFrame, partition_by: str) -> list[int]:
     return [value for (value,) in rows.selectExpr(partition_by).distinct().collect()]
 
 
-LEDGER = LiveTable("bank_transactions", TABLES["bank_transactions"].schema, by_id("transaction_id"), ["transaction_id"])
+LEDGER = LiveTable(
+    "bank_transactions", TABLES["bank_transactions"].schema, by_id("transaction_id", bits=24), ["transaction_id"]
+)
 CLAIMS = LiveTable("claims", TABLES["claims"].schema, by_id("claim_id"), ["claim_id"])
 PAYMENTS = LiveTable("payments", TABLES["payments"].schema, by_id("claim_id"))
 FRAUD_CASES = LiveTable("fraud_cases", TABLES["fraud_cases"].schema, by_id("claim_id"))

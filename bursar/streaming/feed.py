@@ -24,19 +24,18 @@ from bursar.sources.scratch import materialize, scratch_scope
 from bursar.sources.warehouse import Run, Warehouse
 from bursar.streaming.runner import run_stream
 
+_BY_MESSAGE = by_id("message_id", bits=20)
+
 # For each ledger row that came from the stream, the message that gave it its values.
 ORIGINS = LiveTable("ledger_ingest_origins", "transaction_id bigint, origin bigint", LEDGER.block, LEDGER.key)
 QUARANTINE = LiveTable(
-    "ledger_ingest_quarantine",
-    f"{TABLES['transaction_feed'].schema}, fault string",
-    by_id("message_id"),
-    ["message_id"],
+    "ledger_ingest_quarantine", f"{TABLES['transaction_feed'].schema}, fault string", _BY_MESSAGE, ["message_id"]
 )
 ALERTS = LiveTable(
     "amount_alerts",
     "message_id bigint, transaction_id bigint, customer_id bigint, transaction_type string, amount decimal(12,2),"
     " median_amount double",
-    by_id("message_id"),
+    _BY_MESSAGE,
     ["message_id"],
 )
 
@@ -44,7 +43,7 @@ ALERTS = LiveTable(
 _RUN_DAY = f"CASE WHEN {by_day('last_sent')} <= {by_day('first_sent')} + 1 THEN {by_day('first_sent')} END"
 _RUN = "customer_id bigint, first_sent timestamp_ntz, last_sent timestamp_ntz"
 _RUN_KEY = ["customer_id", "first_sent"]
-COUNTED_MESSAGES = LiveTable("burst_messages", "message_id bigint", by_id("message_id"))
+COUNTED_MESSAGES = LiveTable("burst_messages", "message_id bigint", _BY_MESSAGE)
 RUNS = LiveTable("burst_runs", f"{_RUN}, location string, messages bigint", _RUN_DAY, _RUN_KEY)
 BURSTS = LiveTable("activity_bursts", f"{_RUN}, message_count bigint, location_count bigint", _RUN_DAY, _RUN_KEY)
 

@@ -137,7 +137,7 @@ def test_bursts_grow_and_join_across_midnights(spark, inbox, warehouse):
     assert deliver(300) == [(261,)]
 
 
-FAR_APART = [place * 2**24 for place in range(8)]
+FAR_APART = [place * (2**20 + 2**16) for place in range(8)]
 HISTORIES = {
     feed.stream_activity_bursts: [(key, datetime(2024, 7, day, 12), key, 1) for day, key in enumerate(FAR_APART, 1)],
     ledger.stream_high_risk_watchlist: [
