@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.functions.money import signed_amount, total
-from bursar.functions.nulls import count_or_zero
-from bursar.operators.flows import CUSTOMER_DAY, dated, large_flow_days, with_customer
+from bursar.functions.nulls import count_or_zero, holds
+from bursar.operators.flows import CUSTOMER_DAY, large_flow_days, with_customer
 from bursar.operators.signals import FRAUD_COUNTS, fraud_signal_counts
 from bursar.scale.hot_keys import HotKeys
 from bursar.scale.joins import lookup, rows_matching, with_membership
@@ -52,11 +52,12 @@ def split_ledger(tx: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 
     Those dated before `cutoff` go, except on a customer's last active day, which the fraud report shows.
     """
-    last_dates = dated(tx).groupBy("customer_id").agg(F.max("transaction_date").alias("last_date"))
-    dormant = materialize(last_dates.where(F.col("last_date") < cutoff))
-    marked = lookup(tx, dormant, ["customer_id"])
-    aged = F.col("customer_id").isNotNull() & (F.col("transaction_date") < F.coalesce("last_date", F.lit(cutoff)))
-    return marked.where(aged).select(tx.columns), marked.where(~aged.eqNullSafe(True)).select(tx.columns)
+    is_old = holds(F.col("customer_id").isNotNull() & (F.col("transaction_date") < cutoff))
+    last_days = tx.groupBy("customer_id").agg(F.max("transaction_date").alias("transaction_date"))
+    old, dormant = tx.where(is_old), materialize(last_days.where(is_old))
+    hot = HotKeys(old, *CUSTOMER_DAY)
+    aged, kept = (lookup(old, dormant, CUSTOMER_DAY, how, hot).select(tx.columns) for how in ("left_anti", "left_semi"))
+    return aged, tx.where(~is_old).unionByName(kept)
 
 
 def carry_forward(carried: DataFrame, archive: DataFrame, moved: DataFrame, live: DataFrame) -> DataFrame:
