@@ -58,7 +58,8 @@ def withdrawal_volume_forecast(tx: DataFrame, first_day: date, last_day: date) -
 def _bank_forecast(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The `expected` withdrawals of all locations together. It works on one row per calendar day."""
     day = F.col("forecast_date")
-    calendar = history.agg(F.min(day).alias("opened")).select(each_day(F.col("opened"), last_day).alias("forecast_date"))
+    first_seen = history.agg(F.min(day).alias("opened"))
+    calendar = first_seen.select(each_day(F.col("opened"), last_day).alias("forecast_date"))
     days = (
         calendar.join(history.groupBy(day).agg(F.sum("actual_count").alias("seen")), "forecast_date", "left")
         .withColumn("seen", F.when(day < first_day, F.coalesce("seen", F.lit(0))))

@@ -18,6 +18,10 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             "spark.buffer.pageSize": "1m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # The tests write thousands of tiny tables, so checksum files and plan texts are much of their cost.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.sql.ui.explainMode": "simple",
             # A zone with summer time shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
         },

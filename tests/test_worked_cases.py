@@ -19,7 +19,7 @@ def outcomes(request, spark, tmp_path_factory) -> dict[str, Future]:
 
     def check(name: str, data_dir: str, case: Case) -> None:
         result = JOBS[name](spark, data_dir)
-        assert result.dtypes == [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(case.schema)]
+        assert result.schema.simpleString() == StructType.fromDDL(case.schema).simpleString()
         kinds = [kind for _, kind in result.dtypes]
         assert_rows(result.where(case.where), [tuple(map(typed, row, kinds)) for row in case.rows])
 
