@@ -29,10 +29,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")
     )
     pairs, size = scratch.save_measured("pairs", ordered.distinct(), F.count("*"))
-    moves = size
-    while moves:
-        pairs = scratch.save("pairs", _large_star(pairs, size))
-        pairs, moves = scratch.save_measured("pairs", _small_star(pairs, size), F.count_if("moved"))
+    while True:
+        unsettled, count = scratch.save_measured("unsettled", _unsettled(pairs), F.count("*"))
+        if not count:
+            break
+        # The first step keeps every `high`, so the second step's hot keys show in the written pairs too.
+        hot_low, hot_high = (HotKeys(pairs, end, at_most=size) for end in ("low", "high"))
+        pairs = scratch.save("pairs", _small_star(_large_star(pairs, unsettled, hot_low), hot_high))
     centres = pairs.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct()
     return pairs.select(F.col("high").alias("id"), F.col("low").alias("component")).unionByName(centres)
 
@@ -70,31 +73,27 @@ def with_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> Data
     return joined
 
 
-def _least_neighbours(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("high").agg(F.min("low").alias("least"))
+def _unsettled(pairs: DataFrame) -> DataFrame:
+    """Each `id` that is neither a star's centre nor one of its tips, with its `least` neighbour.
+
+    These soon become few, so later passes can look them up without shuffling the pairs.
+    """
+    ends = pairs.select(F.explode(F.array("high", "low")).alias("id"), "low")
+    neighbours = ends.groupBy("id").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
+    return neighbours.where((F.col("least") < F.col("id")) & (F.col("degree") > 1)).drop("degree")
 
 
-def _large_star(pairs: DataFrame, size: int) -> DataFrame:
+def _large_star(pairs: DataFrame, unsettled: DataFrame, hot: HotKeys) -> DataFrame:
     """Point each id's larger neighbours at its least neighbour."""
-    onward = _least_neighbours(pairs).withColumnRenamed("high", "low")
-    return lookup(pairs.select("high", "low"), onward, ["low"], hot=HotKeys(pairs, "low", at_most=size)).select(
-        "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
-    )
+    onward = lookup(pairs, unsettled.withColumnRenamed("id", "low"), ["low"], hot=hot)
+    return onward.select("high", F.coalesce("least", "low").alias("low"))
 
 
-def _small_star(pairs: DataFrame, size: int) -> DataFrame:
+def _small_star(pairs: DataFrame, hot: HotKeys) -> DataFrame:
     """Point each id and its smaller neighbours at its least neighbour."""
-    stays = F.col("low") == F.col("least")
-    return (
-        lookup(pairs, _least_neighbours(pairs), ["high"], "inner", HotKeys(pairs, "high", at_most=size))
-        .select(
-            F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
-            F.col("least").alias("low"),
-            (F.col("moved") | ~stays).alias("moved"),
-        )
-        .groupBy("high", "low")
-        .agg(F.bool_or("moved").alias("moved"))
-    )
+    least = pairs.groupBy("high").agg(F.min("low").alias("least"))
+    tip = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    return lookup(pairs, least, ["high"], "inner", hot).select(tip, "least").toDF("high", "low").distinct()
 
 
 def _without_open_chains(edges: DataFrame) -> DataFrame:
