@@ -11,7 +11,7 @@ from bursar.sources.scratch import Scratch, scratch_scope
 from bursar.sources.warehouse import Run, Warehouse
 
 # State that is never evicted has to live on disk, and be checkpointed by its changes.
-_STATE_SETTINGS = {
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -55,9 +55,9 @@ def run_stream(
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Supply the state settings that the session leaves open, for as long as it takes a query to copy them."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, STATE_SETTINGS[key])
     try:
         yield
     finally:

@@ -10,6 +10,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from bursar.catalog import JOBS, Job, plain_sql
+from bursar.streaming.runner import STATE_SETTINGS
 from tests.support import AS_IF_HUGE, assert_matches_sql, sample_dir, settings
 
 STATED = [job for job in JOBS.values() if plain_sql(job)]
@@ -24,12 +25,11 @@ def comparisons(request, spark, messy_dir, empty_dir) -> dict[Job, Future]:
     def compare(job: Job) -> None:
         assert_matches_sql(job(spark, data_dir), data_dir, plain_sql(job))
 
-    with (
-        settings(spark, AS_IF_HUGE if request.param == "messy" else {}),
-        ThreadPoolExecutor(max_workers=4) as batches,
-        ThreadPoolExecutor(max_workers=1) as streams,
-    ):
-        return {job: (streams if "stream" in job.__name__ else batches).submit(compare, job) for job in selected}
+    # Streams set and unset their state settings unless the session has them, which only one may do at a time.
+    chosen = STATE_SETTINGS | (AS_IF_HUGE if request.param == "messy" else {})
+    with settings(spark, chosen), ThreadPoolExecutor(max_workers=8) as pool:
+        # The slow jobs, streams and graph walks, come last in the catalog.
+        return {job: pool.submit(compare, job) for job in reversed(STATED) if job in selected}
 
 
 @pytest.mark.parametrize("job", STATED)

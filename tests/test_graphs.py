@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import threading
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -15,6 +17,7 @@ from bursar.catalog import plain_sql
 from bursar.operators.networks import transfer_communities
 from bursar.plans import networks
 from bursar.scale import propagation
+from bursar.sources.parallel import side_by_side
 from bursar.sources.scratch import Scratch
 from tests.support import assert_matches_sql, rows_of, run_sql, sample_dir, table, write_tables
 
@@ -43,38 +46,41 @@ def graph_folder(folder, edges, reported, flagged) -> str:
     )
 
 
+def long_cycle() -> list[tuple]:
+    ids = random.Random(1).sample(range(10_000), 400)
+    return [(src, dst, step // 2) for step, (src, dst) in enumerate(pairwise([*ids, ids[0]]))]
+
+
+def two_way_chain_with_repeat_transfers() -> list[tuple]:
+    links = list(enumerate(pairwise(random.Random(1).sample(range(10_000), 401))))
+    onward = [(src, dst, step + later) for later in (0, 1, -3) for step, (src, dst) in links]
+    return onward + [(dst, src, step) for step, (src, dst) in links]
+
+
 @pytest.fixture
-def saves(monkeypatch):
-    """How often each scratch table was written, which counts the passes of a loop."""
-    counts, save = Counter(), Scratch.save
+def walk(spark, monkeypatch):
+    """Holds jobs against their SQL side by side, and tells how often each wrote a scratch table or made a pass."""
+    of_thread, save = threading.local(), Scratch.save
 
     def counted(self, name, rows):
-        counts[name] += 1
-        counts["passes"] += name.startswith("labels")
+        of_thread.saves.update([name, "passes"] if name.startswith("labels") else [name])
         return save(self, name, rows)
 
-    monkeypatch.setattr(Scratch, "save", counted)
-    return counts
-
+    def check(folder: str, job) -> Counter:
+        of_thread.saves = Counter()
+        assert_matches_sql(job(spark, folder), folder, plain_sql(job))
+        return of_thread.saves
 
-@pytest.mark.parametrize("job", WALKS)
-def test_long_cycle_takes_far_fewer_passes_than_it_has_links(spark, tmp_path, saves, job):
-    ids = random.Random(1).sample(range(10_000), 400)
-    edges = [(src, dst, step // 2) for step, (src, dst) in enumerate(pairwise([*ids, ids[0]]))]
-    folder = graph_folder(tmp_path, edges, reported=ids[:1], flagged=[0])
-    assert_matches_sql(job(spark, folder), folder, plain_sql(job))
-    assert max(saves.values()) < 40
+    monkeypatch.setattr(Scratch, "save", counted)
+    return lambda folder, jobs: side_by_side(spark, *[partial(check, folder, job) for job in jobs])
 
 
-@pytest.mark.parametrize("job", WALKS[1:])
-def test_long_two_way_chain_with_repeat_transfers_takes_few_passes(spark, tmp_path, saves, job):
-    links = list(enumerate(pairwise(random.Random(1).sample(range(10_000), 401))))
-    edges = [(src, dst, step + later) for later in (0, 1, -3) for step, (src, dst) in links]
-    edges += [(dst, src, step) for step, (src, dst) in links]
+@pytest.mark.parametrize("shape", [long_cycle, two_way_chain_with_repeat_transfers])
+def test_four_hundred_links_take_far_fewer_passes(tmp_path, walk, shape):
+    edges = shape()
     folder = graph_folder(tmp_path, edges, reported=[edges[0][0]], flagged=[0])
-    result = job(spark, folder)
-    assert_matches_sql(result, folder, plain_sql(job))
-    assert result.count() >= 400 and saves["passes"] < 40
+    for job, saves in zip(WALKS, walk(folder, WALKS)):
+        assert len(run_sql(folder, plain_sql(job))[1]) >= 400 and max(saves.values()) < 40, job.__name__
 
 
 def test_a_late_pass_writes_only_the_labels_that_it_changes(spark, monkeypatch, as_if_huge):
@@ -92,16 +98,13 @@ def test_a_late_pass_writes_only_the_labels_that_it_changes(spark, monkeypatch,
     assert list(written.values()) == [1, 100, 1, 0] and labels.count() == 102
 
 
-def test_long_open_chain_into_a_cycle_is_dropped_at_once(spark, tmp_path, saves):
+def test_long_open_chain_into_a_cycle_is_dropped_at_once(tmp_path, walk):
     ids = random.Random(1).sample(range(10_000), 100)
     folder = graph_folder(tmp_path, pairwise([*ids, ids[-3]]), reported=[], flagged=[])
-    job = networks.circular_transfer_groups
-    assert_matches_sql(job(spark, folder), folder, plain_sql(job))
-    assert "ranks2" not in saves
+    assert "ranks2" not in walk(folder, [networks.circular_transfer_groups])[0]
 
 
-@pytest.mark.parametrize("job", WALKS[1:])
-def test_halving_chains_in_every_pass_changes_no_result(spark, tmp_path, monkeypatch, job):
+def test_halving_chains_in_every_pass_changes_no_result(tmp_path, monkeypatch, walk):
     monkeypatch.setattr(propagation, "_PLAIN_PASSES", 1)
     monkeypatch.setattr(propagation, "_PASSES_PER_HALVING", 1)
     dice = random.Random(2)
@@ -111,7 +114,7 @@ def test_halving_chains_in_every_pass_changes_no_result(spark, tmp_path, monkeyp
     for src in dice.choices(range(150), k=45):
         edges.append((src, src + dice.randrange(-12, 12), src + dice.randrange(-5, 5)))
     folder = graph_folder(tmp_path, edges, reported=[0, 3, 64, 95], flagged=dice.sample(range(len(edges)), 15))
-    assert_matches_sql(job(spark, folder), folder, plain_sql(job))
+    walk(folder, WALKS)
 
 
 def test_influence_is_within_a_thousandth_of_the_exact_solution(spark):
