@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from bursar.llm.arrays import binary_array, bounds_of, flatten, owners, ranges
 from bursar.llm.batches import chunks, text_or_empty
-from bursar.llm.round_robin import DeficitRoundRobin
+from bursar.llm.round_robin import DeficitRoundRobin, Routes
 from bursar.llm.rows import identity, with_copy_numbers
 from bursar.llm.tokens import Encoder
 from bursar.sources.scratch import Scratch
@@ -28,6 +28,7 @@ from bursar.sources.scratch import Scratch
 _ID_TYPE = np.dtype("<u4")
 _OF_DOCUMENT = ("doc_id", "source", "copy", "doc_tokens")
 _OF_PIECE = ("start", "length", "sequence_id", "offset")
+_HALVES = "array<struct<own: long, both: long, second: long>>"
 
 
 def pack_documents(
@@ -48,8 +49,9 @@ def pack_documents(
     `weights`, to within a few tokens, for as long as the source lasts. By default a source weighs what
     it holds, so all last to the end. The same seed gives the same pieces however the rows are partitioned.
 
-    A window has room for only so many sources. Beyond `max_queues`, the smallest stand in one queue,
-    in random order and with their weights added up.
+    Every source has its own queue and deficit, so one that is due less than a token a window gives one
+    every few windows. `max_queues` only bounds what is collected: beyond that many sources without a
+    given weight, the smallest are dealt in further levels of rounds, whose shares are joined to the rows.
 
     A null text is empty, and null is a source or an id like any other. Every repeat of a row is
     packed, at a place of its own, and `copy` numbers the repeats from 0. Other columns are ignored.
@@ -66,12 +68,15 @@ def pack_documents(
         {"doc_tokens": F.expr(f"length(ids) div {stored_type.itemsize}"), "serial": F.monotonically_increasing_id()}
     )
     sizes = F.array(F.count("*"), F.sum("doc_tokens"))
-    stored, (rows, all_tokens) = Scratch(docs.sparkSession).save_measured("ids", tokenized, sizes)
+    scratch = Scratch(docs.sparkSession)
+    stored, (rows, all_tokens) = scratch.save_measured("ids", tokenized, sizes)
 
-    schedule, turn = _schedule(stored, all_tokens or 0, weights, max_queues, window)
-    places = _queue_places(stored.drop("ids").withColumn("queue", turn), rows, seed)
+    # As a struct, a null source joins too.
+    lengths = stored.drop("ids").withColumn("queue", F.struct("identity.source"))
+    schedule, routes = _schedule(lengths, all_tokens or 0, weights, max_queues, window, scratch)
+    places = _queue_places(lengths, routes, rows, seed)
     placed = stored.join(places.hint("shuffle_hash"), "serial").select(
-        "identity.doc_id", "identity.source", "copy", "doc_tokens", "queue", "place", "ids"
+        "identity.doc_id", "identity.source", "copy", "doc_tokens", "turn", "halves", "place", "ids"
     )
     fields = [placed.schema[name] for name in _OF_DOCUMENT] + [StructField(name, LongType()) for name in _OF_PIECE]
     return placed.mapInArrow(partial(_cut_batches, schedule, stored_type), StructType(fields).add("ids", BinaryType()))
@@ -109,42 +114,95 @@ def _token_ids(spark: SparkSession, definition: str, end_id: int, stored_type: n
 
 
 def _schedule(
-    lengths: DataFrame, all_tokens: int, weights: Mapping[str | None, float] | None, max_queues: int, window: int
-) -> tuple[DeficitRoundRobin, Column]:
-    """The round-robin over the largest sources and one queue for the rest, and each row's turn in its rounds."""
-    by_source = lengths.groupBy("identity.source").agg(F.sum("doc_tokens").alias("tokens"))
-    largest = dict(by_source.orderBy(F.desc("tokens"), "source").limit(max_queues - 1).collect())
-    tokens = shares = [*largest.values(), all_tokens - sum(largest.values())]
-    if weights is not None:
-        of_rest = sum(max(weight, 0) for source, weight in weights.items() if source not in largest)
-        shares = [*(weights.get(source, 0) for source in largest), of_rest]
+    lengths: DataFrame,
+    all_tokens: int,
+    weights: Mapping[str | None, float] | None,
+    max_queues: int,
+    window: int,
+    scratch: Scratch,
+) -> tuple[DeficitRoundRobin, DataFrame]:
+    """The top level of the round-robin, and each `queue`'s `turn` in it with the `halves` that lead on from there.
+
+    A source with a given weight runs dry at a time of its own, so it always has a turn to itself. The
+    others all run dry together, and the smallest of them take one turn between them.
+    """
+    spark = lengths.sparkSession
+    positive = [{"named": source, "weight": float(weight)} for source, weight in (weights or {}).items() if weight > 0]
+    totals = lengths.groupBy("queue").agg(F.sum("doc_tokens").alias("tokens"))
+    if positive:
+        given = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(positive)))
+        totals = totals.join(given, F.col("queue.source").eqNullSafe(F.col("named")), "left").drop("named")
+    else:
+        totals = totals.withColumn("weight", F.lit(None).cast("double"))
+    numbered = totals.withColumn("number", F.monotonically_increasing_id())
+    sources, count = scratch.save_measured("sources", numbered, F.count("*"))
+
+    by_size = (F.desc("tokens"), "queue")
+    largest = sources.where("weight IS NULL").orderBy(*by_size).limit(max_queues - 1)
+    top = sources.where("weight IS NOT NULL").union(largest).orderBy(*by_size).collect()
+    tokens = [source.tokens for source in top]
+    tokens.append(all_tokens - sum(tokens))
+    shares = tokens if weights is None else [*(source.weight or 0 for source in top), 0]
     schedule = DeficitRoundRobin(tokens, shares, window)
+
     turn_of = {queue: turn for turn, queue in enumerate(schedule.order)}
-    own = [F.when(F.col("identity.source").eqNullSafe(source), turn_of[queue]) for queue, source in enumerate(largest)]
-    return schedule, F.coalesce(*own, F.lit(turn_of.get(len(largest), 0)))
+    turns = pa.table(
+        [[source.number for source in top], [turn_of[queue] for queue in range(len(top))]],
+        pa.schema({"number": pa.int64(), "turn": pa.int32()}),
+    )
+    sources = sources.join(F.broadcast(spark.createDataFrame(turns)), "number", "left")
+    routes = sources.where("turn IS NOT NULL").select("queue", "turn", F.array().cast(_HALVES).alias("halves"))
+    if count > len(top):
+        rest = scratch.save("halves", _halves(sources.where("turn IS NULL"), count - len(top), scratch))
+        routes = routes.unionByName(rest.withColumn("turn", F.lit(turn_of[len(top)])))
+    return schedule, routes
+
+
+def _halves(sources: DataFrame, count: int, scratch: Scratch) -> DataFrame:
+    """Halve `count` sources until each stands alone, and list the `halves` that each `queue` is in, widest first."""
+    entries = sources.select("queue", "tokens", F.lit(1).alias("one"), F.xxhash64("queue").alias("ticket"))
+    entries, stretches, rank = _in_stretches(entries, count, "one", [], ["queue"])
+    ranked = scratch.save("ranks", entries.join(stretches, "stretch").select("queue", "tokens", rank.alias("rank")))
+
+    bits = F.sequence(F.lit(0), F.lit(max((count - 1).bit_length() - 1, 0)))
+    members = ranked.withColumn("bit", F.explode(bits)).withColumns(
+        {"pair": F.expr("shiftright(rank, bit + 1)"), "second": F.expr("shiftright(rank, bit) & 1")}
+    )
+    pairs = members.groupBy("bit", "pair").agg(
+        F.sum("tokens").alias("both"), F.sum(F.col("tokens") * F.col("second")).alias("in_second")
+    )
+    own = F.when(F.col("second") == 1, F.col("in_second")).otherwise(F.col("both") - F.col("in_second"))
+    level = F.struct("bit", F.struct(own.alias("own"), "both", "second").alias("half"))
+    widest_first = F.sort_array(F.collect_list(level), asc=False)["half"]
+    return members.join(pairs, ["bit", "pair"]).groupBy("queue").agg(widest_first.alias("halves"))
 
 
-def _queue_places(lengths: DataFrame, rows: int, seed: int) -> DataFrame:
-    """Each `serial`'s `copy` number, its `queue` and its `place`: the tokens before it in that queue.
+def _queue_places(lengths: DataFrame, routes: DataFrame, rows: int, seed: int) -> DataFrame:
+    """Each `serial`'s `copy` number, its queue's route and its `place`: the tokens before it in that queue."""
+    queued = with_copy_numbers(lengths).withColumn("ticket", F.xxhash64(F.lit(seed), "identity", "copy"))
+    queued, stretches, place = _in_stretches(queued, rows, "doc_tokens", ["queue"], ["identity", "copy"])
+    routed = queued.join(stretches.join(routes, "queue"), ["queue", "stretch"])
+    return routed.select("serial", "copy", "turn", "halves", place.alias("place"))
 
-    A queue is ordered by hash and summed in stretches of equal leading bits. There are about as many
-    stretches as rows in each, so no window holds much more than the square root of all `rows`.
+
+def _in_stretches(
+    entries: DataFrame, rows: int, size: str, within: list[str], ties: list[str]
+) -> tuple[DataFrame, DataFrame, Column]:
+    """The entries with their `stretch`, the stretches, and for a join of the two the sum of `size` before each entry.
+
+    Entries are ordered by the hash `ticket` and summed in stretches of equal leading bits. There are about
+    as many stretches as rows in each, so no window holds much more than the square root of all `rows`.
     """
     bits = max(rows.bit_length() // 2, 1)
-    queued = (
-        with_copy_numbers(lengths)
-        .withColumn("ticket", F.xxhash64(F.lit(seed), "identity", "copy"))
-        .withColumn("stretch", F.shiftright("ticket", 64 - bits))
-    )
+    entries = entries.withColumn("stretch", F.shiftright("ticket", 64 - bits))
 
-    def tokens_before(within: list[str], *order: str) -> Column:
-        earlier = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum("doc_tokens").over(earlier), F.lit(0))
+    def size_before(group: list[str], *order: str) -> Column:
+        earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(size).over(earlier), F.lit(0))
 
-    stretches = queued.groupBy("queue", "stretch").agg(F.sum("doc_tokens").alias("doc_tokens"))
-    stretches = stretches.select("queue", "stretch", tokens_before(["queue"], "stretch").alias("base"))
-    place = F.col("base") + tokens_before(["queue", "stretch"], "ticket", "identity", "copy")
-    return queued.join(stretches, ["queue", "stretch"]).select("serial", "copy", "queue", place.alias("place"))
+    stretches = entries.groupBy(*within, "stretch").agg(F.sum(size).alias(size))
+    stretches = stretches.select(*within, "stretch", size_before(within, "stretch").alias("base"))
+    return entries, stretches, F.col("base") + size_before([*within, "stretch"], "ticket", *ties)
 
 
 def _cut_batches(
@@ -156,9 +214,10 @@ def _cut_batches(
 
 
 def _cut(schedule: DeficitRoundRobin, stored_type: np.dtype, docs: pa.RecordBatch) -> pa.RecordBatch:
-    queue, place, doc_tokens = (docs[name].to_numpy() for name in ("queue", "place", "doc_tokens"))
-    doc, windows = _windows_spanned(schedule, queue, place, doc_tokens)
-    before, after, turn_offset = schedule.turns(queue[doc], windows)
+    place, doc_tokens = (docs[name].to_numpy() for name in ("place", "doc_tokens"))
+    routes = _routes(schedule, docs)
+    doc, windows = _windows_spanned(routes, place, doc_tokens)
+    before, after, turn_offset = routes.turns(doc, windows)
     first = np.maximum(before, place[doc])
     length = np.minimum(after, (place + doc_tokens)[doc]) - first
 
@@ -170,17 +229,25 @@ def _cut(schedule: DeficitRoundRobin, stored_type: np.dtype, docs: pa.RecordBatc
     return pa.record_batch(columns, names=[*_OF_DOCUMENT, *_OF_PIECE, "ids"])
 
 
-def _windows_spanned(
-    schedule: DeficitRoundRobin, queue: np.ndarray, place: np.ndarray, doc_tokens: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _routes(schedule: DeficitRoundRobin, docs: pa.RecordBatch) -> Routes:
+    """The route to each document's queue. Shorter ones are filled up with halves that take all the room."""
+    depths = docs["halves"].value_lengths().to_numpy()
+    own, both, second = np.ones((3, depths.max(), len(docs)), np.int64)
+    for table, values in zip((own, both, second), docs["halves"].flatten().flatten()):
+        table[ranges(0, depths), owners(depths)] = values.to_numpy()
+    return Routes(schedule, docs["turn"].to_numpy(), own, both, second)
+
+
+def _windows_spanned(routes: Routes, place: np.ndarray, doc_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a document and a window, in order, that include all its pieces and never outnumber its tokens."""
-    first = schedule.window_of(queue, place)
-    spanned = schedule.window_of(queue, place + doc_tokens - 1) - first + 1
+    docs = np.arange(len(place))
+    first = routes.window_of(docs, place)
+    spanned = routes.window_of(docs, place + doc_tokens - 1) - first + 1
     visits = np.minimum(spanned, doc_tokens)
     doc, step = owners(visits), ranges(0, visits)
     windows = first[doc] + step
     # A source with less than a token a window skips windows, so its tokens are looked up one by one.
     sparse = (spanned > doc_tokens)[doc]
-    windows[sparse] = schedule.window_of(queue[doc[sparse]], place[doc[sparse]] + step[sparse])
+    windows[sparse] = routes.window_of(doc[sparse], place[doc[sparse]] + step[sparse])
     distinct = (step == 0) | (np.diff(windows, prepend=0) != 0)
     return doc[distinct], windows[distinct]

@@ -8,12 +8,16 @@ window. The last queue's share is all the room left, so every window but the fin
 Quanta add up, so what a queue has given after any number of windows is the whole part of one
 product, and its deficit is the fractional part. A task therefore starts from the exact deficits that
 all earlier windows left, without waiting for the tasks that fill them.
+
+Queues that run dry together can take one turn between them. Further rounds, each between two halves
+of them, then deal that turn's room, so that every queue still has a deficit of its own.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -75,3 +79,47 @@ class DeficitRoundRobin:
             given = np.minimum(np.maximum(earned, room - in_later_queues), length)
             yield given
             room = room - given
+
+
+@dataclass(frozen=True)
+class Routes:
+    """The way to each of some queues: one of the `schedule`'s turns, and then one half of it after another.
+
+    `own`, `both` and `second` have a row for each level and a column for each queue. They hold the
+    tokens in the queue's half, those in both halves, and 1 if its half is visited second. Halves weigh
+    what they hold. That is all a task must know to deal a queue, however many others there are.
+    """
+
+    schedule: DeficitRoundRobin
+    turn: np.ndarray
+    own: np.ndarray
+    both: np.ndarray
+    second: np.ndarray
+
+    def turns(self, queues: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each queue's turn in a window: its tokens given before, those given after, and the turn's offset."""
+        before, after, offset = self.schedule.turns(self.turn[queues], windows)
+        for level in range(len(self.own)):
+            own, both, second = self._halves(level, queues)
+            room = after - before
+            # The first half's tokens are rounded down, so the second half's are rounded up.
+            before, after = (_quotient(given, own, second * (both - 1), both) for given in (before, after))
+            offset += second * (room - (after - before))
+        return before, after, offset
+
+    def window_of(self, queues: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The window that takes the token at each place of a queue."""
+        for level in reversed(range(len(self.own))):
+            own, both, second = self._halves(level, queues)
+            places = _quotient(places, both, (1 - second) * (both - 1), own)
+        return self.schedule.window_of(self.turn[queues], places)
+
+    def _halves(self, level: int, queues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return self.own[level, queues], self.both[level, queues], self.second[level, queues]
+
+
+def _quotient(values: np.ndarray, factor: np.ndarray, extra: np.ndarray, divisor: np.ndarray) -> np.ndarray:
+    """Exactly (values * factor + extra) // divisor, also where the product passes 64 bits."""
+    estimate = (values * (factor / divisor)).astype(np.int64)
+    # The products may wrap around, but their difference is small and so comes out right.
+    return estimate + (values * factor + extra - estimate * divisor) // divisor

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 from bursar.llm import recipe, tokens
 from bursar.llm.packing import assemble_sequences, pack_documents
-from bursar.llm.round_robin import SHARE_BITS, DeficitRoundRobin
+from bursar.llm.round_robin import SHARE_BITS, DeficitRoundRobin, Routes
 from tests.llm.support import ODD_TEXTS, frame, prose, with_clashes
 from tests.support import rows_of, sample_dir
 
@@ -93,6 +93,47 @@ def test_very_many_small_sources_share_a_queue(spark, tokenizer_file, tokenizer)
     assert all(sources["large"] == 50 for sources in tokens_by_window(pieces).values())
 
 
+def tokens_due(totals: Counter, weights: dict, room: int) -> dict:
+    """Share out room by weight, passing on what dry sources leave. The unweighted share whatever is left."""
+    due = {}
+    for group in (weights, {source: total for source, total in totals.items() if not weights.get(source)}):
+        weight_left = sum(group.values())
+        for source in sorted(filter(group.get, group), key=lambda source: totals[source] / group[source]):
+            due[source] = min(totals[source], room * group[source] / weight_left)
+            room, weight_left = room - due[source], weight_left - group[source]
+    return due
+
+
+@pytest.mark.parametrize(("weighted", "window"), [(False, 1024), (False, 100), (True, 1024)])
+def test_each_of_hundreds_of_sources_has_its_share_of_every_window(
+    spark, tokenizer_file, tokenizer, dice, weighted, window
+):
+    sources = [None, *(f"site{number}" for number in range(299))]
+    rows = [(key, " a" * dice.randrange(10, 120), source) for key, source in enumerate(sources * 2)]
+    weights = {source: (9, 1, 0)[number % 3] for number, source in enumerate(sources)} if weighted else None
+    docs = frame(spark, "documents", rows)
+    pieces = pack_documents(docs, tokenizer_file, end_id=0, window=window, weights=weights).collect()
+    assert_round_trip(pieces, rows, tokenizer, window)
+    windows = tokens_by_window(pieces)
+    totals, dealt = sum(windows.values(), Counter()), Counter()
+    dues = [tokens_due(totals, weights or totals, number * window) for number in range(len(windows) + 1)]
+    for number, (before, after) in enumerate(pairwise(dues)):
+        dealt += windows[number]
+        assert max(abs(windows[number][source] - (after[source] - before[source])) for source in sources) < 3
+        assert max(abs(dealt[source] - after[source]) for source in sources) < 6
+
+
+def test_halves_are_dealt_exactly_among_trillions_of_tokens():
+    first, both, window = 3 * 10**13 + 1, 7 * 10**13 + 5, 1024
+    halves = np.array([[[first, both - first]], [[both, both]], [[0, 1]]])
+    routes, queues = Routes(DeficitRoundRobin([both], [1], window), np.zeros(2, int), *halves), np.arange(2)
+    for number in (0, 12_345_678_901, both // window - 1):
+        before, after, offsets = routes.turns(queues, np.full(2, number))
+        assert before[0] == number * window * first // both and before.sum() == number * window
+        assert offsets.tolist() == [0, after[0] - before[0]]
+        assert routes.window_of(queues, before).tolist() == routes.window_of(queues, after - 1).tolist() == [number] * 2
+
+
 @given(st.lists(st.tuples(st.integers(1, 90), st.integers(0, 5)), min_size=1, max_size=5), st.integers(1, 20))
 def test_the_schedule_equals_carrying_deficits_from_window_to_window(queues, window):
     schedule = DeficitRoundRobin(*zip(*queues), window)
