@@ -12,11 +12,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar.llm.arrays import flatten, owners, ranges
-from bursar.llm.batches import chunks, text_or_empty
+from bursar.llm.batches import chunks, map_texts, text_or_empty
+from bursar.sources.scratch import Scratch
 
 MAX_ORDER = 6
 
@@ -24,6 +25,9 @@ _SYMBOL_BITS = 9
 # Bytes are numbered from 1, so that n-grams of different lengths never pack alike.
 _END, _BEFORE_START = 257, 258
 _PREDICTED_SYMBOLS = 257
+# Models of up to this many n-grams travel with the tasks. Larger ones are joined, with the same results.
+_COLLECTED_GRAMS = 1_200_000
+_BLOCK_SYMBOLS = 2**18
 
 
 @dataclass(frozen=True)
@@ -46,32 +50,100 @@ class MarkovModel:
         return np.bincount(owners(lengths), np.log(probability)) / lengths
 
 
-def fit_markov_models(examples: DataFrame, order: int, min_share: float) -> dict[bool, MarkovModel]:
+@dataclass(frozen=True)
+class MarkovModels:
+    """A model for each of the `labels`, as one stored `table` of `size` n-grams: `label`, `gram` and `own`."""
+
+    order: int
+    table: DataFrame
+    size: int
+    labels: frozenset[bool]
+
+    def __getitem__(self, label: bool) -> MarkovModel:
+        """Collect one label's model."""
+        entries = self.table.where(F.col("label") == label).select("gram", "own").toArrow().sort_by("gram")
+        return _model(self.order, *(column.to_numpy() for column in entries.columns))
+
+    def with_log_ratio(self, rows: DataFrame, text: Column | str, name: str) -> DataFrame:
+        """Add `name`: a text's mean log-likelihood under the true label, less that under the false one."""
+        if self.size <= _COLLECTED_GRAMS:
+            ratios = map_texts(text, partial(_log_ratios, self[False], self[True]), pa.schema({"ratio": pa.float64()}))
+            return rows.withColumn(name, ratios["ratio"])
+        ratios = self._joined_ratios(rows.select(text_or_empty(text).alias("text")).distinct())
+        scored = ratios.select(F.struct("text", "ratio").alias(f"{name}_of_text"))
+        score = scored[0]
+        joined = rows.join(scored, text_or_empty(text) == score["text"], "left")
+        return joined.withColumn(name, score["ratio"]).drop(score)
+
+    def _joined_ratios(self, texts: DataFrame) -> DataFrame:
+        """Each `text` with its `ratio`. A block of texts fetches the entries that it needs, each once."""
+        order = self.order
+
+        def wanted_keys(block: pa.Table) -> pa.Table:
+            keys = _keys(block["text"].combine_chunks(), order)
+            return pa.table({"block": np.full(len(keys), block["block"][0].as_py()), "key": keys})
+
+        scratch = Scratch(texts.sparkSession)
+        texts, symbols = scratch.save_measured("texts", texts, F.sum(F.octet_length("text") + 1))
+        blocks = (symbols or 0) // _BLOCK_SYMBOLS + 1
+        texts = texts.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(blocks)))
+        wanted = texts.groupBy("block").applyInArrow(wanted_keys, "block long, key long")
+        contexts = self.table.groupBy("label", F.bitwise_not(F.shiftright("gram", _SYMBOL_BITS)))
+        entries = self.table.union(contexts.agg(1 - F.sum("own"))).toDF("label", "key", "value")
+        fetched = wanted.join(entries.hint("merge"), "key").groupBy("block")
+        ratios = texts.groupBy("block").cogroup(fetched)
+        ratios = ratios.applyInArrow(partial(_score_block, order), "text string, ratio double")
+        saved = scratch.save("ratios", ratios)
+        scratch.discard("texts")
+        return saved.hint("merge")
+
+
+def fit_markov_models(examples: DataFrame, order: int, min_share: float = 0) -> MarkovModels:
     """A model of `text` for each value of the boolean `label` that occurs, with Witten-Bell smoothing.
 
-    All strings are counted. An n-gram stays in the model if it makes up at least `min_share` of its
-    class's symbols, and otherwise leaves its probability to the shorter context. So the context used
-    is as long as the data supports, up to `order`, and a model has at most (order + 1) / min_share entries.
+    All strings are counted, and by default every n-gram is kept, so the context used is as long as
+    the data supports, up to `order`. If `min_share` is given, an n-gram that makes up less of its
+    class's symbols leaves its probability to the shorter context.
     """
-    if not 0 <= order <= MAX_ORDER or min_share <= 0:
-        raise ValueError(f"order must be from 0 to {MAX_ORDER}, and min_share above 0")
+    if not 0 <= order <= MAX_ORDER or min_share < 0:
+        raise ValueError(f"order must be from 0 to {MAX_ORDER}, and min_share at least 0")
     examples = examples.select("label", text_or_empty("text").alias("text"))
-    symbols = dict(examples.groupBy("label").agg(F.sum(F.octet_length("text") + 1)).collect())
-    class_symbols = F.when(F.col("label"), symbols.get(True, 0)).otherwise(symbols.get(False, 0))
     # A context has at most one row for each symbol that can follow it.
     context = Window.partitionBy("label", F.shiftright("gram", _SYMBOL_BITS))
-    kept = (
+    grams = (
         examples.mapInArrow(partial(_count_grams, order), "label boolean, gram long, count long")
         .groupBy("label", "gram")
         .agg(F.sum("count").alias("count"))
         .withColumn("own", F.col("count") / F.sum(F.col("count") + 1).over(context))
-        .where(F.col("count") >= min_share * class_symbols)
-        .select("label", "gram", "own")
-        .toArrow()
-        .sort_by("gram")
     )
-    labels, grams, own = (column.to_numpy() for column in kept.columns)
-    return {label: _model(order, grams[labels == label], own[labels == label]) for label in symbols}
+    if min_share:
+        symbols = examples.groupBy("label").agg(F.sum(F.octet_length("text") + 1).alias("symbols"))
+        grams = grams.join(F.broadcast(symbols), "label").where(F.col("count") >= min_share * F.col("symbols"))
+    table, (size, true) = Scratch(examples.sparkSession).save_measured(
+        "grams", grams.select("label", "gram", "own"), F.array(F.count("*"), F.count_if("label"))
+    )
+    labels = frozenset(label for label, count in ((False, size - true), (True, true)) if count)
+    return MarkovModels(order, table, size, labels)
+
+
+def _log_ratios(false: MarkovModel, true: MarkovModel, texts: pa.Array) -> dict[str, np.ndarray]:
+    return {"ratio": true.mean_log_likelihood(texts) - false.mean_log_likelihood(texts)}
+
+
+def _keys(texts: pa.Array, order: int) -> np.ndarray:
+    """The distinct n-grams of the texts, and their contexts. A context's key is its complement, which is negative."""
+    grams = np.concatenate([np.unique(packed) for packed in _packed_grams(texts, order)])
+    return np.concatenate([grams, ~np.unique(grams >> _SYMBOL_BITS)])
+
+
+def _score_block(order: int, block: pa.Table, entries: pa.Table) -> pa.Table:
+    entries = entries.sort_by("key")
+    labels, keys, values = (entries[name].to_numpy() for name in ("label", "key", "value"))
+    models = []
+    for label in (False, True):
+        grams, contexts = (labels == label) & (keys >= 0), (labels == label) & (keys < 0)
+        models.append(MarkovModel(order, keys[grams], values[grams], ~keys[contexts][::-1], values[contexts][::-1]))
+    return pa.table({"text": block["text"], **_log_ratios(*models, block["text"].combine_chunks())})
 
 
 def _model(order: int, grams: np.ndarray, own: np.ndarray) -> MarkovModel:

@@ -11,15 +11,14 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Literal
 
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bursar.llm.batches import map_texts, text_or_empty
-from bursar.llm.markov import MarkovModel, fit_markov_models
-from bursar.sources.scratch import Scratch
+from bursar.llm.batches import text_or_empty
+from bursar.llm.markov import MarkovModels, fit_markov_models
+from bursar.sources.scratch import Scratch, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -45,14 +44,15 @@ class SiteRule:
 class UrlModel:
     """The two Markov models, and the line that turns their difference into the log-odds of rejection."""
 
-    accepted: MarkovModel
-    rejected: MarkovModel
+    markov: MarkovModels
     slope: float
     intercept: float
 
-    def block_probability(self, url: Column | str) -> Column:
-        """How likely a URL is to be one of the rejected kind. Null counts as the empty string."""
-        return 1 / (1 + F.exp(-(self.slope * _log_ratio(url, self.accepted, self.rejected) + self.intercept)))
+    def with_block_probability(self, pages: DataFrame) -> DataFrame:
+        """Add `block_probability`: how likely `url` is to be of the rejected kind. Null counts as the empty string."""
+        ratios = self.markov.with_log_ratio(pages, "url", "block_probability")
+        log_odds = self.slope * F.col("block_probability") + self.intercept
+        return ratios.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def filter_urls(pages: DataFrame, rules: Iterable[SiteRule], threshold: float = 0.5) -> DataFrame:
@@ -66,9 +66,12 @@ def filter_urls(pages: DataFrame, rules: Iterable[SiteRule], threshold: float =
     """
     ruled = apply_site_rules(pages, rules)
     model = fit_url_model(ruled.select("url", (F.col("verdict") == BLOCK).alias("rejected")))
-    probability = F.lit(None).cast("double") if model is None else model.block_probability("url")
+    if model is None:
+        scored = ruled.withColumn("block_probability", F.lit(None).cast("double"))
+    else:
+        scored = model.with_block_probability(ruled)
     modelled = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    return ruled.withColumn("block_probability", probability).withColumn("verdict", F.coalesce("verdict", modelled))
+    return scored.withColumn("verdict", F.coalesce("verdict", modelled))
 
 
 def apply_site_rules(pages: DataFrame, rules: Iterable[SiteRule]) -> DataFrame:
@@ -88,12 +91,13 @@ def apply_site_rules(pages: DataFrame, rules: Iterable[SiteRule]) -> DataFrame:
     return pages.withColumns({"host": host, "path": path}).withColumns({"rule": name, "verdict": verdict})
 
 
-def fit_url_model(examples: DataFrame, order: int = 5, min_share: float = 1e-5) -> UrlModel | None:
+def fit_url_model(examples: DataFrame, order: int = 5, min_share: float = 0) -> UrlModel | None:
     """Learn from every `url` whose boolean `rejected` is not null; None unless both kinds occur.
 
     A model flatters the URLs that it has seen, so the calibration (Platt scaling) is fitted on a
     fifth of the URLs as scored by models of the others. Copies of a URL fall on the same side. If a
-    side lacks one kind, all URLs serve for both. The final models count every URL.
+    side lacks one kind, all URLs serve for both. The final models count every URL and, unless
+    `min_share` is given, keep every n-gram. They are an intermediate table, and last as long as those do.
     """
     scratch = Scratch(examples.sparkSession)
     labelled = examples.where(F.col("rejected").isNotNull()).select(
@@ -104,20 +108,15 @@ def fit_url_model(examples: DataFrame, order: int = 5, min_share: float = 1e-5)
     urls, kinds = scratch.save_measured("urls", labelled, F.size(F.collect_set(F.struct("label", "held_out"))))
     try:
         final = trial = fit_markov_models(urls, order, min_share)
-        if len(final) < 2:
+        if len(final.labels) < 2:
             return None
-        if kinds == 4:
-            trial, urls = fit_markov_models(urls.where(~F.col("held_out")), order, min_share), urls.where("held_out")
-        ratio = _log_ratio("text", trial[False], trial[True])
-        ratios = scratch.save("ratios", urls.select(F.col("label").cast("double"), ratio.alias("ratio")))
-        line = LogisticRegression(regParam=1e-3).fit(ratios.withColumn("features", array_to_vector(F.array("ratio"))))
-        return UrlModel(final[False], final[True], float(line.coefficients[0]), line.intercept)
+        with scratch_scope():
+            if kinds == 4:
+                trial = fit_markov_models(urls.where(~F.col("held_out")), order, min_share)
+                urls = urls.where("held_out")
+            ratios = trial.with_log_ratio(urls, "text", "ratio").select(F.col("label").cast("double"), "ratio")
+            ratios = scratch.save("ratios", ratios).withColumn("features", array_to_vector(F.array("ratio")))
+            line = LogisticRegression(regParam=1e-3).fit(ratios)
+        return UrlModel(final, float(line.coefficients[0]), line.intercept)
     finally:
         scratch.clear()
-
-
-def _log_ratio(url: Column | str, accepted: MarkovModel, rejected: MarkovModel) -> Column:
-    def difference(urls: pa.Array) -> dict:
-        return {"ratio": rejected.mean_log_likelihood(urls) - accepted.mean_log_likelihood(urls)}
-
-    return map_texts(url, difference, pa.schema({"ratio": pa.float64()}))["ratio"]

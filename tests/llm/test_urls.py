@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from bursar.llm import jobs
+from bursar.llm import jobs, markov
 from bursar.llm.markov import fit_markov_models
 from bursar.llm.urls import ALLOW, BLOCK, SiteRule, filter_urls
 from tests.llm.support import assert_matches_corpus_sql, frame, prose, with_clashes, write_corpus
@@ -98,6 +98,23 @@ def test_unruled_urls_are_judged_like_the_ruled_ones_with_calibrated_odds(spark)
     assert np.mean([row.block_probability for row in unruled if row.page_id % 2]) == pytest.approx(0.9, abs=0.05)
 
 
+def test_rare_hosts_are_learned_among_many_urls_whether_models_are_collected_or_joined(spark, monkeypatch):
+    rules = [SiteRule(BLOCK, "example", "/a/"), SiteRule(ALLOW, "example", "/b/")]
+    urls = [f"http://common.example/{side}/{'page/' * 20}{number}" for side in "ab" for number in range(1500)]
+    urls += ["http://qzjvkwyq.example/a/", "http://qywkvjzq.example/b/", None, "∎"]
+    urls += ["http://qzjvkwyq.example/", "http://qywkvjzq.example/"] * 2
+    pages = with_clashes(frame(spark, "pages", enumerate(urls)), "text ratio block key block_probability")
+    collected = filter_urls(pages, rules).orderBy("page_id").toPandas()
+    assert collected.verdict[-4:].tolist() == [BLOCK, ALLOW] * 2
+
+    monkeypatch.setattr(markov, "_COLLECTED_GRAMS", 0)
+    monkeypatch.setattr(markov, "_BLOCK_SYMBOLS", 50_000)
+    monkeypatch.delattr(markov.MarkovModels, "__getitem__")
+    joined = filter_urls(pages, rules).orderBy("page_id").toPandas()
+    assert joined.pop("block_probability").tolist() == pytest.approx(collected.pop("block_probability").tolist())
+    assert joined.equals(collected)
+
+
 def test_without_both_kinds_of_example_the_rest_is_allowed(spark):
     rules = [SiteRule(ALLOW, "a.example", "/x"), SiteRule(BLOCK, "example", "/xyz")]
     pages = frame(spark, "pages", [(1, "http://a.example/xyz")] * 2 + [(None, "http://b.test/")])
