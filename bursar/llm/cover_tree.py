@@ -7,14 +7,16 @@ q.x + r|x| + s|q| + rs. The pair is pruned if that is below the worst k-th score
 
 from __future__ import annotations
 
+from functools import cache, partial
+
 import numpy as np
 
-from bursar.llm.arrays import ranges
+from bursar.llm.arrays import bounds_of, ranges
 
 # Children cover their parent with balls of its radius over this base.
 _BASE = 2.0
-# In many dimensions that can take a ball for nearly every point. A level then stops early, with wider balls.
-_MAX_CHILDREN = 8
+# In many dimensions that can take a ball for nearly every point, so centres are tried in batches.
+_CENTRES_AT_ONCE = 64
 _MAX_DEPTH = 32
 # Radii are rounded, so bounds are raised by this share of the largest possible product.
 _SLACK = 1e-6
@@ -26,18 +28,18 @@ class CoverTree:
 
     A node's first child keeps its centre (nesting), every point goes to the nearest child (covering),
     and children lie at least as far from each other as any point lies from its child (separation).
+    A node takes as many children as it needs to cover its points at half its radius.
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int):
-        self.points = points
+        self.points, self.leaf_size = points, leaf_size
         self._order = np.arange(len(points))
         squares = np.einsum("ij,ij->i", points, points)
         nodes = [(0, 0, len(points), 0)]
         radii, first_children, child_counts = [], [], []
         for centre, start, size, depth in nodes:
             rows = self._order[start : start + size]
-            most = _MAX_CHILDREN if size > leaf_size and depth < _MAX_DEPTH else 1
-            radius, centres, nearest = _cover(points, squares, rows, centre, most)
+            radius, centres, nearest = _cover(points, squares, rows, centre, size > leaf_size and depth < _MAX_DEPTH)
             radii.append(radius)
             first_children.append(len(nodes))
             child_counts.append(len(centres) if len(centres) > 1 else 0)
@@ -61,31 +63,41 @@ class CoverTree:
 
 
 def _cover(
-    points: np.ndarray, squares: np.ndarray, rows: np.ndarray, centre: int, most: int
+    points: np.ndarray, squares: np.ndarray, rows: np.ndarray, centre: int, split: bool
 ) -> tuple[float, list[int], np.ndarray]:
-    """The radius of `rows` around `centre`, up to `most` centres taken farthest first, and each row's nearest."""
-    members = points[rows]
+    """The radius of `rows` around `centre`, the centres that cover them if they are `split`, and each row's nearest."""
 
-    def distances(to: int) -> np.ndarray:
-        squared = squares[rows] + squares[to] - 2 * (members @ points[to])
-        return np.sqrt(np.where(rows == to, 0, squared.clip(min=0)))
+    def squared_distances(some: np.ndarray, others: np.ndarray | list[int]) -> np.ndarray:
+        return points[some] @ (-2 * points[others]).T + squares[some, None] + squares[others]
 
-    distance = distances(centre)
-    radius = distance.max()
+    gaps = np.where(rows == centre, 0, squared_distances(rows, [centre])[:, 0].clip(min=0))
+    radius, reach = np.sqrt(gaps.max()), gaps.max() / _BASE**2
     centres, nearest = [centre], np.zeros(len(rows), np.int64)
-    while len(centres) < most and distance.max() > radius / _BASE:
-        centres.append(rows[distance.argmax()])
-        other = distances(centres[-1])
-        nearest[other < distance] = len(centres) - 1
-        distance = np.minimum(distance, other)
+    while split and len(uncovered := np.flatnonzero(gaps > reach)):
+        farthest = uncovered[np.argsort(-gaps[uncovered])[: min(len(centres), _CENTRES_AT_ONCE)]]
+        near_earlier = np.tril(squared_distances(rows[farthest], rows[farthest]) <= reach, -1).any(axis=1)
+        chosen = farthest[~near_earlier]
+        gaps[chosen], nearest[chosen] = 0, len(centres) + np.arange(len(chosen))
+        rest = np.flatnonzero(gaps)
+        to_chosen = squared_distances(rows[rest], rows[chosen])
+        best = to_chosen.argmin(axis=1)
+        least = to_chosen[np.arange(len(rest)), best].clip(min=0)
+        nearer = least < gaps[rest]
+        gaps[rest[nearer]], nearest[rest[nearer]] = least[nearer], len(centres) + best[nearer]
+        centres.extend(rows[chosen])
     return radius, centres, nearest
 
 
+def _children_larger_than(tree: CoverTree, size: int, node: int) -> np.ndarray:
+    children = tree.children([node])
+    return children[tree.sizes[children] > size]
+
+
 class DualTreeSearch:
     """Finds each query's `k` best `scores` and their `ids`, best first and ties to the smaller id.
 
     A query never matches the id that `own_ids` gives it. Places that no candidate fills score -inf.
-    `products` counts the inner products of queries and data that had to be worked out.
+    `products` counts the inner products of queries and data that were scored, without those in the bounds.
     """
 
     def __init__(self, queries: CoverTree, data: CoverTree, data_ids: np.ndarray, own_ids: np.ndarray | None, k: int):
@@ -95,55 +107,69 @@ class DualTreeSearch:
         self.products = 0
         # A score that each query's k-th best is known to reach.
         self._floors = np.full(len(queries.points), -np.inf)
+        self._ample_children = cache(partial(_children_larger_than, data, k))
         for leaf in np.flatnonzero(queries.is_leaf):
             self._seed(leaf)
-        self._descend(0, np.array([0]))
+        self._descend(np.array([0]), np.array([0]))
 
     def _seed(self, leaf: int) -> None:
         """Raise a leaf's floors on one promising branch of the data, so that pruning can start at the roots."""
         node = 0
-        while len(ample := [child for child in self._data.children([node]) if self._data.sizes[child] > self._k]):
+        while len(ample := self._ample_children(node)):
             node = ample[(self._data.centres[ample] @ self._queries.centres[leaf]).argmax()]
         asked = self._queries.rows([leaf])
         scores = self._score(asked, self._data.rows([node])[: 8 * self._k])
         if scores.shape[1] >= self._k:
             self._floors[asked] = np.partition(scores, -self._k, axis=1)[:, -self._k]
 
-    def _descend(self, group: int, nodes: np.ndarray) -> None:
-        """Search the data `nodes` for a node of queries, always opening the wider ball of a pair."""
+    def _descend(self, groups: np.ndarray, nodes: np.ndarray) -> None:
+        """Search the data `nodes` for a node of queries, or for sibling leaves, opening the wider ball of a pair."""
         queries, data = self._queries, self._data
-        worst = self._floors[queries.rows([group])].min()
+        at_leaves, worst = queries.is_leaf[groups].all(), self._worst(groups)
         while True:
-            nodes = nodes[self._bounds(group, nodes) >= worst]
-            opened = ~data.is_leaf[nodes] & (queries.is_leaf[group] | (data.radii[nodes] > queries.radii[group]))
+            bounds = self._bounds(groups, nodes)
+            useful = (bounds >= worst).any(axis=1)
+            nodes = nodes[useful]
+            opened = ~data.is_leaf[nodes] & (at_leaves | (data.radii[nodes] > queries.radii[groups].max()))
             if not opened.any():
                 break
             nodes = np.concatenate([nodes[~opened], data.children(nodes[opened])])
-        if queries.is_leaf[group]:
-            self._scan(group, nodes)
-        for child in queries.children([group]):
-            self._descend(child, nodes)
-
-    def _bounds(self, group: int, nodes: np.ndarray) -> np.ndarray:
-        norm, radius = self._queries.norms[group], self._queries.radii[group]
+        if at_leaves:
+            self._scan(groups, nodes, bounds[useful])
+        children = queries.children(groups)
+        for child in children[~queries.is_leaf[children]]:
+            self._descend(np.array([child]), nodes)
+        # Small leaves go on side by side, each with its own bounds.
+        leaves = children[queries.is_leaf[children]]
+        batches = bounds_of(queries.sizes[leaves])[:-1] // max(queries.leaf_size, 1)
+        for batch in np.unique(batches):
+            self._descend(leaves[batches == batch], nodes)
+
+    def _worst(self, groups: np.ndarray) -> np.ndarray:
+        """The lowest floor in each node of queries."""
+        starts = bounds_of(self._queries.sizes[groups])[:-1]
+        return np.minimum.reduceat(self._floors[self._queries.rows(groups)], starts)
+
+    def _bounds(self, groups: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The greatest possible products, in a row for each node of data and a column for each node of queries."""
+        norm, radius = self._queries.norms[groups], self._queries.radii[groups]
         norms, radii = self._data.norms[nodes], self._data.radii[nodes]
-        central = self._data.centres[nodes] @ self._queries.centres[group]
-        return central + radius * norms + radii * norm + radius * radii + _SLACK * (norm + radius) * (norms + radii)
+        central = self._data.centres[nodes] @ self._queries.centres[groups].T
+        slack = _SLACK * (norm + radius)
+        return central + np.column_stack([norms, radii]) @ np.array([radius + slack, norm + radius + slack])
 
-    def _scan(self, group: int, leaves: np.ndarray) -> None:
+    def _scan(self, groups: np.ndarray, leaves: np.ndarray, bounds: np.ndarray) -> None:
         """Score leaves of data, the most promising first, and prune the others again as the floors rise."""
-        asked = self._queries.rows([group])
-        bounds = self._bounds(group, leaves)
-        by_promise = np.argsort(-bounds)
-        leaves, bounds = leaves[by_promise], bounds[by_promise]
+        asked = self._queries.rows(groups)
+        by_promise = np.argsort(-bounds.max(axis=1))
         step = max(_SCORES_AT_ONCE // len(asked), self._k)
         done = 0
-        while done < (useful := np.count_nonzero(bounds >= self._floors[asked].min())):
-            until = min(2 * done + 2, useful)
-            rows = self._data.rows(leaves[done:until])
+        while len(batch := by_promise[done : 2 * done + 2]):
+            useful = (bounds[batch] >= self._worst(groups)).any(axis=1)
+            rows = self._data.rows(leaves[batch[useful]])
             for start in range(0, len(rows), step):
                 self._merge(asked, rows[start : start + step])
-            done = until
+            done += len(batch)
 
     def _score(self, asked: np.ndarray, rows: np.ndarray) -> np.ndarray:
         scores = self._queries.points[asked] @ self._data.points[rows].T

@@ -58,6 +58,16 @@ def test_every_node_covers_its_points_and_its_children_lie_apart():
             assert apart >= tree.radii[children].max()
 
 
+@pytest.mark.parametrize("width", [4, 64])
+def test_radii_halve_at_every_level_and_the_search_stays_exact_in_any_dimensions(width):
+    points, ids = np.round(np.random.default_rng(2).normal(0, 20, (1500, width))), np.arange(1500)
+    tree = CoverTree(points, leaf_size=16)
+    for node in np.flatnonzero(~tree.is_leaf):
+        assert tree.radii[tree.children([node])].max() <= tree.radii[node] / 2
+    search = DualTreeSearch(CoverTree(points[:200], 16), tree, ids, None, 5)
+    assert (search.ids == np.argsort(-points[:200] @ points.T, axis=1, kind="stable")[:, :5]).all()
+
+
 def test_clustered_data_is_searched_exactly_with_few_products():
     points, ids = clustered(6000, 32), np.arange(6000)
     search = DualTreeSearch(CoverTree(points[:600], 16), CoverTree(points, 16), ids, ids[:600], 5)
