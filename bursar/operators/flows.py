@@ -1,7 +1,7 @@
 """Money in and out, per customer and per customer-day.
 
-`daily_flows` is the usual first step of the other operators. It is summed before it is shuffled and
-leaves even the busiest customer one row per calendar day, so windows over it are small.
+`daily_flows` is the usual first step of the other operators. Hot customers are summed before they are
+shuffled, which leaves even the busiest one row per calendar day, so windows over it are small.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from bursar.functions.bank_rules import ACTIVITY_MONTHS, LARGE_AMOUNT, is_large_
 from bursar.functions.dates import lookback
 from bursar.functions.money import DEPOSIT, WITHDRAWAL, amount_of, signed_amount, total
 from bursar.functions.nulls import count_or_zero
+from bursar.scale.groups import needs_spreading
+from bursar.scale.hot_keys import HotKeys
+from bursar.scale.sizing import spread
 
 CUSTOMER_DAY = ["customer_id", "transaction_date"]
 
@@ -33,17 +36,27 @@ def daily_flows(tx: DataFrame, other_types: int | None = None) -> DataFrame:
     """Count, deposits, withdrawals and net change per customer and date; undated rows form one more "day".
 
     A sum is null if no amount went into it. With `other_types=0`, rows of other types go in as zeros.
+    A large ledger is spread by customer over tasks of a fixed size, which later steps per customer keep.
     """
-    return (
-        with_customer(tx)
-        .groupBy(CUSTOMER_DAY)
-        .agg(
-            F.count("*").alias("transaction_count"),
-            total(amount_of(DEPOSIT, other_types)).alias("daily_deposits"),
-            total(amount_of(WITHDRAWAL, other_types)).alias("daily_withdrawals"),
-            total(signed_amount()).alias("net_change"),
-        )
-    )
+    amounts = {
+        "daily_deposits": amount_of(DEPOSIT, other_types),
+        "daily_withdrawals": amount_of(WITHDRAWAL, other_types),
+        "net_change": signed_amount(),
+    }
+
+    def summed(flows: DataFrame) -> DataFrame:
+        count = F.coalesce(F.sum("transaction_count"), F.lit(0)).alias("transaction_count")
+        return flows.groupBy(CUSTOMER_DAY).agg(count, *[total(name).alias(name) for name in amounts])
+
+    tx = with_customer(tx)
+    hot = HotKeys(tx, "customer_id")
+    values = {"transaction_count": F.lit(1), **amounts}
+    flows = tx.withColumns(values).select(*CUSTOMER_DAY, *values)
+    if not needs_spreading(tx, hot):
+        return summed(flows)
+    if hot:
+        flows = flows.where(~hot.test).unionByName(summed(flows.where(hot.test)))
+    return summed(spread(flows, hot.row_count, "customer_id"))
 
 
 def is_large_flow_day(threshold: int = LARGE_AMOUNT) -> Column:

@@ -33,9 +33,8 @@ _OF_ACTIVITY = (
 
 def closing_summary(tx: DataFrame, posted: DataFrame, activity_report: DataFrame, risk_report: DataFrame) -> DataFrame:
     """Each customer's number of transactions, in all and among those `posted`, beside both reports' main figures."""
-    unique = HotKeys(tx, "transaction_id", at_most=1)
     counts = (
-        with_membership(with_customer(tx), posted, "transaction_id", "posted", unique)
+        with_membership(with_customer(tx), posted, "transaction_id", "posted")
         .groupBy("customer_id")
         .agg(F.count_if("posted").alias("posted_transactions"), F.count("*").alias("ledger_transactions"))
     )

@@ -9,15 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.functions.parsing import whole_digits
+from bursar.scale.groups import per_key
+from bursar.scale.hot_keys import HotKeys
 
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
     """The values of `key` that are null or repeated; `distinct_rows` is 1 where the rows are plain copies."""
+
+    def counted(some: DataFrame) -> DataFrame:
+        by_key = some.groupBy(rows.columns).agg(F.count("*").alias("copies")).groupBy(F.col(key).alias("key_value"))
+        return by_key.agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+
     return (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .groupBy(F.col(key).alias("key_value"))
-        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+        per_key(rows, HotKeys(rows, key), counted)
         .select(
             "key_value",
             F.when(F.col("key_value").isNull(), "null_key")

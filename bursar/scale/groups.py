@@ -1,13 +1,32 @@
-"""Totals of each row's groups on the row itself, in one shuffle and without gathering a hot group."""
+"""Totals of groups, alone or on each of their rows, in one shuffle and without gathering a hot group."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import fits_broadcast
+from bursar.scale.sizing import is_large, spread
+
+
+def per_key(rows: DataFrame, hot: HotKeys, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`aggregate(rows)`, for groups that lie within `hot.keys` and may be nearly as many as the rows.
+
+    Aggregating before the shuffle would hold most of an input split in a hash table and save little,
+    so only hot keys are treated that way. The others are shuffled first, to tasks of a fixed size.
+    """
+    if not needs_spreading(rows, hot):
+        return aggregate(rows)
+    ordinary = aggregate(spread(rows.where(~hot.test), hot.row_count, *hot.keys))
+    return ordinary.unionByName(aggregate(rows.where(hot.test))) if hot else ordinary
+
+
+def needs_spreading(rows: DataFrame, hot: HotKeys) -> bool:
+    """Whether `rows` fill several tasks. Streams and tables that could be broadcast are not even sampled."""
+    return not (rows.isStreaming or fits_broadcast(rows)) and is_large(rows.sparkSession, hot.row_count)
 
 
 def with_group_totals(rows: DataFrame, hot: HotKeys, totals: Mapping[str, Mapping[str, Column]]) -> DataFrame:
@@ -27,7 +46,7 @@ def with_group_totals(rows: DataFrame, hot: HotKeys, totals: Mapping[str, Mappin
         kept_whole = [F.when(~level.test, F.hash(*level.keys)) for level in levels]
         result = result.withColumn("_lane", F.pmod(F.coalesce(*kept_whole, _scattered(rows, hot)), F.lit(hot.limit)))
         together.append("_lane")
-    result = result.repartition(*together)
+    result = spread(result, hot.row_count, *together)
 
     # From the inside out, because the sort for the innermost window serves all the others.
     wanted = [(level, totals[level.keys[-1]]) for level in reversed(levels) if totals.get(level.keys[-1])]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.scale.hot_keys import HotKeys
+from bursar.scale.sizing import is_large, spread
 
 
 def lookup(
@@ -29,6 +30,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def sized_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, row_count: int) -> DataFrame:
+    """A join without hot keys that, if it has to shuffle, takes as many tasks as about `row_count` rows need."""
+    sides = (table, rows) if how == "inner" else (table,)
+    if is_large(rows.sparkSession, row_count) and not any(map(fits_broadcast, sides)):
+        table = spread(table, row_count, *on)
+        # Spark would run a semi or anti join ahead of a shuffle of `rows`; it partitions a scan like the table.
+        if how not in ("left_semi", "left_anti"):
+            rows = spread(rows, row_count, *on)
+    return rows.join(table, list(on), how)
+
+
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
     """A shuffle join that cuts the `rows` of each hot key, null included, into as many pieces as its size needs.
 
@@ -37,10 +49,10 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str,
     counted or dropped beforehand.
     """
     if not hot:
-        return rows.join(table, list(on), how)
+        return sized_join(rows, table, on, how, hot.row_count)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), hot.pieces))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.pieces - 1)))
-    return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
+    return sized_join(salted, repeated, [*on, "_salt"], how, hot.row_count).drop("_salt")
 
 
 def with_membership(rows: DataFrame, members: DataFrame, key: str, name: str, hot: HotKeys | None = None) -> DataFrame:
