@@ -88,13 +88,16 @@ def anomalous_amounts_backfill(tx: DataFrame, factor: int = 2, months: int = STA
     )
     hot = HotKeys(movements, "customer_id")
     baselines = trailing_medians(movements, CUSTOMER_TYPE, hot, months).drop("amount_total")
-    return (
-        lookup(movements, baselines, monthly, hot=hot)
-        .groupBy(monthly)
-        .agg(
+
+    def judged(chosen: Column, heat: HotKeys) -> DataFrame:
+        compared = lookup(movements.where(chosen), baselines.where(chosen), monthly, hot=heat)
+        return compared.groupBy(monthly).agg(
             F.count("*").alias("transaction_count"),
             F.coalesce(F.max("amount_count"), F.lit(0)).alias("baseline_count"),
             F.max("median").cast("double").alias("baseline_median"),
             F.count_if(is_anomalous(factor)).alias("anomaly_count"),
         )
-    )
+
+    # Without a salt, the months of ordinary customers are counted in the tasks that join them.
+    ordinary = judged(~hot.test, hot.cold())
+    return ordinary.unionByName(judged(hot.test, hot)) if hot else ordinary

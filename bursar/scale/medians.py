@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from bursar.functions.money import TOTAL_TYPE, total
 from bursar.scale.hot_keys import HotKeys
+from bursar.scale.sizing import spread
 from bursar.sources.scratch import materialize
 
 # Bands are a thousandth of their value wide, which cuts all possible amounts into under 50,000 of them.
@@ -80,7 +81,7 @@ def _median(lower: Column, upper: Column) -> Column:
 
 
 def _ordinary(rows: DataFrame, group: Sequence[str], hot: HotKeys) -> DataFrame:
-    gathered = rows.where(~hot.test).select(*group, "amount").repartition(*hot.keys)
+    gathered = spread(rows.where(~hot.test).select(*group, "amount"), hot.row_count, *hot.keys)
     return gathered.withColumns({"weight": F.lit(1), "subtotal": F.col("amount")})
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.catalog import JOBS, plain_sql
+from bursar.operators.amounts import anomalous_amounts_backfill, usual_amounts
 from bursar.operators.flows import daily_flows
 from bursar.operators.quality import key_violations
 from bursar.operators.signals import with_signals
@@ -53,6 +54,7 @@ def assert_tasks_are_small(result: DataFrame, row_count: int) -> None:
     [
         "bank_period_close",
         "key_violations",
+        "anomalous_amounts_backfill",
     ],
 )
 def test_job_matches_its_sql_when_its_rows_fill_many_tasks(spark, messy_dir, name):
@@ -77,3 +79,8 @@ def test_lookups_run_in_small_tasks(small_tasks, ledger):
 def test_a_key_that_outgrows_a_task_is_hot_however_few_partitions_the_session_has(spark, small_tasks):
     rows = spark.range(ROWS).select(F.greatest("id", F.lit(ROWS_PER_TASK)).alias("key"))
     assert rows_of(rows.where(HotKeys(rows, "key").test).distinct()) == [(ROWS_PER_TASK,)]
+
+
+def test_medians_and_their_backfill_run_in_small_tasks(small_tasks, ledger):
+    assert_tasks_are_small(usual_amounts(ledger), CUSTOMERS)
+    assert_tasks_are_small(anomalous_amounts_backfill(ledger), ROWS)
