@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bursar.functions.parsing import whole_digits
 from bursar.scale.groups import per_key
 from bursar.scale.hot_keys import HotKeys
+from bursar.scale.joins import fits_broadcast, sized_join
 
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
@@ -36,12 +37,13 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
 
 def orphan_ids(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """The non-null values of the child's `column` that no parent has, with the number of rows that hold each."""
-    return (
-        child.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("missing_id"))
-        .agg(F.count("*").alias("row_count"))
-        .join(parent.select(F.col(key).alias("missing_id")), "missing_id", "left_anti")
-    )
+    by_value = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("missing_id"))
+    known = parent.select(F.col(key).alias("missing_id"))
+    shuffled = 0 if fits_broadcast(known) else known.count()
+    # An anti join would run in the partitions of the child's counts, however large the parent is.
+    counts = by_value.agg(F.count("*").alias("row_count"))
+    checked = sized_join(counts, known.withColumn("found", F.lit(True)), ["missing_id"], "left", shuffled)
+    return checked.where(F.col("found").isNull()).drop("found")
 
 
 def limit_violations(

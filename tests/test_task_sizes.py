@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bursar.catalog import JOBS, plain_sql
 from bursar.operators.amounts import anomalous_amounts_backfill, usual_amounts
 from bursar.operators.flows import daily_flows
-from bursar.operators.quality import key_violations
+from bursar.operators.quality import key_violations, orphan_ids
 from bursar.operators.signals import with_signals
 from bursar.scale.hot_keys import HotKeys
 from bursar.scale.joins import with_membership
@@ -55,6 +55,7 @@ def assert_tasks_are_small(result: DataFrame, row_count: int) -> None:
         "bank_period_close",
         "key_violations",
         "anomalous_amounts_backfill",
+        "bank_tables_load",
     ],
 )
 def test_job_matches_its_sql_when_its_rows_fill_many_tasks(spark, messy_dir, name):
@@ -84,3 +85,11 @@ def test_a_key_that_outgrows_a_task_is_hot_however_few_partitions_the_session_ha
 def test_medians_and_their_backfill_run_in_small_tasks(small_tasks, ledger):
     assert_tasks_are_small(usual_amounts(ledger), CUSTOMERS)
     assert_tasks_are_small(anomalous_amounts_backfill(ledger), ROWS)
+
+
+def test_references_to_a_large_parent_are_checked_in_small_tasks(spark, small_tasks, ledger, capsys):
+    orphans = orphan_ids(spark.range(-1000, 1000), "id", ledger, "transaction_id")
+    assert_tasks_are_small(orphans, 1000)
+    orphans.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < plan.index("Exchange")
