@@ -24,7 +24,7 @@ from bursar.operators.balances import is_on_last_day, ledger_end, with_latest_ba
 from bursar.operators.flows import CUSTOMER_DAY, with_customer
 from bursar.operators.signals import FRAUD_COUNTS, fraud_counts, fraud_signal_counts, hot_activity, with_signals
 from bursar.scale.hot_keys import HotKeys
-from bursar.scale.joins import lookup
+from bursar.scale.joins import lookup, sized_join
 from bursar.scale.medians import medians, medians_of_middles, trailing_medians, with_middle
 from bursar.scale.running import with_position
 from bursar.sources.scratch import materialize
@@ -174,16 +174,15 @@ def risk_level_history(customers: DataFrame, tx: DataFrame, first: date, last: d
     )
     statistics = trailing_medians(withdrawals, ["customer_id"], hot.first(1), STATISTICS_MONTHS)
     skewed = statistics.where(has_skewed_amounts()).select("customer_id", "month_start", F.lit(True).alias("skewed"))
-    return (
-        customers.select("customer_id", each_month(first, last).alias("month_start"))
-        .join(counts, ["customer_id", "month_start"], "left")
-        .join(skewed, ["customer_id", "month_start"], "left")
-        .select(
-            "customer_id",
-            F.col("month_start").alias("as_of"),
-            *map(count_or_zero, FRAUD_COUNTS),
-            risk_level(F.col("skewed")).alias("risk_level"),
-        )
+    history = customers.select("customer_id", each_month(first, last).alias("month_start"))
+    row_count = history.count()
+    for figures in (counts, skewed):
+        history = sized_join(history, figures, ["customer_id", "month_start"], "left", row_count)
+    return history.select(
+        "customer_id",
+        F.col("month_start").alias("as_of"),
+        *map(count_or_zero, FRAUD_COUNTS),
+        risk_level(F.col("skewed")).alias("risk_level"),
     )
 
 

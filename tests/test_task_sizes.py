@@ -12,6 +12,7 @@ from bursar.catalog import JOBS, plain_sql
 from bursar.operators.amounts import anomalous_amounts_backfill, usual_amounts
 from bursar.operators.flows import daily_flows
 from bursar.operators.quality import key_violations, orphan_ids
+from bursar.operators.risk import risk_level_history
 from bursar.operators.signals import with_signals
 from bursar.scale.hot_keys import HotKeys
 from bursar.scale.joins import with_membership
@@ -56,6 +57,7 @@ def assert_tasks_are_small(result: DataFrame, row_count: int) -> None:
         "key_violations",
         "anomalous_amounts_backfill",
         "bank_tables_load",
+        "risk_level_history",
     ],
 )
 def test_job_matches_its_sql_when_its_rows_fill_many_tasks(spark, messy_dir, name):
@@ -93,3 +95,9 @@ def test_references_to_a_large_parent_are_checked_in_small_tasks(spark, small_ta
     orphans.explain()
     plan = capsys.readouterr().out
     assert plan.index("Join") < plan.index("Exchange")
+
+
+def test_risk_history_is_put_together_in_small_tasks(spark, small_tasks, ledger):
+    customers = spark.range(CUSTOMERS).toDF("customer_id")
+    repeated = ledger.unionByName(ledger.where("transaction_id < 10"))
+    assert_tasks_are_small(risk_level_history(customers, repeated, date(2023, 8, 1), date(2024, 7, 1)), 12 * CUSTOMERS)
