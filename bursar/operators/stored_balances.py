@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from bursar.functions.money import AMOUNT_TYPE, TOTAL_TYPE, or_zero, total_or_zero
 from bursar.operators.balances import daily_changes, daily_closing_balance, to_date
-from bursar.operators.flows import daily_flows
+from bursar.operators.flows import daily_flows, dated
+from bursar.scale.joins import sized_join
 from bursar.scale.running import with_position
+from bursar.scale.sizing import spread
 from bursar.sources.scratch import materialize
 
 INSERTED = "inserted"
@@ -80,10 +82,11 @@ def restated_days(daily: DataFrame, new_tx: DataFrame) -> DataFrame:
     days of customers with new transactions take part, and the ledger is not read again.
     """
     additions = daily_changes(new_tx).withColumn("added", F.lit(True))
-    affected = daily.join(additions, "customer_id", "left_semi").withColumn("added", F.lit(False))
+    customers = dated(new_tx).select("customer_id").distinct()
+    row_count = daily.count() + new_tx.count()
+    affected = sized_join(daily, customers, ["customer_id"], "left_semi", row_count).withColumn("added", F.lit(False))
     return (
-        affected.unionByName(additions, allowMissingColumns=True)
-        .repartition("customer_id")
+        spread(affected.unionByName(additions, allowMissingColumns=True), row_count, "customer_id")
         .groupBy("customer_id", "balance_date")
         .agg(
             F.sum("transaction_count").alias("transaction_count"),

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from bursar.scale.groups import per_key
+from bursar.scale.hot_keys import HotKeys
 from bursar.scale.joins import lookup
 from bursar.sources.schemas import TABLES
 from bursar.sources.warehouse import Run, Warehouse, conform
@@ -48,7 +50,9 @@ class LiveTable:
     def matching(self, store: Warehouse, rows: DataFrame, *on: str) -> DataFrame:
         """The stored rows `near` these `rows` that agree with one of them on the columns `on`."""
         stored = self.near(store, rows)
-        return lookup(stored, rows.select(*on).distinct(), on, "left_semi").select(stored.columns)
+        if self.name not in store.tables:
+            return stored
+        return lookup(stored, _keys(rows, on), on, "left_semi").select(stored.columns)
 
     def replace(self, run: Run, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -65,7 +69,7 @@ class LiveTable:
         changes = rows if removed is None else rows.unionByName(removed, allowMissingColumns=True)
 
         def updated(stored: DataFrame) -> DataFrame:
-            kept = lookup(stored, changes.select(*self.key).distinct(), self.key, "left_anti") if self.key else stored
+            kept = lookup(stored, _keys(changes, self.key), self.key, "left_anti") if self.key else stored
             return rows.unionByName(kept)
 
         if partition_by := store.partitioning(self.name):
@@ -82,6 +86,11 @@ class LiveTable:
                 self.replace(run, rows)
 
 
+def _keys(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    keys = rows.select(*columns)
+    return per_key(keys, HotKeys(keys, *columns), lambda some: some.distinct())
+
+
 def _values(rows: DataFrame, partition_by: str) -> list[int]:
     return [value for (value,) in rows.selectExpr(partition_by).distinct().collect()]
 

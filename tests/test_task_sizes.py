@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from bursar.catalog import JOBS, plain_sql
 from bursar.operators.amounts import anomalous_amounts_backfill, usual_amounts
+from bursar.operators.balances import daily_closing_balance
 from bursar.operators.flows import daily_flows
 from bursar.operators.quality import key_violations, orphan_ids
 from bursar.operators.risk import risk_level_history
 from bursar.operators.signals import with_signals
+from bursar.operators.stored_balances import restated_days
 from bursar.scale.hot_keys import HotKeys
 from bursar.scale.joins import with_membership
 from bursar.sources.scratch import materialize
@@ -58,6 +60,7 @@ def assert_tasks_are_small(result: DataFrame, row_count: int) -> None:
         "anomalous_amounts_backfill",
         "bank_tables_load",
         "risk_level_history",
+        "daily_balance_restatement",
     ],
 )
 def test_job_matches_its_sql_when_its_rows_fill_many_tasks(spark, messy_dir, name):
@@ -101,3 +104,9 @@ def test_risk_history_is_put_together_in_small_tasks(spark, small_tasks, ledger)
     customers = spark.range(CUSTOMERS).toDF("customer_id")
     repeated = ledger.unionByName(ledger.where("transaction_id < 10"))
     assert_tasks_are_small(risk_level_history(customers, repeated, date(2023, 8, 1), date(2024, 7, 1)), 12 * CUSTOMERS)
+
+
+def test_balances_are_built_and_restated_in_small_tasks(small_tasks, ledger):
+    daily = daily_closing_balance(ledger)
+    assert_tasks_are_small(daily, ROWS)
+    assert_tasks_are_small(restated_days(materialize(daily), ledger.where(F.col("transaction_id") < CUSTOMERS)), ROWS)
