@@ -13,6 +13,8 @@ from bursar.functions.money import WITHDRAWAL, is_type
 from bursar.functions.nulls import holds
 from bursar.operators.flows import CUSTOMER_DAY, dated
 from bursar.operators.signals import FRAUD_COUNTS, self_transfers
+from bursar.scale.groups import per_key
+from bursar.scale.hot_keys import HotKeys
 
 TALLY_SCHEMA = (
     "customer_id bigint, transaction_date date, amount decimal(12,2), location string, rows bigint, withdrawals bigint"
@@ -20,18 +22,22 @@ TALLY_SCHEMA = (
 
 
 def day_tallies(tx: DataFrame) -> DataFrame:
-    """A tally of one row for each transaction's amount and one for its location, where it has them."""
-    nothing, withdrawn = F.lit(None), holds(is_type(WITHDRAWAL)).cast("int")
-    of_amount = F.struct("amount", nothing.alias("location"), F.lit(0).alias("withdrawals"))
-    of_location = F.struct(nothing.alias("amount"), "location", withdrawn.alias("withdrawals"))
-    both = dated(tx).select(*CUSTOMER_DAY, F.inline(F.array(of_amount, of_location)), F.lit(1).alias("rows"))
-    return both.dropna("all", subset=["amount", "location"])
+    """Each transaction's tallies of its amount and of its location, in one row until `added_tallies` parts them."""
+    withdrawn = holds(is_type(WITHDRAWAL)).cast("int")
+    return dated(tx).select(*CUSTOMER_DAY, "amount", "location", withdrawn.alias("withdrawals"), F.lit(1).alias("rows"))
 
 
 def added_tallies(tallies: DataFrame) -> DataFrame:
     """One tally for each amount and each location of a customer's day."""
-    alike = tallies.groupBy(*CUSTOMER_DAY, "amount", "location")
-    return alike.agg(F.sum("rows").alias("rows"), F.sum("withdrawals").alias("withdrawals"))
+    of_amount = F.struct("amount", F.lit(None).alias("location"), F.lit(0).alias("withdrawals"))
+    of_location = F.struct(F.lit(None).alias("amount"), "location", "withdrawals")
+
+    def added(some: DataFrame) -> DataFrame:
+        parted = some.select(*CUSTOMER_DAY, F.inline(F.array(of_amount, of_location)), "rows")
+        alike = parted.dropna("all", subset=["amount", "location"]).groupBy(*CUSTOMER_DAY, "amount", "location")
+        return alike.agg(F.sum("rows").alias("rows"), F.sum("withdrawals").alias("withdrawals"))
+
+    return per_key(tallies, HotKeys(tallies, *CUSTOMER_DAY), added)
 
 
 def fraud_count_gains(before: DataFrame, after: DataFrame, tx: DataFrame) -> DataFrame:
@@ -51,11 +57,13 @@ def _day_counts(tallies: DataFrame, sign: int) -> DataFrame:
     rows, located, withdrew = F.col("rows"), F.col("location").isNotNull(), F.col("withdrawals") > 0
     places = F.count_if(withdrew)
     anywhere, elsewhere = F.sum(F.when(located, rows)), F.sum(F.when(located & ~withdrew, rows))
-    return (
-        tallies.groupBy(CUSTOMER_DAY)
-        .agg(
+
+    def counted(some: DataFrame) -> DataFrame:
+        return some.groupBy(CUSTOMER_DAY).agg(
             (sign * F.when(places > 1, anywhere).when(places == 1, elsewhere)).alias("cross_country_withdrawals"),
             (sign * F.sum(F.when(~located & (rows > 1), rows))).alias("duplicate_transactions"),
         )
-        .drop("transaction_date")
-    )
+
+    # An amount that occurs once on its day adds to neither count.
+    telling = tallies.where(located | (rows > 1))
+    return per_key(telling, HotKeys(telling, *CUSTOMER_DAY), counted).drop("transaction_date")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bursar.catalog import JOBS, plain_sql
 from bursar.operators.amounts import anomalous_amounts_backfill, usual_amounts
 from bursar.operators.balances import daily_closing_balance
+from bursar.operators.day_tallies import added_tallies, day_tallies
 from bursar.operators.flows import daily_flows
 from bursar.operators.quality import key_violations, orphan_ids
 from bursar.operators.risk import risk_level_history
@@ -61,6 +62,7 @@ def assert_tasks_are_small(result: DataFrame, row_count: int) -> None:
         "bank_tables_load",
         "risk_level_history",
         "daily_balance_restatement",
+        "stream_high_risk_watchlist",
     ],
 )
 def test_job_matches_its_sql_when_its_rows_fill_many_tasks(spark, messy_dir, name):
@@ -110,3 +112,7 @@ def test_balances_are_built_and_restated_in_small_tasks(small_tasks, ledger):
     daily = daily_closing_balance(ledger)
     assert_tasks_are_small(daily, ROWS)
     assert_tasks_are_small(restated_days(materialize(daily), ledger.where(F.col("transaction_id") < CUSTOMERS)), ROWS)
+
+
+def test_a_large_batch_is_tallied_in_small_tasks(small_tasks, ledger):
+    assert_tasks_are_small(added_tallies(day_tallies(ledger)), 2 * ROWS)
