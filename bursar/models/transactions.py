@@ -10,24 +10,31 @@ from pyspark.sql import functions as F
 from bursar.functions.bank_rules import LARGE_AMOUNT, is_near_limit, is_self_transfer
 from bursar.functions.money import DEPOSIT, WITHDRAWAL, is_type, log_size
 from bursar.models.linear import as_features, clipped, fit_probability
+from bursar.operators.flows import with_customer
 from bursar.operators.investigation import with_flagged
 from bursar.scale.groups import with_group_totals
 from bursar.scale.hot_keys import HotKeys
-from bursar.scale.joins import lookup
 from bursar.sources.scratch import materialize
 
 
 def suspicious_transaction_scores(tx: DataFrame, customers: DataFrame, flags: DataFrame, split: date) -> DataFrame:
-    """Learn from the flags on transactions dated before `split`, and score those dated from it on."""
+    """Learn from the flags on transactions dated before `split`, and score those dated from it on.
+
+    Features are far wider than the columns that they come from, so they are worked out after the last shuffle.
+    """
     dated = tx.where(F.col("transaction_date").isNotNull())
     hot = HotKeys(dated, "customer_id", "transaction_type", "transaction_date")
     size = log_size("amount")
     habits = {
+        "customer_id": {"homes": F.collect_list("home")},
         "transaction_type": {"history": F.count("amount"), "usual_size": F.avg(size)},
         "transaction_date": {"same_day": F.count("*")},
     }
-    homes = customers.select("customer_id", "country")
-    rows = lookup(with_group_totals(dated, hot, habits), homes, ["customer_id"], hot=hot.first(1))
+    narrow = dated.withColumn("to_self", is_self_transfer()).drop("destination_customer")
+    # Homes travel in the shuffle for the habits, as rows without a date or an amount, which spares a join.
+    homes = with_customer(customers).select("customer_id", F.struct("country").alias("home"))
+    both = with_flagged(narrow, flags, hot.row_count).unionByName(homes, allowMissingColumns=True)
+    rows = with_group_totals(both, hot, habits).where(F.col("home").isNull()).select("*", F.inline_outer("homes"))
 
     # Rows without a customer have nothing to do with each other, so they have no habits.
     has_customer = F.col("customer_id").isNotNull()
@@ -42,10 +49,10 @@ def suspicious_transaction_scores(tx: DataFrame, customers: DataFrame, flags: Da
         "abroad": F.col("location") != F.col("country"),
         "deposit": is_type(DEPOSIT),
         "withdrawal": is_type(WITHDRAWAL),
-        "self_transfer": is_self_transfer(),
+        "self_transfer": F.col("to_self"),
         "busy_day": F.when(has_customer, clipped(F.log("same_day"), 0, 3)),
         "long_history": F.when(has_customer, clipped(F.log1p("history"), 0, 7)),
     }
-    table = materialize(with_flagged(rows.select("transaction_id", "transaction_date", *as_features(features)), flags))
+    table = materialize(rows.select("transaction_id", "transaction_date", *as_features(features), "flagged"))
     score = fit_probability(table.where(F.col("transaction_date") < split), list(features), "flagged")
     return table.where(F.col("transaction_date") >= split).select("transaction_id", "flagged", score.alias("score"))

@@ -13,7 +13,7 @@ from bursar.operators.claim_decisions import with_entry_flag
 from bursar.operators.flows import CUSTOMER_DAY, dated, with_customer
 from bursar.operators.signals import any_signal, with_signals
 from bursar.scale.hot_keys import HotKeys
-from bursar.scale.joins import lookup, narrowed
+from bursar.scale.joins import lookup, narrowed, sized_join
 from bursar.scale.running import with_running
 
 
@@ -22,9 +22,9 @@ def flag_counts(flags: DataFrame) -> DataFrame:
     return flags.groupBy("transaction_id").agg(F.count("*").alias("flag_count"))
 
 
-def with_flagged(tx: DataFrame, flags: DataFrame) -> DataFrame:
-    """Add `flagged`: whether an analyst flagged the transaction at least once."""
-    counted = tx.join(flag_counts(flags), "transaction_id", "left")
+def with_flagged(tx: DataFrame, flags: DataFrame, row_count: int = 0) -> DataFrame:
+    """Add `flagged`: whether an analyst flagged the transaction at least once. A known `row_count` sizes the join."""
+    counted = sized_join(tx, flag_counts(flags), ["transaction_id"], "left", row_count)
     return counted.withColumn("flagged", F.col("flag_count").isNotNull()).drop("flag_count")
 
 

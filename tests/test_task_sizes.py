@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bursar.catalog import JOBS, plain_sql
+from bursar.models.transactions import suspicious_transaction_scores
 from bursar.operators.amounts import anomalous_amounts_backfill, usual_amounts
 from bursar.operators.balances import daily_closing_balance
 from bursar.operators.day_tallies import added_tallies, day_tallies
@@ -19,7 +21,7 @@ from bursar.operators.signals import with_signals
 from bursar.operators.stored_balances import restated_days
 from bursar.scale.hot_keys import HotKeys
 from bursar.scale.joins import with_membership
-from bursar.sources.scratch import materialize
+from bursar.sources.scratch import Scratch, materialize
 from tests.support import AS_IF_HUGE, assert_matches_sql, rows_of, settings, table
 
 ROWS, CUSTOMERS, ROWS_PER_TASK = 8000, 800, 500
@@ -116,3 +118,21 @@ def test_balances_are_built_and_restated_in_small_tasks(small_tasks, ledger):
 
 def test_a_large_batch_is_tallied_in_small_tasks(small_tasks, ledger):
     assert_tasks_are_small(added_tallies(day_tallies(ledger)), 2 * ROWS)
+
+
+def test_review_scores_shuffle_the_ledger_twice_and_its_features_never(spark, small_tasks, ledger, monkeypatch, capsys):
+    save = Scratch.save
+
+    def explained_save(self, name, rows):
+        rows.explain("formatted")
+        return save(self, name, rows)
+
+    monkeypatch.setattr(Scratch, "save", explained_save)
+    customers = spark.range(CUSTOMERS + 5).select(F.col("id").alias("customer_id"), F.lit("DE").alias("country"))
+    split = date(2024, 1, 1)
+    scores = suspicious_transaction_scores(ledger, customers, ledger.where("amount > 90"), split)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("transaction_date" in columns for columns in shuffled) == 2
+    assert not any("usual" in columns for columns in shuffled)
+    recent = ledger.where(F.col("transaction_date") >= split).select("transaction_id", F.col("amount") > 90)
+    assert rows_of(scores, "transaction_id", "flagged") == rows_of(recent)
