@@ -21,7 +21,7 @@ from bursar.functions.money import (
     total_or_zero,
 )
 from bursar.functions.nulls import count_or_zero
-from bursar.operators.flows import daily_flows, is_large_flow_day, transaction_summary
+from bursar.operators.flows import SharedLedger, daily_flows, is_large_flow_day, transaction_summary
 from bursar.scale.running import with_position
 from bursar.sources.schemas import TABLES
 from bursar.sources.scratch import materialize
@@ -30,7 +30,7 @@ _IDS_PER_DATE = 10**11
 
 
 def customer_activity_report(
-    customers: DataFrame, tx: DataFrame, as_of: date, months: int = ACTIVITY_MONTHS
+    customers: DataFrame, tx: DataFrame | SharedLedger, as_of: date, months: int = ACTIVITY_MONTHS
 ) -> DataFrame:
     """Per customer: deposits and withdrawals in the window, lifetime balance and tier, and suspicious days.
 

@@ -7,6 +7,7 @@ shuffled, which leaves even the busiest one row per calendar day, so windows ove
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,14 @@ from bursar.scale.sizing import spread
 CUSTOMER_DAY = ["customer_id", "transaction_date"]
 
 
+class SharedLedger(NamedTuple):
+    """The `rows` that name a customer, their `hot` keys, customer first, and the hot customers' rows set `aside`."""
+
+    rows: DataFrame
+    hot: HotKeys
+    aside: DataFrame
+
+
 def with_customer(tx: DataFrame) -> DataFrame:
     """The rows that name a customer, known or not."""
     return tx.where(F.col("customer_id").isNotNull())
@@ -32,11 +41,12 @@ def dated(tx: DataFrame) -> DataFrame:
     return with_customer(tx).where(F.col("transaction_date").isNotNull())
 
 
-def daily_flows(tx: DataFrame, other_types: int | None = None) -> DataFrame:
+def daily_flows(tx: DataFrame | SharedLedger, other_types: int | None = None) -> DataFrame:
     """Count, deposits, withdrawals and net change per customer and date; undated rows form one more "day".
 
     A sum is null if no amount went into it. With `other_types=0`, rows of other types go in as zeros.
     A large ledger is spread by customer over tasks of a fixed size, which later steps per customer keep.
+    A `SharedLedger` spares the two scans that find the hot customers and their rows.
     """
     amounts = {
         "daily_deposits": amount_of(DEPOSIT, other_types),
@@ -48,14 +58,17 @@ def daily_flows(tx: DataFrame, other_types: int | None = None) -> DataFrame:
         count = F.coalesce(F.sum("transaction_count"), F.lit(0)).alias("transaction_count")
         return flows.groupBy(CUSTOMER_DAY).agg(count, *[total(name).alias(name) for name in amounts])
 
-    tx = with_customer(tx)
-    hot = HotKeys(tx, "customer_id")
+    if isinstance(tx, SharedLedger):
+        tx, hot, hot_source = tx.rows, tx.hot.first(1), tx.aside
+    else:
+        tx = hot_source = with_customer(tx)
+        hot = HotKeys(tx, "customer_id")
     values = {"transaction_count": F.lit(1), **amounts}
     flows = tx.withColumns(values).select(*CUSTOMER_DAY, *values)
     if not needs_spreading(tx, hot):
         return summed(flows)
     if hot:
-        flows = flows.where(~hot.test).unionByName(summed(flows.where(hot.test)))
+        flows = flows.where(~hot.test).unionByName(summed(hot_source.where(hot.test).withColumns(values)))
     return summed(spread(flows, hot.row_count, "customer_id"))
 
 

@@ -66,14 +66,13 @@ def split_rejects(rows: DataFrame, table: Table, missing: DataFrame | None) -> t
     return checked.where(reason.isNull()).select(rows.columns), rejected
 
 
-def load_report(name: str, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+def load_report(name: str, rows_loaded: int, rejected: DataFrame) -> DataFrame:
     """One row that accounts for all the rows of a table's extract."""
-    reason = F.col("rejected_for")
-    outcomes = rejected.select(reason).unionByName(loaded.select(F.lit(None).cast("string").alias("rejected_for")))
-    return outcomes.agg(
+    reason, loaded = F.col("rejected_for"), F.lit(rows_loaded).cast("bigint")
+    return rejected.agg(
         F.lit(name).alias("table_name"),
-        F.count("*").alias("rows_read"),
-        F.count_if(reason.isNull()).alias("rows_loaded"),
+        (loaded + F.count("*")).alias("rows_read"),
+        loaded.alias("rows_loaded"),
         F.count_if(reason == TOO_LONG).alias(TOO_LONG),
         F.count_if(reason == NO_PARENT).alias(NO_PARENT),
     )

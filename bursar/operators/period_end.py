@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bursar.functions.money import signed_amount, total
 from bursar.functions.nulls import count_or_zero, holds
-from bursar.operators.flows import CUSTOMER_DAY, large_flow_days, with_customer
+from bursar.operators.flows import CUSTOMER_DAY, SharedLedger, large_flow_days, with_customer
 from bursar.operators.signals import FRAUD_COUNTS, fraud_signal_counts
 from bursar.scale.hot_keys import HotKeys
 from bursar.scale.joins import lookup, rows_matching, with_membership
@@ -31,10 +31,19 @@ _OF_ACTIVITY = (
 )
 
 
-def closing_summary(tx: DataFrame, posted: DataFrame, activity_report: DataFrame, risk_report: DataFrame) -> DataFrame:
-    """Each customer's number of transactions, in all and among those `posted`, beside both reports' main figures."""
+def closing_summary(
+    ledger: SharedLedger, posted: DataFrame, activity_report: DataFrame, risk_report: DataFrame
+) -> DataFrame:
+    """Each customer's number of transactions, in all and among those `posted`, beside both reports' main figures.
+
+    Only transactions within the range of the posted ids are joined, and as ids are unique, none is hot.
+    """
+    tx = ledger.rows.select("transaction_id", "customer_id")
+    lowest, highest = posted.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+    in_range = F.col("transaction_id").between(F.lit(lowest), F.lit(highest))
     counts = (
-        with_membership(with_customer(tx), posted, "transaction_id", "posted")
+        with_membership(tx.where(in_range), posted, "transaction_id", "posted", ledger.hot.cold())
+        .unionByName(tx.where(~holds(in_range)).withColumn("posted", F.lit(False)))
         .groupBy("customer_id")
         .agg(F.count_if("posted").alias("posted_transactions"), F.count("*").alias("ledger_transactions"))
     )

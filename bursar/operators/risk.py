@@ -21,7 +21,7 @@ from bursar.operators.amounts import (
     usual_amounts,
 )
 from bursar.operators.balances import is_on_last_day, ledger_end, with_latest_balance
-from bursar.operators.flows import CUSTOMER_DAY, with_customer
+from bursar.operators.flows import CUSTOMER_DAY, SharedLedger, with_customer
 from bursar.operators.signals import FRAUD_COUNTS, fraud_counts, fraud_signal_counts, hot_activity, with_signals
 from bursar.scale.hot_keys import HotKeys
 from bursar.scale.joins import lookup, sized_join
@@ -45,9 +45,18 @@ _REPORT_COLUMNS = (
 )
 
 
+def shared_ledger(tx: DataFrame) -> SharedLedger:
+    """Find the ledger's hot keys and set the hot customers' rows aside, once for all the reports on it."""
+    tx = with_customer(tx)
+    hot = hot_activity(tx)
+    busy = hot.first(1)
+    aside = tx.where(busy.test)
+    return SharedLedger(tx, hot, materialize(aside) if busy else aside)
+
+
 def fraud_risk_report(
     customers: DataFrame,
-    tx: DataFrame,
+    tx: DataFrame | SharedLedger,
     as_of: date,
     closing_only: bool = False,
     withdrawals_only: bool = False,
@@ -59,9 +68,9 @@ def fraud_risk_report(
     in all. The counts are null for a customer without transactions. `withdrawals_only` compares
     only withdrawals across countries.
     """
-    tx = with_customer(tx)
-    hot = hot_activity(tx)
-    notable, usual = _condense_ledger(tx, as_of, withdrawals_only, hot)
+    ledger = tx if isinstance(tx, SharedLedger) else shared_ledger(tx)
+    hot = ledger.hot
+    notable, usual = _condense_ledger(ledger, as_of, withdrawals_only)
     counts = notable.groupBy("customer_id").agg(F.max("last_date").alias("last_date"), *fraud_counts())
     rated = (
         customers.join(customer_stats(usual), "customer_id", "left")
@@ -79,11 +88,12 @@ def fraud_risk_report(
     return order_risk_report(report.select(*_REPORT_COLUMNS), by_severity)
 
 
-def _condense_ledger(tx: DataFrame, as_of: date, withdrawals_only: bool, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+def _condense_ledger(ledger: SharedLedger, as_of: date, withdrawals_only: bool) -> tuple[DataFrame, DataFrame]:
     """The few transactions that the fraud counts and latest balances need, and the recent `usual_amounts`.
 
-    One shuffle gives both for ordinary customers. Hot customers' rows are read once and set aside.
+    One shuffle gives both for ordinary customers. Hot customers' rows have been set aside.
     """
+    tx, hot, aside = ledger
     busy, recent = hot.first(1), in_lookback(as_of, STATISTICS_MONTHS) & is_cash_movement()
     needed = F.greatest(*FRAUD_COUNTS.values()) | is_on_last_day() | F.col("last_date").isNull()
 
@@ -96,7 +106,6 @@ def _condense_ledger(tx: DataFrame, as_of: date, withdrawals_only: bool, hot: Ho
     usual = medians_of_middles(notable, CUSTOMER_TYPE)
     if not busy:
         return notable, usual
-    aside = materialize(tx.where(busy.test))
     notable = notable.drop("middle").unionByName(materialize(signals(aside, hot).where(needed)))
     return notable, usual.unionByName(usual_amounts(aside.where(recent), busy))
 

@@ -12,7 +12,7 @@ from bursar.operators import feed, loading
 from bursar.operators.activity import customer_activity_report
 from bursar.operators.period_end import closing_summary
 from bursar.operators.quality import stacked
-from bursar.operators.risk import fraud_risk_report
+from bursar.operators.risk import fraud_risk_report, shared_ledger
 from bursar.sources.extracts import fingerprint, read_named, read_table, read_tables
 from bursar.sources.live_tables import LEDGER
 from bursar.sources.parallel import side_by_side
@@ -63,14 +63,14 @@ def bank_period_close(
     _load_bank(store, data_dir, ("bank_customers", LEDGER.name))
     customers = store.read("bank_customers")
     _post_feed(store, read_table(spark, data_dir, "transaction_feed"), customers)
-    tx, posted = store.read(LEDGER.name), store.read(FEED_OUTCOMES).where(feed.is_loaded())
+    ledger, posted = shared_ledger(store.read(LEDGER.name)), store.read(FEED_OUTCOMES).where(feed.is_loaded())
     with store.run() as run:
         activity, risk = side_by_side(
             spark,
-            lambda: run.replace("customer_activity_report", customer_activity_report(customers, tx, as_of)),
-            lambda: run.replace("fraud_risk_report", fraud_risk_report(customers, tx, as_of)),
+            lambda: run.replace("customer_activity_report", customer_activity_report(customers, ledger, as_of)),
+            lambda: run.replace("fraud_risk_report", fraud_risk_report(customers, ledger, as_of)),
         )
-        return run.replace("period_close", closing_summary(tx, posted, activity, risk))
+        return run.replace("period_close", closing_summary(ledger, posted, activity, risk))
 
 
 @scratch_scope()
@@ -128,7 +128,7 @@ def _load_with_children(run: Run, name: str, extracts: Mapping[str, DataFrame])
             missing = materialize(loading.missing_parents(rows, table, run.written(table.parent.table)))
         accepted, rejected = loading.split_rejects(rows, table, missing)
         stored = side_by_side(
-            spark, lambda: run.replace(name, accepted), lambda: run.replace(f"{name}_quarantine", rejected)
+            spark, lambda: run.replace_counted(name, accepted), lambda: run.replace(f"{name}_quarantine", rejected)
         )
     children = [child for child in extracts if TABLES[child].parent and TABLES[child].parent.table == name]
     reports = side_by_side(spark, *[partial(_load_with_children, run, child, extracts) for child in children])

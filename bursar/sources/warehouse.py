@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -147,6 +147,14 @@ class Run:
         """Make `rows` the whole table. `partition_by` is SQL for a date or a whole number, never null."""
         return self._stage(table, rows, partition_by, {})
 
+    def replace_counted(self, table: str, rows: DataFrame) -> int:
+        """Like `replace`, but return the number of rows, taken during the write unless a stopped run has made it."""
+        if table in self._staged:
+            return self.replace(table, rows).count()
+        written = Observation()
+        self.replace(table, rows.observe(written, F.count("*").alias("rows")))
+        return written.get["rows"]
+
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, values: Sequence[object]) -> DataFrame:
         """Replace the partitions in which `partition_by` has these values, and keep the others."""
         replaced = set(map(str, values))
