@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bursar.functions.money import AMOUNT_TYPE, TOTAL_TYPE, or_zero, total_or_zero
 from bursar.operators.balances import daily_changes, daily_closing_balance, to_date
 from bursar.operators.flows import daily_flows, dated
-from bursar.scale.joins import sized_join
+from bursar.scale.joins import fits_broadcast, sized_join
 from bursar.scale.running import with_position
 from bursar.scale.sizing import spread
 from bursar.sources.scratch import materialize
@@ -75,19 +75,25 @@ def with_record_ids(days: DataFrame, stored: DataFrame) -> DataFrame:
     return matched.where(~is_new).unionByName(new.withColumn("record_id", F.col("record_id") + highest))
 
 
-def restated_days(daily: DataFrame, new_tx: DataFrame) -> DataFrame:
+def restated_days(daily: DataFrame, new_tx: DataFrame, day_count: int | None = None) -> DataFrame:
     """The daily closing balance rows that `new_tx` inserts or changes, each with its `old_balance`.
 
     A back-dated transaction changes every later closing balance of its customer. Only the stored
     days of customers with new transactions take part, and the ledger is not read again.
+    `day_count`, about how many rows `daily` has, spares counting them.
     """
     additions = daily_changes(new_tx).withColumn("added", F.lit(True))
-    customers = dated(new_tx).select("customer_id").distinct()
-    row_count = daily.count() + new_tx.count()
-    affected = sized_join(daily, customers, ["customer_id"], "left_semi", row_count).withColumn("added", F.lit(False))
+    days = daily.withColumn("added", F.lit(False)).unionByName(additions, allowMissingColumns=True)
+    first_days = dated(new_tx).groupBy("customer_id").agg(F.min("transaction_date").alias("first_day"))
+    row_count = (daily.count() if day_count is None else day_count) + new_tx.count()
+    # The tasks of a join that shuffles go on to group the days that they have sorted, so each day counts twice.
+    affected = sized_join(days, first_days, ["customer_id"], "inner", 2 * row_count)
+    if fits_broadcast(first_days):
+        affected = spread(affected, row_count, "customer_id")
+    # Days before a customer's first new one cannot change, so they are summed into one undated opening row.
+    open_day = F.when(F.col("balance_date") >= F.col("first_day"), F.col("balance_date"))
     return (
-        spread(affected.unionByName(additions, allowMissingColumns=True), row_count, "customer_id")
-        .groupBy("customer_id", "balance_date")
+        affected.groupBy("customer_id", open_day.alias("balance_date"))
         .agg(
             F.sum("transaction_count").alias("transaction_count"),
             total_or_zero("net_change").alias("net_change"),
@@ -95,6 +101,7 @@ def restated_days(daily: DataFrame, new_tx: DataFrame) -> DataFrame:
             F.bool_or("added").alias("added"),
         )
         .withColumn("closing_balance", to_date("net_change"))
+        .where(F.col("balance_date").isNotNull())
         .where(F.col("added") | (F.col("closing_balance") != F.col("old_balance")))
         .drop("added")
     )

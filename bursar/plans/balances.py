@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from bursar.functions.bank_rules import ACTIVITY_MONTHS, LARGE_AMOUNT, STATISTICS_MONTHS
@@ -83,17 +83,27 @@ def daily_balance_restatement(spark: SparkSession, data_dir: str, *, warehouse:
     """
     tx, messages, customers = read_tables(spark, data_dir, "bank_transactions", "transaction_feed", "bank_customers")
     store = Warehouse(spark, warehouse)
-    DAILY_BALANCES.seed(store, balances.daily_closing_balance(tx))
+    day_count = _seed_daily_balances(store, tx)
     counted = append_rows(tx, store.read_or_empty(MERGED_TRANSACTIONS, tx.schema), TABLES["bank_transactions"])
     sound = feed.with_faults(materialize(messages.distinct()), customers, counted).where(F.col("fault").isNull())
     usable = feed.first_per_transaction(flows.dated(feed.parsed(sound))).select(tx.columns)
     with store.run() as run:
         additions = run.append(MERGED_TRANSACTIONS, usable)
-        restated = run.replace("restated_days", stored_balances.restated_days(DAILY_BALANCES.read(store), additions))
-        DAILY_BALANCES.update(run, restated)
+        changes = stored_balances.restated_days(DAILY_BALANCES.read(store), additions, day_count)
+        restated = run.replace("restated_days", changes)
+        DAILY_BALANCES.update(run, restated, row_count=day_count)
     return stored_balances.restatement_report(restated)
 
 
+def _seed_daily_balances(store: Warehouse, tx: DataFrame) -> int:
+    """Store the ledger's daily balances unless the warehouse has them, and return about how many it holds."""
+    if DAILY_BALANCES.name in store.tables:
+        return DAILY_BALANCES.read(store).count()
+    written = Observation()
+    DAILY_BALANCES.seed(store, balances.daily_closing_balance(tx).observe(written, F.count("*").alias("days")))
+    return written.get["days"]
+
+
 def balance_jumps(spark: SparkSession, data_dir: str, *, threshold: int = LARGE_AMOUNT) -> DataFrame:
     """The days on which a customer's balance rose or fell sharply."""
     return balances.balance_jumps(read_table(spark, data_dir, "bank_transactions"), threshold)

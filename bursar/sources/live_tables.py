@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from bursar.scale.groups import per_key
 from bursar.scale.hot_keys import HotKeys
-from bursar.scale.joins import lookup
+from bursar.scale.joins import lookup, sized_join
 from bursar.sources.schemas import TABLES
 from bursar.sources.warehouse import Run, Warehouse, conform
 
@@ -59,18 +59,23 @@ class LiveTable:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         run.replace(self.name, conform(rows, self.schema), f"coalesce(pmod({self.block}, {partitions}), -1)")
 
-    def update(self, run: Run, rows: DataFrame, removed: DataFrame | None = None) -> None:
+    def update(self, run: Run, rows: DataFrame, removed: DataFrame | None = None, row_count: int | None = None) -> None:
         """Add `rows` in place of the stored rows with their keys, and drop those with the keys of `removed`.
 
         Both are read more than once, so they should be written tables. A table that a load has stored
-        whole is rewritten whole, this one time.
+        whole is rewritten whole, this one time. If the table holds each key once, pass about its
+        `row_count` to spare the scan that sizes the join and looks for hot keys.
         """
         store, rows = run.warehouse, conform(rows, self.schema)
         changes = rows if removed is None else rows.unionByName(removed, allowMissingColumns=True)
 
         def updated(stored: DataFrame) -> DataFrame:
-            kept = lookup(stored, _keys(changes, self.key), self.key, "left_anti") if self.key else stored
-            return rows.unionByName(kept)
+            if not self.key:
+                return rows.unionByName(stored)
+            replaced = _keys(changes, self.key)
+            if row_count is None:
+                return rows.unionByName(lookup(stored, replaced, self.key, "left_anti"))
+            return rows.unionByName(sized_join(stored, replaced, self.key, "left_anti", row_count))
 
         if partition_by := store.partitioning(self.name):
             if touched := _values(changes, partition_by):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from datetime import date, timedelta
 
@@ -10,8 +11,13 @@ import pytest
 
 from bursar.catalog import plain_sql
 from bursar.operators.activity import customer_activity_report
+from bursar.operators.balances import daily_closing_balance
 from bursar.operators.risk import fraud_risk_report
+from bursar.operators.stored_balances import restated_days
 from bursar.plans import loads
+from bursar.plans.balances import daily_balance_restatement
+from bursar.sources.extracts import read_table
+from bursar.sources.scratch import materialize
 from bursar.sources.warehouse import Warehouse
 from tests.support import arrow_table, assert_matches_sql, rows_of, settings, write_tables
 
@@ -85,3 +91,49 @@ def test_period_close_counts_odd_rows_and_earlier_feeds_and_stores_the_plain_rep
     for report in (customer_activity_report, fraud_risk_report):
         alone = report(store.read("bank_customers"), store.read("bank_transactions"), loads.PERIOD_END)
         assert rows_of(store.read(report.__name__)) == rows_of(alone)
+
+
+def test_restatement_reads_the_stored_days_only_to_restate_and_to_rewrite_them(spark, bank_dir):
+    assert 1 < passes(spark, daily_balance_restatement, bank_dir) < 7
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_restating_shuffles_the_stored_days_once(spark, bank_dir, capsys, threshold):
+    tx = read_table(spark, bank_dir, "bank_transactions")
+    with settings(spark, LARGE_LEDGER | {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        restated_days(materialize(daily_closing_balance(tx)), tx.where("amount < 50")).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("balance_date" in columns for columns in shuffled) == 1
+
+
+@pytest.mark.parametrize("ledger_rows", [0, 1, None])
+def test_restatement_carries_earlier_days_forward_and_ignores_odd_rows(spark, tmp_path, warehouse, ledger_rows):
+    # Made up for the test: rows without a customer, date or amount, a copied message, and an id sent twice.
+    ledger = [
+        (1, None, "Deposit", "9", "2024-01-01"),
+        (2, 1, "Deposit", "9"),
+        (3, 1, "Deposit", "50", "2024-01-01"),
+        (4, 1, None, "20", "2024-01-02"),
+        (5, 1, "Deposit", None, "2024-01-04"),
+        (6, 2, "Deposit", "7", "2024-01-02"),
+    ]
+    sent = [
+        (1, 11, 1, "Deposit", "5", "2024-01-03"),
+        (1, 11, 1, "Deposit", "5", "2024-01-03"),
+        (2, 11, 1, "Deposit", "6", "2024-01-01"),
+        (3, 12, 2, "Deposit", None, "2024-01-02"),
+        (4, 13, 2, "Deposit", "1", "2024-01-09"),
+        (5, 14, 3, "Withdrawal", "1", "2024-01-01"),
+        (6, 15, 1, "Deposit", "1", None),
+    ]
+    data_dir = write_tables(
+        tmp_path / "data",
+        bank_customers=[(1,), (2,), (3,)],
+        bank_transactions=ledger[:ledger_rows],
+        transaction_feed=[(key, "2024-07-01", *message) for key, *message in sent],
+    )
+    changes = daily_balance_restatement(spark, data_dir, warehouse=warehouse)
+    assert_matches_sql(changes, data_dir, plain_sql(daily_balance_restatement))
+    store = Warehouse(spark, warehouse)
+    both = read_table(spark, data_dir, "bank_transactions").union(store.read("daily_closing_balance_additions"))
+    assert rows_of(store.read("daily_closing_balance")) == rows_of(daily_closing_balance(both))
