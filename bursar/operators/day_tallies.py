Spare the copies of the backlog in stream_high_risk_watchlist

Symptom: stream_high_risk_watchlist copied its first batch and that batch's tallies to scratch before storing anything, and sampled both copies for hot days.
Evidence: On 7 million transactions it read 62.4 million rows in 25 stages and wrote 30.0 million. The 11.5 million tallies were written twice and read three times.
Fix: The first batch is read straight from Parquet or ORC files, and its tallies go straight into their table. One sample of hot days serves both tallying and counting. Later batches keep their copies.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 940 -> 828 s, shuffle 4.22 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.59 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4483 -> 3487 s, shuffle 26.68 -> 25.93 GB, spill 0.00 -> 0.00 GB, read 24.11 -> 15.54 GB, longest task 42 -> 9 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 912 -> 776 s, shuffle 3.82 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 2.49 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -27,7 +27,12 @@ def day_tallies(tx: DataFrame) -> DataFrame:
     return dated(tx).select(*CUSTOMER_DAY, "amount", "location", withdrawn.alias("withdrawals"), F.lit(1).alias("rows"))
 
 
-def added_tallies(tallies: DataFrame) -> DataFrame:
+def hot_days(tallies: DataFrame) -> HotKeys:
+    """The customer-days with too many tallies for one task. The estimate also serves for their `added_tallies`."""
+    return HotKeys(tallies, *CUSTOMER_DAY)
+
+
+def added_tallies(tallies: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """One tally for each amount and each location of a customer's day."""
     of_amount = F.struct("amount", F.lit(None).alias("location"), F.lit(0).alias("withdrawals"))
     of_location = F.struct(F.lit(None).alias("amount"), "location", "withdrawals")
@@ -37,13 +42,16 @@ def added_tallies(tallies: DataFrame) -> DataFrame:
         alike = parted.dropna("all", subset=["amount", "location"]).groupBy(*CUSTOMER_DAY, "amount", "location")
         return alike.agg(F.sum("rows").alias("rows"), F.sum("withdrawals").alias("withdrawals"))
 
-    return per_key(tallies, HotKeys(tallies, *CUSTOMER_DAY), added)
+    return per_key(tallies, hot_days(tallies) if hot is None else hot, added)
+
 
+def fraud_count_gains(before: DataFrame, after: DataFrame, tx: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """By how much `tx` raises the fraud counts of any customer, from its days' `added_tallies` without and with it.
 
-def fraud_count_gains(before: DataFrame, after: DataFrame, tx: DataFrame) -> DataFrame:
-    """By how much `tx` raises the fraud counts of any customer, from its days' `added_tallies` without and with it."""
+    Pass the `hot_days` of the tallies that were added up to `after`, to spare sampling it.
+    """
     changes = (
-        _day_counts(after, 1)
+        _day_counts(after, 1, hot)
         .unionByName(_day_counts(before, -1))
         .unionByName(self_transfers(tx).select("customer_id", F.lit(1).alias("self_transfers")), True)
         .fillna(0, list(FRAUD_COUNTS))
@@ -52,7 +60,7 @@ def fraud_count_gains(before: DataFrame, after: DataFrame, tx: DataFrame) -> Dat
     return gains.where(F.greatest(*FRAUD_COUNTS) > 0)
 
 
-def _day_counts(tallies: DataFrame, sign: int) -> DataFrame:
+def _day_counts(tallies: DataFrame, sign: int, hot: HotKeys | None = None) -> DataFrame:
     """With withdrawals at one location, the rows at all others cross countries; with more, all located rows do."""
     rows, located, withdrew = F.col("rows"), F.col("location").isNotNull(), F.col("withdrawals") > 0
     places = F.count_if(withdrew)
@@ -66,4 +74,4 @@ def _day_counts(tallies: DataFrame, sign: int) -> DataFrame:
 
     # An amount that occurs once on its day adds to neither count.
     telling = tallies.where(located | (rows > 1))
-    return per_key(telling, HotKeys(telling, *CUSTOMER_DAY), counted).drop("transaction_date")
+    return per_key(telling, hot_days(telling) if hot is None else hot, counted).drop("transaction_date")

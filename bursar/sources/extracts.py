@@ -73,6 +73,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.load(f"{stem}.{{{file_format}}}", file_format, TABLES[name].schema, **options)
 
 
+def is_columnar(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a table of a data folder can be read again without parsing text."""
+    return _format_of(Folder(spark, data_dir), name) in ("parquet", "orc")
+
+
 def fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
     """A short digest that tells one delivery of these extracts from another."""
     folder = Folder(spark, data_dir)

@@ -11,6 +11,7 @@ from bursar.scale.groups import per_key
 from bursar.scale.hot_keys import HotKeys
 from bursar.scale.joins import lookup, sized_join
 from bursar.sources.schemas import TABLES
+from bursar.sources.scratch import materialize
 from bursar.sources.warehouse import Run, Warehouse, conform
 
 
@@ -84,6 +85,15 @@ class LiveTable:
         else:
             self.replace(run, updated(store.read(self.name)) if self.name in store.tables else rows)
 
+    def update_computed(self, run: Run, rows: DataFrame) -> DataFrame:
+        """`update` with `rows` that are computed once, and return them. A new table takes them without a copy."""
+        if self.name not in run.warehouse.tables:
+            self.replace(run, rows)
+            return run.written(self.name)
+        computed = materialize(rows)
+        self.update(run, computed)
+        return computed
+
     def seed(self, store: Warehouse, rows: DataFrame) -> None:
         """Store `rows` as the table's first content, unless the warehouse has the table already."""
         if self.name not in store.tables:

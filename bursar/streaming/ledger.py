@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from bursar.functions.bank_rules import is_high_risk, value_tier
 from bursar.functions.money import signed_amount, total
-from bursar.operators.day_tallies import TALLY_SCHEMA, added_tallies, day_tallies, fraud_count_gains
+from bursar.operators.day_tallies import TALLY_SCHEMA, added_tallies, day_tallies, fraud_count_gains, hot_days
 from bursar.operators.flows import CUSTOMER_DAY, daily_flows, dated, is_large_flow_day, with_customer
 from bursar.operators.signals import FRAUD_COUNTS
-from bursar.sources.extracts import FILES_PER_BATCH, read_table, stream_table
+from bursar.sources.extracts import FILES_PER_BATCH, is_columnar, read_table, stream_table
 from bursar.sources.live_tables import LiveTable, by_day, by_id
 from bursar.sources.parallel import side_by_side
 from bursar.sources.scratch import materialize
@@ -94,7 +94,9 @@ def stream_high_risk_watchlist(
     """Keep `high_risk_watchlist` current: the customers with a fraud count over its limit."""
     tx = with_customer(stream_table(spark, data_dir, "bank_transactions", files_per_batch))
     store = Warehouse(spark, warehouse)
-    run_stream(store, "high_risk_watchlist", tx, _update_watchlist, every)
+    # With no stored days to look up, the first batch is read too few times to repay a copy, unless it is text.
+    is_text = not is_columnar(spark, data_dir, "bank_transactions")
+    run_stream(store, "high_risk_watchlist", tx, _update_watchlist, every, copy_first_batch=is_text)
     return WATCHLIST.read(store)
 
 
@@ -106,13 +108,14 @@ def _update_watchlist(run: Run, tx: DataFrame) -> None:
     """
     store = run.warehouse
     before = materialize(TALLIES.matching(store, dated(tx), *CUSTOMER_DAY))
-    after = materialize(added_tallies(before.unionByName(day_tallies(tx))))
-    gains = materialize(fraud_count_gains(before, after, tx))
+    tallies = before.unionByName(day_tallies(tx))
+    hot = hot_days(tallies)
+    after = TALLIES.update_computed(run, added_tallies(tallies, hot))
+    gains = materialize(fraud_count_gains(before, after, tx, hot))
     both = COUNTS.matching(store, gains, "customer_id").unionByName(gains)
     counts = materialize(both.groupBy("customer_id").agg(*[F.sum(name).alias(name) for name in FRAUD_COUNTS]))
     side_by_side(
         store.spark,
-        lambda: TALLIES.update(run, after),
         lambda: COUNTS.update(run, counts),
         lambda: WATCHLIST.update(run, counts.where(is_high_risk())),
     )

@@ -20,19 +20,25 @@ STATE_SETTINGS = {
 
 
 def run_stream(
-    store: Warehouse, name: str, stream: DataFrame, apply: Callable[[Run, DataFrame], None], every: str | None = None
+    store: Warehouse,
+    name: str,
+    stream: DataFrame,
+    apply: Callable[[Run, DataFrame], None],
+    every: str | None = None,
+    copy_first_batch: bool = True,
 ) -> None:
     """Call `apply` on each batch of new or updated rows, until the stream has caught up or, with `every`, for good.
 
     `apply` gets the run that takes the batch's writes. They are published together with its number,
     so when Spark replays a batch after a stop, it is either skipped or finished. The stream's
-    checkpoint lies in the warehouse.
+    checkpoint lies in the warehouse. Without `copy_first_batch`, `apply` reads the backlog that a new
+    stream starts with from its source, which is only right for a stream without stateful steps.
     """
 
     def process(rows: DataFrame, number: int) -> None:
         with scratch_scope():
             # Writing the batch runs the stream's stateful steps exactly once, also for a batch that is skipped.
-            arrived = Scratch(store.spark).save("batch", rows)
+            arrived = Scratch(store.spark).save("batch", rows) if number > 0 or copy_first_batch else rows
             store.refresh()
             if store.last_step(name) != str(number):
                 with store.run(name, str(number)) as run:

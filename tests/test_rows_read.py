@@ -8,6 +8,7 @@ from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from bursar.catalog import plain_sql
 from bursar.operators.activity import customer_activity_report
@@ -18,8 +19,9 @@ from bursar.plans import loads
 from bursar.plans.balances import daily_balance_restatement
 from bursar.sources.extracts import read_table
 from bursar.sources.scratch import materialize
-from bursar.sources.warehouse import Warehouse
-from tests.support import arrow_table, assert_matches_sql, rows_of, settings, write_tables
+from bursar.sources.warehouse import Run, Warehouse
+from bursar.streaming.ledger import stream_high_risk_watchlist
+from tests.support import arrow_table, assert_matches_sql, rows_of, settings, table, write_tables
 
 ROWS, CUSTOMERS = 20_000, 100
 
@@ -137,3 +139,34 @@ def test_restatement_carries_earlier_days_forward_and_ignores_odd_rows(spark, tm
     store = Warehouse(spark, warehouse)
     both = read_table(spark, data_dir, "bank_transactions").union(store.read("daily_closing_balance_additions"))
     assert rows_of(store.read("daily_closing_balance")) == rows_of(daily_closing_balance(both))
+
+
+def test_watchlist_copies_neither_its_first_batch_nor_its_tallies(spark, bank_dir):
+    assert 1 < passes(spark, stream_high_risk_watchlist, bank_dir) < 6
+
+
+def test_watchlist_counts_nothing_twice_after_a_stop_in_its_first_batch(spark, messy_dir, warehouse, monkeypatch):
+    def stop(run):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(Run, "publish", stop)
+        stream_high_risk_watchlist(spark, messy_dir, warehouse=warehouse)
+    listed = stream_high_risk_watchlist(spark, messy_dir, warehouse=warehouse)
+    assert_matches_sql(listed, messy_dir, plain_sql(stream_high_risk_watchlist))
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_watchlist_counts_odd_rows_after_a_first_batch_without_tallies(spark, tmp_path, warehouse, file_format):
+    # Made up for the test: rows without a customer, date, amount or location, and an id that comes three times.
+    undated = [(1, 1, "Transfer", "5", None, None, 1), (2, None, "Transfer", "5", "2024-01-01")]
+    copied = (3, 2, "Deposit", "5", "2024-01-01")
+    abroad = [(4, 3, "Withdrawal", None, "2024-01-01", "DE"), (5, 3, "Withdrawal", None, "2024-01-01", "FR")]
+    for rows, listed in (
+        (undated, [(1, 0, 0, 1)]),
+        ([copied, copied, abroad[0]], [(1, 0, 0, 1)]),
+        ([copied, abroad[1]], [(1, 0, 0, 1), (2, 0, 3, 0), (3, 2, 0, 0)]),
+    ):
+        files = f"{tmp_path}/data/bank_transactions.{file_format}"
+        table(spark, "bank_transactions", rows).coalesce(1).write.save(files, file_format, "append")
+        assert rows_of(stream_high_risk_watchlist(spark, f"{tmp_path}/data", warehouse=warehouse)) == listed
